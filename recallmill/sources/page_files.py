@@ -1,0 +1,35 @@
+"""Pages and manifests that lie as JSON files in folders, one folder per pull."""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from recallmill.functions.parsing import whole_number
+from recallmill.schemas import PULL_MANIFESTS
+
+
+def _files_named(spark: SparkSession, pattern: str) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
+def _pull_id() -> Column:
+    """The number that a file's folder is named by; for any other name, a hash of its path."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    named = whole_number(F.substring_index(folder, "/", -1))
+    return F.coalesce(named, F.xxhash64(folder)).alias("pull_id")
+
+
+def read_page_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(pull_id, file_name, body)`` of every page file under ``root``.
+
+    Spark does not see files of zero bytes; the page audit finds them as missing.
+    """
+    files = _files_named(spark, "*_page_*.json").text(root, wholetext=True)
+    return files.select(_pull_id(), "_metadata.file_name", F.col("value").alias("body"))
+
+
+def read_manifest_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``manifest.json`` under ``root``, as rows of the manifest table."""
+    contents = StructType([field for field in PULL_MANIFESTS if field.name != "pull_id"])
+    reader = _files_named(spark, "manifest.json").schema(contents)
+    return reader.json(root, multiLine=True, mode="FAILFAST").select(_pull_id(), *contents.names)
