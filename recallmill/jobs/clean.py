@@ -14,18 +14,15 @@ from recallmill.sources.tables import check_schema, read_table, write_table
 from recallmill.sources.versions import Versions, current_folder
 
 
-def build_fact_table(
-    spark: SparkSession, raw_dir: str, lookups: Lookups, output_dir: str, table_only: bool = False
-) -> str:
-    """Publish ``recalls`` as Parquet and, unless ``table_only``, as CSV with a cleaning report."""
+def build_fact_table(spark: SparkSession, raw_dir: str, lookups: Lookups, output_dir: str) -> str:
+    """Publish ``recalls`` as Parquet and as CSV, with the ``cleaning_report`` beside it."""
     raw_folder = current_folder(spark, raw_dir)
     check_schema(spark, raw_folder, "raw_recalls")
     raw = read_table(spark, raw_folder, "raw_recalls")
     with Versions(spark, output_dir).publish() as folder:
         recalls = write_table(clean_records(raw, lookups), folder, "recalls")
-        if not table_only:
-            write_csv(recalls, f"{folder}/recalls.csv")
-            write_document(cleaning_report(raw, recalls, lookups), folder, "cleaning_report")
+        write_csv(recalls, f"{folder}/recalls.csv")
+        write_document(cleaning_report(raw, recalls, lookups), folder, "cleaning_report")
     return folder
 
 

@@ -14,16 +14,15 @@ from recallmill.sources.versions import Versions, current_folder
 
 
 def build_event_table(
-    spark: SparkSession, facts_dir: str, lookups: Lookups, output_dir: str, table_only: bool = False
+    spark: SparkSession, facts_dir: str, lookups: Lookups, output_dir: str
 ) -> str:
-    """Publish ``events`` in id order as Parquet and, unless ``table_only``, as CSV with a report."""
+    """Publish ``events`` in id order as Parquet and as CSV, with the ``events_report``."""
     recalls = null_missing_tokens(read_fact_table(spark, facts_dir), lookups.missing_tokens)
     with Versions(spark, output_dir).publish() as folder:
         events = write_table(roll_up_events(recalls).orderBy("event_id"), folder, "events")
-        if not table_only:
-            # Reading packs files into tasks by size, so the order has to be asked for again.
-            write_csv(events.orderBy("event_id"), f"{folder}/events.csv")
-            write_events_report(recalls, events, folder)
+        # Reading packs files into tasks by size, so the order has to be asked for again.
+        write_csv(events.orderBy("event_id"), f"{folder}/events.csv")
+        write_events_report(recalls, events, folder)
     return folder
 
 

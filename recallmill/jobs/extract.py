@@ -52,7 +52,7 @@ class Landing:
             deleted=pending.withColumnRenamed("run_id", "pull_id"),
         )
         self.manifests.upsert(
-            paging.run_manifests(responses.withColumn("source_url", F.lit(source_url)), walks),
+            paging.run_manifests(responses, walks, source_url),
             deleted=walks.where(~F.col("run_ok")).select(F.col("run_id").alias("pull_id")),
         )
         self._walks.upsert(pending)

@@ -93,7 +93,8 @@ class EventStore:
         in_touched = lookup_join(held, touched, ["event"], "left_semi").drop("event")
         members = in_touched.join(newer, "recall_number", "left_anti").unionByName(newer)
         before = self.table.rows_for(touched.toDF("event_id"))
-        changes = materialize(changed_rows(before, self.events_of(members), "event_id"))
+        after = self.events_of(materialize(members))
+        changes = materialize(changed_rows(before, after, "event_id"))
 
         removed = F.col("outcome") == "removed"
         self.table.upsert(changes.where(~removed), deleted=changes.where(removed))

@@ -11,25 +11,22 @@ from pyspark.sql import functions as F
 from recallmill.functions.keywords import KeywordRule, categorize
 from recallmill.functions.parsing import whole_number
 from recallmill.learning import training
+from recallmill.learning.features import ModelInputs
 from recallmill.plans.rule_tuning import REASON, reviewed_labels
 from recallmill.vocabulary import OTHER
 
-TERM_BUCKETS = 2**15
+INPUTS = ModelInputs(REASON)
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes, in one pass, to the ``label`` of each reason.
-
-    A text weighs in with the logarithm of its rows, so a large event does not drown out the others.
-    """
-    texts = labelled.groupBy(F.lower(F.coalesce(REASON, F.lit(""))).alias(REASON), "label")
-    examples = training.with_terms(texts.agg(F.log1p(F.count("*")).alias("weight")), REASON)
-    return training.fit_classifier(examples, TERM_BUCKETS, NaiveBayes(smoothing=0.1))
+    """Fit complement naive Bayes, which takes one pass and does not neglect the rare causes."""
+    learner = NaiveBayes(modelType="complement", smoothing=0.1)
+    return training.fit_classifier(labelled, INPUTS, learner)
 
 
 def score(model: PipelineModel | None, records: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and its ``confidence`` to records that have a reason column."""
-    return training.classify(model, training.with_terms(records, REASON)).select(
+    return training.classify(model, records, INPUTS).select(
         *records.columns,
         F.col("predicted_label").alias("predicted_category"),
         F.array_max(F.map_values("chances")).alias("confidence"),

@@ -8,20 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallmill.learning import training
+from recallmill.learning.features import ModelInputs, term_hasher, with_terms
 from recallmill.plans.resolution import days_to_termination
 from recallmill.sources.scratch import materialize
 
-TEXT_INPUT = "reason_for_recall"
-LABEL_INPUTS = ("classification", "initial_firm_notification", "voluntary_mandated")
-RECALL_COLUMNS = (
-    "record_seq",
-    "event_id",
-    "recall_initiation_date",
-    "termination_date",
-    TEXT_INPUT,
-    *LABEL_INPUTS,
+INPUTS = ModelInputs(
+    "reason_for_recall", ("classification", "initial_firm_notification", "voluntary_mandated")
 )
-TERM_BUCKETS = 2**14
 
 # Longer durations are taken to come from mistyped years.
 MAX_DAYS = 3650
@@ -33,13 +26,14 @@ def train(closed: DataFrame) -> PipelineModel | None:
     Durations have a long right tail, and the mean of their logarithm is close to their median, which
     has the least absolute error. Records with equal inputs count as one example between them.
     """
-    alike = closed.groupBy(TEXT_INPUT, *LABEL_INPUTS)
-    examples = materialize(alike.agg(F.avg(F.log1p("actual_days")).alias("log_days")))
+    alike = INPUTS.with_input(closed).groupBy("input")
+    log_days = F.avg(F.log1p("actual_days")).alias("log_days")
+    examples = materialize(with_terms(alike.agg(log_days)).drop("input"))
     if examples.isEmpty():
         return None
-    hasher = training.term_hasher(TERM_BUCKETS)
+    hasher = term_hasher()
     learner = LinearRegression(labelCol="log_days", regParam=0.1, maxIter=15, solver="l-bfgs")
-    return PipelineModel([hasher, learner.fit(hasher.transform(_with_terms(examples)))])
+    return PipelineModel([hasher, learner.fit(hasher.transform(examples))])
 
 
 def score(model: PipelineModel | None, recalls: DataFrame) -> DataFrame:
@@ -47,12 +41,8 @@ def score(model: PipelineModel | None, recalls: DataFrame) -> DataFrame:
     if model is None:
         return recalls.withColumn("predicted_days", F.lit(None).cast("double"))
     log_days = F.greatest(F.lit(0.0), F.least("prediction", F.lit(math.log1p(MAX_DAYS))))
-    scored = model.transform(_with_terms(recalls))
-    return scored.select(*recalls.columns, F.expm1(log_days).alias("predicted_days"))
-
-
-def _with_terms(recalls: DataFrame) -> DataFrame:
-    return training.with_terms(recalls, TEXT_INPUT, LABEL_INPUTS)
+    days = F.expm1(log_days).alias("predicted_days")
+    return INPUTS.score(recalls, lambda rows: model.transform(rows).select("input", days))
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
@@ -70,14 +60,9 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 def learn_and_predict(recalls: DataFrame, output_dir: str) -> DataFrame:
     """Train, score every recall, and publish the model with its predictions and test report."""
     days = days_to_termination()
-    records = recalls.withColumn("actual_days", F.when(days.between(0, MAX_DAYS), days)).select(
-        "record_seq",
-        "event_id",
-        training.split_by_event("actual_days").alias("split"),
-        "actual_days",
-        TEXT_INPUT,
-        *LABEL_INPUTS,
-    )
+    split = training.split_by_event("actual_days").alias("split")
+    timed = recalls.withColumn("actual_days", F.when(days.between(0, MAX_DAYS), days))
+    records = timed.select("record_seq", "event_id", split, "actual_days", *INPUTS.columns)
     model = train(training.training_rows(records))
-    predictions = score(model, records).drop(TEXT_INPUT, *LABEL_INPUTS)
+    predictions = score(model, records).drop(*INPUTS.columns)
     return training.publish_run(model, predictions, evaluate, output_dir).drop("event_id")

@@ -2,34 +2,27 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallmill.functions.labels import is_class_i
 from recallmill.functions.parsing import whole_number
 from recallmill.learning import training
+from recallmill.learning.features import ModelInputs
 from recallmill.operators.distributions import histogram, rank_sum_test
 from recallmill.operators.shaping import side_by_side
 from recallmill.vocabulary import SEVERITY_CLASSES, class_column
 
-TEXT_INPUT = "reason_for_recall"
-LABEL_INPUTS = ("initial_firm_notification", "voluntary_mandated")
-TERM_BUCKETS = 2**14
+INPUTS = ModelInputs("reason_for_recall", ("initial_firm_notification", "voluntary_mandated"))
 
 # Scores are compared at this resolution, which keeps the ROC curve a small histogram.
 SCORE_STEPS = 100_000
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit a multinomial logistic regression to the ``label`` of each record.
-
-    Records with equal inputs, mostly those of one event, count as one example between them.
-    """
-    inputs = [TEXT_INPUT, *LABEL_INPUTS]
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(*inputs))
-    examples = labelled.groupBy(*inputs, "label").count().withColumn("weight", share)
-    learner = LogisticRegression(family="multinomial", regParam=0.05, maxIter=15)
-    return training.fit_classifier(_with_terms(examples), TERM_BUCKETS, learner)
+    """Fit a multinomial logistic regression to the ``label`` of each record."""
+    learner = LogisticRegression(family="multinomial", regParam=0.02, maxIter=15)
+    return training.fit_classifier(labelled, INPUTS, learner)
 
 
 def score(model: PipelineModel | None, records: DataFrame) -> DataFrame:
@@ -40,12 +33,8 @@ def score(model: PipelineModel | None, records: DataFrame) -> DataFrame:
         for name in SEVERITY_CLASSES
     ]
     # Labels are indexed in name order, which is their order of severity, and ties go to the first.
-    scored = training.classify(model, _with_terms(records))
-    return scored.select(*records.columns, F.col("predicted_label").alias("predicted_class"), *chances)
-
-
-def _with_terms(records: DataFrame) -> DataFrame:
-    return training.with_terms(records, TEXT_INPUT, LABEL_INPUTS)
+    predicted = F.col("predicted_label").alias("predicted_class")
+    return training.classify(model, records, INPUTS).select(*records.columns, predicted, *chances)
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
@@ -65,19 +54,10 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 def learn_and_predict(raw: DataFrame, output_dir: str) -> DataFrame:
     """Train, score every record, and publish the model with its predictions and test report."""
     classification = F.col("classification")
-    records = raw.withColumns(
-        {
-            "event_id": whole_number(F.col("event_id")),
-            "label": F.when(classification.isin(*SEVERITY_CLASSES), classification),
-        }
-    ).select(
-        "record_seq",
-        "event_id",
-        training.split_by_event("label").alias("split"),
-        "label",
-        TEXT_INPUT,
-        *LABEL_INPUTS,
-    )
+    label = F.when(classification.isin(*SEVERITY_CLASSES), classification)
+    split = training.split_by_event("label").alias("split")
+    labelled = raw.withColumns({"event_id": whole_number(F.col("event_id")), "label": label})
+    records = labelled.select("record_seq", "event_id", split, "label", *INPUTS.columns)
     model = train(training.training_rows(records))
-    predictions = score(model, records).drop(TEXT_INPUT, *LABEL_INPUTS)
+    predictions = score(model, records).drop(*INPUTS.columns)
     return training.publish_run(model, predictions, evaluate, output_dir).drop("event_id")

@@ -3,11 +3,11 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.picks import leader
-from recallmill.learning.training import with_terms
+from recallmill.functions.text import phrases, words
 from recallmill.operators.ordering import ranked
 from recallmill.operators.shaping import union_all
 from recallmill.plans.rule_tuning import REASON, keyword_candidates
@@ -17,7 +17,7 @@ VOCABULARY_SIZE = 2000
 TYPICAL_WORDS = 6
 
 
-def find_themes(reasons: DataFrame, themes: int = 24, seed: int = 0) -> DataFrame:
+def find_themes(reasons: DataFrame, themes: int = 40, seed: int = 0) -> DataFrame:
     """Up to ``themes`` themes among the unclassified ``distinct_reasons``, largest first.
 
     Texts are compared only on the phrases that are typical of unclassified reasons, which leaves out
@@ -29,7 +29,8 @@ def find_themes(reasons: DataFrame, themes: int = 24, seed: int = 0) -> DataFram
     candidates = keyword_candidates(reasons.withColumn("rows", F.lit(1)), VOCABULARY_SIZE)
     vocabulary = sorted(row.phrase for row in candidates.collect())
 
-    texts = with_terms(reasons.where("unclassified"), REASON)
+    texts = reasons.where("unclassified").withColumn("words", words(F.col(REASON)))
+    texts = texts.withColumn("terms", phrases(F.col("words")))
     known = F.arrays_overlap("terms", F.split(F.lit("|".join(vocabulary)), r"\|"))
     parts = [texts.where(~known).withColumn("typical_words", F.lit(None).cast("string"))]
     if vocabulary:
@@ -57,11 +58,16 @@ def _with_typical_words(texts: DataFrame, vocabulary: list[str], themes: int, se
     vectors = materialize(vectorizer.transform(texts).select(REASON, "rows", "features"))
     model = KMeans(k=themes, distanceMeasure="cosine", maxIter=15, seed=seed).fit(vectors)
     names = [_heaviest_words(centre, vocabulary) for centre in model.clusterCenters()]
-    name: Column = F.get(F.lit(names), F.col("prediction"))
+    name = F.get(F.lit(names), F.col("prediction"))
     return model.transform(vectors).select(REASON, "rows", name.alias("typical_words"))
 
 
 def _heaviest_words(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = (vocabulary[at] for at in np.argsort(-centre, kind="stable") if centre[at] > 0)
-    words = dict.fromkeys(word for phrase in heaviest for word in phrase.split())
-    return ", ".join(list(words)[:TYPICAL_WORDS])
+    """The words that most texts of a cluster share, or its word pairs if no single word is typical.
+
+    They are listed by name, so that clusters which split one theme get the same list and merge.
+    """
+    heavy = np.argsort(-centre, kind="stable")[: np.sum(centre >= centre.max() / 2)]
+    shared = [vocabulary[place] for place in heavy]
+    single_words = [phrase for phrase in shared if " " not in phrase]
+    return ", ".join(sorted((single_words or shared)[:TYPICAL_WORDS]))

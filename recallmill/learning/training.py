@@ -1,15 +1,15 @@
-"""What the supervised models share: the hold-out split, hashed terms and how a run is published."""
+"""What the supervised models share: the hold-out split, classifiers and how a run is published."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recallmill.functions.text import phrases, words
+from recallmill.learning.features import ModelInputs, term_hasher, with_terms
 from recallmill.sources.documents import write_document
 from recallmill.sources.scratch import materialize
 from recallmill.sources.tables import write_table
@@ -39,42 +39,39 @@ def one_test_row_per_event(predictions: DataFrame) -> DataFrame:
     return tests.agg(first.alias("first")).select("first.*")
 
 
-def with_terms(rows: DataFrame, text: str, labels: Sequence[str] = ()) -> DataFrame:
-    """Add ``terms``: the words and word pairs of ``text``, and the values of the ``labels``."""
-    values = F.array(*(F.concat_ws("=", F.lit(name), name) for name in labels))
-    worded = rows.withColumn("terms", words(F.col(text)))
-    return worded.withColumn("terms", F.concat(phrases(F.col("terms")), values))
+def fit_classifier(
+    labelled: DataFrame, inputs: ModelInputs, learner: Estimator
+) -> PipelineModel | None:
+    """Learn the text column ``label``; there is no model without rows.
 
-
-def term_hasher(buckets: int) -> HashingTF:
-    """Turns ``terms`` into a vector of fixed size, so that no vocabulary has to be gathered."""
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
-
-
-def fit_classifier(examples: DataFrame, buckets: int, learner: Estimator) -> PipelineModel | None:
-    """Learn the text ``label`` from ``terms`` and ``weight``; no model without examples."""
-    examples = materialize(examples.select("terms", "label", "weight"))
+    Records with equal inputs, mostly those of one event, count as one example between them.
+    """
+    counts = inputs.with_input(labelled).groupBy("input", "label").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("input"))
+    examples = materialize(with_terms(counts.withColumn("weight", share)).drop("input"))
     labels = sorted(row.label for row in examples.select("label").distinct().collect())
     if not labels:
         return None
     if len(labels) == 1:
         # Nothing is to be told apart, which only a counting model handles without dividing by zero.
         learner = NaiveBayes()
-    hasher = term_hasher(buckets)
+    hasher = term_hasher()
     indexed = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
     model = learner.fit(hasher.transform(indexed), {learner.weightCol: "weight"})
     namer = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
     return PipelineModel([hasher, model, namer])
 
 
-def classify(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_label`` and the map ``chances`` from label to probability; null if no model."""
+def classify(model: PipelineModel | None, records: DataFrame, inputs: ModelInputs) -> DataFrame:
+    """Add ``predicted_label`` and the map ``chances`` of each label; both null without a model."""
     if model is None:
         types = {"predicted_label": "string", "chances": "map<string,double>"}
-        return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
+        return records.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
     labels = F.lit(list(model.stages[-1].getLabels()))
-    chances = F.map_from_arrays(labels, vector_to_array("probability"))
-    return model.transform(rows).select(*rows.columns, "predicted_label", chances.alias("chances"))
+    chances = F.map_from_arrays(labels, vector_to_array("probability")).alias("chances")
+    return inputs.score(
+        records, lambda rows: model.transform(rows).select("input", "predicted_label", chances)
+    )
 
 
 def publish_run(
@@ -83,7 +80,7 @@ def publish_run(
     evaluate: Callable[[DataFrame], DataFrame],
     output_dir: str,
 ) -> DataFrame:
-    """Publish ``model``, ``predictions`` and their ``test_report``; return the stored predictions."""
+    """Publish ``model``, ``predictions`` and their ``test_report``; return the predictions."""
     with Versions(predictions.sparkSession, output_dir).publish() as folder:
         if model is not None:
             model.save(f"{folder}/model")

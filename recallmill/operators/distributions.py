@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recallmill.functions.numbers import total
 from recallmill.operators.shaping import as_rows
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
 
 
@@ -23,20 +24,26 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     return counts.where(F.col("n") > 0)
 
 
-def _quartiles() -> Column:
-    return F.percentile("value", [0.25, 0.5, 0.75], F.col("n"))
+def _quartile_list() -> Column:
+    return F.percentile("value", list(QUARTILES.values()), F.col("n"))
 
 
-def _with_fences(rows: DataFrame) -> DataFrame:
-    q1, median, q3 = (F.col("quartiles")[place] for place in range(3))
-    reach = FENCE_FACTOR * (q3 - q1)
-    columns = {"q1": q1, "median": median, "q3": q3, "fence_lo": q1 - reach, "fence_hi": q3 + reach}
-    return rows.withColumns(columns).drop("quartiles")
+def _named_quartiles(rows: DataFrame) -> DataFrame:
+    named = {name: F.col("quartiles")[place] for place, name in enumerate(QUARTILES)}
+    return rows.withColumns(named).drop("quartiles")
+
 
+def quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, ``n`` and the linearly interpolated ``q1``, ``median`` and ``q3``."""
+    groups = counts.groupBy(*keys)
+    return _named_quartiles(groups.agg(F.sum("n").alias("n"), _quartile_list().alias("quartiles")))
 
-def fences(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the linearly interpolated quartiles and the fences beyond which outliers lie."""
-    return _with_fences(counts.groupBy(*keys).agg(_quartiles().alias("quartiles")))
+
+def with_fences(rows: DataFrame) -> DataFrame:
+    """Add ``fence_lo`` and ``fence_hi``, beyond which outliers lie, to rows with quartiles."""
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = FENCE_FACTOR * (q3 - q1)
+    return rows.withColumns({"fence_lo": q1 - reach, "fence_hi": q3 + reach})
 
 
 def box_statistics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,13 +51,13 @@ def box_statistics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Whiskers are the most extreme values that occur within the fences; a value on a fence is within.
     """
-    group = Window.partitionBy(*keys)
-    fenced = _with_fences(counts.withColumn("quartiles", _quartiles().over(group)))
+    of_group = _quartile_list().over(Window.partitionBy(*keys))
+    fenced = with_fences(_named_quartiles(counts.withColumn("quartiles", of_group)))
     value = F.col("value").cast("double")
     inside = value.between(F.col("fence_lo"), F.col("fence_hi"))
     return fenced.groupBy(*keys).agg(
         F.sum("n").alias("n"),
-        *(F.max(name).alias(name) for name in ("q1", "median", "q3")),
+        *(F.max(name).alias(name) for name in QUARTILES),
         F.min(F.when(inside, value)).alias("whisker_lo"),
         F.max(F.when(inside, value)).alias("whisker_hi"),
         F.max(value).alias("true_max"),

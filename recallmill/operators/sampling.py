@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -17,13 +17,14 @@ def sample_per_group(
     """
     pools = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ticket = F.xxhash64(F.lit(seed), row_id)
-    entrants = rows.withColumns(
-        {"_ticket": ticket, "_pool": F.pmod(ticket, F.lit(pools)), "group_rows": F.lit(1)}
-    )
-    for among in (Window.partitionBy(*keys, "_pool"), Window.partitionBy(*keys)):
-        entrants = (
-            entrants.withColumn("group_rows", F.sum("group_rows").over(among))
-            .withColumn("draw", F.row_number().over(among.orderBy("_ticket", row_id)))
-            .where(F.col("draw") <= size)
-        )
-    return entrants.drop("_ticket", "_pool")
+    entrants = rows.withColumns({"_ticket": ticket, "_pool": F.pmod(ticket, F.lit(pools))})
+    pool, group = Window.partitionBy(*keys, "_pool"), Window.partitionBy(*keys)
+
+    def winners(candidates: DataFrame, among: WindowSpec, counted_rows: Column) -> DataFrame:
+        place = F.row_number().over(among.orderBy("_ticket", row_id))
+        counted = candidates.withColumn("group_rows", F.sum(counted_rows).over(among))
+        return counted.withColumn("draw", place).where(F.col("draw") <= size)
+
+    # All winners of a pool know its size, but only its first adds that to the group's.
+    pool_rows = F.when(F.col("draw") == 1, F.col("group_rows"))
+    return winners(winners(entrants, pool, F.lit(1)), group, pool_rows).drop("_ticket", "_pool")

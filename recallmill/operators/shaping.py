@@ -39,6 +39,15 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*(named_struct(**row) for row in rows)))
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a generated column, for a costly expression that is filtered on afterwards.
+
+    Spark would otherwise copy the expression into the filter and push that down, below any
+    aggregation that was meant to make the rows fewer first.
+    """
+    return F.explode(F.array(value))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. Missing columns become null and repeated rows stay."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -22,6 +22,16 @@ from recallmill.vocabulary import (
     class_column,
 )
 
+# The columns of the fact table that the payload is computed from.
+PAYLOAD_INPUTS = (
+    "classification",
+    "voluntary_mandated",
+    "reason_category",
+    "state",
+    "recall_initiation_date",
+    "termination_date",
+)
+
 
 def headline_figures(recalls: DataFrame, events: DataFrame) -> DataFrame:
     """One row with the totals, the share of Class I, the date range and the largest event."""

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ ROLLUP_RULES = {
 }
 
 
+def rollup_inputs(measures: Sequence[str] = EVENT_MEASURES, order: str = "record_seq") -> list[str]:
+    """The recall columns that rolling up ``measures`` reads."""
+    inputs = (column for name in measures for column in MEASURE_INPUTS.get(name, [name]))
+    return list(dict.fromkeys([order, "event_id", *inputs]))
+
+
 def events_from_raw(
     raw: DataFrame,
     lookups: Lookups,
@@ -49,8 +56,7 @@ def events_from_raw(
     order: str = "record_seq",
 ) -> DataFrame:
     """Clean only the columns of ``raw`` that ``measures`` need, and roll them up."""
-    inputs = (column for name in measures for column in MEASURE_INPUTS.get(name, [name]))
-    cleaned = clean_records(raw, lookups, list(dict.fromkeys([order, "event_id", *inputs])))
+    cleaned = clean_records(raw, lookups, rollup_inputs(measures, order))
     return roll_up_events(null_missing_tokens(cleaned, lookups.missing_tokens), measures, order)
 
 
@@ -62,8 +68,17 @@ def roll_up_events(
     Every measure is combined before the shuffle and keeps bounded state, so an event may hold any
     share of the rows. Works on streams too, except for ``distinct_classifications``.
     """
-    with_event = recalls.where(F.col("event_id").isNotNull())
-    return with_event.groupBy("event_id").agg(*(_measure(n, order).alias(n) for n in measures))
+    grouped = recalls.where(F.col("event_id").isNotNull()).groupBy("event_id")
+    # A distinct count takes two shuffles. Done apart, it does not drag the wide measures along.
+    apart = [name for name in measures if name == "distinct_classifications"]
+    together = [name for name in measures if name not in apart]
+    parts = [
+        grouped.agg(*(_measure(name, order).alias(name) for name in names))
+        for names in (together, apart)
+        if names
+    ]
+    events = reduce(lambda left, right: left.join(right, "event_id"), parts)
+    return events.select("event_id", *measures)
 
 
 def _measure(name: str, order: str) -> Column:

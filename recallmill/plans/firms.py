@@ -9,16 +9,13 @@ from recallmill.functions.text import firm_key
 from recallmill.operators.components import with_components
 from recallmill.operators.joins import lookup_join
 from recallmill.operators.near_matches import one_edit_links
+from recallmill.operators.shaping import evaluated_once
 from recallmill.sources.scratch import materialize
 
 
 def _with_firm_key(rows: DataFrame) -> DataFrame:
-    """Add ``firm_key`` and drop the rows without one.
-
-    The generator keeps Spark from moving the filter, and with it the costly key, below the
-    aggregations that make ``rows`` small.
-    """
-    key = F.explode(F.array(firm_key(F.col("recalling_firm"))))
+    """Add ``firm_key`` and drop the rows without one."""
+    key = evaluated_once(firm_key(F.col("recalling_firm")))
     return rows.withColumn("firm_key", key).where(F.col("firm_key").isNotNull())
 
 

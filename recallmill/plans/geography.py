@@ -1,8 +1,8 @@
-"""What the raw state field holds, and how much of it a more lenient reading would recover."""
+"""Where recalls come from and go to, and how much of the raw state field can be trusted."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.labels import first_case, is_present
@@ -12,6 +12,10 @@ from recallmill.operators.shaping import as_rows, complete, domain
 from recallmill.sources.lookups import Lookups
 from recallmill.vocabulary import BLANK_VALUES, UNITED_STATES, UNITED_STATES_SPELLINGS
 
+# How a distribution pattern says "all states", and the place that such recalls are counted under.
+NATIONWIDE = r"(?i)\bnation[ -]?wide\b|\bnationally\b|\ball (50 )?states\b"
+EVERYWHERE = "*"
+
 
 def state_kinds(raw: DataFrame, state_codes: Sequence[str]) -> DataFrame:
     """Rows, distinct values and rows abroad for valid codes, blanks and other text."""
@@ -57,3 +61,31 @@ def state_mapping(raw: DataFrame, lookups: Lookups) -> DataFrame:
     return lookup_join(pairs, readings, ["spelling"]).select(
         written, country, state.alias("state"), method.alias("method"), "recalls"
     )
+
+
+def reach_by_state(recalls: DataFrame, lookups: Lookups) -> DataFrame:
+    """Per state, the recalls of firms seated there beside the recalls whose products went there.
+
+    The map shows where firms sit, not who was exposed. A distribution pattern names a state by its
+    postal code in capitals, unless it says that the product went out nationwide.
+    """
+    pattern = F.coalesce("distribution_pattern", F.lit(""))
+    codes = F.array_distinct(F.regexp_extract_all(pattern, F.lit(r"\b[A-Z]{2}\b"), 0))
+    destinations = F.when(pattern.rlike(NATIONWIDE), F.lit([EVERYWHERE])).otherwise(codes)
+    place, seat = F.col("place"), F.col("state")
+    was_sent = F.array_contains("destinations", place)
+    counts = (
+        recalls.select(seat, destinations.alias("destinations"))
+        .withColumn("place", F.explode(F.array_union("destinations", F.array(seat))))
+        .groupBy(place)
+        .agg(F.count_if(place == seat).alias("seated"), F.count_if(was_sent).alias("named"))
+    )
+    places = domain(recalls.sparkSession, "place", [*lookups.state_codes, EVERYWHERE])
+    nationwide = F.max(F.when(place == EVERYWHERE, F.col("named"))).over(Window.partitionBy())
+    return (
+        complete(counts, places, ["seated", "named"])
+        .withColumn("nationwide", nationwide)
+        .withColumn("reached", F.col("named") + F.col("nationwide"))
+        .where(place != EVERYWHERE)
+        .withColumnRenamed("place", "state")
+    )

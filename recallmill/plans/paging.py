@@ -120,14 +120,37 @@ def landed_pages(responses: DataFrame, walks: DataFrame) -> DataFrame:
     )
 
 
-def run_manifests(responses: DataFrame, walks: DataFrame) -> DataFrame:
-    """A manifest for each run whose years are all complete. ``responses`` needs a ``source_url``."""
+def _reported_total() -> Column:
+    """An aggregate over a run's responses: the total in the last good answer to its opening request."""
     opening = F.col("range_year").isNull() & F.col("http_status").between(200, 299)
     reported = F.when(opening, F.get_json_object("body", "$.meta.results.total").try_cast("bigint"))
+    return F.max_by(reported, F.when(opening, F.col("response_id")))
+
+
+def run_health(responses: DataFrame, walks: DataFrame) -> DataFrame:
+    """Per run: how many requests failed, how many years that cost, and how many records it lacks."""
+    status = F.col("http_status")
+    answered = F.coalesce(status.between(200, 299) | (status == 404), F.lit(False))
+    requests = responses.groupBy("run_id").agg(
+        F.count("*").alias("requests"),
+        F.count_if(~answered).alias("failed_requests"),
+        _reported_total().alias("reported_total"),
+    )
+    years = range_summary(walks).groupBy("run_id")
+    landed = years.agg(
+        F.sum("records").alias("landed_records"),
+        F.count_if(F.col("stop_reason").isin(*FAILED_STOPS)).alias("incomplete_years"),
+    )
+    shortfall = F.col("reported_total") - F.col("landed_records")
+    return requests.join(landed, "run_id").withColumn("shortfall", shortfall)
+
+
+def run_manifests(responses: DataFrame, walks: DataFrame, source_url: str) -> DataFrame:
+    """A manifest for each run whose years are all complete."""
     runs = responses.groupBy("run_id").agg(
-        F.max("source_url").alias("source_url"),
+        F.lit(source_url).alias("source_url"),
         _utc_text(F.max("received_at")).alias("pulled_at"),
-        F.max_by(reported, F.when(opening, F.col("response_id"))).alias("total_reported_by_api"),
+        _reported_total().alias("total_reported_by_api"),
     )
     # The list is bounded by the number of years times the pages that a year may have.
     contents = (

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.labels import first_case
@@ -74,3 +74,23 @@ def _inflections(term: str) -> list[str]:
     if re.search("[^aeiou]y$", term):
         return [term, f"{term[:-1]}ies"]
     return [term, f"{term}es" if term.endswith(("o", "ch", "sh", "s")) else f"{term}s"]
+
+
+def causes_per_food(recalls: DataFrame) -> DataFrame:
+    """Recalls and events per food category and cause, and how typical the cause is of that food.
+
+    ``lift`` is the cause's share of the food's events over its share of all events counted here.
+    Events are used because one large incident would otherwise make its cause look typical.
+    """
+
+    def events_per(*keys: str) -> Column:
+        return F.sum("events").over(Window.partitionBy(*keys))
+
+    cells = (
+        with_food_category(recalls)
+        .groupBy("food_category", F.col("reason_category").alias("category"))
+        .agg(F.count("*").alias("recalls"), F.count_distinct("event_id").alias("events"))
+    )
+    in_food = F.try_divide(F.col("events"), events_per("food_category"))
+    overall = F.try_divide(events_per("category"), events_per())
+    return cells.withColumn("lift", F.try_divide(in_food, overall))

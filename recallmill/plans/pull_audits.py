@@ -147,17 +147,21 @@ def pull_differences(
     Each page is parsed once and its records are sent to the one or two comparisons that its pull
     takes part in, where a single aggregation finds the last version on either side.
     """
-    roles = consecutive_pulls(manifests).select(
-        F.struct("*").alias("pair"),
-        as_rows(
-            [
-                {"pull_id": F.col("previous_pull_id"), "side": "before"},
-                {"pull_id": F.col("pull_id"), "side": "after"},
-            ]
-        ),
+    pairs = consecutive_pulls(manifests)
+    sides = as_rows(
+        {"held_by": F.col(pull), "side": side}
+        for pull, side in (("previous_pull_id", "before"), ("pull_id", "after"))
     )
-    recalls = page_records(files, TEXT_COLUMNS).where(
-        is_present(F.col("recall_number"), missing_tokens)
+    roles = (
+        pairs.select("*", sides)
+        .groupBy("held_by")
+        .agg(F.collect_list(F.struct(*pairs.columns, "side")).alias("roles"))
+        .withColumnRenamed("held_by", "pull_id")
+    )
+    recalls = (
+        page_records(lookup_join(files, roles, ["pull_id"], "inner").drop("pull_id"), TEXT_COLUMNS)
+        .where(is_present(F.col("recall_number"), missing_tokens))
+        .select("*", F.inline("roles"))
     )
     compared = sorted(set(TEXT_COLUMNS) - {"recall_number"})
 
@@ -169,8 +173,7 @@ def pull_differences(
     outcome = first_case([(before.isNull(), "added"), (after.isNull(), "removed")], "changed")
     changed = [F.when(~before[name].eqNullSafe(after[name]), name) for name in compared]
     return (
-        lookup_join(recalls, roles, ["pull_id"], "inner")
-        .groupBy("pair.pull_id", "recall_number", "pair.previous_pull_id")
+        recalls.groupBy("pull_id", "recall_number", "previous_pull_id")
         .agg(last_version("before"), last_version("after"))
         .where(~before.eqNullSafe(after))
         .withColumn("outcome", outcome)

@@ -11,7 +11,7 @@ from recallmill.operators import distributions
 from recallmill.operators.shaping import as_rows, complete, domain, one_row
 from recallmill.vocabulary import AS_OF, SEVERITY_CLASSES, TERMINATED
 
-QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
+QUANTILES = {**distributions.QUARTILES, "p95": 0.95}
 
 
 def days_to_termination() -> Column:
@@ -48,7 +48,8 @@ def box_plot(recalls: DataFrame) -> DataFrame:
 
 def outliers(recalls: DataFrame) -> DataFrame:
     """The recalls whose duration lies strictly outside the fences of their severity class."""
-    fences = distributions.fences(_duration_counts(recalls), ["classification"])
+    quartiles = distributions.quartiles(_duration_counts(recalls), ["classification"])
+    fences = distributions.with_fences(quartiles)
     days = F.col("days")
     side = F.when(days < F.col("fence_lo"), "low").when(days > F.col("fence_hi"), "high")
     durations = with_severity_class(recalls).select(

@@ -11,6 +11,7 @@ from recallmill.functions.numbers import total
 from recallmill.functions.text import phrases, words
 from recallmill.operators.ordering import latest_per_key, ranked
 from recallmill.operators.sampling import sample_per_group
+from recallmill.operators.shaping import evaluated_once
 from recallmill.plans.cleaning import INITIATED, clean_records
 from recallmill.plans.trends import initiation_year
 from recallmill.sources.lookups import Lookups
@@ -104,8 +105,7 @@ def sample_unclassified(
     raw: DataFrame, lookups: Lookups, per_year: int = 20, seed: int = 0
 ) -> DataFrame:
     """A repeatable random sample of each year's unclassified reasons, for a person to read."""
-    # As a generated column the cause is worked out once, not again inside the filter.
-    cause = F.explode(F.array(categorize(F.col(REASON), lookups.reason_rules, OTHER)))
+    cause = evaluated_once(categorize(F.col(REASON), lookups.reason_rules, OTHER))
     unclassified = raw.withColumn("cause", cause).where(F.col("cause") == OTHER)
     dated = clean_records(unclassified, lookups, ["record_seq", REASON, INITIATED])
     drawn = sample_per_group(

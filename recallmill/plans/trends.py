@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.numbers import percent
+from recallmill.operators.distributions import histogram, quartiles
 from recallmill.operators.shaping import as_rows, complete, domain, union_all
 from recallmill.plans.resolution import with_known_course, with_severity_class
 from recallmill.vocabulary import AS_OF, PULL_YEARS, SEVERITY_CLASSES, class_column
@@ -89,3 +90,17 @@ def monthly_backlog(
         .withColumn("open_at_end", net_so_far)
         .where(F.col("month_start") >= first_month)
     )
+
+
+def reporting_lags(recalls: DataFrame) -> DataFrame:
+    """Per year and class, exact quartiles of the days until a recall was classified and reported.
+
+    Buyers may not hear of a recall before then. Dates before the initiation are left out.
+    """
+    lags = as_rows(
+        {"milestone": name, "days": F.datediff(day, "recall_initiation_date")}
+        for name, day in (("classified", "center_classification_date"), ("reported", "report_date"))
+    )
+    keys = ["year", "classification", "milestone"]
+    waits = with_severity_class(recalls).select(initiation_year(), "classification", lags)
+    return quartiles(histogram(waits.where(F.col("days") >= 0), keys, F.col("days")), keys)

@@ -6,14 +6,16 @@ higher ``update_id``, so neither the order of arrival nor redelivery matters.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.labels import first_case, is_present
+from recallmill.functions.numbers import total
 from recallmill.operators.joins import hot_key_hashes
 from recallmill.operators.ordering import OrderedGroups, latest_per_key
-from recallmill.operators.shaping import union_all
+from recallmill.operators.shaping import as_rows, union_all
 from recallmill.schemas import LONG, TEXT, TEXT_COLUMNS, TEXT_FIELDS, TIME, struct_of
+from recallmill.sources.scratch import materialize
 
 VERSION_ORDER = ["seen_at", "update_id"]
 
@@ -105,3 +107,30 @@ def status_periods(raw: DataFrame, updates: DataFrame, missing_tokens: Sequence[
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def status_counts_by_month(periods: DataFrame) -> DataFrame:
+    """Recalls per status and class at the end of each month from the first change to the last.
+
+    A period adds one recall to its cell when it starts and takes it out when it ends, so running
+    totals give every past dashboard without joining each period to each month.
+    """
+    cell = ["status", "classification"]
+    moves = as_rows(
+        {"month_end": F.last_day(F.to_date(time)), "change": change}
+        for time, change in (("valid_from", 1), ("valid_to", F.when(~F.col("is_current"), -1)))
+    )
+    changes = materialize(
+        periods.select(*cell, moves).groupBy(*cell, "month_end").agg(total("change").alias("change"))
+    )
+    span = [F.trunc(bound("month_end"), "month") for bound in (F.min, F.max)]
+    months = changes.agg(F.transform(F.sequence(*span, F.expr("INTERVAL 1 MONTH")), F.last_day))
+    grid = changes.select(*cell, months.scalar().alias("months")).distinct()
+    # The loaded records have a null month, which sorts first and so makes the opening balance.
+    held = F.sum("change").over(Window.partitionBy(*cell).orderBy(F.asc_nulls_first("month_end")))
+    return (
+        union_all([changes, grid.select(*cell, F.explode("months").alias("month_end"))])
+        .select("month_end", *cell, held.alias("recalls"))
+        .where(F.col("month_end").isNotNull() & (F.col("recalls") > 0))
+        .distinct()
+    )

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from recallmill.functions.labels import is_present
 from recallmill.functions.numbers import total
 from recallmill.operators.joins import lookup_join
-from recallmill.operators.shaping import as_rows, side_by_side
+from recallmill.operators.shaping import as_rows, evaluated_once, side_by_side
 from recallmill.plans.cleaning import INITIATED, clean_records
 from recallmill.plans.dashboard import rank_causes
 from recallmill.plans.trends import severity_by_year
 from recallmill.sources.lookups import Lookups
+from recallmill.sources.scratch import materialize
 from recallmill.vocabulary import (
     CLASSIFICATIONS,
     NON_STATE_CODES,
@@ -31,22 +32,24 @@ def flagged_records(raw: DataFrame, lookups: Lookups) -> DataFrame:
         .where(F.col("rows") > 1)
         .drop("rows")
     )
-    parsed = ["recall_number", "event_id", INITIATED, "report_date", "termination_date"]
-    records = clean_records(raw.withColumn("raw", F.struct("*")), lookups, [*parsed, "raw"])
+    keys, labels = ["record_seq", "recall_number", "event_id"], ["status", "classification"]
+    dates = [INITIATED, "report_date", "termination_date"]
     broken = [F.when(rule, problem) for problem, rule in _record_rules(lookups).items()]
-    return (
-        lookup_join(records, repeated, ["recall_number"])
-        .where(F.coalesce(*broken).isNotNull())
-        .select("raw.*", F.array_compact(F.array(*broken)).alias("problems"))
+    # The rules run on a few narrow columns; whole records are only fetched for those that fail.
+    verdicts = (
+        lookup_join(clean_records(raw, lookups, keys + labels + dates), repeated, ["recall_number"])
+        .select("record_seq", evaluated_once(F.array_compact(F.array(*broken))).alias("problems"))
+        .where(F.size("problems") > 0)
     )
+    return raw.join(materialize(verdicts), "record_seq")
 
 
 def _record_rules(lookups: Lookups) -> dict[str, Column]:
-    status, classification = F.col("raw.status"), F.col("raw.classification")
+    status, classification = F.col("status"), F.col("classification")
     initiated, terminated = F.col(INITIATED), F.col("termination_date")
     return {
         "no_recall_number": ~is_present(F.col("recall_number"), lookups.missing_tokens),
-        "repeated_recall_number": F.col("raw.record_seq") > F.col("first_seq"),
+        "repeated_recall_number": F.col("record_seq") > F.col("first_seq"),
         "bad_event_id": F.col("event_id").isNull(),
         "bad_status": status.isNull() | ~status.isin(*STATUSES),
         "bad_classification": classification.isNull() | ~classification.isin(*CLASSIFICATIONS),

@@ -1,4 +1,4 @@
-"""How long recalls stay open."""
+"""How long recalls stay open, and how long they take to become known."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,5 +42,11 @@ def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return resolution.approximate_quantiles(_dated(spark, data_dir, "state", "reason_category"))
 
 
+def reporting_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and class, quartiles of the days until a recall was classified and made public."""
+    dates = ("recall_initiation_date", "center_classification_date", "report_date")
+    return trends.reporting_lags(RecallData(spark, data_dir).cleaned("classification", *dates))
+
+
 def _dated(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return RecallData(spark, data_dir).cleaned(*columns, "recall_initiation_date", "termination_date")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recallmill.jobs.merge_updates import EventStore, RecallStore, delivery_batches
 from recallmill.jobs.year_store import YearStore
 from recallmill.plans.pull_audits import latest_pulls
-from recallmill.plans.updates import status_periods
+from recallmill.plans.updates import status_counts_by_month, status_periods
 from recallmill.queries.data import RecallData
 from recallmill.sources.scratch import scratch_folder
 from recallmill.sources.versions import publish_table
@@ -42,6 +42,13 @@ def recall_status_history(
     return publish_table(periods, output_dir or scratch_folder(spark), "status_history")
 
 
+def month_end_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recalls by status and class as they stood at the end of each month of the feed."""
+    data = RecallData(spark, data_dir)
+    periods = status_periods(data.raw, data.table("recall_updates"), data.lookups.missing_tokens)
+    return status_counts_by_month(periods)
+
+
 def reload_pulled_years(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

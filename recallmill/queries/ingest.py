@@ -24,6 +24,12 @@ def extract_recall_pages(
     return landing.ranges()
 
 
+def extraction_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recorded run: failed requests, incomplete years and the records that it fell short by."""
+    responses = read_table(spark, data_dir, "api_responses")
+    return paging.run_health(responses, paging.walk_ranges(responses))
+
+
 def plan_extract_ranges(
     spark: SparkSession, data_dir: str, caps: Sequence[int] = (OFFSET_CAP, 250)
 ) -> DataFrame:

@@ -29,7 +29,8 @@ def predict_days_to_termination(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The expected days to termination of every recall, open ones included."""
-    recalls = RecallData(spark, data_dir).cleaned(*duration.RECALL_COLUMNS)
+    columns = ("record_seq", "event_id", "recall_initiation_date", "termination_date")
+    recalls = RecallData(spark, data_dir).cleaned(*columns, *duration.INPUTS.columns)
     return duration.learn_and_predict(recalls, output_dir or scratch_folder(spark))
 
 

@@ -1,5 +1,7 @@
 """The main line of jobs: fact table, event table, their reports, and what is published from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.jobs import star_schema
@@ -10,12 +12,15 @@ from recallmill.jobs.events import build_event_table, read_event_table, write_ev
 from recallmill.jobs.refresh import refresh_outputs
 from recallmill.operators.shaping import flatten_document
 from recallmill.plans import cleaning
+from recallmill.plans.dashboard import PAYLOAD_INPUTS
+from recallmill.plans.events import EVENT_MEASURES, roll_up_events, rollup_inputs
 from recallmill.plans.validation import publishing_checks
 from recallmill.queries.data import RecallData
 from recallmill.schemas import DATE_COLUMNS, RECALLS
 from recallmill.sources.documents import write_document
 from recallmill.sources.lookups import Lookups
 from recallmill.sources.scratch import materialize, scratch_folder
+from recallmill.sources.tables import write_table
 from recallmill.sources.versions import Versions, publish_table
 
 
@@ -48,9 +53,9 @@ def build_recall_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the table of incidents, as Parquet and CSV with its report, and return it."""
-    lookups, output_dir = Lookups(spark, data_dir), output_dir or scratch_folder(spark)
-    facts = _working_facts(spark, data_dir, lookups)
-    return read_event_table(spark, build_event_table(spark, facts, lookups, output_dir))
+    data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
+    stored = _stage_inputs(spark, data, rollup_inputs())
+    return read_event_table(spark, build_event_table(spark, stored, data.lookups, output_dir))
 
 
 def events_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,19 +76,20 @@ def build_dashboard_payload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the dashboard's JSON document, and return it as one row per leaf."""
-    data = RecallData(spark, data_dir)
-    facts, events = _working_tables(spark, data_dir, data.lookups)
-    manifests, output_dir = data.table("pull_manifests"), output_dir or scratch_folder(spark)
-    return flatten_document(read_payload(spark, build_payload(facts, events, manifests, output_dir)))
+    data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
+    stored = _stage_inputs(spark, data, PAYLOAD_INPUTS, ["num_recalls"])
+    folder = build_payload(stored, stored, data.table("pull_manifests"), output_dir)
+    return flatten_document(read_payload(spark, folder))
 
 
 def publish_bi_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish recalls and events together for BI tools, and describe each of their columns."""
-    lookups, output_dir = Lookups(spark, data_dir), output_dir or scratch_folder(spark)
-    facts, events = _working_tables(spark, data_dir, lookups)
-    return describe_bi_extract(spark, build_bi_extract(spark, facts, events, lookups, output_dir))
+    data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
+    stored = _stage_inputs(spark, data, RECALLS.names, EVENT_MEASURES)
+    folder = build_bi_extract(spark, stored, stored, data.lookups, output_dir)
+    return describe_bi_extract(spark, folder)
 
 
 def build_star_schema(
@@ -99,10 +105,9 @@ def prepublish_checks(
 ) -> DataFrame:
     """Check the stored tables against known totals, and show what the charts leave out."""
     data = RecallData(spark, data_dir)
-    facts, events = _working_tables(spark, data_dir, data.lookups)
-    checks = publishing_checks(
-        data.raw, read_fact_table(spark, facts), read_event_table(spark, events), data.lookups
-    )
+    stored = _stage_inputs(spark, data, PAYLOAD_INPUTS, EVENT_MEASURES)
+    recalls, events = read_fact_table(spark, stored), read_event_table(spark, stored)
+    checks = publishing_checks(data.raw, recalls, events, data.lookups)
     return publish_table(checks, output_dir or scratch_folder(spark), "checks")
 
 
@@ -116,11 +121,14 @@ def refresh_all_outputs(
     return flatten_document(read_payload(spark, f"{folder}/dashboard"))
 
 
-def _working_facts(spark: SparkSession, data_dir: str, lookups: Lookups) -> str:
-    return build_fact_table(spark, data_dir, lookups, scratch_folder(spark), table_only=True)
-
-
-def _working_tables(spark: SparkSession, data_dir: str, lookups: Lookups) -> tuple[str, str]:
-    """Store the fact and event tables that a later stage reads, and return their folders."""
-    facts = _working_facts(spark, data_dir, lookups)
-    return facts, build_event_table(spark, facts, lookups, scratch_folder(spark), table_only=True)
+def _stage_inputs(
+    spark: SparkSession, data: RecallData, columns: Sequence[str], measures: Sequence[str] = ()
+) -> str:
+    """Store the fact ``columns`` and event ``measures`` that a later stage reads, in one folder."""
+    folder = scratch_folder(spark)
+    wanted = dict.fromkeys([*columns, *rollup_inputs(measures)])
+    recalls = write_table(data.cleaned(*wanted), folder, "recalls")
+    if measures:
+        recalls = cleaning.null_missing_tokens(recalls, data.lookups.missing_tokens)
+        write_table(roll_up_events(recalls, measures), folder, "events")
+    return folder

@@ -2,11 +2,11 @@ WITH recalls AS (SELECT list(COLUMNS(* EXCLUDE (record_seq))) FROM {{recalls_csv
 events AS (SELECT list(COLUMNS(*)) FROM {{build_recall_events}}),
 described(table_name, columns) AS (
     SELECT 'recalls', [UNPACK(COLUMNS(*))] FROM (
-        SELECT {name: alias(COLUMNS(*)), kind: typeof(COLUMNS(*)), cells: COLUMNS(*)::VARCHAR[]}
+        SELECT {name: trim(alias(COLUMNS(*))), kind: typeof(COLUMNS(*)), cells: COLUMNS(*)::VARCHAR[]}
         FROM recalls
     )
     UNION ALL SELECT 'events', [UNPACK(COLUMNS(*))] FROM (
-        SELECT {name: alias(COLUMNS(*)), kind: typeof(COLUMNS(*)), cells: COLUMNS(*)::VARCHAR[]}
+        SELECT {name: trim(alias(COLUMNS(*))), kind: typeof(COLUMNS(*)), cells: COLUMNS(*)::VARCHAR[]}
         FROM events
     )
 )

@@ -41,3 +41,9 @@ def categorize_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with the kind of food that its product description names."""
     columns = ("record_seq", "recall_number", "product_description")
     return products.with_food_category(RecallData(spark, data_dir).raw.select(*columns))
+
+
+def food_category_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recalls and events per kind of food and cause, showing which hazards are typical of each."""
+    recalls = RecallData(spark, data_dir).cleaned("event_id", "reason_category", "product_description")
+    return products.causes_per_food(recalls)

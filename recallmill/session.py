@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Records compress well and cost much CPU per byte, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # One refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams keep state per recall and per event, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,3 +1,4 @@
+import itertools
 import os
 from pathlib import Path
 
@@ -63,3 +64,22 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Makes the ``call``-th use of a function fail, as if the job had been stopped there."""
+
+    def arrange(owner, name, call=1, afterwards=False):
+        original, calls = getattr(owner, name), itertools.count(1)
+
+        def interrupted(*args, **kwargs):
+            stops = next(calls) == call
+            result = original(*args, **kwargs) if afterwards or not stops else None
+            if stops:
+                raise InterruptedError("stopped by the test")
+            return result
+
+        monkeypatch.setattr(owner, name, interrupted)
+
+    return arrange

@@ -92,7 +92,9 @@ def append_rows(folder, name, rows):
     table = Path(table_path(folder, name))
     table.mkdir(parents=True, exist_ok=True)
     contents = pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[name]))
-    pq.write_table(contents, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    # A running stream must not see the file before it is whole, and it ignores this first name.
+    pq.write_table(contents, table / "_incoming")
+    (table / "_incoming").rename(table / f"part-{len(list(table.iterdir())):04d}.parquet")
 
 
 def write_folder(folder, **tables):
