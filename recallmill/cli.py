@@ -147,7 +147,7 @@ def build_parser() -> ArgumentParser:
         if from_pulls:
             pulls = options.add_mutually_exclusive_group(required=True)
             pulls.add_argument("--landing", help="the output of extract")
-            pulls.add_argument("--page-files", help="folders of JSON pages, each with manifest.json")
+            pulls.add_argument("--page-files", help="folders of JSON pages with a manifest.json")
             pulls.add_argument("--page-tables", help="folder with raw_pages and pull_manifests")
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, help=FOLDER_OPTIONS[folder])

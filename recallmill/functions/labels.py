@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recallmill.vocabulary import CLASS_I, SEVERITY_CLASSES, SIZE_BUCKET_LIMITS, SIZE_BUCKETS
+from recallmill.vocabulary import CLASS_I, SEVERITY_CLASSES, SIZE_BUCKETS, SIZE_BUCKET_LIMITS
 
 
 def first_case(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
@@ -26,11 +26,6 @@ def is_present(text: Column, tokens: Sequence[str]) -> Column:
     return text.isNotNull() & ~text.isin(list(tokens))
 
 
-def null_if_missing(text: Column, tokens: Sequence[str]) -> Column:
-    """``text``, or null where it wholly equals one of the missing-value ``tokens``."""
-    return F.when(~text.isin(list(tokens)), text)
-
-
 def is_class_i(classification: str = "classification") -> Column:
     """Whether the named column holds the most severe class; false for null."""
     return F.col(classification).eqNullSafe(CLASS_I)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from recallmill.jobs.checks import check_each_key_has_one_row
 from recallmill.jobs.clean import read_fact_table
 from recallmill.jobs.events import read_event_table
+from recallmill.jobs.together import run_together
 from recallmill.operators.profiling import describe_columns
 from recallmill.operators.shaping import union_all
 from recallmill.plans.cleaning import null_missing_tokens
@@ -23,9 +24,13 @@ def build_bi_extract(
 ) -> str:
     """Publish typed ``recalls`` and ``events`` as one version, if they relate by ``event_id``."""
     facts = read_fact_table(spark, facts_dir).select(*EXTRACT_TABLES["recalls"].names)
+    facts = null_missing_tokens(facts, lookups.missing_tokens)
     with Versions(spark, output_dir).publish() as folder:
-        recalls = write_table(null_missing_tokens(facts, lookups.missing_tokens), folder, "recalls")
-        events = write_table(read_event_table(spark, events_dir), folder, "events")
+        recalls, events = run_together(
+            spark,
+            lambda: write_table(facts, folder, "recalls"),
+            lambda: write_table(read_event_table(spark, events_dir), folder, "events"),
+        )
         check_each_key_has_one_row(recalls.select("event_id").dropna(), events)
     return folder
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.jobs.checks import check_equal
+from recallmill.jobs.together import run_together
 from recallmill.plans.cleaning import clean_records, cleaning_report, null_missing_tokens
 from recallmill.schemas import RECALLS
 from recallmill.sources.csv_files import read_csv, write_csv
@@ -21,8 +22,12 @@ def build_fact_table(spark: SparkSession, raw_dir: str, lookups: Lookups, output
     raw = read_table(spark, raw_folder, "raw_recalls")
     with Versions(spark, output_dir).publish() as folder:
         recalls = write_table(clean_records(raw, lookups), folder, "recalls")
-        write_csv(recalls, f"{folder}/recalls.csv")
-        write_document(cleaning_report(raw, recalls, lookups), folder, "cleaning_report")
+        report = cleaning_report(raw, recalls, lookups)
+        run_together(
+            spark,
+            lambda: write_csv(recalls, f"{folder}/recalls.csv"),
+            lambda: write_document(report, folder, "cleaning_report"),
+        )
     return folder
 
 
@@ -31,11 +36,13 @@ def read_fact_table(spark: SparkSession, facts_dir: str) -> DataFrame:
     return read_table(spark, current_folder(spark, facts_dir), "recalls", RECALLS)
 
 
-def hand_over_as_csv(recalls: DataFrame, missing_tokens: Sequence[str], output_dir: str) -> DataFrame:
+def hand_over_as_csv(
+    recalls: DataFrame, missing_tokens: Sequence[str], output_dir: str
+) -> DataFrame:
     """Publish the fact table as CSV and return it as its readers see it, with tokens as nulls."""
     spark = recalls.sparkSession
     with Versions(spark, output_dir).publish() as folder:
         write_csv(recalls, f"{folder}/recalls.csv")
         read_back = read_csv(spark, f"{folder}/recalls.csv", RECALLS)
-        check_equal("rows in the CSV files", recalls.count(), read_back.count())
+        check_equal("rows in the CSV files", *run_together(spark, recalls.count, read_back.count))
     return null_missing_tokens(read_back, missing_tokens)

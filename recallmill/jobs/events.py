@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.jobs.clean import read_fact_table
+from recallmill.jobs.together import run_together
 from recallmill.plans.cleaning import null_missing_tokens
 from recallmill.plans.events import events_report, roll_up_events, termination_gaps
 from recallmill.schemas import EVENTS
@@ -20,9 +21,12 @@ def build_event_table(
     recalls = null_missing_tokens(read_fact_table(spark, facts_dir), lookups.missing_tokens)
     with Versions(spark, output_dir).publish() as folder:
         events = write_table(roll_up_events(recalls).orderBy("event_id"), folder, "events")
-        # Reading packs files into tasks by size, so the order has to be asked for again.
-        write_csv(events.orderBy("event_id"), f"{folder}/events.csv")
-        write_events_report(recalls, events, folder)
+        run_together(
+            spark,
+            # Reading packs files into tasks by size, so the order has to be asked for again.
+            lambda: write_csv(events.orderBy("event_id"), f"{folder}/events.csv"),
+            lambda: write_events_report(recalls, events, folder),
+        )
     return folder
 
 

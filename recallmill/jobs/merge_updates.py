@@ -1,4 +1,4 @@
-"""Keep stored recalls and events current from a feed of updates, without pulling everything again."""
+"""Keep stored recalls and events current from a feed of updates, without a new full pull."""
 
 from collections.abc import Iterator
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallmill.functions.parsing import whole_number
-from recallmill.operators.joins import lookup_join
+from recallmill.jobs.together import run_together
 from recallmill.plans.events import events_from_raw
 from recallmill.plans.updates import (
     CURRENT_RECALLS,
@@ -57,14 +57,17 @@ class RecallStore:
 
     def merge(self, updates: DataFrame, newer: DataFrame | None = None) -> None:
         """Merge a batch of updates; pass its ``newer_versions`` if they are already worked out."""
-        self.rejected_updates.upsert(unnumbered(updates, self._tokens).distinct())
-        self.table.upsert(self.newer_versions(updates) if newer is None else newer)
+        run_together(
+            updates.sparkSession,
+            lambda: self.rejected_updates.upsert(unnumbered(updates, self._tokens).distinct()),
+            lambda: self.table.upsert(self.newer_versions(updates) if newer is None else newer),
+        )
 
 
 class EventStore:
     """The event table of a recall store, in which only the events that updates touch are rebuilt.
 
-    Merged recalls have no source order, so the first recall of an event is that with the lowest number.
+    Merged recalls have no source order, so an event's first recall is that with the lowest number.
     """
 
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups) -> None:
@@ -89,8 +92,7 @@ class EventStore:
         event = whole_number(F.col("event_id")).alias("event")
         touched = materialize(newer.union(replaced).select(event).dropna().distinct())
 
-        held = self.recalls.table.read().select("*", event)
-        in_touched = lookup_join(held, touched, ["event"], "left_semi").drop("event")
+        in_touched = self.recalls.table.rows_for(touched, event=event)
         members = in_touched.join(newer, "recall_number", "left_anti").unionByName(newer)
         before = self.table.rows_for(touched.toDF("event_id"))
         after = self.events_of(materialize(members))

@@ -22,11 +22,13 @@ from recallmill.sources.versions import Versions
 logger = logging.getLogger(__name__)
 
 
-def refresh_outputs(files: DataFrame, manifests: DataFrame, lookups: Lookups, output_dir: str) -> str:
+def refresh_outputs(
+    files: DataFrame, manifests: DataFrame, lookups: Lookups, output_dir: str
+) -> str:
     """Load, clean, roll up and summarise the latest finished pull of each source.
 
-    The stages write to ``raw``, ``facts``, ``events`` and ``dashboard`` within one version, which is
-    published when their totals agree. An unfinished version is continued at its first unfinished
+    The stages write to ``raw``, ``facts``, ``events`` and ``dashboard`` within one version, which
+    is published when their totals agree. An unfinished version is continued at its first unfinished
     stage, provided that the input files have not changed since it was started.
     """
     spark = files.sparkSession

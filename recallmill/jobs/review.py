@@ -21,7 +21,9 @@ def set_aside_invalid(raw: DataFrame, lookups: Lookups, output_dir: str) -> Data
     return flagged
 
 
-def set_aside_duplicates(raw: DataFrame, missing_tokens: Sequence[str], output_dir: str) -> DataFrame:
+def set_aside_duplicates(
+    raw: DataFrame, missing_tokens: Sequence[str], output_dir: str
+) -> DataFrame:
     """Publish ``records`` in the partitions ``fate=kept`` and ``fate=dropped``; return the kept."""
     fate = F.when(F.col("replaced_by").isNull(), "kept").otherwise("dropped")
     marked = mark_duplicates(raw, missing_tokens).withColumn("fate", fate)

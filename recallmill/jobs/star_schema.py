@@ -5,10 +5,13 @@ the dimensions. The low bits of the key count members whose hashes collide, and
 members have to be looked up.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.jobs.checks import check_each_key_has_one_row
+from recallmill.jobs.together import run_together
 from recallmill.operators.joins import lookup_join
 from recallmill.operators.shaping import as_rows, union_all
 from recallmill.sources.scratch import materialize
@@ -52,16 +55,21 @@ def build_star_schema(recalls: DataFrame, output_dir: str) -> DataFrame:
 
     Returns ``(dimension, member, member_key, fact_rows)``, counted on the tables as written.
     """
+    spark = recalls.sparkSession
     facts = staged = materialize(recalls.select("record_seq", *DIMENSIONS.values()))
-    with Versions(recalls.sparkSession, output_dir).publish() as folder:
-        dimensions = []
-        for name, column in DIMENSIONS.items():
-            dimension = write_table(_dimension(staged, column), folder, f"dim_{name}")
+    with Versions(spark, output_dir).publish() as folder:
+        writes = [
+            partial(write_table, _dimension(staged, column), folder, f"dim_{name}")
+            for name, column in DIMENSIONS.items()
+        ]
+        dimensions = dict(zip(DIMENSIONS, run_together(spark, *writes)))
+        for name, dimension in dimensions.items():
             facts = _with_key(facts, name, dimension)
-            dimensions.append(dimension.withColumn("dimension", F.lit(name)))
         facts = write_table(facts.drop(*DIMENSIONS.values()), folder, "recall_facts")
 
-        members = union_all(dimensions)
+        members = union_all(
+            dimension.withColumn("dimension", F.lit(name)) for name, dimension in dimensions.items()
+        )
         keys = as_rows({"dimension": n, "member_key": F.col(f"{n}_key")} for n in DIMENSIONS)
         uses = materialize(facts.select(keys).groupBy("dimension", "member_key").count())
         check_each_key_has_one_row(uses.drop("count"), members)

@@ -38,7 +38,8 @@ class YearStore:
         """
         pages = only_pages(files).withColumn("year", page_year(F.col("file_name")))
         pages = pages.dropna(subset="year")
-        sizes = pages.groupBy("pull_id", "year").agg(F.sum(result_count(F.col("body"))).alias("size"))
+        size = F.sum(result_count(F.col("body"))).alias("size")
+        sizes = pages.groupBy("pull_id", "year").agg(size)
         latest_pull = F.max(F.struct(*PULL_ORDER))
         offered = (
             lookup_join(sizes, manifests.select("source_url", *PULL_ORDER), ["pull_id"], "inner")

@@ -23,8 +23,8 @@ MAX_DAYS = 3650
 def train(closed: DataFrame) -> PipelineModel | None:
     """Fit a ridge regression to the logarithm of ``actual_days``; no model without rows.
 
-    Durations have a long right tail, and the mean of their logarithm is close to their median, which
-    has the least absolute error. Records with equal inputs count as one example between them.
+    Durations have a long right tail, and the mean of their logarithm is close to their median,
+    which has the least absolute error. Records with equal inputs count as one example between them.
     """
     alike = INPUTS.with_input(closed).groupBy("input")
     log_days = F.avg(F.log1p("actual_days")).alias("log_days")

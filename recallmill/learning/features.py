@@ -36,7 +36,7 @@ class ModelInputs:
         return [self.text, *self.labels]
 
     def with_input(self, records: DataFrame) -> DataFrame:
-        """Add ``input``, which is never null and is equal for records that a model sees as equal."""
+        """Add ``input``, which is never null and equal for records that look alike to a model."""
         text = F.lower(F.coalesce(self.text, F.lit("")))
         labels = F.array(*(F.concat_ws("=", F.lit(name), name) for name in self.labels))
         return records.withColumn(

@@ -38,7 +38,7 @@ def score(model: PipelineModel | None, records: DataFrame) -> DataFrame:
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
-    """Accuracy on the test events, and the area under the ROC curve for Class I against the rest."""
+    """Accuracy on the test events, and the area under the ROC curve for Class I."""
     tests = training.one_test_row_per_event(predictions)
     truth = F.when(is_class_i("label"), "class_i").otherwise("rest")
     steps = F.floor(F.col("p_class_i") * SCORE_STEPS)

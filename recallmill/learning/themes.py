@@ -20,25 +20,22 @@ TYPICAL_WORDS = 6
 def find_themes(reasons: DataFrame, themes: int = 40, seed: int = 0) -> DataFrame:
     """Up to ``themes`` themes among the unclassified ``distinct_reasons``, largest first.
 
-    Texts are compared only on the phrases that are typical of unclassified reasons, which leaves out
-    product names and stock sentences. Texts without any such phrase make up one more row, without
-    typical words, so that every unclassified recall is counted.
+    Texts are compared only on the phrases that are typical of unclassified reasons, which leaves
+    out product names and stock sentences. Texts without any such phrase make up one more row,
+    without typical words, so that every unclassified recall is counted.
     """
     reasons = materialize(reasons)
     # Each text has one vote on the vocabulary, or the largest event would choose it.
     candidates = keyword_candidates(reasons.withColumn("rows", F.lit(1)), VOCABULARY_SIZE)
     vocabulary = sorted(row.phrase for row in candidates.collect())
 
-    texts = reasons.where("unclassified").withColumn("words", words(F.col(REASON)))
-    texts = texts.withColumn("terms", phrases(F.col("words")))
-    known = F.arrays_overlap("terms", F.split(F.lit("|".join(vocabulary)), r"\|"))
-    parts = [texts.where(~known).withColumn("typical_words", F.lit(None).cast("string"))]
+    texts = reasons.where("unclassified")
     if vocabulary:
-        parts.append(_with_typical_words(texts.where(known), vocabulary, themes, seed))
-
+        named = _with_typical_words(texts, vocabulary, themes, seed)
+    else:
+        named = texts.withColumn("typical_words", F.lit(None).cast("string"))
     summary = (
-        union_all(parts)
-        .groupBy("typical_words")
+        named.groupBy("typical_words")
         .agg(
             F.sum("rows").alias("recalls"),
             F.count("*").alias("distinct_reasons"),
@@ -52,14 +49,22 @@ def find_themes(reasons: DataFrame, themes: int = 40, seed: int = 0) -> DataFram
     )
 
 
-def _with_typical_words(texts: DataFrame, vocabulary: list[str], themes: int, seed: int) -> DataFrame:
-    """Cluster ``texts`` by the angle between them, and name each by its cluster's heaviest words."""
+def _with_typical_words(
+    texts: DataFrame, vocabulary: list[str], themes: int, seed: int
+) -> DataFrame:
+    """Cluster ``texts`` by the angle between them, and give each its cluster's heaviest words."""
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    vectors = materialize(vectorizer.transform(texts).select(REASON, "rows", "features"))
-    model = KMeans(k=themes, distanceMeasure="cosine", maxIter=15, seed=seed).fit(vectors)
-    names = [_heaviest_words(centre, vocabulary) for centre in model.clusterCenters()]
-    name = F.get(F.lit(names), F.col("prediction"))
-    return model.transform(vectors).select(REASON, "rows", name.alias("typical_words"))
+    texts = texts.withColumn("words", words(F.col(REASON)))
+    texts = vectorizer.transform(texts.withColumn("terms", phrases(F.col("words"))))
+    vectors = materialize(texts.select(REASON, "rows", "features"))
+    has_direction = F.size(F.unwrap_udt("features")["values"]) > 0
+
+    learner = KMeans(k=themes, distanceMeasure="cosine", maxIter=15, seed=seed)
+    model = learner.fit(vectors.where(has_direction))
+    names = F.lit([_heaviest_words(centre, vocabulary) for centre in model.clusterCenters()])
+    clustered = model.transform(vectors.where(has_direction))
+    named = clustered.withColumn("typical_words", F.get(names, F.col("prediction")))
+    return union_all([named, vectors.where(~has_direction)])
 
 
 def _heaviest_words(centre: np.ndarray, vocabulary: list[str]) -> str:

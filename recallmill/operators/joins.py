@@ -54,7 +54,7 @@ def lookup_join(
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, salts: Column
 ) -> DataFrame:
-    # The input partition makes a salt that a retried task repeats and that also splits exact copies.
+    # The input partition is a salt that a retried task repeats and that also splits exact copies.
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -114,11 +114,12 @@ class OrderedGroups:
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number the rows of a few large groups from 1, shuffling the rows themselves only once."""
+    """Number the rows of each group from 1, by their place in a slice instead of a window."""
     placed = OrderedGroups(rows, keys, order).sliced().rows
     part = [*keys, "_slice"]
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
-    shifts = (
+    # Stored, the shifts have a known size, and Spark broadcasts them if the groups are few.
+    shifts = materialize(
         placed.groupBy(*part)
         .agg(F.count("*").alias("_rows"), F.max("_at").alias("_last"))
         .select(*part, (rows_so_far - F.col("_last")).alias("_shift"))
@@ -128,7 +129,7 @@ def number_rows(
 
 
 def ranked(summary: DataFrame, order: Sequence[Column | str], top: int | None = None) -> DataFrame:
-    """Sort a summary and add its ``ordinal``. Give ``top`` unless the summary is known to be small."""
+    """Sort a summary and add its ``ordinal``. Without ``top``, the summary must be small."""
     if top is not None:
         summary = summary.orderBy(*order).limit(top)
     return summary.withColumn("ordinal", F.row_number().over(Window.orderBy(*order)))

@@ -11,8 +11,8 @@ def sample_per_group(
 ) -> DataFrame:
     """Up to ``size`` rows of each group, each row equally likely, with ``draw`` and ``group_rows``.
 
-    The rows with the smallest seeded hash of the unique ``row_id`` are drawn, so the sample does not
-    depend on how rows are stored. Each group first draws in many separate pools and only their
+    The rows with the smallest seeded hash of the unique ``row_id`` are drawn, so the sample does
+    not depend on how rows are stored. Each group first draws in many separate pools and only their
     winners meet, which spreads a large group over all tasks.
     """
     pools = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -70,21 +70,23 @@ def flatten_document(document: DataFrame) -> DataFrame:
 
     A path joins field names and list positions, from 0, with dots.
     """
-    leaves = [_leaves(F.lit(f.name), F.col(f.name), f.dataType) for f in document.schema]
-    return document.select(F.inline(F.concat(*leaves)))
+    leaves = _leaves("CAST(NULL AS STRING)", "document", document.schema)
+    return document.select(F.struct("*").alias("document")).selectExpr(f"inline({leaves})")
 
 
-def _leaves(path: Column, value: Column, kind: DataType) -> Column:
-    def below(step: Column) -> Column:
-        return F.concat_ws(".", path, step)
-
+def _leaves(path: str, value: str, kind: DataType) -> str:
+    """SQL for the array of leaves in ``value``; the path and the value are SQL as well."""
     if isinstance(kind, StructType):
-        return F.concat(*(_leaves(below(F.lit(f.name)), value[f.name], f.dataType) for f in kind))
-    if isinstance(kind, ArrayType):
-        return F.flatten(
-            F.transform(value, lambda entry, at: _leaves(below(at), entry, kind.elementType))
+        fields = (
+            _leaves(f"concat_ws('.', {path}, '{name}')", f"{value}.`{name}`", kind[name].dataType)
+            for name in kind.names
         )
-    number, text = (value, F.lit(None)) if isinstance(kind, NumericType) else (F.lit(None), value)
-    return F.array(
-        named_struct(path=path, number_value=number.cast("double"), text_value=text.cast("string"))
-    )
+        return f"concat({', '.join(fields)})"
+    if isinstance(kind, ArrayType):
+        depth = path.count("concat_ws")
+        entry, place = f"entry_{depth}", f"place_{depth}"
+        below = _leaves(f"concat_ws('.', {path}, {place})", entry, kind.elementType)
+        return f"flatten(transform({value}, ({entry}, {place}) -> {below}))"
+    number, text = (value, "NULL") if isinstance(kind, NumericType) else ("NULL", value)
+    leaf = f"{path} AS path, double({number}) AS number_value, string({text}) AS text_value"
+    return f"array(struct({leaf}))"

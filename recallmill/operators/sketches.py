@@ -17,7 +17,7 @@ MERGE_GROUPS = 256
 
 
 def distinct_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group and ``column_name``: the ``filled`` rows and a ``sketch`` of their distinct values."""
+    """Per group and ``column_name``: the ``filled`` rows and a ``sketch`` of their values."""
 
     def summary(name: str) -> Column:
         # The sketch skips empty strings, but not their hashes.

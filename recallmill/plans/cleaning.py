@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallmill.functions.keywords import categorize
-from recallmill.functions.labels import null_if_missing
 from recallmill.functions.numbers import total
 from recallmill.functions.parsing import compact_date, whole_number
 from recallmill.operators.joins import lookup_join
-from recallmill.operators.shaping import as_rows, side_by_side
-from recallmill.schemas import DATE_COLUMNS, RAW_RECALLS, RECALLS
+from recallmill.operators.shaping import named_struct, side_by_side
+from recallmill.schemas import DATE_COLUMNS, INITIATED, RAW_RECALLS, RECALLS
 from recallmill.sources.lookups import Lookups
 from recallmill.vocabulary import BLANK_VALUES, OTHER, UNITED_STATES, UNKNOWN_INITIATOR
 
-INITIATED = "recall_initiation_date"
+CLEANING_NOTES = {
+    "known_fixes_applied": "Rows whose recall number has a date correction, changed by it or not.",
+    "state_nulled_count": f"A state is kept only if it is a listed code in the {UNITED_STATES}.",
+    "dropped_columns": [name for name in RAW_RECALLS.names if name not in RECALLS.names],
+}
 
 
 def clean_records(
@@ -23,9 +26,9 @@ def clean_records(
 ) -> DataFrame:
     """The fact table's ``columns``, one row per raw record; none is dropped or merged.
 
-    Only the steps and lookups that the columns need are used, and any other column of ``raw`` may be
-    named to pass it through. The one join, for corrected dates, comes last and so carries only the
-    cleaned values.
+    Only the steps and lookups that the columns need are used, and any other column of ``raw`` may
+    be named to pass it through. The one join, for corrected dates, comes last and so carries only
+    the cleaned values.
     """
     cleaned = [_cleaned(name, lookups).alias(name) for name in columns]
     if INITIATED not in columns:
@@ -59,8 +62,10 @@ def _cleaned(name: str, lookups: Lookups) -> Column:
 
 def null_missing_tokens(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:
     """Turn missing-value tokens into nulls in every text column, as later stages expect."""
-    text_columns = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: null_if_missing(F.col(name), tokens) for name in text_columns})
+    literals = [F.lit(token) for token in tokens]
+    texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
+    kept = {name: F.when(~text.isin(literals), text) for name, text in texts.items()}
+    return rows.withColumns(kept)
 
 
 def cleaning_report(raw: DataFrame, recalls: DataFrame, lookups: Lookups) -> DataFrame:
@@ -76,14 +81,6 @@ def cleaning_report(raw: DataFrame, recalls: DataFrame, lookups: Lookups) -> Dat
         )
     )
     category_rows = F.sort_array(F.collect_list(F.struct("reason_category", "rows")))
-    dropped = [name for name in RAW_RECALLS.names if name not in RECALLS.names]
-    notes = F.struct(
-        F.lit("Rows whose recall number has a date correction, whether or not it changed the date")
-        .alias("known_fixes_applied"),
-        F.lit(f"A state is kept only if it is a listed code and the country is {UNITED_STATES}")
-        .alias("state_nulled_count"),
-        F.lit(dropped).alias("dropped_columns"),
-    )
     return side_by_side(
         raw.agg(F.count("*").alias("input_rows")),
         per_category.agg(
@@ -94,14 +91,13 @@ def cleaning_report(raw: DataFrame, recalls: DataFrame, lookups: Lookups) -> Dat
             .alias("null_date_counts_after_parse"),
             total("corrected").alias("known_fixes_applied"),
         ),
-    ).withColumn("notes", notes)
+    ).withColumn("notes", named_struct(**CLEANING_NOTES))
 
 
 def report_counts(report: DataFrame) -> DataFrame:
     """The counts of a report as ``(metric, item, n)``; ``item`` is empty for a single count."""
-    metrics = [
-        {"metric": name, "counts": F.create_map(F.lit(""), name) if kind == "bigint" else F.col(name)}
-        for name, kind in report.dtypes
-        if kind in ("bigint", "map<string,bigint>")
-    ]
-    return report.select(as_rows(metrics)).select("metric", F.explode("counts").alias("item", "n"))
+    single = [name for name, kind in report.dtypes if kind == "bigint"]
+    report = report.withColumns({name: F.create_map(F.lit(""), name) for name in single})
+    metrics = [name for name, kind in report.dtypes if kind == "map<string,bigint>"]
+    counts = F.explode("counts").alias("item", "n")
+    return report.unpivot([], metrics, "metric", "counts").select("metric", counts)

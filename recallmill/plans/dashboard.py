@@ -45,7 +45,9 @@ def headline_figures(recalls: DataFrame, events: DataFrame) -> DataFrame:
             F.max("recall_initiation_date").alias("date_max"),
             unclassified.alias("not_yet_classified_count"),
         ),
-        events.agg(F.count("*").alias("total_events"), F.max("num_recalls").alias("max_event_size")),
+        events.agg(
+            F.count("*").alias("total_events"), F.max("num_recalls").alias("max_event_size")
+        ),
     )
     totals = ["total_recalls", "total_events"]
     return figures.select(*totals, *(name for name in figures.columns if name not in totals))
@@ -123,7 +125,7 @@ def pull_date(manifests: DataFrame) -> DataFrame:
 def dashboard_payload(recalls: DataFrame, events: DataFrame, manifests: DataFrame) -> DataFrame:
     """Everything the dashboard shows as one nested row.
 
-    It holds no recall rows: its lists are bounded by the states, years, causes, classes and buckets.
+    It holds no recall rows: its lists are bounded by the states, years, causes and buckets.
     """
     years, boxes = severity_by_year(recalls), box_plot(recalls)
     by_severity = rank_among(F.col("classification"), SEVERITY_CLASSES)

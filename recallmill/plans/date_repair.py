@@ -7,7 +7,7 @@ from recallmill.functions.labels import first_case
 from recallmill.functions.parsing import compact_date, is_eight_digits, within_years
 from recallmill.functions.text import lacks_length, neighbour_swaps
 from recallmill.operators.joins import lookup_join
-from recallmill.plans.cleaning import INITIATED
+from recallmill.schemas import INITIATED
 from recallmill.vocabulary import PULL_YEARS
 
 

@@ -16,8 +16,8 @@ def mark_duplicates(raw: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
     """Every raw record with ``replaced_by``, ``copies`` and ``versions``.
 
     Of the records of one recall number the last in source order is kept, and the others name it in
-    ``replaced_by``. ``versions`` counts their distinct contents. Records without a number each stand
-    alone. Only the records of repeated numbers are ever grouped by their full content.
+    ``replaced_by``. ``versions`` counts their distinct contents. Records without a number each
+    stand alone. Only the records of repeated numbers are ever grouped by their full content.
     """
     repeated = materialize(
         raw.where(is_present(F.col("recall_number"), missing_tokens))

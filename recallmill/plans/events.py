@@ -136,8 +136,10 @@ def events_summary(recalls: DataFrame, events: DataFrame) -> DataFrame:
         recalls.agg(F.count("*").alias("input_recall_rows")),
         events.agg(
             F.count("*").alias("output_event_rows"),
-            events_where("with_multiple_classifications", F.col("distinct_classifications") > 1),
-            events_where("with_multiple_reason_categories", F.col("distinct_reason_categories") > 1),
+            *(
+                events_where(f"with_multiple_{labels}", F.col(f"distinct_{labels}") > 1)
+                for labels in ("classifications", "reason_categories")
+            ),
             events_where("not_fully_terminated", ~F.col("status").eqNullSafe(TERMINATED)),
             events_where("terminated_but_missing_termination_date", _lacks_termination_date()),
             F.max("num_recalls").alias("max_recalls_in_a_single_event"),

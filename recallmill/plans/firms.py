@@ -64,6 +64,7 @@ def repeat_firms(events: DataFrame, soon_days: int = 365) -> DataFrame:
         .withColumn("gap", F.datediff("day", day_before))
     )
     same_day_repeats = F.col("on_day") - 1
+    gap_on_day = F.when(same_day_repeats > 0, 0).otherwise(F.col("gap"))
     repeats_soon = F.sum(same_day_repeats) + F.count_if(F.col("gap") <= soon_days)
     return (
         days.groupBy("firm_key")
@@ -73,7 +74,7 @@ def repeat_firms(events: DataFrame, soon_days: int = 365) -> DataFrame:
             F.sum("class_i_events").alias("class_i_events"),
             F.min("day").alias("first_date"),
             F.max("day").alias("last_date"),
-            F.min(F.when(same_day_repeats > 0, 0).otherwise(F.col("gap"))).alias("shortest_gap_days"),
+            F.min(gap_on_day).alias("shortest_gap_days"),
             repeats_soon.alias("repeats_within_year"),
         )
         .where(F.col("events") > 1)

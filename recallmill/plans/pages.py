@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from recallmill.functions.pages import is_page_name, page_results, result_count
 from recallmill.operators.ordering import OrderedGroups
 from recallmill.schemas import RECORD
+from recallmill.sources.scratch import materialize
 
 PAGE_KEY = ["pull_id", "file_name"]
 
@@ -46,7 +47,7 @@ def ordered_records(files: DataFrame, sizes: DataFrame) -> DataFrame:
     running totals over the page sizes, so the records themselves are never sorted.
     """
     records = F.col("records")
-    starts = (
+    starts = materialize(
         OrderedGroups(sizes.where(records > 0), ["pull_id"], ["file_name"])
         .sliced()
         .with_running_total("in_pull", records)

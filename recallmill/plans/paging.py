@@ -58,7 +58,7 @@ def walk_ranges(
 
 
 def _steps(responses: DataFrame, max_pages: int) -> DataFrame:
-    """The latest attempt at each of the at most ``max_pages`` offsets that a year's walk can visit."""
+    """The latest attempt at each of the ``max_pages`` offsets that a year's walk can visit."""
     status, skip, body = F.col("http_status"), F.col("page_skip"), F.col("body")
     records, page_size = F.col("records"), F.col("page_size")
     page_sizes = (
@@ -81,8 +81,9 @@ def _steps(responses: DataFrame, max_pages: int) -> DataFrame:
     )
     on_walk = (
         lookup_join(verdicts, page_sizes, RANGE_KEY, "inner")
-        .where((skip % page_size == 0) & skip.between(0, page_size * (max_pages - 1)))
-        .withColumn("step", (skip / page_size).cast("int"))
+        .where(F.try_mod(skip, page_size) == 0)
+        .where(skip.between(0, page_size * (max_pages - 1)))
+        .withColumn("step", F.try_divide(skip, page_size).cast("int"))
     )
     refused = F.col("refusal").isNotNull()
     stop = first_case(
@@ -121,14 +122,14 @@ def landed_pages(responses: DataFrame, walks: DataFrame) -> DataFrame:
 
 
 def _reported_total() -> Column:
-    """An aggregate over a run's responses: the total in the last good answer to its opening request."""
+    """Over a run's responses, the total in the last good answer to its opening request."""
     opening = F.col("range_year").isNull() & F.col("http_status").between(200, 299)
     reported = F.when(opening, F.get_json_object("body", "$.meta.results.total").try_cast("bigint"))
     return F.max_by(reported, F.when(opening, F.col("response_id")))
 
 
 def run_health(responses: DataFrame, walks: DataFrame) -> DataFrame:
-    """Per run: how many requests failed, how many years that cost, and how many records it lacks."""
+    """Per run: the requests that failed, the years left incomplete and the records it lacks."""
     status = F.col("http_status")
     answered = F.coalesce(status.between(200, 299) | (status == 404), F.lit(False))
     requests = responses.groupBy("run_id").agg(

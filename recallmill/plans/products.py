@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Mapping
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,8 +57,7 @@ def with_food_category(records: DataFrame, terms: Mapping[str, str] = FOOD_TERMS
         category: [form for term in listed.split(", ") for form in _inflections(term)]
         for category, listed in terms.items()
     }
-    longest_first = sorted((form for group in forms.values() for form in group), key=len)[::-1]
-    any_term = rf"\b(?:{'|'.join(map(re.escape, longest_first))})\b"
+    any_term = _any_of([form for group in forms.values() for form in group])
     plain = F.translate(F.lower("product_description"), ACCENTED, UNACCENTED)
     term = F.aggregate(
         F.split(plain, PHRASE_END),
@@ -70,6 +71,16 @@ def with_food_category(records: DataFrame, terms: Mapping[str, str] = FOOD_TERMS
     return named.withColumn("food_category", first_case(cases, UNCATEGORIZED))
 
 
+def _any_of(terms: list[str]) -> str:
+    """A pattern for the longest term at a place, which tries only those with the right initial."""
+    by_initial = groupby(sorted(terms, key=lambda term: (term[0], -len(term))), itemgetter(0))
+    branches = (
+        f"{re.escape(initial)}(?:{'|'.join(re.escape(term[1:]) for term in alike)})"
+        for initial, alike in by_initial
+    )
+    return rf"\b(?:{'|'.join(branches)})\b"
+
+
 def _inflections(term: str) -> list[str]:
     if re.search("[^aeiou]y$", term):
         return [term, f"{term[:-1]}ies"]

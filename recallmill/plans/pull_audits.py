@@ -41,10 +41,11 @@ def reconcile_pulls(files: DataFrame, manifests: DataFrame, cap: int = OFFSET_CA
         .groupBy("pull_id", page_year(F.col("file_name")).alias("year"))
         .agg(F.count("records").alias("pages"), F.sum("records").alias("records"))
     )
+    has_readable_page = F.col("year").isNotNull() & (F.col("pages") > 0)
     landed = years.groupBy("pull_id").agg(
         F.sum("pages").alias("landed_pages"),
         F.sum("records").alias("landed_records"),
-        leader("year", "records", F.col("year").isNotNull() & (F.col("pages") > 0)).alias("busiest"),
+        leader("year", "records", has_readable_page).alias("busiest"),
     )
     return (
         manifests.select("pull_id", F.col("total_reported_by_api").alias("reported_total"))
@@ -63,7 +64,7 @@ def reconcile_pulls(files: DataFrame, manifests: DataFrame, cap: int = OFFSET_CA
 
 
 def page_problems(files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """One row per file and problem: ``missing``, ``unlisted``, ``no_manifest`` or ``unreadable``."""
+    """Each file's problems: ``missing``, ``unlisted``, ``no_manifest`` or ``unreadable``."""
     named_like_page = is_page_name(F.col("file_name"))
     found = files.select(
         *PAGE_KEY,

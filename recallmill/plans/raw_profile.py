@@ -9,9 +9,9 @@ from recallmill.functions.text import lacks_length
 from recallmill.operators.profiling import repeated_key_counts, value_counts
 from recallmill.operators.shaping import complete, domain, named_struct, union_all
 from recallmill.operators.sketches import distinct_estimates, distinct_sketches
-from recallmill.plans.cleaning import INITIATED, clean_records
+from recallmill.plans.cleaning import clean_records
 from recallmill.plans.trends import initiation_year
-from recallmill.schemas import DATE_COLUMNS, RECORD
+from recallmill.schemas import DATE_COLUMNS, INITIATED, RECORD
 from recallmill.sources.lookups import Lookups
 
 KEY_COLUMNS = ("recall_number", "event_id")

@@ -12,8 +12,9 @@ from recallmill.functions.text import phrases, words
 from recallmill.operators.ordering import latest_per_key, ranked
 from recallmill.operators.sampling import sample_per_group
 from recallmill.operators.shaping import evaluated_once
-from recallmill.plans.cleaning import INITIATED, clean_records
+from recallmill.plans.cleaning import clean_records
 from recallmill.plans.trends import initiation_year
+from recallmill.schemas import INITIATED
 from recallmill.sources.lookups import Lookups
 from recallmill.vocabulary import OTHER
 
@@ -108,7 +109,7 @@ def sample_unclassified(
     cause = evaluated_once(categorize(F.col(REASON), lookups.reason_rules, OTHER))
     unclassified = raw.withColumn("cause", cause).where(F.col("cause") == OTHER)
     dated = clean_records(unclassified, lookups, ["record_seq", REASON, INITIATED])
-    drawn = sample_per_group(
-        dated.select(initiation_year(), "record_seq", REASON), ["year"], "record_seq", per_year, seed
+    by_year = dated.select(initiation_year(), "record_seq", REASON)
+    return sample_per_group(by_year, ["year"], "record_seq", per_year, seed).select(
+        "year", "draw", F.col("group_rows").alias("year_rows"), "record_seq", REASON
     )
-    return drawn.select("year", "draw", F.col("group_rows").alias("year_rows"), "record_seq", REASON)

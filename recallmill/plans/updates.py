@@ -121,7 +121,9 @@ def status_counts_by_month(periods: DataFrame) -> DataFrame:
         for time, change in (("valid_from", 1), ("valid_to", F.when(~F.col("is_current"), -1)))
     )
     changes = materialize(
-        periods.select(*cell, moves).groupBy(*cell, "month_end").agg(total("change").alias("change"))
+        periods.select(*cell, moves)
+        .groupBy(*cell, "month_end")
+        .agg(total("change").alias("change"))
     )
     span = [F.trunc(bound("month_end"), "month") for bound in (F.min, F.max)]
     months = changes.agg(F.transform(F.sequence(*span, F.expr("INTERVAL 1 MONTH")), F.last_day))

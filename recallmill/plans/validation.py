@@ -7,9 +7,10 @@ from recallmill.functions.labels import is_present
 from recallmill.functions.numbers import total
 from recallmill.operators.joins import lookup_join
 from recallmill.operators.shaping import as_rows, evaluated_once, side_by_side
-from recallmill.plans.cleaning import INITIATED, clean_records
+from recallmill.plans.cleaning import clean_records
 from recallmill.plans.dashboard import rank_causes
 from recallmill.plans.trends import severity_by_year
+from recallmill.schemas import INITIATED
 from recallmill.sources.lookups import Lookups
 from recallmill.sources.scratch import materialize
 from recallmill.vocabulary import (

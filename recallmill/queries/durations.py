@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.plans import resolution, trends
 from recallmill.queries.data import RecallData
+from recallmill.schemas import INITIATED
 
 
 def resolution_time_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,9 @@ def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reporting_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and class, quartiles of the days until a recall was classified and made public."""
-    dates = ("recall_initiation_date", "center_classification_date", "report_date")
+    dates = (INITIATED, "center_classification_date", "report_date")
     return trends.reporting_lags(RecallData(spark, data_dir).cleaned("classification", *dates))
 
 
 def _dated(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return RecallData(spark, data_dir).cleaned(*columns, "recall_initiation_date", "termination_date")
+    return RecallData(spark, data_dir).cleaned(*columns, INITIATED, "termination_date")

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.plans import breakdowns, selections
-from recallmill.plans.cleaning import INITIATED
 from recallmill.queries.data import RecallData
+from recallmill.schemas import INITIATED
 from recallmill.sources.scratch import scratch_folder
 from recallmill.sources.versions import publish_table
 from recallmill.vocabulary import AS_OF
@@ -64,4 +64,5 @@ def cross_filter_cube(
 ) -> DataFrame:
     """Publish every combination of state, cause and year, which answers any single click."""
     recalls = RecallData(spark, data_dir).cleaned("event_id", "classification", *FILTERED_COLUMNS)
-    return publish_table(breakdowns.click_cube(recalls), output_dir or scratch_folder(spark), "cube")
+    cube = breakdowns.click_cube(recalls)
+    return publish_table(cube, output_dir or scratch_folder(spark), "cube")

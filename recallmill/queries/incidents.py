@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.plans import event_sizes, events, trends
-from recallmill.plans.cleaning import INITIATED
 from recallmill.plans.selections import DETAIL_COLUMNS
 from recallmill.queries.data import RecallData
+from recallmill.schemas import INITIATED
 from recallmill.vocabulary import SIZE_BUCKETS
 
 ROLLED_UP_ATTRIBUTES = (
@@ -46,8 +46,10 @@ def event_attribute_consistency(spark: SparkSession, data_dir: str) -> DataFrame
 
 def terminated_without_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that read as terminated but have no termination date, and why."""
-    measures = ("num_recalls", "recalling_firm", "status", "all_terminated", "event_termination_date")
-    return events.explain_termination_gaps(RecallData(spark, data_dir).events(*measures))
+    rolled_up = RecallData(spark, data_dir).events(
+        "num_recalls", "recalling_firm", "status", "all_terminated", "event_termination_date"
+    )
+    return events.explain_termination_gaps(rolled_up)
 
 
 def recalls_with_event_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def upsert_recall_updates(
 def refresh_changed_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored events up to date with the feed of updates, and return those that changed."""
+    """Bring the stored events up to date with the feed, and return those that changed."""
     data = RecallData(spark, data_dir)
     store = EventStore(spark, output_dir or scratch_folder(spark), data.lookups)
     store.start_from(data.raw)

@@ -39,13 +39,14 @@ def plan_extract_ranges(
 
 def load_raw_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten landed pages into records, numbered in source order within each pull."""
-    folder = load_pages(read_table(spark, data_dir, "raw_pages"), output_dir or scratch_folder(spark))
+    pages = read_table(spark, data_dir, "raw_pages")
+    folder = load_pages(pages, output_dir or scratch_folder(spark))
     records = read_table(spark, folder, "raw_recalls", LOADED_RECORDS)
     return records.select("pull_id", "file_name", "page_index", "load_order", *TEXT_COLUMNS)
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pull's landed records against the reported total, and its busiest year against the cap."""
+    """Each pull's records against the reported total, and its busiest year against the cap."""
     data = RecallData(spark, data_dir)
     return pull_audits.reconcile_pulls(data.table("raw_pages"), data.table("pull_manifests"))
 

@@ -25,7 +25,8 @@ def stream_pull_completeness(
 ) -> DataFrame:
     """Match arriving pages with arriving manifests, and tell which pulls are complete."""
     data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
-    return PullTracker(data.stream("raw_pages"), data.stream("pull_manifests"), output_dir).catch_up()
+    pages, manifests = data.stream("raw_pages"), data.stream("pull_manifests")
+    return PullTracker(pages, manifests, output_dir).catch_up()
 
 
 def stream_event_rollup(

@@ -1,4 +1,4 @@
-"""The main line of jobs: fact table, event table, their reports, and what is published from them."""
+"""The main line of jobs: the fact and event tables, and what is published from them."""
 
 from collections.abc import Sequence
 
@@ -31,7 +31,7 @@ def clean_recalls(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the audit of cleaning: rows in and out, causes, nulled states and dates, and fixes."""
+    """Publish the audit of cleaning: row counts, causes, nulled states and dates, and fixes."""
     data = RecallData(spark, data_dir)
     recalls = data.cleaned("recall_number", "reason_category", "state", *DATE_COLUMNS)
     report = cleaning.cleaning_report(data.raw, recalls, data.lookups)
@@ -43,10 +43,8 @@ def recalls_csv_handoff(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the fact table as CSV and read it back typed, with missing-value tokens as nulls."""
-    data = RecallData(spark, data_dir)
-    return hand_over_as_csv(
-        data.cleaned(*RECALLS.names), data.lookups.missing_tokens, output_dir or scratch_folder(spark)
-    )
+    data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
+    return hand_over_as_csv(data.cleaned(*RECALLS.names), data.lookups.missing_tokens, output_dir)
 
 
 def build_recall_events(

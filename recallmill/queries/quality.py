@@ -12,7 +12,7 @@ from recallmill.sources.versions import publish_table
 
 
 def profile_raw_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, nulls, repeated keys, label frequencies, odd states and odd dates of the raw records."""
+    """Size, nulls, repeated keys, label frequencies and odd values of the raw records."""
     return raw_profile.profile(RecallData(spark, data_dir).raw)
 
 
@@ -30,7 +30,8 @@ def approx_distinct_by_year(
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events, firms, cities and reasons that each hold half a percent of the rows or more."""
     columns = ("event_id", "recalling_firm", "city", "reason_for_recall")
-    return frequent_values(RecallData(spark, data_dir).raw, columns, min_share=0.005, tolerance=0.001)
+    raw = RecallData(spark, data_dir).raw
+    return frequent_values(raw, columns, min_share=0.005, tolerance=0.001)
 
 
 def validate_raw_recalls(

@@ -15,13 +15,15 @@ def rule_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many recalls would move between causes if the draft patterns were adopted."""
     data = RecallData(spark, data_dir)
-    return rule_tuning.reclassification(data.raw, data.lookups.reason_rules, data.lookups.draft_rules)
+    in_force, drafted = data.lookups.reason_rules, data.lookups.draft_rules
+    return rule_tuning.reclassification(data.raw, in_force, drafted)
 
 
 def rule_accuracy_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the keyword rules against the causes that people gave."""
     data = RecallData(spark, data_dir)
-    return rule_tuning.rule_accuracy(data.raw, data.table("reason_reviews"), data.lookups.reason_rules)
+    reviews = data.table("reason_reviews")
+    return rule_tuning.rule_accuracy(data.raw, reviews, data.lookups.reason_rules)
 
 
 def other_reason_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +47,5 @@ def categorize_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def food_category_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recalls and events per kind of food and cause, showing which hazards are typical of each."""
-    recalls = RecallData(spark, data_dir).cleaned("event_id", "reason_category", "product_description")
-    return products.causes_per_food(recalls)
+    columns = ("event_id", "reason_category", "product_description")
+    return products.causes_per_food(RecallData(spark, data_dir).cleaned(*columns))

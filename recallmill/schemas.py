@@ -25,12 +25,8 @@ def struct_of(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-DATE_COLUMNS = (
-    "recall_initiation_date",
-    "center_classification_date",
-    "report_date",
-    "termination_date",
-)
+INITIATED = "recall_initiation_date"
+DATE_COLUMNS = (INITIATED, "center_classification_date", "report_date", "termination_date")
 
 # The text fields of a record as the service sends it.
 TEXT_COLUMNS = (

@@ -1,8 +1,11 @@
 """Reports and payloads: one-row DataFrames stored as one nested JSON document."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recallmill.sources.folders import Folder
+
 
 def read_document(
     spark: SparkSession, folder: str, name: str, schema: StructType | str
@@ -12,6 +15,8 @@ def read_document(
 
 
 def write_document(document: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a one-row summary as a single part file, nulls included, and return it as read back."""
-    document.coalesce(1).write.option("ignoreNullFields", False).json(f"{folder}/{name}.json")
-    return read_document(document.sparkSession, folder, name, document.schema)
+    """Write a small one-row summary as one JSON file, nulls included; return it as read back."""
+    spark = document.sparkSession
+    [[text]] = document.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
+    Folder(spark, folder).create(f"{name}.json", f"{text}\n".encode())
+    return read_document(spark, folder, name, document.schema)

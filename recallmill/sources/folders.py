@@ -1,5 +1,7 @@
 """Folder operations on whichever file system Spark resolves a path to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,7 @@ class Folder:
         """Whether the relative path ``name`` exists."""
         return self._files.exists(self._hadoop_path(self._location, name))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file at the relative path ``name``; fails if it exists."""
-        self._files.create(self._hadoop_path(self._location, name), False).close()
+    def create(self, name: str, contents: bytes = b"") -> None:
+        """Write a small file at the relative path ``name``; fails if it exists."""
+        with closing(self._files.create(self._hadoop_path(self._location, name), False)) as file:
+            file.write(contents)

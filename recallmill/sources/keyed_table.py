@@ -1,14 +1,13 @@
 """A Parquet table whose rows can be replaced by key without rewriting the rest."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from recallmill.operators.joins import lookup_join
-from recallmill.operators.shaping import no_rows
+from recallmill.operators.shaping import no_rows, union_all
 from recallmill.sources.tables import read_table, write_table
 from recallmill.sources.versions import Version, Versions
 
@@ -38,21 +37,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not change the returned DataFrame."""
-        live = self._live_versions()
-        if not live:
-            return no_rows(self._spark, self._schema)
-        rows = reduce(DataFrame.union, map(self._numbered_rows, live))
-        if len(live) > 1:
-            changes = rows.where(F.col("_version") > live[-1].number)
-            newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-            rows = lookup_join(rows, newest, self._keys).where(
-                F.coalesce("_newest", "_version") == F.col("_version")
-            )
-        return self._without_deletions(rows)
+        return self._current(lambda rows: rows)
+
+    def rows_for(self, wanted: DataFrame, **derived: Column) -> DataFrame:
+        """The current rows that match a row of ``wanted``, on stored or ``derived`` columns."""
+
+        def matching(rows: DataFrame) -> DataFrame:
+            comparable = rows.withColumns(derived)
+            return lookup_join(comparable, wanted.distinct(), wanted.columns, "left_semi")
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys`` on all of its columns."""
-        return lookup_join(self.read(), keys.distinct(), keys.columns, "left_semi")
+        return self._current(matching)
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -71,6 +65,19 @@ class KeyedTable:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         return self._write(changes, CHANGES)
 
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``narrow`` keeps, less those that a later version replaced or deleted."""
+        live = self._live_versions()
+        if not live:
+            return no_rows(self._spark, self._schema)
+        *changes, full = map(self._numbered_rows, live)
+        rows = narrow(union_all([full, *changes]))
+        if changes:
+            newest = union_all(changes).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+            is_newest = F.coalesce("_newest", "_version") == F.col("_version")
+            rows = lookup_join(rows, newest, self._keys).where(is_newest)
+        return self._without_deletions(rows)
+
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
         with self._versions.publish(label) as folder:
             write_table(rows, folder, "rows")

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from recallmill.schemas import INPUT_TABLES
 from recallmill.sources.tables import write_table
 
-# Cause categories with their patterns for lower-cased reasons, in the order in which they are tried.
+# Cause categories with their patterns for lower-cased reasons, in the order they are tried.
 CAUSE_PATTERNS = {
     "Undeclared Allergen": r"undeclared|allerg|does not declare|fail(s)?\s+to\s+declare",
     "Listeria": r"listeria",

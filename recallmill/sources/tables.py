@@ -1,5 +1,7 @@
 """Parquet tables, always read with a declared schema."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,8 +55,8 @@ def check_schema(spark: SparkSession, folder: str, name: str) -> None:
 
 
 def fingerprint(*tables: DataFrame) -> str:
-    """A digest of the names, sizes and ages of the files behind ``tables``; contents stay unread."""
-    paths = [path for table in tables for path in table.inputFiles()]
+    """A digest of the names, sizes and ages, not the contents, of the files behind ``tables``."""
+    paths = [unquote(uri) for table in tables for uri in table.inputFiles()]
     files = tables[0].sparkSession.read.format("binaryFile").load(paths)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]

@@ -63,7 +63,10 @@ class Versions:
         else:
             version = Version(last.number + 1 if last else 1, label)
         yield self.path(version)
-        self._folder.touch(f"{version.name}/{PUBLISHED_MARK}")
+        self._mark(version)
+
+    def _mark(self, version: Version) -> None:
+        self._folder.create(f"{version.name}/{PUBLISHED_MARK}")
 
     def _started(self) -> list[Version]:
         names = filter(None, map(VERSION_NAME.fullmatch, self._folder.names()))

@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current as pages, records and updates arrive."""
+"""Structured Streaming jobs that keep tables current as pages, records and updates arrive."""

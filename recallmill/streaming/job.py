@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 class StreamJob(ABC):
     """A stream of changed rows, and the stored tables that each of its batches updates.
 
-    Progress and state are checkpointed beside the tables. After a stop Spark repeats the last batch,
-    so ``store`` must leave the same tables when it is given a batch twice. No job sets a watermark:
-    a row counts however late it comes.
+    Progress and state are checkpointed beside the tables. After a stop Spark repeats the last
+    batch, so ``store`` must leave the same tables when it is given a batch twice. No job sets a
+    watermark: a row counts however late it comes.
     """
 
     def __init__(self, changes: DataFrame, output_dir: str) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from recallmill.functions.labels import first_case
 from recallmill.functions.pages import listed_names
-from recallmill.operators.shaping import union_all
 from recallmill.plans.cleaning import clean_records
 from recallmill.plans.pages import PAGE_KEY, only_pages, page_records, page_sizes, unreadable_pages
 from recallmill.schemas import INT, LONG, RECALLS, TEXT, TEXT_COLUMNS, struct_of
@@ -66,12 +65,8 @@ class PullTracker(StreamJob):
 
     def __init__(self, files: DataFrame, manifests: DataFrame, output_dir: str) -> None:
         entries = F.explode(F.array_append(listed_names(F.col("pages")), MANIFEST_ENTRY))
-        sightings = union_all(
-            [
-                only_pages(files).select(*PAGE_KEY, F.lit(True).alias("is_page")),
-                manifests.select("pull_id", entries.alias("file_name"), F.lit(False).alias("is_page")),
-            ]
-        )
+        arrived = only_pages(files).select(*PAGE_KEY, F.lit(True).alias("is_page"))
+        sightings = arrived.union(manifests.select("pull_id", entries, F.lit(False)))
         changes = sightings.groupBy(*PAGE_KEY).agg(
             F.bool_or("is_page").alias("arrived"), F.bool_or(~F.col("is_page")).alias("listed")
         )

@@ -51,11 +51,12 @@ class WeeklyUpdates(StreamJob):
     """Counts each update once, under its cause and the week in which it was seen at the source."""
 
     def __init__(self, updates: DataFrame, lookups: Lookups, output_dir: str) -> None:
+        cause = categorize(F.col("reason_for_recall"), lookups.reason_rules, OTHER)
         changes = (
             updates.select(
                 "update_id",
                 F.trunc(F.to_date("seen_at"), "week").alias("week_start"),
-                categorize(F.col("reason_for_recall"), lookups.reason_rules, OTHER).alias("category"),
+                cause.alias("category"),
                 is_class_i().alias("class_i"),
                 (F.col("status") == TERMINATED).alias("terminated"),
             )

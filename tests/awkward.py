@@ -44,9 +44,21 @@ CHOICES = {
     "distribution_pattern": ["Nationwide", "CA, TX and Canada", "Sent to New York.", *MISSING],
 }
 BROKEN_BODIES = [
-    *("", "null", "[]", "<html>", '{"results": [{"recall_number": "cut', '{"results": {}}'),
-    *('{"meta": {}}', '{"results": null}', '{"results": "[]"}', '{"results": []}', "{'results': []}"),
-    *('{"results": [{}]} and more', '[{"results": [{}]}]', '{"results": [{}]}}', '{"results": [{}]'),
+    "",
+    "null",
+    "[]",
+    "<html>",
+    '{"results": [{"recall_number": "cut',
+    '{"results": {}}',
+    '{"meta": {}}',
+    '{"results": null}',
+    '{"results": "[]"}',
+    '{"results": []}',
+    "{'results': []}",
+    '{"results": [{}]} and more',
+    '[{"results": [{}]}]',
+    '{"results": [{}]}}',
+    '{"results": [{}]',
 ]
 
 
@@ -89,7 +101,8 @@ def _record(pick):
     record["event_id"] = pick.choice([event] * 15 + [f"00{event}", "9" * 19, "1 ", "x", None])
     if pick.random() < 1 / 3:
         start = date(2016, 3, 1)
-        record |= pick.choice([{"recall_number": "R-hot", "event_id": "5"}] * 20 + [{"event_id": "5"}])
+        hot_event = {"event_id": "5"}
+        record |= pick.choice([{"recall_number": "R-hot", **hot_event}] * 20 + [hot_event])
     for column, days in (
         ("recall_initiation_date", 0),
         ("center_classification_date", pick.randrange(-5, 40)),
@@ -104,7 +117,8 @@ def _record(pick):
 def _updates(pick):
     first = datetime(2026, 7, 5, 12)
     updates = [
-        {"update_id": at, "seen_at": first + timedelta(hours=12 * pick.randrange(90)), **_record(pick)}
+        {"update_id": at, "seen_at": first + timedelta(hours=12 * pick.randrange(90))}
+        | _record(pick)
         for at in range(300)
     ]
     return updates + pick.sample(updates, 30)
@@ -120,7 +134,8 @@ def _body(pick, size):
 
 def _pulls(pick):
     names = [f"{year}_page_{offset:06d}.json" for year in range(2010, 2022) for offset in (0, 3, 6)]
-    names += ["_page_.json", "old_page_1.json", "20160_page_0.json", "2016_PAGE_0.json", "notes.json"]
+    names += ["_page_.json", "old_page_1.json", "20160_page_0.json"]
+    names += ["2016_PAGE_0.json", "notes.json"]
     usual_bodies = {name: _body(pick, pick.randrange(4)) for name in names}
     pages, manifests = [], []
     for pull_id in range(12):
@@ -148,7 +163,8 @@ def _responses(pick):
                 request = (run_id, year, step * size, size if step == 0 else pick.choice([size, 9]))
                 last = pick.choice([(404, "{}"), (200, page_body([{}] * (size - 1)))])
                 if not flaky or pick.random() < 0.9:
-                    answers.append(request + ((200, page_body([{}] * size)) if step < full_pages else last))
+                    full = (200, page_body([{}] * size))
+                    answers.append(request + (full if step < full_pages else last))
                 if flaky and pick.random() < 0.4:
                     status = pick.choice([200, 200, 200, 204, 301, 429, None])
                     answers.append((*request, status, pick.choice([None, *BROKEN_BODIES])))

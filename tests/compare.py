@@ -29,7 +29,8 @@ def duckdb_over(data_dir):
     """A DuckDB connection with a view of each input table."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
+        path = table_path(data_dir, name)
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
     return connection
 
 

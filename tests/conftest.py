@@ -60,7 +60,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Takes the paths meant for large data: nothing fits a broadcast, and 20 rows make a hot key."""
+    """Takes the paths meant for large data: nothing is broadcast, and 20 rows make a hot key."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)

@@ -10,7 +10,7 @@ from tests.tables import page_body
 
 @dataclass(frozen=True)
 class FakeService:
-    """Holds a record for each of ``days``. It fails the first ``outages`` times for each 2021 page."""
+    """Holds a record for each of ``days``. Each page of 2021 fails ``outages`` times at first."""
 
     days: list[str]
     log_dir: Path

@@ -11,13 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from recallmill.schemas import INPUT_TABLES
 from recallmill.sources.tables import table_path
 
+RULES = [
+    (30, "Lead", r"\blead\b", "arsenic"),
+    (10, "Allergen", r"undeclared|fails?\s+to\s+declare", None),
+    (20, "Listeria", "listeria", "mono"),
+    (40, "Salmonella", "salmonella|dirty.*egg", None),
+]
 LOOKUPS = {
-    "reason_rules": [
-        {"rule_id": 30, "category": "Lead", "rule_pattern": r"\blead\b", "draft_pattern": "arsenic"},
-        {"rule_id": 10, "category": "Allergen", "rule_pattern": r"undeclared|fails?\s+to\s+declare"},
-        {"rule_id": 20, "category": "Listeria", "rule_pattern": "listeria", "draft_pattern": "mono"},
-        {"rule_id": 40, "category": "Salmonella", "rule_pattern": "salmonella|dirty.*egg"},
-    ],
+    "reason_rules": [dict(zip(INPUT_TABLES["reason_rules"].names, rule)) for rule in RULES],
     "state_codes": [
         {"state_code": "CA", "state_name": "California"},
         {"state_code": "NY", "state_name": "New York"},
@@ -98,7 +99,7 @@ def append_rows(folder, name, rows):
 
 
 def write_folder(folder, **tables):
-    """Write all input tables, a large one as several files. Those not given are empty or default."""
+    """Write all input tables, a large one as several files; the others are empty or default."""
     for name in INPUT_TABLES:
         rows = tables.get(name, LOOKUPS.get(name, []))
         files = 3 if len(rows) > 30 else 1

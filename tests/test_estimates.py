@@ -38,7 +38,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     )
     estimates = rows(quality.approx_distinct_by_year(spark, data_dir))
     assert [row[:3] for row in estimates] == [row[:3] for row in truth]
-    assert [row[3] for row in estimates] == pytest.approx([row[3] for row in truth], rel=0.05, abs=2)
+    for estimate, true in zip(estimates, truth):
+        assert estimate[3] == pytest.approx(true[3], rel=0.05, abs=2)
 
 
 def test_an_empty_string_is_a_distinct_value_and_null_is_not(spark, make_data):

@@ -56,7 +56,8 @@ def test_open_ended_ranges_bring_in_a_mistyped_year(spark, tmp_path, output_dir)
 def test_a_year_over_the_offset_cap_costs_the_run_its_manifest(spark, tmp_path, output_dir):
     landing = Landing(spark, output_dir)
     landing.pull(small_service(FakeService(["20200101"] * 7, tmp_path)), run_id=1)
-    assert rows(landing.failed_ranges(), "range_year", "records", "stop_reason") == [(2020, 6, "cap")]
+    failed = landing.failed_ranges()
+    assert rows(failed, "range_year", "records", "stop_reason") == [(2020, 6, "cap")]
     assert landing.manifests.read().isEmpty()
 
 

@@ -26,7 +26,11 @@ def check(spark):
 
 
 def test_only_eight_digits_naming_a_day_are_a_date(check):
-    real = {"20120229": date(2012, 2, 29), "02121207": date(212, 12, 7), "15821010": date(1582, 10, 10)}
+    real = {
+        "20120229": date(2012, 2, 29),
+        "02121207": date(212, 12, 7),
+        "15821010": date(1582, 10, 10),
+    }
     unreal = ["20120230", "19000229", "2012-12-07", "2012127", "00000101", "2012011 ", "20120101\n"]
     check(parsing.compact_date, real | dict.fromkeys([*unreal, "２０１２０１０１", "", None]))
 
@@ -73,8 +77,10 @@ def test_the_first_matching_starter_rule_decides(check):
 
 
 def test_trigger_words_leave_out_what_is_optional():
-    assert trigger_words(r"fail(s|ed)?\s+to\s+declare|\blead\b|molds?") == ["declare", "lead", "mold"]
-    assert trigger_words("[iu]nsanitary") == trigger_words("(?i)mold") == trigger_words("a|b*") == []
+    pattern = r"fail(s|ed)?\s+to\s+declare|\blead\b|molds?"
+    assert trigger_words(pattern) == ["declare", "lead", "mold"]
+    for unreadable in ("[iu]nsanitary", "(?i)mold", "a|b*"):
+        assert trigger_words(unreadable) == []
 
 
 patterns = st.recursive(

@@ -6,20 +6,22 @@ from recallmill.jobs.merge_updates import EventStore, RecallStore, delivery_batc
 from recallmill.jobs.year_store import YearStore
 from recallmill.queries.cross_checks import duckdb_sql
 from recallmill.queries.data import RecallData
-from recallmill.sources.folders import Folder
+from recallmill.sources.versions import Versions
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, rows
 from tests.tables import manifest, page, records, update, varying
 
 
-def test_batches_may_be_merged_backwards_twice_and_with_a_stop(spark, make_data, output_dir, stop_once):
+def test_batches_may_be_merged_backwards_twice_and_with_a_stop(
+    spark, make_data, output_dir, stop_once
+):
     folder = make_data(**awkward_tables(seed=1))
     data = RecallData(spark, folder)
     store = RecallStore(spark, output_dir, data.lookups)
     store.start_from(data.raw)
     earlier, later = delivery_batches(data.table("recall_updates"), 2)
     store.merge(later)
-    stop_once(Folder, "touch", call=2)
+    stop_once(Versions, "_mark", call=2)
     with pytest.raises(InterruptedError):
         store.merge(earlier)
     store.start_from(data.raw)
@@ -27,7 +29,8 @@ def test_batches_may_be_merged_backwards_twice_and_with_a_stop(spark, make_data,
 
     assert store.newer_versions(data.table("recall_updates")).isEmpty()
     assert_matches_sql(store.table.read(), folder, duckdb_sql("upsert_recall_updates"))
-    rejected = "SELECT DISTINCT * FROM recall_updates WHERE coalesce(recall_number, '') IN ('', 'N/A')"
+    unnumbered = "coalesce(recall_number, '') IN ('', 'N/A')"
+    rejected = f"SELECT DISTINCT * FROM recall_updates WHERE {unnumbered}"
     assert_matches_sql(store.rejected_updates.read(), folder, rejected)
 
 
@@ -74,5 +77,6 @@ def test_a_pull_replaces_only_the_years_it_delivered(spark, make_data, output_di
     data = RecallData(spark, make_data(raw_pages=pages, pull_manifests=manifests))
     store = YearStore(spark, output_dir)
     for pull_id in (1, 2, 1, 2):
-        store.load(data.table("raw_pages"), data.table("pull_manifests").where(f"pull_id = {pull_id}"))
+        pull = data.table("pull_manifests").where(f"pull_id = {pull_id}")
+        store.load(data.table("raw_pages"), pull)
     assert rows(store.table.read(), "year", "recall_number") == [(2020, "d"), (2021, "c")]

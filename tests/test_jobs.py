@@ -34,9 +34,13 @@ def pulled(make_data):
     return make_data(raw_pages=pages, pull_manifests=[manifest(1, day=1), manifest(2, day=2)])
 
 
-def published_file(spark, location, name):
-    [part] = Path(current_folder(spark, location), name).glob("part-*")
-    return part.read_text(encoding="utf-8")
+def published_document(spark, location, name):
+    return json.loads(Path(current_folder(spark, location), f"{name}.json").read_bytes())
+
+
+def published_csv(spark, location, name):
+    [part] = Path(current_folder(spark, location), f"{name}.csv").glob("part-*")
+    return csv.reader(part.read_text(encoding="utf-8").splitlines())
 
 
 def published_table(spark, location, name):
@@ -61,15 +65,15 @@ def test_the_stages_chain_on_the_command_line(spark, pulled, tmp_path, capsys):
     assert rows(published_table(spark, raw, "unreadable_pages")) == [(2, "2022_page_000000.json")]
     in_source_order = list(enumerate(["old", "R-1", "R-2", "R-3", "unfinished"], start=1))
     assert rows(published_table(spark, facts, "recalls"), *RECALLS.names[:2]) == in_source_order
-    cleaning_report = json.loads(published_file(spark, facts, "cleaning_report.json"))
+    cleaning_report = published_document(spark, facts, "cleaning_report")
     assert cleaning_report["reason_category_counts"] == {"Listeria": 5}
     assert cleaning_report["notes"]["dropped_columns"] == ["product_type", "openfda"]
-    header, *lines = csv.reader(published_file(spark, events, "events.csv").splitlines())
+    header, *lines = published_csv(spark, events, "events")
     assert header == EVENTS.names and [line[0] for line in lines] == ["1", "2", "10"]
-    assert "status" in json.loads(published_file(spark, events, "events_report.json"))["rollup_rules"]
+    assert "status" in published_document(spark, events, "events_report")["rollup_rules"]
     assert rows(published_table(spark, events, "terminated_without_date")) == [(2,)]
     assert published_table(spark, checks, "checks").count() == 8
-    document = json.loads(published_file(spark, payload, "payload.json"))
+    document = published_document(spark, payload, "payload")
     assert document["states_top15"] == [{"state": "CA", "count": 5}]
     assert document["resolution_time"][2]["median"] is None
     assert published_table(spark, extract, "recalls").columns == RECALLS.names[1:]
@@ -78,7 +82,8 @@ def test_the_stages_chain_on_the_command_line(spark, pulled, tmp_path, capsys):
 def test_queries_can_be_listed_run_and_saved(spark, make_data, output_dir, capsys):
     cli.main(["list"])
     assert "The 15 states with the most recalls." in capsys.readouterr().out
-    cli.main(["query", "top_states", "--data", make_data(raw_recalls=records({})), "--output", output_dir])
+    folder = make_data(raw_recalls=records({}))
+    cli.main(["query", "top_states", "--data", folder, "--output", output_dir])
     assert rows(published_table(spark, f"{output_dir}/result", "top_states")) == [("CA", 1, 1)]
 
 
@@ -86,7 +91,9 @@ def total_recalls(leaves):
     return leaves.where("path = 'kpis.total_recalls'").first().number_value
 
 
-def test_a_stopped_refresh_resumes_at_its_first_unfinished_stage(spark, pulled, output_dir, stop_once):
+def test_a_stopped_refresh_resumes_at_its_first_unfinished_stage(
+    spark, pulled, output_dir, stop_once
+):
     stop_once(refresh, "build_event_table")
     with pytest.raises(InterruptedError):
         publishing.refresh_all_outputs(spark, pulled, output_dir)
@@ -131,8 +138,9 @@ def test_members_whose_hashes_collide_still_get_their_own_keys(
     firms = ["a", "b", "b", "c", "d", "N/A", None]
     folder = make_data(raw_recalls=records(*varying("recalling_firm", firms)))
     members = publishing.build_star_schema(spark, folder, output_dir).where("dimension = 'firm'")
-    assert rows(members, "member", "fact_rows") == [(None, 2), ("a", 1), ("b", 2), ("c", 1), ("d", 1)]
-    facts, lookup = (published_table(spark, output_dir, name) for name in ("recall_facts", "dim_firm"))
+    assert dict(rows(members, "member", "fact_rows")) == {None: 2, "a": 1, "b": 2, "c": 1, "d": 1}
+    facts = published_table(spark, output_dir, "recall_facts")
+    lookup = published_table(spark, output_dir, "dim_firm")
     named = facts.join(lookup, F.col("firm_key") == F.col("member_key"))
     assert rows(named, "record_seq", "member") == list(enumerate([*firms[:5], None, None], start=1))
 
@@ -150,6 +158,7 @@ def test_flagged_records_are_set_aside_unchanged_and_counted(spark, make_data, o
     folder = make_data(raw_recalls=records({}, {}, {"recall_number": "R-1", "event_id": "x"}))
     quality.validate_raw_recalls(spark, folder, output_dir)
     flagged = published_table(spark, output_dir, "flagged_records")
-    assert rows(flagged, "event_id", "problems") == [("x", ["repeated_recall_number", "bad_event_id"])]
-    report = json.loads(published_file(spark, output_dir, "validation_report.json"))
+    problems = ["repeated_recall_number", "bad_event_id"]
+    assert rows(flagged, "event_id", "problems") == [("x", problems)]
+    report = published_document(spark, output_dir, "validation_report")
     assert report == {"records": 3, "failed": 1, "passed": 2}

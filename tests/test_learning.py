@@ -22,8 +22,8 @@ SUPERVISED = [
 
 
 def stored_report(output_dir):
-    [part] = Path(output_dir).glob("*/test_report.json/part-*")
-    return json.loads(part.read_text())
+    [report] = Path(output_dir).glob("*/test_report.json")
+    return json.loads(report.read_text())
 
 
 def with_records(predictions, data, *columns):
@@ -48,7 +48,8 @@ def test_learned_causes_beat_the_keyword_rules(spark, sample_dir, output_dir):
         {"test_reasons": len(tests), "model_accuracy": by_model, "rule_accuracy": by_rules}
     )
 
-    new = spark.createDataFrame([["L. MONO on a belt"], ["l. mono on a belt"]], ["reason_for_recall"])
+    texts = ["L. MONO on a belt", "l. mono on a belt"]
+    new = spark.createDataFrame(zip(texts), "reason_for_recall string")
     upper, lower = rows(causes.score(load_model(spark, output_dir), new).drop("reason_for_recall"))
     assert upper == lower and upper[0] == "Listeria"
 
@@ -122,7 +123,8 @@ def test_one_training_row_is_enough_and_none_gives_null(spark, make_data, query,
 
 def test_themes_follow_the_wording_and_not_the_stock_sentences(spark, make_data):
     stock = [f"{who} {what}." for who in ("Clerk", "Auditor") for what in ("phoned", "wrote")]
-    topics = ["Cap loose.", "Cap loose.", "Rodents nested.", "Listeria.", "Salmonella.", "Undeclared."]
+    classified = ["Listeria.", "Salmonella.", "Undeclared."]
+    topics = ["Cap loose.", "Cap loose.", "Rodents nested.", *classified]
     reasons = [*(f"{topic} {sentence}" for topic in topics for sentence in stock), None]
     folder = make_data(raw_recalls=records(*varying("reason_for_recall", reasons)))
     themes = models.cluster_other_reasons(spark, folder)

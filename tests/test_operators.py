@@ -81,7 +81,8 @@ def roots_by_search(links):
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     pick = random.Random(0)
     chain = pick.sample(range(1000, 1400), 400)
-    links = [*itertools.pairwise(chain), *((9999, node) for node in range(2000, 2300)), (5000, 5000)]
+    hub = [(9999, node) for node in range(2000, 2300)]
+    links = [*itertools.pairwise(chain), *hub, (5000, 5000)]
     links += [(pick.randrange(200), pick.randrange(200)) for _ in range(150)]
     found = component_roots(spark.createDataFrame(links, "one long, other long"))
     assert rows(found) == roots_by_search(links)
@@ -97,7 +98,8 @@ def one_edit_apart(one, other):
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     pick = random.Random(1)
     entries = {
-        (pick.choice("xy"), "".join(pick.choices("abcé🌶", k=pick.randint(1, 6)))) for _ in range(300)
+        (pick.choice("xy"), "".join(pick.choices("abcé🌶", k=pick.randint(1, 6))))
+        for _ in range(300)
     }
     entries |= {("z", "ab"), ("z", "ba"), ("z", "q" * 3000 + "r"), ("z", "q" * 3000 + "s")}
     pairs = [
@@ -168,7 +170,9 @@ def test_frequent_values_are_found_among_more_values_than_the_sketch_tracks(spar
 
 
 def test_a_flattened_document_keeps_null_leaves_and_list_positions(spark):
-    document = spark.sql("SELECT array(struct(1 AS n, string(NULL) AS s)) AS l, DATE'2020-01-02' AS d")
+    document = spark.range(1).selectExpr(
+        "array(struct(1 AS n, string(NULL) AS s)) AS l", "DATE '2020-01-02' AS d"
+    )
     assert rows(flatten_document(document)) == [
         ("d", None, "2020-01-02"),
         ("l.0.n", 1.0, None),

@@ -51,7 +51,13 @@ def test_stray_files_are_filtered_out_in_the_scan(spark, sample_dir, plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["faq_facts", "label_event_sizes", "cross_filter_views", "date_range_kpis", "open_recall_backlog"],
+    [
+        "faq_facts",
+        "label_event_sizes",
+        "cross_filter_views",
+        "date_range_kpis",
+        "open_recall_backlog",
+    ],
 )
 def test_totals_selections_and_calendars_need_no_cross_join(spark, sample_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(QUERIES[name](spark, sample_dir)))

@@ -94,7 +94,7 @@ def test_page_files_are_read_whole_and_matched_to_their_manifests(spark, tmp_pat
 
 def test_a_table_without_its_declared_columns_is_refused(spark, output_dir):
     write_table(spark.range(1).toDF("recall_number"), output_dir, "raw_recalls")
-    with pytest.raises(SchemaMismatch, match="record_seq .* missing; recall_number .* but is bigint"):
+    with pytest.raises(SchemaMismatch, match="record_seq .* missing; recall_number .* is bigint"):
         check_schema(spark, output_dir, "raw_recalls")
 
 

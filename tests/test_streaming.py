@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from recallmill.queries import live
 from recallmill.queries.cross_checks import duckdb_sql
 from recallmill.queries.data import RecallData
-from recallmill.sources.folders import Folder
+from recallmill.sources.versions import Versions
 from recallmill.streaming.pages import PageCleaner
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, rows
@@ -36,7 +36,7 @@ def test_a_batch_that_is_stored_but_not_checkpointed_counts_once(
 
     for name in sources:
         append_rows(folder, name, tables[name][1::3])
-    stop_once(Folder, "touch", afterwards=True)
+    stop_once(Versions, "_mark", afterwards=True)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         query(spark, folder, output_dir)
 
@@ -45,7 +45,9 @@ def test_a_batch_that_is_stored_but_not_checkpointed_counts_once(
     assert_matches_sql(query(spark, folder, output_dir), folder, duckdb_sql(query.__name__))
 
 
-def test_an_event_alerts_once_in_the_batch_where_it_passes_100(spark, make_data, output_dir, stop_once):
+def test_an_event_alerts_once_in_the_batch_where_it_passes_100(
+    spark, make_data, output_dir, stop_once
+):
     def arrive(**sizes):
         ids = [name[-1] for name, size in sizes.items() for _ in range(size)]
         append_rows(folder, "raw_recalls", records(*varying("event_id", ids)))
@@ -55,7 +57,7 @@ def test_an_event_alerts_once_in_the_batch_where_it_passes_100(spark, make_data,
     assert rows(live.stream_mega_event_alerts(spark, folder, output_dir)) == []
 
     arrive(event_1=3)
-    stop_once(Folder, "touch", call=2)
+    stop_once(Versions, "_mark", call=2)
     with pytest.raises(StreamingQueryException):
         live.stream_mega_event_alerts(spark, folder, output_dir)
     arrive(event_1=8, event_3=101)
@@ -78,7 +80,8 @@ def test_a_pull_waits_for_the_pages_that_its_manifest_lists(spark, make_data, ou
     pulls = live.stream_pull_completeness(spark, folder, output_dir)
     assert rows(pulls) == [(1, 0, 1, 1, "waiting"), (2, 1, None, None, "no_manifest")]
     append_rows(folder, "raw_pages", [page(1, 2020)])
-    assert rows(live.stream_pull_completeness(spark, folder, output_dir))[0] == (1, 1, 1, 0, "complete")
+    pulls = live.stream_pull_completeness(spark, folder, output_dir)
+    assert rows(pulls)[0] == (1, 1, 1, 0, "complete")
 
 
 def test_a_running_stream_sets_unreadable_pages_aside(spark, make_data, output_dir):

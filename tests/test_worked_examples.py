@@ -37,7 +37,7 @@ def test_a_correction_replaces_the_date_whatever_either_is(data_of):
 
 
 def test_a_state_must_be_an_exact_code_in_the_united_states(data_of):
-    places = [*varying("state", ["CA", "ca", " CA", "AS", None]), *varying("country", ["USA", None])]
+    places = varying("state", ["CA", "ca", " CA", "AS", None]) + varying("country", ["USA", None])
     cleaned = data_of(*places).cleaned("record_seq", "state", "state_raw")
     assert column(cleaned, "state") == ["CA", *[None] * 6]
     assert column(cleaned, "state_raw") == ["CA", "ca", " CA", "AS", None, "CA", "CA"]
@@ -52,7 +52,7 @@ def test_blank_initiators_become_unknown_before_tokens_become_null(data_of):
 @pytest.mark.parametrize(
     ("source", "values", "measure", "expected"),
     [
-        ("classification", ["Class III", "Class I", "Class II"], "classification_primary", "Class I"),
+        ("classification", ["Class III", "Class I", None], "classification_primary", "Class I"),
         ("classification", ["Zeta", "Alpha"], "classification_primary", "Zeta"),
         ("classification", ["N/A", "Alpha"], "classification_primary", None),
         ("classification", ["Class I", "CLASS I", "N/A", None], "distinct_classifications", 2),
