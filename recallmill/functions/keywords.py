@@ -5,6 +5,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,27 +28,35 @@ class KeywordRule:
     pattern: str
 
 
-def trigger_words(pattern: str) -> list[str]:
-    """Plain texts of which every match of ``pattern`` holds at least one; none if unknown."""
+def alternatives(pattern: str) -> list[tuple[str, str]]:
+    """The alternatives of ``pattern``, each with a plain word that all of its matches hold.
+
+    The word is empty if there is none. A pattern beyond the ordinary syntax is left in one piece.
+    """
     if not KEYWORD_SYNTAX.fullmatch(pattern):
-        return []
-    outline = re.sub(r"\\.", ".", pattern)
-    for _ in range(pattern.count("(")):
-        outline = re.sub(r"\([^()]*\)", ".", outline)
-    outline = re.sub(r".[?*+]+", ".", outline)
-    longest = [max(branch.split("."), key=len) for branch in outline.split("|")]
-    return longest if all(longest) else []
+        return [(pattern, "")]
+    # Blank out whatever is not certain text: escapes, groups from the inside out, and repeats.
+    outline = pattern
+    for uncertain in (r"\\.", *[r"\([^()]*\)"] * pattern.count("("), r".[?*+]+"):
+        outline = re.sub(uncertain, lambda found: "." * len(found[0]), outline)
+    return [
+        (pattern[branch.start(1) : branch.end(1)], max(branch[1].split("."), key=len))
+        for branch in re.finditer(r"([^|]*)\|", f"{outline}|")
+    ]
 
 
 def matches(lowered: Column, pattern: str) -> Column:
     """Whether ``pattern`` occurs in text that is already lower-cased.
 
     Most texts fail most rules, and a substring search finds that out about three times faster than
-    a regular expression, so the expression only sees texts that hold one of its trigger words.
+    a regular expression, so an expression only sees the texts that hold its plain word.
     """
-    found = lowered.rlike(PATTERN_FLAGS + pattern)
-    triggers = [lowered.contains(word) for word in trigger_words(pattern)]
-    return reduce(operator.or_, triggers) & found if triggers else found
+
+    def occurs(branch: str, word: str) -> Column:
+        has_word = lowered.contains(word)
+        return has_word if branch == word else has_word & lowered.rlike(PATTERN_FLAGS + branch)
+
+    return reduce(operator.or_, starmap(occurs, alternatives(pattern)))
 
 
 def categorize(text: Column, rules: Sequence[KeywordRule], fallback: str) -> Column:

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """The results of ``steps``, whose Spark jobs overlap to keep the cluster busy.
 
     All steps have ended when this returns or raises the first one's error.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.picks import leader
-from recallmill.functions.text import phrases, words
+from recallmill.functions.text import words
 from recallmill.operators.ordering import ranked
 from recallmill.operators.shaping import union_all
 from recallmill.plans.rule_tuning import REASON, keyword_candidates
@@ -20,13 +20,14 @@ TYPICAL_WORDS = 6
 def find_themes(reasons: DataFrame, themes: int = 40, seed: int = 0) -> DataFrame:
     """Up to ``themes`` themes among the unclassified ``distinct_reasons``, largest first.
 
-    Texts are compared only on the phrases that are typical of unclassified reasons, which leaves
-    out product names and stock sentences. Texts without any such phrase make up one more row,
+    Texts are compared only on the words that are typical of unclassified reasons, which leaves
+    out product names and stock sentences. Texts without any such word make up one more row,
     without typical words, so that every unclassified recall is counted.
     """
     reasons = materialize(reasons)
     # Each text has one vote on the vocabulary, or the largest event would choose it.
-    candidates = keyword_candidates(reasons.withColumn("rows", F.lit(1)), VOCABULARY_SIZE)
+    votes = reasons.withColumn("rows", F.lit(1))
+    candidates = keyword_candidates(votes, VOCABULARY_SIZE, with_pairs=False)
     vocabulary = sorted(row.phrase for row in candidates.collect())
 
     texts = reasons.where("unclassified")
@@ -53,13 +54,12 @@ def _with_typical_words(
     texts: DataFrame, vocabulary: list[str], themes: int, seed: int
 ) -> DataFrame:
     """Cluster ``texts`` by the angle between them, and give each its cluster's heaviest words."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    texts = texts.withColumn("words", words(F.col(REASON)))
-    texts = vectorizer.transform(texts.withColumn("terms", phrases(F.col("words"))))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    texts = vectorizer.transform(texts.withColumn("words", words(F.col(REASON))))
     vectors = materialize(texts.select(REASON, "rows", "features"))
     has_direction = F.size(F.unwrap_udt("features")["values"]) > 0
 
-    learner = KMeans(k=themes, distanceMeasure="cosine", maxIter=15, seed=seed)
+    learner = KMeans(k=themes, distanceMeasure="cosine", initSteps=5, maxIter=15, seed=seed)
     model = learner.fit(vectors.where(has_direction))
     names = F.lit([_heaviest_words(centre, vocabulary) for centre in model.clusterCenters()])
     clustered = model.transform(vectors.where(has_direction))
@@ -68,11 +68,9 @@ def _with_typical_words(
 
 
 def _heaviest_words(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """The words that most texts of a cluster share, or its word pairs if no single word is typical.
+    """The words that most texts of a cluster share.
 
     They are listed by name, so that clusters which split one theme get the same list and merge.
     """
     heavy = np.argsort(-centre, kind="stable")[: np.sum(centre >= centre.max() / 2)]
-    shared = [vocabulary[place] for place in heavy]
-    single_words = [phrase for phrase in shared if " " not in phrase]
-    return ", ".join(sorted((single_words or shared)[:TYPICAL_WORDS]))
+    return ", ".join(sorted(vocabulary[place] for place in heavy[:TYPICAL_WORDS]))

@@ -21,15 +21,22 @@ from recallmill.vocabulary import OTHER
 REASON = "reason_for_recall"
 
 
+def _texts(raw: DataFrame) -> DataFrame:
+    """Each reason once. Events repeat their reason on every recall, so this saves much matching."""
+    texts = raw.groupBy(REASON)
+    return texts.agg(F.count("*").alias("rows"), F.min("record_seq").alias("first_seq"))
+
+
 def rule_overlaps(raw: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
     """How many reasons won by one rule are matched by each rule, the winner included."""
     lowered = F.lower(REASON)
     hits = F.array(*(F.when(matches(lowered, rule.pattern), rule.rule_id) for rule in rules))
-    combinations = raw.groupBy(hits.cast("array<bigint>").alias("hits")).count()
+    texts = _texts(raw).groupBy(hits.cast("array<bigint>").alias("hits"))
+    combinations = texts.agg(F.sum("rows").alias("rows"))
     pairs = combinations.select(
         F.array_min("hits").alias("winning_rule_id"),
         F.explode(F.array_compact("hits")).alias("matching_rule_id"),
-        "count",
+        "rows",
     )
     categories = [
         first_case((F.col(f"{role}_rule_id") == rule.rule_id, rule.category) for rule in rules)
@@ -38,17 +45,17 @@ def rule_overlaps(raw: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
         for role in ("winning", "matching")
     ]
     grouped = pairs.groupBy("winning_rule_id", "matching_rule_id", *categories)
-    return grouped.agg(F.sum("count").alias("recalls"))
+    return grouped.agg(F.sum("rows").alias("recalls"))
 
 
 def reclassification(
     raw: DataFrame, old_rules: Sequence[KeywordRule], new_rules: Sequence[KeywordRule]
 ) -> DataFrame:
     """How many recalls go from each old cause to each new one, with the first as an example."""
-    return raw.groupBy(
+    return _texts(raw).groupBy(
         categorize(F.col(REASON), old_rules, OTHER).alias("old_category"),
         categorize(F.col(REASON), new_rules, OTHER).alias("new_category"),
-    ).agg(F.count("*").alias("recalls"), F.min_by(REASON, "record_seq").alias("example_reason"))
+    ).agg(F.sum("rows").alias("recalls"), F.min_by(REASON, "first_seq").alias("example_reason"))
 
 
 def reviewed_labels(reviews: DataFrame) -> DataFrame:
@@ -77,28 +84,24 @@ def rule_accuracy(raw: DataFrame, reviews: DataFrame, rules: Sequence[KeywordRul
 
 
 def distinct_reasons(raw: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
-    """Each reason text once, with its ``rows`` and whether it is ``unclassified``.
+    """Each reason text once, with its ``rows`` and whether it is ``unclassified``."""
+    unclassified = categorize(F.col(REASON), rules, OTHER) == OTHER
+    return _texts(raw).select(REASON, "rows", unclassified.alias("unclassified"))
 
-    An event repeats its reason on every recall, so text work is several times cheaper on this.
-    """
-    texts = raw.groupBy(REASON).agg(F.count("*").alias("rows"))
-    return texts.withColumn("unclassified", categorize(F.col(REASON), rules, OTHER) == OTHER)
 
+def keyword_candidates(reasons: DataFrame, top: int = 100, with_pairs: bool = True) -> DataFrame:
+    """The commonest words and word pairs with at least half of their uses in unclassified rows.
 
-def phrase_counts(reasons: DataFrame) -> DataFrame:
-    """Per word and word pair of ``distinct_reasons``: its ``other_rows`` and ``all_rows``."""
+    ``reasons`` are ``distinct_reasons``; a phrase counts once per row.
+    """
     other_rows = F.when(F.col("unclassified"), F.col("rows")).otherwise(0)
-    return (
+    typical = (
         reasons.select(words(F.col(REASON)).alias("words"), "rows", other_rows.alias("other_rows"))
-        .withColumn("phrase", F.explode(phrases(F.col("words"))))
+        .withColumn("phrase", F.explode(phrases(F.col("words")) if with_pairs else "words"))
         .groupBy("phrase")
         .agg(F.sum("other_rows").alias("other_rows"), F.sum("rows").alias("all_rows"))
+        .where(F.col("other_rows") * 2 >= F.col("all_rows"))
     )
-
-
-def keyword_candidates(reasons: DataFrame, top: int = 100) -> DataFrame:
-    """The commonest phrases of which at least half of all uses are in unclassified reasons."""
-    typical = phrase_counts(reasons).where(F.col("other_rows") * 2 >= F.col("all_rows"))
     return ranked(typical, [F.desc("other_rows"), "phrase"], top)
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recallmill.functions import labels, numbers, pages, parsing, text
-from recallmill.functions.keywords import KeywordRule, categorize, trigger_words
+from recallmill.functions.keywords import KeywordRule, alternatives, categorize
 from recallmill.schemas import TEXT, struct_of
 from recallmill.sources.starter_lookups import CAUSE_PATTERNS
 
@@ -76,15 +76,15 @@ def test_the_first_matching_starter_rule_decides(check):
     check(lambda reason: categorize(reason, rules, "Other"), expected)
 
 
-def test_trigger_words_leave_out_what_is_optional():
-    pattern = r"fail(s|ed)?\s+to\s+declare|\blead\b|molds?"
-    assert trigger_words(pattern) == ["declare", "lead", "mold"]
-    for unreadable in ("[iu]nsanitary", "(?i)mold", "a|b*"):
-        assert trigger_words(unreadable) == []
+def test_the_plain_words_of_a_pattern_leave_out_what_is_optional():
+    expected = {r"fail(s|ed)?\s+to\s+declare": "declare", r"\blead\b": "lead", "molds?": "mold"}
+    assert dict(alternatives("|".join(expected))) == expected
+    for unusual in ("[iu]nsanitary|dirty", "(?i)mold|yeast", r"a\|b"):
+        assert alternatives(unusual) == [(unusual, "")]
 
 
 patterns = st.recursive(
-    st.sampled_from(["a", "b", "ab", "ba ", ".", r"\s", r"\.", "a?", "ab*", "b+?", r"\ba"]),
+    st.sampled_from(["", "a", "b", "ab", "ba ", ".", r"\s", r"\.", "a?", "ab*", "b+?", r"\ba"]),
     lambda parts: st.one_of(
         st.tuples(parts, parts).map("".join),
         st.tuples(parts, parts).map("|".join),
@@ -96,10 +96,9 @@ patterns = st.recursive(
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 @given(patterns, st.text("ab .", max_size=7))
-def test_every_match_holds_a_trigger_word(pattern, searched):
-    triggers = trigger_words(pattern)
-    if triggers and re.search(pattern, searched):
-        assert any(word in searched for word in triggers)
+def test_the_alternatives_match_exactly_what_the_pattern_does(pattern, searched):
+    found = (word in searched and re.search(part, searched) for part, word in alternatives(pattern))
+    assert any(found) == bool(re.search(pattern, searched))
 
 
 def test_a_page_is_readable_only_as_a_whole(check):
