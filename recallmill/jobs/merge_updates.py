@@ -22,6 +22,9 @@ from recallmill.sources.lookups import Lookups
 from recallmill.sources.scratch import materialize
 from recallmill.sources.versions import publish_table
 
+# The long texts of a record, which no event measure reads.
+PRODUCT_COLUMNS = ("product_description", "product_quantity", "distribution_pattern")
+
 
 def delivery_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Cut a backlog of updates into consecutive ranges of ``update_id``, which cover all of it."""
@@ -95,7 +98,7 @@ class EventStore:
         in_touched = self.recalls.table.rows_for(touched, event=event)
         members = in_touched.join(newer, "recall_number", "left_anti").unionByName(newer)
         before = self.table.rows_for(touched.toDF("event_id"))
-        after = self.events_of(materialize(members))
+        after = self.events_of(materialize(members.drop(*PRODUCT_COLUMNS)))
         changes = materialize(changed_rows(before, after, "event_id"))
 
         removed = F.col("outcome") == "removed"

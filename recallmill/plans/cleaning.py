@@ -70,27 +70,22 @@ def null_missing_tokens(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:
 
 def cleaning_report(raw: DataFrame, recalls: DataFrame, lookups: Lookups) -> DataFrame:
     """One nested row that says what cleaning did to ``raw`` to arrive at ``recalls``."""
-    corrected = lookups.date_corrections.select("recall_number", F.lit(True).alias("corrected"))
-    per_category = (
-        lookup_join(recalls, corrected, ["recall_number"])
-        .groupBy("reason_category")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("corrected").alias("corrected"),
-            *(F.count_if(F.isnull(name)).alias(name) for name in ("state", *DATE_COLUMNS)),
-        )
+    per_category = recalls.groupBy("reason_category").agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(F.isnull(name)).alias(name) for name in ("state", *DATE_COLUMNS)),
     )
     category_rows = F.sort_array(F.collect_list(F.struct("reason_category", "rows")))
+    null_dates = F.map_from_arrays(F.lit(list(DATE_COLUMNS)), F.array(*map(total, DATE_COLUMNS)))
+    corrected = lookup_join(raw, lookups.date_corrections, ["recall_number"], "left_semi")
     return side_by_side(
         raw.agg(F.count("*").alias("input_rows")),
         per_category.agg(
             total("rows").alias("output_rows"),
             F.map_from_entries(category_rows).alias("reason_category_counts"),
             total("state").alias("state_nulled_count"),
-            F.map_from_arrays(F.lit(list(DATE_COLUMNS)), F.array(*map(total, DATE_COLUMNS)))
-            .alias("null_date_counts_after_parse"),
-            total("corrected").alias("known_fixes_applied"),
+            null_dates.alias("null_date_counts_after_parse"),
         ),
+        corrected.agg(F.count("*").alias("known_fixes_applied")),
     ).withColumn("notes", named_struct(**CLEANING_NOTES))
 
 

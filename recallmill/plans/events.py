@@ -3,7 +3,7 @@
 ``recalls`` are cleaned records whose missing-value tokens have been turned into nulls.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,8 +56,12 @@ def events_from_raw(
     order: str = "record_seq",
 ) -> DataFrame:
     """Clean only the columns of ``raw`` that ``measures`` need, and roll them up."""
-    cleaned = clean_records(raw, lookups, rollup_inputs(measures, order))
-    return roll_up_events(null_missing_tokens(cleaned, lookups.missing_tokens), measures, order)
+
+    def recalls_for(names: Sequence[str]) -> DataFrame:
+        cleaned = clean_records(raw, lookups, rollup_inputs(names, order))
+        return null_missing_tokens(cleaned, lookups.missing_tokens)
+
+    return _roll_up(recalls_for, measures, order)
 
 
 def roll_up_events(
@@ -68,12 +72,20 @@ def roll_up_events(
     Every measure is combined before the shuffle and keeps bounded state, so an event may hold any
     share of the rows. Works on streams too, except for ``distinct_classifications``.
     """
-    grouped = recalls.where(F.col("event_id").isNotNull()).groupBy("event_id")
+    return _roll_up(lambda _: recalls, measures, order)
+
+
+def _roll_up(
+    recalls_for: Callable[[Sequence[str]], DataFrame], measures: Sequence[str], order: str
+) -> DataFrame:
     # A distinct count takes two shuffles. Done apart, it does not drag the wide measures along.
     apart = [name for name in measures if name == "distinct_classifications"]
     together = [name for name in measures if name not in apart]
     parts = [
-        grouped.agg(*(_measure(name, order).alias(name) for name in names))
+        recalls_for(names)
+        .where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(*(_measure(name, order).alias(name) for name in names))
         for names in (together, apart)
         if names
     ]

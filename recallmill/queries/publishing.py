@@ -33,7 +33,7 @@ def clean_recalls(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the audit of cleaning: row counts, causes, nulled states and dates, and fixes."""
     data = RecallData(spark, data_dir)
-    recalls = data.cleaned("recall_number", "reason_category", "state", *DATE_COLUMNS)
+    recalls = data.cleaned("reason_category", "state", *DATE_COLUMNS)
     report = cleaning.cleaning_report(data.raw, recalls, data.lookups)
     with Versions(spark, output_dir or scratch_folder(spark)).publish() as folder:
         return cleaning.report_counts(write_document(report, folder, "cleaning_report"))

@@ -1,12 +1,13 @@
 import itertools
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 import recallmill
-from recallmill.operators import joins
 from recallmill.session import get_session
+from tests.settings import large_data_paths, session_setting
 from tests.tables import write_folder
 
 
@@ -19,8 +20,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so the JVM's optimising compiler would never pay for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -49,23 +48,14 @@ def output_dir(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    previous = {}
-
-    def change(key, value):
-        previous.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in previous.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(session_setting(spark, key, value))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Takes the paths meant for large data: nothing is broadcast, and 20 rows make a hot key."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture

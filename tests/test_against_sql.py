@@ -1,37 +1,43 @@
 """Every query with an exact answer gives the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from recallmill.queries.catalog import QUERIES
 from recallmill.queries.cross_checks import STATEMENTS, duckdb_sql
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql
+from tests.settings import large_data_paths
 from tests.tables import write_folder
 
-each_exact_query = pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+@pytest.fixture(scope="module", params=["sample", "odd_and_skewed", "empty"])
+def data_dir(request, spark, sample_dir, tmp_path_factory):
+    is_odd = request.param == "odd_and_skewed"
+    built = write_folder(tmp_path_factory.mktemp("data"), **awkward_tables() if is_odd else {})
+    with large_data_paths(spark) if is_odd else nullcontext():
+        yield sample_dir if request.param == "sample" else built
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("empty"))
-
-
-@each_exact_query
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, duckdb_sql(name))
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, started together because small queries leave most cores idle."""
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, duckdb_sql(name))
 
-@each_exact_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_odd_and_skewed_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, duckdb_sql(name))
+    selected = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    # PySpark cannot safely start its first streams from several threads at once.
+    with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
+        yield {
+            name: (streams if name.startswith("stream_") else batches).submit(compare, name)
+            for name in names
+        }
 
 
-@each_exact_query
-def test_without_any_rows(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, duckdb_sql(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
+def test_the_rows_equal_those_of_the_statement(comparisons, name):
+    comparisons[name].result()
