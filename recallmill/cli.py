@@ -20,7 +20,7 @@ from recallmill.plans.validation import publishing_checks
 from recallmill.queries.catalog import QUERIES
 from recallmill.session import get_session
 from recallmill.sources.lookups import Lookups
-from recallmill.sources.page_files import read_manifest_files, read_page_files
+from recallmill.sources.pulls import PullFolders, PullTables, Pulls
 from recallmill.sources.service import RecallService
 from recallmill.sources.starter_lookups import write_starter_lookups
 from recallmill.sources.tables import read_table, table_path
@@ -60,7 +60,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Flatten landed pages into the raw table."""
-    print(load_pages(_pages(spark, args), args.output))
+    print(load_pages(_pulls(spark, args).files(), args.output))
 
 
 def profile(spark: SparkSession, args: Namespace) -> None:
@@ -88,7 +88,7 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Summarise both tables into the dashboard's JSON payload."""
-    print(build_payload(args.facts, args.events, _manifests(spark, args), args.output))
+    print(build_payload(args.facts, args.events, _pulls(spark, args).manifests(), args.output))
 
 
 def bi_extract(spark: SparkSession, args: Namespace) -> None:
@@ -99,8 +99,8 @@ def bi_extract(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Load, clean, roll up and summarise in one run that resumes after a stop."""
-    lookups = Lookups(spark, args.lookups)
-    print(refresh_outputs(_pages(spark, args), _manifests(spark, args), lookups, args.output))
+    pulls, lookups = _pulls(spark, args), Lookups(spark, args.lookups)
+    print(refresh_outputs(spark, pulls, lookups, args.output, resume=not args.start_over))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -119,20 +119,15 @@ def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, current_folder(spark, args.raw), "raw_recalls")
 
 
-def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.landing:
-        return Landing(spark, args.landing).pages.read()
+def _pulls(spark: SparkSession, args: Namespace) -> Pulls:
     if args.page_files:
-        return read_page_files(spark, args.page_files)
-    return read_table(spark, args.page_tables, "raw_pages")
-
-
-def _manifests(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.landing:
-        return Landing(spark, args.landing).manifests.read()
-    if args.page_files:
-        return read_manifest_files(spark, args.page_files)
-    return read_table(spark, args.page_tables, "pull_manifests")
+        return PullFolders(spark, args.page_files)
+    if args.page_tables:
+        return PullTables(spark, args.page_tables)
+    landing = Landing(spark, args.landing)
+    if not landing.exists():
+        raise SystemExit(f"Nothing has been extracted to {args.landing}")
+    return landing
 
 
 def build_parser() -> ArgumentParser:
@@ -171,7 +166,9 @@ def build_parser() -> ArgumentParser:
     command(check, "raw", "facts", "events", "lookups", "output")
     command(dashboard, "facts", "events", "output", from_pulls=True)
     command(bi_extract, "facts", "events", "lookups", "output")
-    command(refresh, "lookups", "output", from_pulls=True)
+
+    options = command(refresh, "lookups", "output", from_pulls=True)
+    options.add_argument("--start-over", action="store_true", help="do not resume a stopped run")
 
     options = command(query, "data")
     options.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
@@ -194,7 +191,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("a live pull needs --run-id")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("recallmill").setLevel(logging.INFO)
-    spark = get_session()
-    if getattr(args, "landing", None) and not Landing(spark, args.landing).pages.exists():
-        parser.error(f"nothing has been extracted to {args.landing}")
-    args.run(spark, args)
+    args.run(get_session(), args)

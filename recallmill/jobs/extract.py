@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 from recallmill.plans import paging
 from recallmill.schemas import API_RESPONSES, INT, LONG, PULL_MANIFESTS, TEXT, struct_of
 from recallmill.sources.keyed_table import KeyedTable
+from recallmill.sources.pulls import Pulls
 from recallmill.sources.scratch import materialize
 from recallmill.sources.service import ID_STRIDE, RecallService
 from recallmill.vocabulary import MAX_PAGES_PER_RANGE, PULL_YEARS
@@ -23,13 +24,14 @@ WALKS = struct_of(
 )
 
 
-class Landing:
+class Landing(Pulls):
     """The folder that extraction runs write to, from recorded responses or the live service."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self.pages = KeyedTable(spark, f"{root}/pages", LANDED_PAGES, ["pull_id", "range_year"])
-        self.manifests = KeyedTable(spark, f"{root}/manifests", PULL_MANIFESTS, ["pull_id"])
+        self.locations = [f"{root}/pages", f"{root}/manifests"]
+        self._pages = KeyedTable(spark, f"{root}/pages", LANDED_PAGES, ["pull_id", "range_year"])
+        self._manifests = KeyedTable(spark, f"{root}/manifests", PULL_MANIFESTS, ["pull_id"])
         self._walks = KeyedTable(spark, f"{root}/ranges", WALKS, paging.RANGE_KEY)
         self._log = KeyedTable(spark, f"{root}/responses", API_RESPONSES, ["response_id"])
 
@@ -47,11 +49,11 @@ class Landing:
         """
         walks = materialize(paging.walk_ranges(responses, years, max_pages))
         pending = walks.join(self._walks.read(), WALKS.names, "left_anti")
-        self.pages.upsert(
+        self._pages.upsert(
             paging.landed_pages(responses, pending),
             deleted=pending.withColumnRenamed("run_id", "pull_id"),
         )
-        self.manifests.upsert(
+        self._manifests.upsert(
             paging.run_manifests(responses, walks, source_url),
             deleted=walks.where(~F.col("run_ok")).select(F.col("run_id").alias("pull_id")),
         )
@@ -77,6 +79,18 @@ class Landing:
                 self._log.upsert(service.responses(self._spark, run_id, fetch, years))
         self.land(logged(), service.url, service.years, service.max_pages)
 
+    def exists(self) -> bool:
+        """Whether any run has been landed here."""
+        return self._pages.exists()
+
+    def files(self) -> DataFrame:
+        """The landed pages, with their year and offset."""
+        return self._pages.read()
+
+    def manifests(self) -> DataFrame:
+        """The manifests of the complete runs."""
+        return self._manifests.read()
+
     def ranges(self) -> DataFrame:
         """Per run and year: what landed, why paging stopped, and whether the run is complete."""
         return paging.range_summary(self._walks.read())

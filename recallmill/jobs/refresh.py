@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from recallmill.jobs.checks import check_equal
 from recallmill.jobs.clean import build_fact_table
@@ -15,7 +15,8 @@ from recallmill.operators.joins import lookup_join
 from recallmill.operators.shaping import side_by_side
 from recallmill.plans.pull_audits import latest_pulls
 from recallmill.sources.documents import read_document
-from recallmill.sources.lookups import LOOKUP_TABLES, Lookups
+from recallmill.sources.lookups import Lookups
+from recallmill.sources.pulls import Pulls
 from recallmill.sources.tables import fingerprint
 from recallmill.sources.versions import Versions
 
@@ -23,18 +24,18 @@ logger = logging.getLogger(__name__)
 
 
 def refresh_outputs(
-    files: DataFrame, manifests: DataFrame, lookups: Lookups, output_dir: str
+    spark: SparkSession, pulls: Pulls, lookups: Lookups, output_dir: str, resume: bool = True
 ) -> str:
     """Load, clean, roll up and summarise the latest finished pull of each source.
 
     The stages write to ``raw``, ``facts``, ``events`` and ``dashboard`` within one version, which
-    is published when their totals agree. An unfinished version is continued at its first unfinished
-    stage, provided that the input files have not changed since it was started.
+    is published when their totals agree. With ``resume``, an unfinished version is continued at its
+    first unfinished stage, provided that the input files have not changed since it was started.
     """
-    spark = files.sparkSession
-    inputs = fingerprint(files, manifests, *map(lookups.table, LOOKUP_TABLES))
-    latest_files = lookup_join(files, latest_pulls(manifests), ["pull_id"], "left_semi")
-    with Versions(spark, output_dir).publish(label=inputs, resume=True) as folder:
+    inputs = fingerprint(spark, pulls.locations + lookups.locations)
+    manifests = pulls.manifests()
+    latest_files = lookup_join(pulls.files(), latest_pulls(manifests), ["pull_id"], "left_semi")
+    with Versions(spark, output_dir).publish(label=inputs, resume=resume) as folder:
 
         def stage(name: str, job: Callable[[str], str]) -> str:
             finished = Versions(spark, f"{folder}/{name}").current()

@@ -19,6 +19,7 @@ from recallmill.queries.data import RecallData
 from recallmill.schemas import DATE_COLUMNS, RECALLS
 from recallmill.sources.documents import write_document
 from recallmill.sources.lookups import Lookups
+from recallmill.sources.pulls import PullTables
 from recallmill.sources.scratch import materialize, scratch_folder
 from recallmill.sources.tables import write_table
 from recallmill.sources.versions import Versions, publish_table
@@ -113,9 +114,8 @@ def refresh_all_outputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild everything from each source's latest pages, and return the payload's leaves."""
-    data = RecallData(spark, data_dir)
-    pages, manifests = data.table("raw_pages"), data.table("pull_manifests")
-    folder = refresh_outputs(pages, manifests, data.lookups, output_dir or scratch_folder(spark))
+    pulls, lookups = PullTables(spark, data_dir), Lookups(spark, data_dir)
+    folder = refresh_outputs(spark, pulls, lookups, output_dir or scratch_folder(spark))
     return flatten_document(read_payload(spark, f"{folder}/dashboard"))
 
 

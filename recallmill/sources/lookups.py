@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from recallmill.functions.keywords import KeywordRule
-from recallmill.sources.tables import read_table
+from recallmill.sources.tables import read_table, table_path
 
 LOOKUP_TABLES = ("date_corrections", "state_codes", "reason_rules", "missing_tokens")
 MAX_SETTING_ROWS = 1000
@@ -21,6 +21,7 @@ class Lookups:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self.locations = [table_path(folder, name) for name in LOOKUP_TABLES]
 
     def table(self, name: str) -> DataFrame:
         """One of the lookup tables, as stored."""

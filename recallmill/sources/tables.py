@@ -1,6 +1,6 @@
 """Parquet tables, always read with a declared schema."""
 
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +54,8 @@ def check_schema(spark: SparkSession, folder: str, name: str) -> None:
         raise SchemaMismatch(f"{table_path(folder, name)}: {'; '.join(faults)}")
 
 
-def fingerprint(*tables: DataFrame) -> str:
-    """A digest of the names, sizes and ages, not the contents, of the files behind ``tables``."""
-    paths = [unquote(uri) for table in tables for uri in table.inputFiles()]
-    files = tables[0].sparkSession.read.format("binaryFile").load(paths)
+def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A digest of the names, sizes and ages, not the contents, of the files under ``locations``."""
+    files = spark.read.format("binaryFile").load(list(locations), recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]

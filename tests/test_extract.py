@@ -44,7 +44,7 @@ def test_a_live_pull_pages_through_each_year_and_outlasts_an_outage(spark, tmp_p
         (2021, 2, 4, "not_found"),
     ]
     names = [f"{year}_page_00000{offset}.json" for year in (2020, 2021) for offset in (0, 2)]
-    assert rows(landing.manifests.read().drop("pulled_at")) == [(5, URL, 8, [2019, 2021], names)]
+    assert rows(landing.manifests().drop("pulled_at")) == [(5, URL, 8, [2019, 2021], names)]
 
 
 def test_open_ended_ranges_bring_in_a_mistyped_year(spark, tmp_path, output_dir):
@@ -58,7 +58,7 @@ def test_a_year_over_the_offset_cap_costs_the_run_its_manifest(spark, tmp_path,
     landing.pull(small_service(FakeService(["20200101"] * 7, tmp_path)), run_id=1)
     failed = landing.failed_ranges()
     assert rows(failed, "range_year", "records", "stop_reason") == [(2020, 6, "cap")]
-    assert landing.manifests.read().isEmpty()
+    assert landing.manifests().isEmpty()
 
 
 def test_a_resumed_pull_asks_only_for_the_failed_years(spark, tmp_path, output_dir):
@@ -66,8 +66,8 @@ def test_a_resumed_pull_asks_only_for_the_failed_years(spark, tmp_path, output_d
     landing.pull(small_service(transport), run_id=1)
     assert rows(landing.failed_ranges(), "range_year", "stop_reason") == [(2021, "error")]
     landing.pull(small_service(transport), run_id=1)
-    assert landing.failed_ranges().isEmpty() and landing.manifests.read().count() == 1
-    assert landing.pages.read().count() == 3
+    assert landing.failed_ranges().isEmpty() and landing.manifests().count() == 1
+    assert landing.files().count() == 3
     assert (transport.requests(2020), transport.requests(2021)) == (2, 3)
 
 
@@ -84,8 +84,8 @@ def test_landing_again_after_a_stop_loses_and_doubles_nothing(
     with pytest.raises(InterruptedError):
         landing.land(responses, URL, ONE_YEAR)
     landing.land(responses, URL, ONE_YEAR)
-    assert rows(landing.pages.read(), "page_skip", "body") == [(0, full), (2, short)]
-    described = rows(landing.manifests.read(), "pulled_at", "total_reported_by_api")
+    assert rows(landing.files(), "page_skip", "body") == [(0, full), (2, short)]
+    described = rows(landing.manifests(), "pulled_at", "total_reported_by_api")
     assert described == [("2026-03-08T02:30:05.000120+00:00", 3)]
 
 
@@ -93,7 +93,7 @@ def test_a_run_that_starts_over_and_fails_leaves_no_stale_pages(spark, output_di
     landing, good = Landing(spark, output_dir), (2020, 0, 200, page_body([{}]))
     landing.land(recorded(spark, good), URL, ONE_YEAR)
     landing.land(recorded(spark, good, (2020, 0, 500, None)), URL, ONE_YEAR)
-    assert landing.pages.read().isEmpty() and landing.manifests.read().isEmpty()
+    assert landing.files().isEmpty() and landing.manifests().isEmpty()
 
 
 @pytest.mark.parametrize(

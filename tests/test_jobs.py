@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,26 @@ def test_the_stages_chain_on_the_command_line(spark, pulled, tmp_path, capsys):
     assert published_table(spark, extract, "recalls").columns == RECALLS.names[1:]
 
 
+def test_a_new_installation_goes_from_responses_to_the_payload(spark, make_data, tmp_path):
+    request = {"response_id": 1, "run_id": 1, "range_year": 2020, "page_skip": 0, "page_limit": 9}
+    answer = {"http_status": 200, "received_at": datetime(2026, 7, 4), **page(1, 2020, "R-1")}
+    recording = make_data(api_responses=[request | answer])
+    lookups, landing, published = (str(tmp_path / name) for name in "abc")
+    extract = f"extract --recorded {recording} --first-year 2020 --output {landing}".split()
+    rebuild = f"refresh --landing {landing} --lookups {lookups} --output {published}".split()
+
+    cli.main(["init-lookups", "--output", lookups])
+    with pytest.raises(SystemExit, match="Nothing has been extracted"):
+        cli.main(rebuild)
+    cli.main([*extract, "--last-year", "2020"])
+    cli.main(rebuild)
+    payload = published_document(spark, f"{current_folder(spark, published)}/dashboard", "payload")
+    assert (payload["kpis"]["total_recalls"], payload["pull_date"]) == (1, "2026-07-04")
+
+    with pytest.raises(SystemExit, match="incomplete"):
+        cli.main([*extract, "--last-year", "2021"])
+
+
 def test_queries_can_be_listed_run_and_saved(spark, make_data, output_dir, capsys):
     cli.main(["list"])
     assert "The 15 states with the most recalls." in capsys.readouterr().out
@@ -119,6 +140,11 @@ def test_a_refresh_starts_over_on_new_input_and_publishes_only_agreeing_totals(
         publishing.refresh_all_outputs(spark, pulled, output_dir)
     assert Versions(spark, output_dir).current() == good
 
+    monkeypatch.undo()
+    folders = f"--page-tables {pulled} --lookups {pulled} --output {output_dir}"
+    cli.main(["refresh", "--start-over", *folders.split()])
+    assert Versions(spark, output_dir).current() != good
+
 
 @pytest.mark.parametrize("event_ids", [[1], [1, 2, 2]])
 def test_an_extract_needs_exactly_one_event_per_id(spark, make_data, output_dir, event_ids):

@@ -13,7 +13,7 @@ from recallmill.sources import keyed_table, lookups
 from recallmill.sources.csv_files import read_csv, write_csv
 from recallmill.sources.keyed_table import KeyedTable
 from recallmill.sources.lookups import Lookups
-from recallmill.sources.page_files import read_manifest_files, read_page_files
+from recallmill.sources.pulls import PullFolders
 from recallmill.sources.scratch import scratch_folder
 from recallmill.sources.starter_lookups import write_starter_lookups
 from recallmill.sources.tables import SchemaMismatch, check_schema, write_table
@@ -86,10 +86,11 @@ def test_page_files_are_read_whole_and_matched_to_their_manifests(spark, tmp_pat
         for name in ("2020_page_000000.json", "2020_page_001000.json.tmp"):
             (folder / name).write_text(body)
         (folder / "manifest.json").write_text(json.dumps(manifest(0, day=1), indent=2))
-    files = read_page_files(spark, str(tmp_path))
+    pulls = PullFolders(spark, str(tmp_path))
+    files = pulls.files()
     assert rows(files, "file_name", "body") == [("2020_page_000000.json", body)] * 2
     assert (7,) in rows(files, "pull_id")
-    assert rows(read_manifest_files(spark, str(tmp_path)), "pull_id") == rows(files, "pull_id")
+    assert rows(pulls.manifests(), "pull_id") == rows(files, "pull_id")
 
 
 def test_a_table_without_its_declared_columns_is_refused(spark, output_dir):
