@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallmill.functions.parsing import whole_number
@@ -16,7 +16,7 @@ from recallmill.plans.updates import (
     numbered,
     unnumbered,
 )
-from recallmill.schemas import EVENTS, INPUT_TABLES
+from recallmill.schemas import EVENTS, INPUT_TABLES, LONG, struct_of
 from recallmill.sources.keyed_table import KeyedTable
 from recallmill.sources.lookups import Lookups
 from recallmill.sources.scratch import materialize
@@ -36,6 +36,10 @@ def delivery_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
         yield updates.where(F.col("update_id").between(start, min(start + width - 1, last)))
 
 
+def _event() -> Column:
+    return whole_number(F.col("event_id")).alias("event")
+
+
 class RecallStore:
     """The current version of every recall. Rows without a recall number are set aside."""
 
@@ -77,6 +81,7 @@ class EventStore:
         self._lookups = lookups
         self.recalls = RecallStore(spark, root, lookups)
         self.table = KeyedTable(spark, f"{root}/events", EVENTS, ["event_id"])
+        self._stale = KeyedTable(spark, f"{root}/stale_events", struct_of(event=LONG), ["event"])
 
     def start_from(self, raw: DataFrame) -> None:
         """Fill both stores from a full load, unless they have been filled before."""
@@ -87,25 +92,27 @@ class EventStore:
     def merge(self, updates: DataFrame) -> DataFrame:
         """Merge a batch of updates, and return the events that were added, changed or removed.
 
-        Events are stored before recalls. If the job stops in between, running the batch again still
-        finds the same recalls to be newer and finishes the work.
+        The events that a batch touches are noted as stale before any recall changes, and stay so
+        until they are rebuilt. Whichever batch follows a stop therefore finishes the work.
         """
         newer = materialize(self.recalls.newer_versions(updates))
         replaced = self.recalls.table.rows_for(newer.select("recall_number"))
-        event = whole_number(F.col("event_id")).alias("event")
-        touched = materialize(newer.union(replaced).select(event).dropna().distinct())
-
-        in_touched = self.recalls.table.rows_for(touched, event=event)
-        members = in_touched.join(newer, "recall_number", "left_anti").unionByName(newer)
-        before = self.table.rows_for(touched.toDF("event_id"))
-        after = self.events_of(materialize(members.drop(*PRODUCT_COLUMNS)))
-        changes = materialize(changed_rows(before, after, "event_id"))
-
-        removed = F.col("outcome") == "removed"
-        self.table.upsert(changes.where(~removed), deleted=changes.where(removed))
+        touched = newer.union(replaced).select(_event()).dropna()
+        stale = self._stale.replace_all(touched.union(self._stale.read()).distinct())
         self.recalls.merge(updates, newer)
+        changes = self._rebuild(stale)
+        self._stale.replace_all(stale.limit(0))
         return changes
 
     def events_of(self, versions: DataFrame) -> DataFrame:
         """Clean and roll up current versions of recalls."""
         return events_from_raw(versions, self._lookups, order="recall_number")
+
+    def _rebuild(self, stale: DataFrame) -> DataFrame:
+        members = self.recalls.table.rows_for(stale, event=_event()).drop(*PRODUCT_COLUMNS)
+        before = self.table.rows_for(stale.toDF("event_id"))
+        after = self.events_of(materialize(members))
+        changes = materialize(changed_rows(before, after, "event_id"))
+        removed = F.col("outcome") == "removed"
+        self.table.upsert(changes.where(~removed), deleted=changes.where(removed))
+        return changes

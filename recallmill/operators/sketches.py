@@ -16,6 +16,10 @@ FREQUENT_ERROR_FACTOR = 3.5
 MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def distinct_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and ``column_name``: the ``filled`` rows and a ``sketch`` of their values."""
 
@@ -25,17 +29,20 @@ def distinct_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
         sketch = F.hll_sketch_agg(value, DISTINCT_PRECISION)
         return F.struct(F.count(name).alias("filled"), sketch.alias("sketch")).alias(name)
 
-    wide = rows.groupBy(*keys).agg(*map(summary, columns))
-    long = wide.unpivot(list(keys), list(columns), "column_name", "summary")
-    return long.select(*keys, "column_name", "summary.*")
+    wide = rows.groupBy(*keys, _merge_group()).agg(*map(summary, columns))
+    long = wide.unpivot(list(keys), list(columns), "column_name", "part")
+    return _merged(long.select(*keys, "column_name", "part.*"), keys)
 
 
 def distinct_estimates(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the rows of ``distinct_sketches`` by ``keys`` and estimate their distinct values."""
-    return sketches.groupBy(*keys, "column_name").agg(
-        F.sum("filled").alias("filled"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
-    )
+    merged = _merged(sketches, keys)
+    return merged.withColumn("approx_distinct", F.hll_sketch_estimate("sketch")).drop("sketch")
+
+
+def _merged(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    groups = sketches.groupBy(*keys, "column_name")
+    return groups.agg(F.sum("filled").alias("filled"), F.hll_union_agg("sketch").alias("sketch"))
 
 
 def frequent_values(
@@ -53,7 +60,7 @@ def frequent_values(
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_values)
     return (
-        rows.select(*columns, (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        rows.select(*columns, _merge_group())
         .unpivot("merge_group", list(columns), "column_name", "value")
         .groupBy("column_name", "merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))

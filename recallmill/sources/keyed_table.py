@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from recallmill.operators.joins import lookup_join
 from recallmill.operators.shaping import no_rows, union_all
-from recallmill.sources.tables import read_table, write_table
+from recallmill.sources.tables import read_table, table_path
 from recallmill.sources.versions import Version, Versions
 
 FULL = "full"
@@ -80,7 +80,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
         with self._versions.publish(label) as folder:
-            write_table(rows, folder, "rows")
+            rows.write.parquet(table_path(folder, "rows"))
         return self._without_deletions(self._stored_rows(folder))
 
     def _live_versions(self) -> list[Version]:

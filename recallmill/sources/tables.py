@@ -37,8 +37,9 @@ def stream_table(
     """Read an input table as a stream of its files, those there now and those added later."""
     # A stream wants a folder or a pattern; the braces make a pattern that fits one file as well.
     pattern = table_path(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark would skip a late file that is dated a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(pattern)
 
 
 def check_schema(spark: SparkSession, folder: str, name: str) -> None:

@@ -89,13 +89,13 @@ def manifest(pull_id, day, source="https://recalls.example/a", pages=(), total=N
 
 
 def append_rows(folder, name, rows):
-    """Add one more file to an input table."""
+    """Add one more file to an input table, and return its path."""
     table = Path(table_path(folder, name))
     table.mkdir(parents=True, exist_ok=True)
     contents = pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[name]))
     # A running stream must not see the file before it is whole, and it ignores this first name.
     pq.write_table(contents, table / "_incoming")
-    (table / "_incoming").rename(table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    return (table / "_incoming").rename(table / f"part-{len(list(table.iterdir())):04d}.parquet")
 
 
 def write_folder(folder, **tables):

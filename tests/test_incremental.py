@@ -61,13 +61,17 @@ def test_only_changed_events_are_reported_and_only_once(event_store):
     assert rows(store.table.read()) == rows(store.events_of(store.recalls.table.read()))
 
 
-def test_a_stop_between_events_and_recalls_is_made_good(event_store, stop_once):
+@pytest.mark.parametrize("recalls_stored", [False, True])
+def test_a_stopped_merge_is_made_good_by_a_feed_that_has_grown(
+    event_store, stop_once, recalls_stored
+):
     store, feed = event_store
-    stop_once(RecallStore, "merge")
+    stop_once(RecallStore, "merge", afterwards=recalls_stored)
     with pytest.raises(InterruptedError):
         store.merge(feed)
-    store.merge(feed)
-    assert rows(store.table.read(), "event_id", "num_recalls") == [(2, 3), (3, 1), (4, 1)]
+    moved_on = feed.sparkSession.createDataFrame([update(5, "R-9", 2, event_id="5")], feed.schema)
+    store.merge(feed.union(moved_on))
+    assert rows(store.table.read(), "event_id", "num_recalls") == [(2, 3), (3, 1), (5, 1)]
     assert rows(store.table.read()) == rows(store.events_of(store.recalls.table.read()))
 
 

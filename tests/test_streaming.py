@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the batches, also when they are stopped and resumed."""
 
+import os
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,6 +76,14 @@ def test_a_newer_version_empties_a_cell_and_a_late_one_does_not(spark, make_data
         assert rows(counts, "status", "recalls") == [("Terminated", 1)]
 
 
+def test_a_file_that_is_copied_in_with_an_old_date_still_counts(spark, make_data, output_dir):
+    folder = make_data(recall_updates=[update(1, "R-1", 20)])
+    live.stream_weekly_updates(spark, folder, output_dir)
+    os.utime(append_rows(folder, "recall_updates", [update(2, "R-2", 1)]), (0, 0))
+    weeks = live.stream_weekly_updates(spark, folder, output_dir)
+    assert rows(weeks, "week_start", "updates") == [(date(2026, 6, 29), 1), (date(2026, 7, 20), 1)]
+
+
 def test_a_pull_waits_for_the_pages_that_its_manifest_lists(spark, make_data, output_dir):
     listing = manifest(1, day=1, pages=["data/raw/2020_page_000000.json"])
     folder = make_data(pull_manifests=[listing], raw_pages=[page(2, 2020)])
