@@ -13,11 +13,12 @@ from recallmill.jobs import dashboard, refresh, star_schema
 from recallmill.jobs.bi_extract import build_bi_extract
 from recallmill.jobs.checks import FailedCheck
 from recallmill.queries import identity, publishing, quality
+from recallmill.queries.cross_checks import duckdb_sql
 from recallmill.queries.data import RecallData
 from recallmill.schemas import EVENTS, RECALLS
 from recallmill.sources.tables import table_path, write_table
 from recallmill.sources.versions import Versions, current_folder
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 from tests.tables import append_rows, manifest, page, records, varying
 
 
@@ -157,6 +158,12 @@ def test_an_extract_needs_exactly_one_event_per_id(spark, make_data, output_dir,
     assert Versions(spark, output_dir).current() is None
 
 
+def test_the_star_schema_counts_the_rows_of_every_member(spark, sample_dir):
+    members = publishing.build_star_schema(spark, sample_dir)
+    assert_matches_sql(members.drop("member_key"), sample_dir, duckdb_sql("dimension_members"))
+    assert len(set(rows(members, "dimension", "member_key"))) == members.count()
+
+
 def test_members_whose_hashes_collide_still_get_their_own_keys(
     spark, make_data, output_dir, monkeypatch
 ):
