@@ -1,16 +1,13 @@
 """Ordered keyword rules for free text, compiled to Spark expressions."""
 
-import operator
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recallmill.functions.labels import first_case
+from recallmill.functions.literals import quoted
 
 # Unicode-aware white space and word boundaries; only a line feed stops the dot.
 PATTERN_FLAGS = "(?Ud)"
@@ -45,21 +42,28 @@ def alternatives(pattern: str) -> list[tuple[str, str]]:
     ]
 
 
-def matches(lowered: Column, pattern: str) -> Column:
-    """Whether ``pattern`` occurs in text that is already lower-cased.
+def matches(column: str, pattern: str) -> Column:
+    """Whether ``pattern`` occurs in the lower-cased text of the named column."""
+    return F.expr(_match_sql(column, pattern))
 
-    Most texts fail most rules, and a substring search finds that out about three times faster than
-    a regular expression, so an expression only sees the texts that hold its plain word.
-    """
 
-    def occurs(branch: str, word: str) -> Column:
-        has_word = lowered.contains(word)
-        return has_word if branch == word else has_word & lowered.rlike(PATTERN_FLAGS + branch)
+def categorize(column: str, rules: Sequence[KeywordRule], fallback: str) -> Column:
+    """The category of the first rule that matches the column; else ``fallback``, also for null."""
+    cases = (f"WHEN {_match_sql(column, r.pattern)} THEN {quoted(r.category)}" for r in rules)
+    choice = f"CASE {' '.join(cases)} ELSE {quoted(fallback)} END"
+    return F.expr(choice) if rules else F.lit(fallback)
 
-    return reduce(operator.or_, starmap(occurs, alternatives(pattern)))
 
+def _match_sql(column: str, pattern: str) -> str:
+    """The test for ``pattern``, in which an expression only sees texts that hold its plain word.
 
-def categorize(text: Column, rules: Sequence[KeywordRule], fallback: str) -> Column:
-    """The category of the first rule that matches ``text``; else ``fallback``, also for null."""
-    lowered = F.lower(text)
-    return first_case(((matches(lowered, rule.pattern), rule.category) for rule in rules), fallback)
+    Most texts fail most rules, and a substring search finds that out about three times faster than
+    a regular expression does.
+    """
+    lowered, tests = f"lower(`{column}`)", []
+    for branch, word in alternatives(pattern):
+        test = f"contains({lowered}, {quoted(word)})"
+        if branch != word:
+            test += f" AND {lowered} RLIKE {quoted(PATTERN_FLAGS + branch)}"
+        tests.append(test)
+    return " OR ".join(tests)

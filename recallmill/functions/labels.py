@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recallmill.functions.literals import one_of
 from recallmill.vocabulary import CLASS_I, SEVERITY_CLASSES, SIZE_BUCKETS, SIZE_BUCKET_LIMITS
 
 
@@ -21,9 +22,9 @@ def rank_among(value: Column, labels: Sequence[str]) -> Column:
     return first_case(((value == label, place) for place, label in enumerate(labels)), len(labels))
 
 
-def is_present(text: Column, tokens: Sequence[str]) -> Column:
-    """Whether ``text`` is neither null nor one of the missing-value ``tokens``."""
-    return text.isNotNull() & ~text.isin(list(tokens))
+def is_present(column: str, tokens: Sequence[str]) -> Column:
+    """Whether the named column is neither null nor one of the missing-value ``tokens``."""
+    return F.isnotnull(column) & ~one_of(column, tokens)
 
 
 def is_class_i(classification: str = "classification") -> Column:

@@ -37,7 +37,7 @@ def evaluate(predictions: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
     """The accuracy of the model and of the keyword rules on the distinct labelled test reasons."""
     tests = predictions.where(F.col("split") == "test")
     label = F.col("label")
-    by_rules = categorize(F.col("test_reason"), rules, OTHER)
+    by_rules = categorize("test_reason", rules, OTHER)
     return (
         tests.select("test_reason", label, "predicted_category")
         .distinct()

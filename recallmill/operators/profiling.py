@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallmill.functions.numbers import total
-from recallmill.operators.shaping import complete, domain, named_struct
+from recallmill.functions.literals import quoted
+from recallmill.operators.shaping import complete, domain
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,19 +25,13 @@ def repeated_key_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Per column: its place, type and nulls, the total length of text and the range of dates."""
 
-    def description(place: int, name: str, kind: str) -> Column:
-        day = F.col(name) if kind == "date" else F.lit(None).cast("date")
-        characters = total(F.length(name)) if kind == "string" else F.lit(None).cast("bigint")
-        return named_struct(
-            column_name=name,
-            column_order=place,
-            data_type=kind,
-            row_count=F.count("*"),
-            null_count=F.count("*") - F.count(name),
-            total_chars=characters,
-            min_date=F.min(day),
-            max_date=F.max(day),
-        )
+    def description(place: int, name: str, kind: str) -> str:
+        day = f"`{name}`" if kind == "date" else "date(NULL)"
+        characters = f"coalesce(sum(length(`{name}`)), 0)" if kind == "string" else "bigint(NULL)"
+        return f"""struct(
+            {quoted(name)} AS column_name, {place} AS column_order, {quoted(kind)} AS data_type,
+            count(*) AS row_count, count(*) - count(`{name}`) AS null_count,
+            {characters} AS total_chars, min({day}) AS min_date, max({day}) AS max_date)"""
 
     columns = [description(place, *column) for place, column in enumerate(rows.dtypes, start=1)]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return rows.selectExpr(f"array({', '.join(columns)}) AS columns").select(F.inline("columns"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallmill.functions.keywords import categorize
+from recallmill.functions.literals import one_of
 from recallmill.functions.numbers import total
 from recallmill.functions.parsing import compact_date, whole_number
 from recallmill.operators.joins import lookup_join
@@ -51,9 +52,9 @@ def _cleaned(name: str, lookups: Lookups) -> Column:
         case "voluntary_mandated":
             return F.when(value.isin(*BLANK_VALUES), UNKNOWN_INITIATOR).otherwise(value)
         case "reason_category":
-            return categorize(F.col("reason_for_recall"), lookups.reason_rules, OTHER)
+            return categorize("reason_for_recall", lookups.reason_rules, OTHER)
         case "state":
-            on_map = (F.col("country") == UNITED_STATES) & value.isin(lookups.state_codes)
+            on_map = (F.col("country") == UNITED_STATES) & one_of(name, lookups.state_codes)
             return F.when(on_map, value)
         case "state_raw":
             return F.col("state")
@@ -62,10 +63,8 @@ def _cleaned(name: str, lookups: Lookups) -> Column:
 
 def null_missing_tokens(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:
     """Turn missing-value tokens into nulls in every text column, as later stages expect."""
-    literals = [F.lit(token) for token in tokens]
-    texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
-    kept = {name: F.when(~text.isin(literals), text) for name, text in texts.items()}
-    return rows.withColumns(kept)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.when(~one_of(name, tokens), F.col(name)) for name in texts})
 
 
 def cleaning_report(raw: DataFrame, recalls: DataFrame, lookups: Lookups) -> DataFrame:

@@ -20,7 +20,7 @@ def mark_duplicates(raw: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
     stand alone. Only the records of repeated numbers are ever grouped by their full content.
     """
     repeated = materialize(
-        raw.where(is_present(F.col("recall_number"), missing_tokens))
+        raw.where(is_present("recall_number", missing_tokens))
         .groupBy("recall_number")
         .count()
         .where(F.col("count") > 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.labels import first_case, is_present
+from recallmill.functions.literals import one_of
 from recallmill.functions.text import loose_form
 from recallmill.operators.joins import lookup_join
 from recallmill.operators.shaping import as_rows, complete, domain
@@ -19,15 +20,14 @@ EVERYWHERE = "*"
 
 def state_kinds(raw: DataFrame, state_codes: Sequence[str]) -> DataFrame:
     """Rows, distinct values and rows abroad for valid codes, blanks and other text."""
-    state = F.col("state")
     cases = [
-        (state.isin(list(state_codes)), "valid_code"),
-        (~is_present(state, BLANK_VALUES), "blank"),
+        (one_of("state", state_codes), "valid_code"),
+        (~is_present("state", BLANK_VALUES), "blank"),
         (F.lit(True), "other_text"),
     ]
     counts = raw.groupBy(first_case(cases).alias("kind")).agg(
         F.count("*").alias("recalls"),
-        F.count_distinct(state).alias("distinct_values"),
+        F.count_distinct("state").alias("distinct_values"),
         F.count_if(~F.col("country").eqNullSafe(UNITED_STATES)).alias("outside_us"),
     )
     kinds = domain(raw.sparkSession, "kind", (kind for _, kind in cases))
@@ -53,7 +53,7 @@ def state_mapping(raw: DataFrame, lookups: Lookups) -> DataFrame:
         .agg(F.count("*").alias("recalls"))
         .withColumn("spelling", loose_form(written))
     )
-    exact = (country == UNITED_STATES) & written.isin(lookups.state_codes)
+    exact = (country == UNITED_STATES) & one_of("state_raw", lookups.state_codes)
     in_us = loose_form(country).isin([name.lower() for name in UNITED_STATES_SPELLINGS])
     state = first_case([(exact, written), (in_us, F.col("loose.state_code"))])
     loose_method = F.coalesce("loose.method", F.lit("unknown"))

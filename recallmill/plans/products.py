@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.labels import first_case
+from recallmill.functions.literals import one_of
 
 UNCATEGORIZED = "Uncategorized"
 
@@ -66,7 +67,7 @@ def with_food_category(records: DataFrame, terms: Mapping[str, str] = FOOD_TERMS
             found, F.try_element_at(F.regexp_extract_all(phrase, F.lit(any_term), 0), F.lit(-1))
         ),
     )
-    cases = ((F.col("food_term").isin(group), category) for category, group in forms.items())
+    cases = ((one_of("food_term", group), category) for category, group in forms.items())
     named = records.withColumn("food_term", term)
     return named.withColumn("food_category", first_case(cases, UNCATEGORIZED))
 

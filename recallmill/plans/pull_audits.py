@@ -161,7 +161,7 @@ def pull_differences(
     )
     recalls = (
         page_records(lookup_join(files, roles, ["pull_id"], "inner").drop("pull_id"), TEXT_COLUMNS)
-        .where(is_present(F.col("recall_number"), missing_tokens))
+        .where(is_present("recall_number", missing_tokens))
         .select("*", F.inline("roles"))
     )
     compared = sorted(set(TEXT_COLUMNS) - {"recall_number"})

@@ -29,8 +29,7 @@ def _texts(raw: DataFrame) -> DataFrame:
 
 def rule_overlaps(raw: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
     """How many reasons won by one rule are matched by each rule, the winner included."""
-    lowered = F.lower(REASON)
-    hits = F.array(*(F.when(matches(lowered, rule.pattern), rule.rule_id) for rule in rules))
+    hits = F.array(*(F.when(matches(REASON, rule.pattern), rule.rule_id) for rule in rules))
     texts = _texts(raw).groupBy(hits.cast("array<bigint>").alias("hits"))
     combinations = texts.agg(F.sum("rows").alias("rows"))
     pairs = combinations.select(
@@ -53,8 +52,8 @@ def reclassification(
 ) -> DataFrame:
     """How many recalls go from each old cause to each new one, with the first as an example."""
     return _texts(raw).groupBy(
-        categorize(F.col(REASON), old_rules, OTHER).alias("old_category"),
-        categorize(F.col(REASON), new_rules, OTHER).alias("new_category"),
+        categorize(REASON, old_rules, OTHER).alias("old_category"),
+        categorize(REASON, new_rules, OTHER).alias("new_category"),
     ).agg(F.sum("rows").alias("recalls"), F.min_by(REASON, "first_seq").alias("example_reason"))
 
 
@@ -67,7 +66,7 @@ def reviewed_labels(reviews: DataFrame) -> DataFrame:
 def rule_accuracy(raw: DataFrame, reviews: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
     """Precision and recall of the rules per cause, on the records that people have labelled."""
     labelled = raw.join(reviewed_labels(reviews), "record_seq")
-    ruled = categorize(F.col(REASON), rules, OTHER).alias("ruled")
+    ruled = categorize(REASON, rules, OTHER).alias("ruled")
     confusion = labelled.groupBy("label", ruled).count()
     by_label, by_rule = (F.col(side) == F.col("category") for side in ("label", "ruled"))
     return (
@@ -85,7 +84,7 @@ def rule_accuracy(raw: DataFrame, reviews: DataFrame, rules: Sequence[KeywordRul
 
 def distinct_reasons(raw: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
     """Each reason text once, with its ``rows`` and whether it is ``unclassified``."""
-    unclassified = categorize(F.col(REASON), rules, OTHER) == OTHER
+    unclassified = categorize(REASON, rules, OTHER) == OTHER
     return _texts(raw).select(REASON, "rows", unclassified.alias("unclassified"))
 
 
@@ -109,7 +108,7 @@ def sample_unclassified(
     raw: DataFrame, lookups: Lookups, per_year: int = 20, seed: int = 0
 ) -> DataFrame:
     """A repeatable random sample of each year's unclassified reasons, for a person to read."""
-    cause = evaluated_once(categorize(F.col(REASON), lookups.reason_rules, OTHER))
+    cause = evaluated_once(categorize(REASON, lookups.reason_rules, OTHER))
     unclassified = raw.withColumn("cause", cause).where(F.col("cause") == OTHER)
     dated = clean_records(unclassified, lookups, ["record_seq", REASON, INITIATED])
     by_year = dated.select(initiation_year(), "record_seq", REASON)

@@ -25,12 +25,12 @@ CURRENT_RECALLS = struct_of(**TEXT_FIELDS, outcome=TEXT, update_id=LONG, seen_at
 
 def numbered(records: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
     """The records that belong to a recall."""
-    return records.where(is_present(F.col("recall_number"), missing_tokens))
+    return records.where(is_present("recall_number", missing_tokens))
 
 
 def unnumbered(records: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
     """The records that belong to no recall, and so cannot be merged."""
-    return records.where(~is_present(F.col("recall_number"), missing_tokens))
+    return records.where(~is_present("recall_number", missing_tokens))
 
 
 def loaded_versions(raw: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:

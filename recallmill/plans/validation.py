@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallmill.functions.labels import is_present
+from recallmill.functions.literals import one_of
 from recallmill.functions.numbers import total
 from recallmill.operators.joins import lookup_join
 from recallmill.operators.shaping import as_rows, evaluated_once, side_by_side
@@ -27,7 +28,7 @@ from recallmill.vocabulary import (
 def flagged_records(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """The raw records that break a rule, unchanged, each with the list of its ``problems``."""
     repeated = (
-        raw.where(is_present(F.col("recall_number"), lookups.missing_tokens))
+        raw.where(is_present("recall_number", lookups.missing_tokens))
         .groupBy("recall_number")
         .agg(F.min("record_seq").alias("first_seq"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
@@ -49,7 +50,7 @@ def _record_rules(lookups: Lookups) -> dict[str, Column]:
     status, classification = F.col("status"), F.col("classification")
     initiated, terminated = F.col(INITIATED), F.col("termination_date")
     return {
-        "no_recall_number": ~is_present(F.col("recall_number"), lookups.missing_tokens),
+        "no_recall_number": ~is_present("recall_number", lookups.missing_tokens),
         "repeated_recall_number": F.col("record_seq") > F.col("first_seq"),
         "bad_event_id": F.col("event_id").isNull(),
         "bad_status": status.isNull() | ~status.isin(*STATUSES),
@@ -77,7 +78,7 @@ def publishing_checks(
     A failed check is a finding, not an error: ``trend_sum`` and ``recalls_in_events`` fall short by
     the rows that the charts leave out for lack of a date, class, number or event.
     """
-    state = F.col("state")
+    state, is_unknown = F.col("state"), ~one_of("state", lookups.state_codes)
     trend_rows = sum(F.col(class_column(name)) for name in SEVERITY_CLASSES)
     empty_columns = sum((F.count(name) == 0).cast("bigint") for name in events.columns)
     figures = side_by_side(
@@ -87,8 +88,7 @@ def publishing_checks(
         .count()
         .agg(
             total("count").alias("recall_total"),
-            total(F.when(state.isNotNull() & ~state.isin(lookups.state_codes), F.col("count")))
-            .alias("unknown_states"),
+            total(F.when(is_unknown, F.col("count"))).alias("unknown_states"),
             F.count_if(~state.isin(*NON_STATE_CODES)).alias("states_on_map"),
         ),
         rank_causes(recalls).agg(total("count").alias("category_sum")),

@@ -60,7 +60,11 @@ class Lookups:
         return sorted(self._settings("reason_rules"), key=lambda row: row.rule_id)
 
     def _settings(self, name: str) -> list[Row]:
-        rows = self.table(name).take(MAX_SETTING_ROWS + 1)
+        table = self.table(name)
+        rows = table.take(MAX_SETTING_ROWS + 1)
         if len(rows) > MAX_SETTING_ROWS:
             raise ValueError(f"{name} is a list of settings and may hold {MAX_SETTING_ROWS} rows")
+        # A misnamed column reads as null, which would silently empty the list.
+        if any(row[0] is None for row in rows):
+            raise ValueError(f"{name} has rows without a {table.columns[0]}")
         return rows

@@ -51,7 +51,7 @@ class WeeklyUpdates(StreamJob):
     """Counts each update once, under its cause and the week in which it was seen at the source."""
 
     def __init__(self, updates: DataFrame, lookups: Lookups, output_dir: str) -> None:
-        cause = categorize(F.col("reason_for_recall"), lookups.reason_rules, OTHER)
+        cause = categorize("reason_for_recall", lookups.reason_rules, OTHER)
         changes = (
             updates.select(
                 "update_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recallmill.functions import labels, numbers, pages, parsing, text
 from recallmill.functions.keywords import KeywordRule, alternatives, categorize
+from recallmill.functions.literals import one_of
 from recallmill.schemas import TEXT, struct_of
 from recallmill.sources.starter_lookups import CAUSE_PATTERNS
 
@@ -73,7 +74,12 @@ def test_the_first_matching_starter_rule_decides(check):
         "Other": ["Escherichia coli", "cGMP lapses", "Failed to declare soy", "élead", "", None],
     }
     expected = {reason: cause for cause, reasons in examples.items() for reason in reasons}
-    check(lambda reason: categorize(reason, rules, "Other"), expected)
+    check(lambda _: categorize("value", rules, "Other"), expected)
+
+
+def test_any_text_survives_as_a_sql_literal(check):
+    texts = ["it's", "a\\", "\\n", "\\'; --", "${env:HOME}", "two\nlines", "\\u0041", "🌶", ""]
+    check(lambda _: one_of("value", texts), dict.fromkeys(texts, True) | {"A": False, None: None})
 
 
 def test_the_plain_words_of_a_pattern_leave_out_what_is_optional():

@@ -113,6 +113,12 @@ def test_an_oversized_list_of_settings_is_refused_not_cut(spark, make_data, monk
         len(Lookups(spark, make_data()).state_codes)
 
 
+def test_a_lookup_with_a_misnamed_column_is_refused(spark, output_dir):
+    write_table(spark.createDataFrame([["CA"]], "code string"), output_dir, "state_codes")
+    with pytest.raises(ValueError, match="without a state_code"):
+        len(Lookups(spark, output_dir).state_codes)
+
+
 def session_on(master, settings):
     context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
