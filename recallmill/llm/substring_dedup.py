@@ -162,6 +162,8 @@ def _cut_pieces(
 def _suspect_pieces(
     window: int, anchor_bytes: int, rows: pa.Table, frequencies: Frequencies
 ) -> pa.Table:
+    # Repeated rows are one document, which must not be taken for a repeat of itself.
+    rows = rows.take(np.unique(rows["row_key"].to_numpy(), return_index=True)[1])
     whole = rows.append_column("start", pa.repeat(0, rows.num_rows)).to_batches()
     return pa.Table.from_batches(_cut_pieces(window, anchor_bytes, whole, frequencies))
 
