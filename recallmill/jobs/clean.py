@@ -6,34 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.jobs.checks import check_equal
 from recallmill.jobs.together import run_together
-from recallmill.plans.cleaning import clean_records, cleaning_report, null_missing_tokens
-from recallmill.schemas import RECALLS
+from recallmill.plans.cleaning import (
+    clean_records,
+    cleaning_report,
+    date_fixes,
+    null_missing_tokens,
+)
+from recallmill.schemas import RECALLS, subset
 from recallmill.sources.csv_files import read_csv, write_csv
 from recallmill.sources.documents import write_document
 from recallmill.sources.lookups import Lookups
-from recallmill.sources.tables import check_schema, read_table, write_table
+from recallmill.sources.tables import read_checked, write_table
 from recallmill.sources.versions import Versions, current_folder
 
 
 def build_fact_table(spark: SparkSession, raw_dir: str, lookups: Lookups, output_dir: str) -> str:
-    """Publish ``recalls`` as Parquet and as CSV, with the ``cleaning_report`` beside it."""
-    raw_folder = current_folder(spark, raw_dir)
-    check_schema(spark, raw_folder, "raw_recalls")
-    raw = read_table(spark, raw_folder, "raw_recalls")
+    """Publish ``recalls`` as Parquet and CSV, with ``cleaning_report`` and ``applied_date_fixes``."""
+    raw = read_checked(spark, current_folder(spark, raw_dir), "raw_recalls")
     with Versions(spark, output_dir).publish() as folder:
-        recalls = write_table(clean_records(raw, lookups), folder, "recalls")
-        report = cleaning_report(raw, recalls, lookups)
+        recalls, fixes = run_together(
+            spark,
+            lambda: write_table(clean_records(raw, lookups), folder, "recalls"),
+            lambda: write_table(date_fixes(raw, lookups), folder, "applied_date_fixes"),
+        )
         run_together(
             spark,
             lambda: write_csv(recalls, f"{folder}/recalls.csv"),
-            lambda: write_document(report, folder, "cleaning_report"),
+            lambda: write_document(cleaning_report(raw, recalls, fixes), folder, "cleaning_report"),
         )
     return folder
 
 
-def read_fact_table(spark: SparkSession, facts_dir: str) -> DataFrame:
-    """The published fact table."""
-    return read_table(spark, current_folder(spark, facts_dir), "recalls", RECALLS)
+def read_fact_table(
+    spark: SparkSession, facts_dir: str, columns: Sequence[str] = tuple(RECALLS.names)
+) -> DataFrame:
+    """The published fact table's ``columns``, which it must have."""
+    return read_checked(spark, current_folder(spark, facts_dir), "recalls", subset(RECALLS, columns))
 
 
 def hand_over_as_csv(

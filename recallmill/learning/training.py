@@ -16,6 +16,7 @@ from recallmill.sources.tables import write_table
 from recallmill.sources.versions import Versions, current_folder
 
 TEST_FOLDS = 5
+MAX_LABELS = 1000
 
 
 def split_by_event(target: str) -> Column:
@@ -40,16 +41,19 @@ def one_test_row_per_event(predictions: DataFrame) -> DataFrame:
 
 
 def fit_classifier(
-    labelled: DataFrame, inputs: ModelInputs, learner: Estimator
+    labelled: DataFrame, inputs: ModelInputs, learner: Estimator, max_labels: int = MAX_LABELS
 ) -> PipelineModel | None:
     """Learn the text column ``label``; there is no model without rows.
 
-    Records with equal inputs, mostly those of one event, count as one example between them.
+    Records with equal inputs, mostly those of one event, count as one example between them. Labels
+    are typed by people and each adds to the model, so more than ``max_labels`` are refused.
     """
     counts = inputs.with_input(labelled).groupBy("input", "label").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("input"))
     examples = materialize(with_terms(counts.withColumn("weight", share)).drop("input"))
-    labels = sorted(row.label for row in examples.select("label").distinct().collect())
+    labels = sorted(row.label for row in examples.select("label").distinct().take(max_labels + 1))
+    if len(labels) > max_labels:
+        raise ValueError(f"There are more than {max_labels} different labels, such as {labels[:3]}")
     if not labels:
         return None
     if len(labels) == 1:

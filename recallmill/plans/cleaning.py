@@ -10,9 +10,10 @@ from recallmill.functions.literals import one_of
 from recallmill.functions.numbers import total
 from recallmill.functions.parsing import compact_date, whole_number
 from recallmill.operators.joins import lookup_join
-from recallmill.operators.shaping import named_struct, side_by_side
+from recallmill.operators.shaping import named_struct, side_by_side, union_all
 from recallmill.schemas import DATE_COLUMNS, INITIATED, RAW_RECALLS, RECALLS
 from recallmill.sources.lookups import Lookups
+from recallmill.sources.scratch import materialize
 from recallmill.vocabulary import BLANK_VALUES, OTHER, UNITED_STATES, UNKNOWN_INITIATOR
 
 CLEANING_NOTES = {
@@ -61,21 +62,62 @@ def _cleaned(name: str, lookups: Lookups) -> Column:
     return compact_date(value) if name in DATE_COLUMNS else value
 
 
-def null_missing_tokens(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:
-    """Turn missing-value tokens into nulls in every text column, as later stages expect."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+def null_missing_tokens(
+    rows: DataFrame, tokens: Sequence[str], columns: Sequence[str] = ()
+) -> DataFrame:
+    """Turn missing-value tokens into nulls, as later stages expect; by default in all text."""
+    texts = columns or [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: F.when(~one_of(name, tokens), F.col(name)) for name in texts})
 
 
-def cleaning_report(raw: DataFrame, recalls: DataFrame, lookups: Lookups) -> DataFrame:
-    """One nested row that says what cleaning did to ``raw`` to arrive at ``recalls``."""
+def matched_date_fixes(raw: DataFrame, lookups: Lookups) -> DataFrame:
+    """Each record that has a date correction, with its old and new date as written.
+
+    A fix is ``supported`` if the new date is real and after none of the record's real dates of
+    classification and report. That is unknown if the record has neither.
+    """
+    later_dates = [compact_date(F.col(name)) for name in ("center_classification_date", "report_date")]
+    records = raw.select(
+        "recall_number",
+        "record_seq",
+        F.col(INITIATED).alias("old_date"),
+        F.least(*later_dates).alias("deadline"),
+    )
+    corrections = lookups.date_corrections.withColumnRenamed(INITIATED, "new_date")
+    old, new, deadline = F.col("old_date"), F.col("new_date"), F.col("deadline")
+    in_time = (compact_date(new) <= deadline).eqNullSafe(True)
+    return lookup_join(records, corrections, ["recall_number"], "inner").select(
+        "recall_number",
+        "record_seq",
+        old,
+        new,
+        F.when(old == new, "unchanged").otherwise("changed").alias("outcome"),
+        F.when(deadline.isNotNull(), in_time).alias("supported"),
+        "evidence",
+    )
+
+
+def date_fixes(raw: DataFrame, lookups: Lookups) -> DataFrame:
+    """``matched_date_fixes``, and an ``unmatched`` row for each correction that met no record."""
+    matched = materialize(matched_date_fixes(raw, lookups))
+    used = matched.select("recall_number").distinct()
+    unmatched = lookups.date_corrections.join(used, "recall_number", "left_anti").select(
+        "recall_number",
+        F.col(INITIATED).alias("new_date"),
+        F.lit("unmatched").alias("outcome"),
+        "evidence",
+    )
+    return union_all([matched, unmatched])
+
+
+def cleaning_report(raw: DataFrame, recalls: DataFrame, fixes: DataFrame) -> DataFrame:
+    """One nested row that says what cleaning, with its date ``fixes``, made of ``raw``."""
     per_category = recalls.groupBy("reason_category").agg(
         F.count("*").alias("rows"),
         *(F.count_if(F.isnull(name)).alias(name) for name in ("state", *DATE_COLUMNS)),
     )
     category_rows = F.sort_array(F.collect_list(F.struct("reason_category", "rows")))
     null_dates = F.map_from_arrays(F.lit(list(DATE_COLUMNS)), F.array(*map(total, DATE_COLUMNS)))
-    corrected = lookup_join(raw, lookups.date_corrections, ["recall_number"], "left_semi")
     return side_by_side(
         raw.agg(F.count("*").alias("input_rows")),
         per_category.agg(
@@ -84,7 +126,7 @@ def cleaning_report(raw: DataFrame, recalls: DataFrame, lookups: Lookups) -> Dat
             total("state").alias("state_nulled_count"),
             null_dates.alias("null_date_counts_after_parse"),
         ),
-        corrected.agg(F.count("*").alias("known_fixes_applied")),
+        fixes.agg(F.count("record_seq").alias("known_fixes_applied")),
     ).withColumn("notes", named_struct(**CLEANING_NOTES))
 
 

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables and of the two tables that later stages build on."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -25,6 +27,11 @@ def struct_of(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def subset(schema: StructType, columns: Iterable[str]) -> StructType:
+    """The named fields of ``schema``."""
+    return StructType([schema[name] for name in columns])
+
+
 INITIATED = "recall_initiation_date"
 DATE_COLUMNS = (INITIATED, "center_classification_date", "report_date", "termination_date")
 
@@ -78,8 +85,9 @@ INPUT_TABLES = {
     "api_responses": API_RESPONSES,
     "raw_pages": struct_of(pull_id=LONG, file_name=TEXT, body=TEXT),
     "pull_manifests": PULL_MANIFESTS,
-    "date_corrections": struct_of(recall_number=TEXT, recall_initiation_date=TEXT),
+    "date_corrections": struct_of(recall_number=TEXT, recall_initiation_date=TEXT, evidence=TEXT),
     "reason_reviews": struct_of(review_id=LONG, record_seq=LONG, category=TEXT),
+    "product_reviews": struct_of(review_id=LONG, record_seq=LONG, category=TEXT),
     "reason_rules": struct_of(rule_id=LONG, category=TEXT, rule_pattern=TEXT, draft_pattern=TEXT),
     "state_codes": struct_of(state_code=TEXT, state_name=TEXT),
     "missing_tokens": struct_of(token=TEXT),

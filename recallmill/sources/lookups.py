@@ -15,10 +15,14 @@ class Lookups:
     """The lookup tables of one folder, each read when first needed.
 
     Rules, state codes and missing-value tokens are short settings that become part of the query
-    plan. Date corrections grow with the data and stay a DataFrame.
+    plan; a list beyond ``max_setting_rows`` is refused, never cut. Date corrections grow with the
+    data and stay a DataFrame.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, max_setting_rows: int = MAX_SETTING_ROWS
+    ) -> None:
+        self._max_setting_rows = max_setting_rows
         self._spark = spark
         self._folder = folder
         self.locations = [table_path(folder, name) for name in LOOKUP_TABLES]
@@ -33,9 +37,14 @@ class Lookups:
         return self.table("date_corrections")
 
     @cached_property
+    def state_names(self) -> dict[str, str]:
+        """The name of each state by its postal code."""
+        return dict(self._settings("state_codes"))
+
+    @property
     def state_codes(self) -> list[str]:
         """The postal codes that may appear on the map."""
-        return [row.state_code for row in self._settings("state_codes")]
+        return list(self.state_names)
 
     @cached_property
     def missing_tokens(self) -> list[str]:
@@ -60,10 +69,10 @@ class Lookups:
         return sorted(self._settings("reason_rules"), key=lambda row: row.rule_id)
 
     def _settings(self, name: str) -> list[Row]:
-        table = self.table(name)
-        rows = table.take(MAX_SETTING_ROWS + 1)
-        if len(rows) > MAX_SETTING_ROWS:
-            raise ValueError(f"{name} is a list of settings and may hold {MAX_SETTING_ROWS} rows")
+        table, most = self.table(name), self._max_setting_rows
+        rows = table.take(most + 1)
+        if len(rows) > most:
+            raise ValueError(f"{name} has more than {most} rows; raise max_setting_rows to use it")
         # A misnamed column reads as null, which would silently empty the list.
         if any(row[0] is None for row in rows):
             raise ValueError(f"{name} has rows without a {table.columns[0]}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recallmill.functions.parsing import whole_number
 from recallmill.schemas import PULL_MANIFESTS
-from recallmill.sources.tables import read_table, table_path
+from recallmill.sources.tables import read_checked, table_path
 
 
 class Pulls(Protocol):
@@ -32,11 +32,11 @@ class PullTables(Pulls):
 
     def files(self) -> DataFrame:
         """The rows of ``raw_pages``."""
-        return read_table(self._spark, self._folder, "raw_pages")
+        return read_checked(self._spark, self._folder, "raw_pages")
 
     def manifests(self) -> DataFrame:
         """The rows of ``pull_manifests``."""
-        return read_table(self._spark, self._folder, "pull_manifests")
+        return read_checked(self._spark, self._folder, "pull_manifests")
 
 
 class PullFolders(Pulls):

@@ -42,17 +42,22 @@ def stream_table(
     return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(pattern)
 
 
-def check_schema(spark: SparkSession, folder: str, name: str) -> None:
-    """Fail if an input table does not hold its declared columns, which would read as nulls."""
-    stored = dict(spark.read.parquet(table_path(folder, name)).dtypes)
+def read_checked(
+    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Like ``read_table``, but fails on a missing column, which would otherwise read as nulls."""
+    schema = schema or INPUT_TABLES[name]
+    table = spark.read.parquet(table_path(folder, name))
+    stored = dict(table.dtypes)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is "
         f"{stored.get(field.name, 'missing')}"
-        for field in INPUT_TABLES[name]
+        for field in schema
         if stored.get(field.name) != field.dataType.simpleString()
     ]
     if faults:
         raise SchemaMismatch(f"{table_path(folder, name)}: {'; '.join(faults)}")
+    return table.select(*schema.names)
 
 
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
