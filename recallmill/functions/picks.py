@@ -1,26 +1,8 @@
-"""Aggregates that pick one value per group.
-
-Each keeps a single candidate per group and takes an explicit ``order``, so it combines before the
-shuffle and gives the same answer under any partitioning.
-"""
-
-from collections.abc import Sequence
+"""Aggregates that pick one value per group, the same under any partitioning."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recallmill.functions.labels import rank_among
-
-
-def first_non_null(column: str, order: str) -> Column:
-    """The first value of ``column``, by ``order``, that is not null."""
-    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col(order)))
-
-
-def best_ranked(column: str, labels: Sequence[str], order: str) -> Column:
-    """The value that stands earliest in ``labels``; failing those, the first by ``order``."""
-    return F.min_by(column, F.struct(rank_among(F.col(column), labels), order))
-
 
 def leader(label: str, count: str, eligible: Column | None = None) -> Column:
     """The ``(label, count)`` struct with the highest count; ties go to the smallest label.

@@ -22,16 +22,21 @@ EXTRACT_TABLES = {"recalls": RECALLS[1:], "events": EVENTS}
 def build_bi_extract(
     spark: SparkSession, facts_dir: str, events_dir: str, lookups: Lookups, output_dir: str
 ) -> str:
-    """Publish typed ``recalls`` and ``events`` as one version, if they relate by ``event_id``."""
-    facts = read_fact_table(spark, facts_dir).select(*EXTRACT_TABLES["recalls"].names)
-    facts = null_missing_tokens(facts, lookups.missing_tokens)
+    """Publish the stored fact and event tables as an extract."""
+    recalls = null_missing_tokens(read_fact_table(spark, facts_dir), lookups.missing_tokens)
+    return publish_extract(recalls, read_event_table(spark, events_dir), output_dir)
+
+
+def publish_extract(recalls: DataFrame, events: DataFrame, output_dir: str) -> str:
+    """Write typed ``recalls`` and ``events`` once, as one version, if they relate by ``event_id``."""
+    spark, facts = recalls.sparkSession, recalls.select(*EXTRACT_TABLES["recalls"].names)
     with Versions(spark, output_dir).publish() as folder:
-        recalls, events = run_together(
+        stored_recalls, stored_events = run_together(
             spark,
             lambda: write_table(facts, folder, "recalls"),
-            lambda: write_table(read_event_table(spark, events_dir), folder, "events"),
+            lambda: write_table(events, folder, "events"),
         )
-        check_each_key_has_one_row(recalls.select("event_id").dropna(), events)
+        check_each_key_has_one_row(stored_recalls.select("event_id").dropna(), stored_events)
     return folder
 
 

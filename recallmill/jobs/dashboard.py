@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.jobs.clean import read_fact_table
 from recallmill.jobs.events import read_event_table
-from recallmill.plans.dashboard import dashboard_payload
+from recallmill.plans.dashboard import PAYLOAD_INPUTS, SUMMARY, dashboard_payload, summarize
 from recallmill.sources.documents import read_document, write_document
+from recallmill.sources.tables import read_table, write_table
 from recallmill.sources.versions import Versions, current_folder
 
 PAYLOAD_SCHEMA = """
@@ -34,12 +35,24 @@ PAYLOAD_SCHEMA = """
 def build_payload(facts_dir: str, events_dir: str, manifests: DataFrame, output_dir: str) -> str:
     """Publish ``payload``, the one nested document that the dashboard is drawn from."""
     spark = manifests.sparkSession
-    recalls, events = read_fact_table(spark, facts_dir), read_event_table(spark, events_dir)
+    recalls = read_fact_table(spark, facts_dir, PAYLOAD_INPUTS)
+    events = read_event_table(spark, events_dir, ["num_recalls"])
     with Versions(spark, output_dir).publish() as folder:
-        write_document(dashboard_payload(recalls, events, manifests), folder, "payload")
+        write_payload(summarize(recalls, events), manifests, folder)
     return folder
 
 
+def write_payload(summary: DataFrame, manifests: DataFrame, folder: str) -> None:
+    """Write the small ``summary`` of both tables, and the ``payload`` that is drawn from it."""
+    stored = write_table(summary, folder, "summary")
+    write_document(dashboard_payload(stored, manifests), folder, "payload")
+
+
+def read_summary(spark: SparkSession, dashboard_dir: str) -> DataFrame:
+    """The counts behind the published payload."""
+    return read_table(spark, current_folder(spark, dashboard_dir), "summary", SUMMARY)
+
+
 def read_payload(spark: SparkSession, dashboard_dir: str) -> DataFrame:
     """The published payload as one nested row."""
     return read_document(spark, current_folder(spark, dashboard_dir), "payload", PAYLOAD_SCHEMA)

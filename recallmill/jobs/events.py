@@ -1,32 +1,44 @@
 """Roll the stored fact table up into the event table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.jobs.clean import read_fact_table
 from recallmill.jobs.together import run_together
 from recallmill.plans.cleaning import null_missing_tokens
-from recallmill.plans.events import events_report, roll_up_events, termination_gaps
-from recallmill.schemas import EVENTS
+from recallmill.plans.events import events_report, roll_up_events, rollup_inputs, termination_gaps
+from recallmill.schemas import EVENTS, subset
 from recallmill.sources.csv_files import write_csv
 from recallmill.sources.documents import write_document
 from recallmill.sources.lookups import Lookups
-from recallmill.sources.tables import read_table, write_table
+from recallmill.sources.tables import read_checked, write_table
 from recallmill.sources.versions import Versions, current_folder
 
 
 def build_event_table(
     spark: SparkSession, facts_dir: str, lookups: Lookups, output_dir: str
 ) -> str:
+    """Publish the events of the stored fact table."""
+    facts = read_fact_table(spark, facts_dir, rollup_inputs())
+    return publish_events(null_missing_tokens(facts, lookups.missing_tokens), output_dir)
+
+
+def publish_events(recalls: DataFrame, output_dir: str) -> str:
     """Publish ``events`` in id order as Parquet and as CSV, with the ``events_report``."""
-    recalls = null_missing_tokens(read_fact_table(spark, facts_dir), lookups.missing_tokens)
-    with Versions(spark, output_dir).publish() as folder:
-        events = write_table(roll_up_events(recalls).orderBy("event_id"), folder, "events")
-        run_together(
-            spark,
-            # Reading packs files into tasks by size, so the order has to be asked for again.
-            lambda: write_csv(events.orderBy("event_id"), f"{folder}/events.csv"),
-            lambda: write_events_report(recalls, events, folder),
-        )
+    spark = recalls.sparkSession
+    # Reading the files back would lose their order, so the sorted rows are kept for the second sink.
+    ordered = roll_up_events(recalls).orderBy("event_id").persist()
+    try:
+        with Versions(spark, output_dir).publish() as folder:
+            events = write_table(ordered, folder, "events")
+            run_together(
+                spark,
+                lambda: write_csv(ordered, f"{folder}/events.csv"),
+                lambda: write_events_report(recalls, events, folder),
+            )
+    finally:
+        ordered.unpersist()
     return folder
 
 
@@ -39,6 +51,8 @@ def write_events_report(recalls: DataFrame, events: DataFrame, folder: str) -> D
     return write_document(events_report(recalls, events), folder, "events_report")
 
 
-def read_event_table(spark: SparkSession, events_dir: str) -> DataFrame:
-    """The published event table."""
-    return read_table(spark, current_folder(spark, events_dir), "events", EVENTS)
+def read_event_table(
+    spark: SparkSession, events_dir: str, columns: Sequence[str] = tuple(EVENTS.names)
+) -> DataFrame:
+    """The published event table's ``columns``, which it must have."""
+    return read_checked(spark, current_folder(spark, events_dir), "events", subset(EVENTS, columns))

@@ -1,27 +1,44 @@
 """The headline figures of the dashboard, and the one small document that carries all its data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallmill.functions.labels import is_class_i, rank_among
+from recallmill.functions.labels import rank_among, size_bucket_order
 from recallmill.functions.numbers import percent, round_scaled_to_tenth, round_to_tenth, total
 from recallmill.functions.picks import leader
 from recallmill.operators.ordering import ranked
-from recallmill.operators.shaping import as_list, side_by_side
-from recallmill.plans.event_sizes import size_histogram
-from recallmill.plans.resolution import box_plot
-from recallmill.plans.trends import severity_by_year
+from recallmill.operators.shaping import as_list, as_rows, named_struct, side_by_side
+from recallmill.plans.resolution import box_plot_of_counts, days_to_termination
+from recallmill.schemas import INITIATED, LONG, TEXT, struct_of
 from recallmill.vocabulary import (
+    CLASS_I,
     CLASSIFICATIONS,
     MANDATED,
     MEGA_EVENT_SIZE,
     NOT_YET_CLASSIFIED,
     OTHER,
     SEVERITY_CLASSES,
+    SIZE_BUCKETS,
     VOLUNTARY,
     class_column,
 )
 
+TOP_STATES = 15
+PAYLOAD_KEYS = (
+    "kpis",
+    "not_yet_classified_count",
+    "max_event_size",
+    "states_top15",
+    "yearly_trend",
+    "reason_counts",
+    "resolution_time",
+    "event_buckets",
+    "faq_facts",
+    "pull_date",
+)
+
 # The columns of the fact table that the payload is computed from.
 PAYLOAD_INPUTS = (
     "classification",
@@ -32,25 +49,28 @@ PAYLOAD_INPUTS = (
     "termination_date",
 )
 
+# Counts of recalls by state, cause, initiator, class and day, and class and duration, and of events
+# by size. Every figure of the dashboard follows from them, and they add up over parts of the tables.
+SUMMARY = struct_of(section=TEXT, label=TEXT, number=LONG, count=LONG)
+RECALL_SECTIONS = ("states", "causes", "initiators", "days", "durations")
+
+
+def summarize(
+    recalls: DataFrame, events: DataFrame, sections: Sequence[str] = RECALL_SECTIONS
+) -> DataFrame:
+    """The ``SUMMARY`` of both tables in one pass over each. Its size does not follow theirs."""
+    return _added_up(_cells(recalls, events, sections))
+
+
+def adjusted_summary(summary: DataFrame, leaving: DataFrame, arriving: DataFrame) -> DataFrame:
+    """A summary less that of the rows ``leaving`` and plus that of the rows ``arriving``."""
+    changes = arriving.union(leaving.withColumn("count", -F.col("count")))
+    return _added_up(summary.union(changes)).where(F.col("count") > 0)
+
 
 def headline_figures(recalls: DataFrame, events: DataFrame) -> DataFrame:
     """One row with the totals, the share of Class I, the date range and the largest event."""
-    pct_class_i = round_scaled_to_tenth(percent(F.count_if(is_class_i()), F.count("*")))
-    unclassified = F.count_if(F.col("classification") == NOT_YET_CLASSIFIED)
-    figures = side_by_side(
-        recalls.agg(
-            F.count("*").alias("total_recalls"),
-            pct_class_i.alias("pct_class_i"),
-            F.min("recall_initiation_date").alias("date_min"),
-            F.max("recall_initiation_date").alias("date_max"),
-            unclassified.alias("not_yet_classified_count"),
-        ),
-        events.agg(
-            F.count("*").alias("total_events"), F.max("num_recalls").alias("max_event_size")
-        ),
-    )
-    totals = ["total_recalls", "total_events"]
-    return figures.select(*totals, *(name for name in figures.columns if name not in totals))
+    return _cells(recalls, events, ["days"]).agg(*_named(_headlines()))
 
 
 def class_split(recalls: DataFrame) -> DataFrame:
@@ -68,7 +88,7 @@ def class_split(recalls: DataFrame) -> DataFrame:
     )
 
 
-def rank_states(recalls: DataFrame, top: int = 15) -> DataFrame:
+def rank_states(recalls: DataFrame, top: int = TOP_STATES) -> DataFrame:
     """The states with the most recalls; ties go by code."""
     counts = recalls.where(F.col("state").isNotNull()).groupBy("state").count()
     return ranked(counts, [F.desc("count"), "state"], top)
@@ -82,39 +102,8 @@ def rank_causes(recalls: DataFrame) -> DataFrame:
 
 def faq_figures(recalls: DataFrame, events: DataFrame) -> DataFrame:
     """One row with the figures behind the dashboard's questions, as shares of all recalls."""
-    is_other = F.col("reason_category") == OTHER
-    mega_size = F.when(F.col("num_recalls") > MEGA_EVENT_SIZE, F.col("num_recalls"))
-    states, causes = recalls.groupBy("state").count(), recalls.groupBy("reason_category").count()
-    counts = side_by_side(
-        states.agg(leader("state", "count").alias("top_state")),
-        causes.agg(
-            leader("reason_category", "count", ~is_other).alias("top_reason"),
-            total(F.when(is_other, F.col("count"))).alias("other"),
-        ),
-        recalls.agg(
-            F.count("*").alias("recalls"),
-            F.count_if(F.col("voluntary_mandated") == VOLUNTARY).alias("voluntary"),
-            F.count_if(F.col("voluntary_mandated") == MANDATED).alias("mandated"),
-        ),
-        events.agg(F.count(mega_size).alias("mega_event_count"), total(mega_size).alias("in_mega")),
-    )
-
-    def share(part: str) -> Column:
-        return round_to_tenth(percent(F.col(part), F.col("recalls")))
-
-    return counts.select(
-        F.col("top_state.state").alias("top_state_name"),
-        F.col("top_state.count").alias("top_state_count"),
-        share("top_state.count").alias("top_state_pct"),
-        F.col("top_reason.reason_category").alias("top_reason_category"),
-        F.col("top_reason.count").alias("top_reason_count"),
-        share("top_reason.count").alias("top_reason_pct"),
-        share("other").alias("other_reason_pct"),
-        "mega_event_count",
-        share("in_mega").alias("mega_event_recalls_pct"),
-        share("voluntary").alias("voluntary_pct"),
-        share("mandated").alias("mandated_pct"),
-    )
+    summary = summarize(recalls, events, ["states", "causes", "initiators"])
+    return summary.agg(*_named(_faq_facts()))
 
 
 def pull_date(manifests: DataFrame) -> DataFrame:
@@ -122,35 +111,131 @@ def pull_date(manifests: DataFrame) -> DataFrame:
     return manifests.agg(F.substring(F.max("pulled_at"), 1, 10).alias("pull_date"))
 
 
-def dashboard_payload(recalls: DataFrame, events: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Everything the dashboard shows as one nested row.
+def dashboard_payload(summary: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Everything the dashboard shows as one nested row, from the stored ``summary``.
 
     It holds no recall rows: its lists are bounded by the states, years, causes and buckets.
     """
-    years, boxes = severity_by_year(recalls), box_plot(recalls)
+    headlines, years = _headlines(), _yearly_trend(summary)
+    durations = summary.where(_is("durations")).dropna().drop("section")
+    boxes = box_plot_of_counts(durations.toDF("classification", "value", "n"))
+    bucket = size_bucket_order(F.col("number"))
+    buckets = [
+        named_struct(bucket=label, count=_count("sizes", bucket == order))
+        for order, label in enumerate(SIZE_BUCKETS, start=1)
+    ]
+    parts = {
+        "not_yet_classified_count": headlines.pop("not_yet_classified_count"),
+        "max_event_size": headlines.pop("max_event_size"),
+        "kpis": named_struct(**headlines),
+        "states_top15": F.slice(_ranking("states", "state"), 1, TOP_STATES),
+        "reason_counts": _ranking("causes", "category"),
+        "event_buckets": F.array(*buckets),
+        "faq_facts": _nested(_faq_facts(), "top_state", "top_reason"),
+    }
     by_severity = rank_among(F.col("classification"), SEVERITY_CLASSES)
-    kpis = F.struct("total_recalls", "total_events", "pct_class_i", "date_min", "date_max")
     return side_by_side(
-        headline_figures(recalls, events).select(
-            kpis.alias("kpis"), "not_yet_classified_count", "max_event_size"
-        ),
-        as_list(rank_states(recalls), "states_top15", "ordinal", ["state", "count"]),
+        summary.agg(*_named(parts)),
         as_list(years, "yearly_trend", "year", years.columns),
-        as_list(rank_causes(recalls), "reason_counts", "ordinal", ["category", "count"]),
         as_list(boxes, "resolution_time", by_severity, boxes.columns),
-        as_list(size_histogram(events), "event_buckets", "bucket_order", ["bucket", "count"]),
-        _nested_faq(faq_figures(recalls, events)),
         pull_date(manifests),
-    )
-
-
-def _nested_faq(figures: DataFrame) -> DataFrame:
-    def section(name: str, *fields: str) -> Column:
-        return F.struct(*(F.col(f"{name}_{field}").alias(field) for field in fields)).alias(name)
-
-    facts = F.struct(
-        section("top_state", "name", "count", "pct"),
-        section("top_reason", "category", "count", "pct"),
-        *(name for name in figures.columns if not name.startswith("top_")),
-    )
-    return figures.select(facts.alias("faq_facts"))
+    ).select(*PAYLOAD_KEYS)
+
+
+def _cells(recalls: DataFrame, events: DataFrame, sections: Sequence[str]) -> DataFrame:
+    """A row with ``count`` 1 for every event, and for every recall in each section."""
+
+    def if_among(column: str, labels: Sequence[str]) -> Column:
+        return F.when(F.col(column).isin(*labels), F.col(column))
+
+    keys = {
+        "states": (F.col("state"), None),
+        "causes": (F.col("reason_category"), None),
+        "initiators": (if_among("voluntary_mandated", [VOLUNTARY, MANDATED]), None),
+        "days": (if_among("classification", CLASSIFICATIONS), F.unix_date(INITIATED)),
+        "durations": (if_among("classification", SEVERITY_CLASSES), days_to_termination()),
+    }
+    cells = as_rows(dict(zip(SUMMARY.names, (name, *keys[name], 1))) for name in sections)
+    sizes = events.select(F.lit("sizes"), F.lit(None), "num_recalls", F.lit(1))
+    return recalls.select(cells).union(sizes)
+
+
+def _added_up(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("section", "label", "number").agg(F.sum("count").alias("count"))
+
+
+def _is(section: str) -> Column:
+    return F.col("section") == section
+
+
+def _count(section: str, condition: Column | bool = True) -> Column:
+    return total(F.when(_is(section) & condition, F.col("count")))
+
+
+def _named(figures: dict[str, Column]) -> list[Column]:
+    return [figure.alias(name) for name, figure in figures.items()]
+
+
+def _headlines() -> dict[str, Column]:
+    label, number, recalls = F.col("label"), F.col("number"), _count("days")
+    day = F.when(_is("days"), F.date_from_unix_date(number.cast("int")))
+    return {
+        "total_recalls": recalls,
+        "total_events": _count("sizes"),
+        "pct_class_i": round_scaled_to_tenth(percent(_count("days", label == CLASS_I), recalls)),
+        "date_min": F.min(day),
+        "date_max": F.max(day),
+        "not_yet_classified_count": _count("days", label == NOT_YET_CLASSIFIED),
+        "max_event_size": F.max(F.when(_is("sizes"), number)),
+    }
+
+
+def _faq_facts() -> dict[str, Column]:
+    label, size, recalls = F.col("label"), F.col("number"), _count("states")
+    state = leader("label", "count", _is("states") & label.isNotNull())
+    cause = leader("label", "count", _is("causes") & (label != OTHER))
+    is_mega = size > MEGA_EVENT_SIZE
+    in_mega_events = total(F.when(_is("sizes") & is_mega, size * F.col("count")))
+
+    def share(part: Column) -> Column:
+        return round_to_tenth(percent(part, recalls))
+
+    return {
+        "top_state_name": state["label"],
+        "top_state_count": state["count"],
+        "top_state_pct": share(state["count"]),
+        "top_reason_category": cause["label"],
+        "top_reason_count": cause["count"],
+        "top_reason_pct": share(cause["count"]),
+        "other_reason_pct": share(_count("causes", label == OTHER)),
+        "mega_event_count": _count("sizes", is_mega),
+        "mega_event_recalls_pct": share(in_mega_events),
+        "voluntary_pct": share(_count("initiators", label == VOLUNTARY)),
+        "mandated_pct": share(_count("initiators", label == MANDATED)),
+    }
+
+
+def _nested(figures: dict[str, Column], *groups: str) -> Column:
+    """A struct in which the figures named after a group, such as ``top_state_pct``, lie within it."""
+    fields: dict[str, Column] = {}
+    for group in groups:
+        members = [name for name in figures if name.startswith(group)]
+        inner = {name.removeprefix(f"{group}_"): figures[name] for name in members}
+        fields[group] = named_struct(**inner)
+    rest = {name: figure for name, figure in figures.items() if not name.startswith(groups)}
+    return named_struct(**fields, **rest)
+
+
+def _ranking(section: str, name: str) -> Column:
+    """The section's labels and counts as a list, largest first; ties go by label."""
+    entry = named_struct(fewer=-F.col("count"), label=F.col("label"))
+    entries = F.sort_array(F.collect_list(F.when(_is(section) & F.isnotnull("label"), entry)))
+    return F.transform(entries, lambda one: named_struct(**{name: one["label"]}, count=-one["fewer"]))
+
+
+def _yearly_trend(summary: DataFrame) -> DataFrame:
+    label = F.col("label")
+    year = F.year(F.date_from_unix_date(F.col("number").cast("int"))).alias("year")
+    per_class = {class_column(name): _count("days", label == name) for name in SEVERITY_CLASSES}
+    classed = summary.where(_is("days") & label.isin(*SEVERITY_CLASSES)).dropna()
+    return classed.groupBy(year).agg(*_named(per_class))

@@ -4,21 +4,26 @@
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recallmill.functions.labels import rank_among
 from recallmill.functions.numbers import percent
-from recallmill.functions.picks import best_ranked, first_non_null
+from recallmill.functions.picks import leader
 from recallmill.operators.shaping import named_struct, side_by_side
 from recallmill.plans.cleaning import clean_records, null_missing_tokens
-from recallmill.schemas import EVENTS
+from recallmill.schemas import EVENTS, LONG
 from recallmill.sources.lookups import Lookups
 from recallmill.vocabulary import CLASSIFICATIONS, STATUSES, TERMINATED
 
 EVENT_MEASURES = tuple(EVENTS.names[1:])
 
+# The measures that need a count for each label of an event.
+LABEL_COUNTS = ("distinct_classifications", "distinct_reason_categories", "reason_category_primary")
+
 # The recall columns behind each event measure that is not named after its only input.
 MEASURE_INPUTS = {
     "num_recalls": ["recall_number"],
@@ -56,12 +61,8 @@ def events_from_raw(
     order: str = "record_seq",
 ) -> DataFrame:
     """Clean only the columns of ``raw`` that ``measures`` need, and roll them up."""
-
-    def recalls_for(names: Sequence[str]) -> DataFrame:
-        cleaned = clean_records(raw, lookups, rollup_inputs(names, order))
-        return null_missing_tokens(cleaned, lookups.missing_tokens)
-
-    return _roll_up(recalls_for, measures, order)
+    cleaned = clean_records(raw, lookups, rollup_inputs(measures, order))
+    return roll_up_events(null_missing_tokens(cleaned, lookups.missing_tokens), measures, order)
 
 
 def roll_up_events(
@@ -69,58 +70,97 @@ def roll_up_events(
 ) -> DataFrame:
     """One row per event with the given ``measures``; ``order`` says which recall comes first.
 
-    Every measure is combined before the shuffle and keeps bounded state, so an event may hold any
-    share of the rows. Works on streams too, except for ``distinct_classifications``.
+    The recalls are read once. Every measure is combined before the shuffle and keeps bounded state,
+    so an event may hold any share of the rows.
     """
-    return _roll_up(lambda _: recalls, measures, order)
-
-
-def _roll_up(
-    recalls_for: Callable[[Sequence[str]], DataFrame], measures: Sequence[str], order: str
-) -> DataFrame:
-    # A distinct count takes two shuffles. Done apart, it does not drag the wide measures along.
-    apart = [name for name in measures if name == "distinct_classifications"]
-    together = [name for name in measures if name not in apart]
-    parts = [
-        recalls_for(names)
-        .where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(*(_measure(name, order).alias(name) for name in names))
-        for names in (together, apart)
-        if names
-    ]
-    events = reduce(lambda left, right: left.join(right, "event_id"), parts)
-    return events.select("event_id", *measures)
-
-
-def _measure(name: str, order: str) -> Column:
+    folds = {name: _fold(name, order) for name in measures if name not in LABEL_COUNTS}
+    members = recalls.where(F.col("event_id").isNotNull())
+    if "distinct_classifications" in measures:
+        rows = _label_cells(members, folds, "reason_category" in rollup_inputs(measures))
+        results = {name: fold.finish(fold.combine(name)) for name, fold in folds.items()}
+        results["distinct_classifications"] = F.count("class")
+        results["distinct_reason_categories"] = F.count("cause")
+        results["reason_category_primary"] = leader("cause", "rows")["cause"]
+    else:
+        # Unlike classifications, which are raw text, causes are bounded by the rules.
+        rows = members
+        results = {name: fold.finish(fold.combine(fold.state)) for name, fold in folds.items()}
+        results["distinct_reason_categories"] = F.size(F.collect_set("reason_category")).cast(LONG)
+        results["reason_category_primary"] = F.mode("reason_category", deterministic=True)
+    return rows.groupBy("event_id").agg(*(results[name].alias(name) for name in measures))
+
+
+def event_states(recalls: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Events with ``measures``, none of ``LABEL_COUNTS``, and the ``partial`` states behind them."""
+    state = F.struct(*(_fold(name).state.alias(name) for name in measures)).alias("partial")
+    members = recalls.where(F.col("event_id").isNotNull())
+    return merge_event_states(members.select("event_id", state), measures)
+
+
+def merge_event_states(states: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per event from ``event_states`` of different recalls."""
+    folds = {name: _fold(name) for name in measures}
+    merged = (fold.combine(f"partial.{name}").alias(name) for name, fold in folds.items())
+    finished = (fold.finish(F.col(f"partial.{name}")).alias(name) for name, fold in folds.items())
+    events = states.groupBy("event_id").agg(F.struct(*merged).alias("partial"))
+    return events.select("event_id", *finished, "partial")
+
+
+class _Fold(NamedTuple):
+    """A measure as one recall's state, an aggregate that merges states, and the state's meaning."""
+
+    state: Column
+    combine: Callable[[Column | str], Column]
+    finish: Callable[[Column], Column] = lambda state: state
+
+
+def _fold(name: str, order: str = "record_seq") -> _Fold:
+    def best_ranked(column: str, labels: Sequence[str]) -> _Fold:
+        rank = rank_among(F.col(column), labels).alias("rank")
+        return _Fold(F.struct(rank, order, column), F.min, itemgetter(column))
+
+    is_terminated = F.col("status").eqNullSafe(TERMINATED)
     match name:
         case "num_recalls":
-            return F.count("recall_number")
+            return _Fold(F.isnotnull("recall_number").cast(LONG), F.sum)
         case "status":
-            return best_ranked("status", STATUSES, order)
+            return best_ranked("status", STATUSES)
         case "classification_primary":
-            return best_ranked("classification", CLASSIFICATIONS, order)
-        case "distinct_classifications":
-            return F.count_distinct("classification")
-        case "reason_category_primary":
-            return F.mode("reason_category", deterministic=True)
-        case "distinct_reason_categories":
-            # Unlike classifications, which are raw text, categories are bounded by the rules.
-            return F.size(F.collect_set("reason_category")).cast("bigint")
+            return best_ranked("classification", CLASSIFICATIONS)
         case "voluntary_mandated" | "recalling_firm" | "state" | "country":
-            return first_non_null(name, order)
+            return _Fold(F.when(F.isnotnull(name), F.struct(order, name)), F.min, itemgetter(name))
         case "first_recall_initiation_date":
-            return F.min("recall_initiation_date")
+            return _Fold(F.col("recall_initiation_date"), F.min)
         case "last_recall_initiation_date":
-            return F.max("recall_initiation_date")
+            return _Fold(F.col("recall_initiation_date"), F.max)
         case "earliest_report_date":
-            return F.min("report_date")
+            return _Fold(F.col("report_date"), F.min)
         case "all_terminated":
-            return F.bool_and(F.col("status").eqNullSafe(TERMINATED))
+            return _Fold(is_terminated, F.bool_and)
         case "event_termination_date":
-            return F.when(_measure("all_terminated", order), F.max("termination_date"))
-    raise ValueError(f"Unknown event measure: {name}")
+            # Any recall that is still open outranks every date.
+            state = named_struct(open=~is_terminated, day=F.col("termination_date"))
+            return _Fold(state, F.max, lambda last: F.when(~last["open"], last["day"]))
+    raise ValueError(f"Not an event measure that can be merged: {name}")
+
+
+def _label_cells(recalls: DataFrame, folds: dict[str, _Fold], by_cause: bool) -> DataFrame:
+    """Per event, a cell with the folds' states for each ``cause`` and an empty one for each ``class``.
+
+    Counting an event's labels is then counting its cells, which needs no set of them.
+    """
+    by_class = F.col("by_class")
+    cause = F.col("reason_category") if by_cause else F.lit("")
+    states = (fold.combine(F.when(~by_class, fold.state)).alias(name) for name, fold in folds.items())
+    return (
+        recalls.withColumn("by_class", F.explode(F.lit([False, True])))
+        .groupBy(
+            "event_id",
+            F.when(~by_class, cause).alias("cause"),
+            F.when(by_class, F.col("classification")).alias("class"),
+        )
+        .agg(F.count("*").alias("rows"), *states)
+    )
 
 
 def _lacks_termination_date() -> Column:

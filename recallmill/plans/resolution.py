@@ -38,11 +38,16 @@ def _duration_counts(recalls: DataFrame) -> DataFrame:
 
 def box_plot(recalls: DataFrame) -> DataFrame:
     """Exact box-plot figures of days to termination; always one row per severity class."""
-    boxes = distributions.box_statistics(_duration_counts(recalls), ["classification"])
+    return box_plot_of_counts(_duration_counts(recalls))
+
+
+def box_plot_of_counts(counts: DataFrame) -> DataFrame:
+    """``box_plot`` from the histogram ``(classification, value, n)`` of the days."""
+    boxes = distributions.box_statistics(counts, ["classification"])
     figures = {name: F.col(name) for name in ("q1", "median", "q3")}
     figures["outlier_pct"] = percent(F.col("outlier_count"), F.col("n"))
     rounded = boxes.withColumns({name: round_to_tenth(value) for name, value in figures.items()})
-    classes = domain(recalls.sparkSession, "classification", SEVERITY_CLASSES)
+    classes = domain(counts.sparkSession, "classification", SEVERITY_CLASSES)
     return complete(rounded, classes, ["n", "outlier_count"])
 
 

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.jobs import star_schema
-from recallmill.jobs.bi_extract import build_bi_extract, describe_bi_extract
+from recallmill.jobs.bi_extract import describe_bi_extract, publish_extract
 from recallmill.jobs.clean import build_fact_table, hand_over_as_csv, read_fact_table
-from recallmill.jobs.dashboard import build_payload, read_payload
-from recallmill.jobs.events import build_event_table, read_event_table, write_events_report
+from recallmill.jobs.dashboard import read_payload, write_payload
+from recallmill.jobs.events import publish_events, read_event_table, write_events_report
 from recallmill.jobs.refresh import refresh_outputs
 from recallmill.operators.shaping import flatten_document
 from recallmill.plans import cleaning
-from recallmill.plans.dashboard import PAYLOAD_INPUTS
+from recallmill.plans.dashboard import PAYLOAD_INPUTS, summarize
 from recallmill.plans.events import EVENT_MEASURES, roll_up_events, rollup_inputs
 from recallmill.plans.validation import publishing_checks
 from recallmill.queries.data import RecallData
@@ -34,10 +34,21 @@ def clean_recalls(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the audit of cleaning: row counts, causes, nulled states and dates, and fixes."""
     data = RecallData(spark, data_dir)
-    recalls = data.cleaned("reason_category", "state", *DATE_COLUMNS)
-    report = cleaning.cleaning_report(data.raw, recalls, data.lookups)
+    fixes = cleaning.matched_date_fixes(data.raw, data.lookups)
+    with Versions(spark, output_dir or scratch_folder(spark)).publish() as folder:
+        return cleaning.report_counts(_write_cleaning_report(data, fixes, folder))
+
+
+def applied_date_fixes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every date correction with its old and new date, beside the audit of cleaning."""
+    data = RecallData(spark, data_dir)
     with Versions(spark, output_dir or scratch_folder(spark)).publish() as folder:
-        return cleaning.report_counts(write_document(report, folder, "cleaning_report"))
+        fixes = cleaning.date_fixes(data.raw, data.lookups)
+        stored = write_table(fixes, folder, "applied_date_fixes")
+        _write_cleaning_report(data, stored, folder)
+    return stored
 
 
 def recalls_csv_handoff(
@@ -53,8 +64,7 @@ def build_recall_events(
 ) -> DataFrame:
     """Publish the table of incidents, as Parquet and CSV with its report, and return it."""
     data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
-    stored = _stage_inputs(spark, data, rollup_inputs())
-    return read_event_table(spark, build_event_table(spark, stored, data.lookups, output_dir))
+    return read_event_table(spark, publish_events(data.recalls(*rollup_inputs()), output_dir))
 
 
 def events_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,8 +86,9 @@ def build_dashboard_payload(
 ) -> DataFrame:
     """Publish the dashboard's JSON document, and return it as one row per leaf."""
     data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
-    stored = _stage_inputs(spark, data, PAYLOAD_INPUTS, ["num_recalls"])
-    folder = build_payload(stored, stored, data.table("pull_manifests"), output_dir)
+    summary = summarize(data.cleaned(*PAYLOAD_INPUTS), data.events("num_recalls"))
+    with Versions(spark, output_dir).publish() as folder:
+        write_payload(summary, data.table("pull_manifests"), folder)
     return flatten_document(read_payload(spark, folder))
 
 
@@ -86,8 +97,7 @@ def publish_bi_extract(
 ) -> DataFrame:
     """Publish recalls and events together for BI tools, and describe each of their columns."""
     data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
-    stored = _stage_inputs(spark, data, RECALLS.names, EVENT_MEASURES)
-    folder = build_bi_extract(spark, stored, stored, data.lookups, output_dir)
+    folder = publish_extract(data.recalls(*RECALLS.names), data.events(*EVENT_MEASURES), output_dir)
     return describe_bi_extract(spark, folder)
 
 
@@ -104,8 +114,9 @@ def prepublish_checks(
 ) -> DataFrame:
     """Check the stored tables against known totals, and show what the charts leave out."""
     data = RecallData(spark, data_dir)
-    stored = _stage_inputs(spark, data, PAYLOAD_INPUTS, EVENT_MEASURES)
-    recalls, events = read_fact_table(spark, stored), read_event_table(spark, stored)
+    recalls = materialize(data.cleaned(*dict.fromkeys([*PAYLOAD_INPUTS, *rollup_inputs()])))
+    members = cleaning.null_missing_tokens(recalls, data.lookups.missing_tokens)
+    events = materialize(roll_up_events(members))
     checks = publishing_checks(data.raw, recalls, events, data.lookups)
     return publish_table(checks, output_dir or scratch_folder(spark), "checks")
 
@@ -119,14 +130,7 @@ def refresh_all_outputs(
     return flatten_document(read_payload(spark, f"{folder}/dashboard"))
 
 
-def _stage_inputs(
-    spark: SparkSession, data: RecallData, columns: Sequence[str], measures: Sequence[str] = ()
-) -> str:
-    """Store the fact ``columns`` and event ``measures`` that a later stage reads, in one folder."""
-    folder = scratch_folder(spark)
-    wanted = dict.fromkeys([*columns, *rollup_inputs(measures)])
-    recalls = write_table(data.cleaned(*wanted), folder, "recalls")
-    if measures:
-        recalls = cleaning.null_missing_tokens(recalls, data.lookups.missing_tokens)
-        write_table(roll_up_events(recalls, measures), folder, "events")
-    return folder
+def _write_cleaning_report(data: RecallData, fixes: DataFrame, folder: str) -> DataFrame:
+    recalls = data.cleaned("reason_category", "state", *DATE_COLUMNS)
+    report = cleaning.cleaning_report(data.raw, recalls, fixes)
+    return write_document(report, folder, "cleaning_report")
