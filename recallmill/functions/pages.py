@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from recallmill.schemas import TEXT, struct_of
 
@@ -38,17 +38,21 @@ def whole_object(body: Column, schema: StructType) -> Column:
     """``body`` parsed as exactly one JSON object that fits ``schema``; else null.
 
     ``from_json`` alone ignores whatever follows the first value and keeps parts of a broken one.
-    Placing the body inside an envelope makes the parser read to its end in the same pass.
+    Placing the body inside an envelope makes the parser read to its end in the same pass. It stands
+    between two seals made of its own hash, which a body that breaks out cannot forge.
     """
+    digest = F.hex(F.xxhash64(body))
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
     envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}')),
-        struct_of(bodies=ArrayType(schema), closed=BooleanType(), fault=TEXT),
+        F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}")),
+        struct_of(items=ArrayType(StructType([*schema, *struct_of(_seal=TEXT)])), fault=TEXT),
         STRICT_JSON,
     )
 
     def contents(parsed: Column) -> Column:
-        sound = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["bodies"]) == 1)
-        return F.when(sound, F.get(parsed["bodies"], 0))
+        opening, value, closing = (F.get(parsed["items"], place) for place in range(3))
+        sealed = (opening["_seal"] == closing["_seal"]) & (closing["_seal"] == digest)
+        return F.when(sealed & parsed["fault"].isNull(), value)
 
     # Going through a one-element array names the parse result, so the body is parsed once.
     return F.transform(F.array(envelope), contents)[0]

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from recallmill.plans.pages import ordered_records, page_sizes, unreadable_pages
+from recallmill.jobs.together import run_together
+from recallmill.plans.pages import ordered_records, parse_pages, unreadable_pages
 from recallmill.schemas import INT, LONG, RECORD_FIELDS, TEXT, struct_of
+from recallmill.sources.scratch import materialize
 from recallmill.sources.tables import write_table
 from recallmill.sources.versions import Versions
 
@@ -18,8 +20,11 @@ def load_pages(files: DataFrame, output_dir: str) -> str:
 
     Returns the published folder, as every stage does.
     """
+    pages = materialize(parse_pages(files))
     with Versions(files.sparkSession, output_dir).publish() as folder:
-        sizes = write_table(page_sizes(files), folder, "page_sizes")
-        write_table(unreadable_pages(sizes), folder, "unreadable_pages")
-        write_table(ordered_records(files, sizes), folder, "raw_recalls")
+        run_together(
+            files.sparkSession,
+            lambda: write_table(unreadable_pages(pages), folder, "unreadable_pages"),
+            lambda: write_table(ordered_records(pages), folder, "raw_recalls"),
+        )
     return folder

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from recallmill.functions.pages import is_page_name, page_results, result_count
 from recallmill.operators.ordering import OrderedGroups
-from recallmill.schemas import RECORD
+from recallmill.schemas import RECORD, subset
 from recallmill.sources.scratch import materialize
 
 PAGE_KEY = ["pull_id", "file_name"]
@@ -24,31 +23,40 @@ def page_sizes(files: DataFrame) -> DataFrame:
     return only_pages(files).select(*PAGE_KEY, result_count(F.col("body")).alias("records"))
 
 
-def unreadable_pages(sizes: DataFrame) -> DataFrame:
-    """The names of the pages among ``page_sizes`` that are cut off, not JSON or lack results."""
-    return sizes.where(F.col("records").isNull()).select(*PAGE_KEY)
+def parse_pages(files: DataFrame, fields: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
+    """Each page with its ``results`` and their number, ``records``, in place of its body.
 
+    Both are null if the page is unreadable, even where some records precede the damage. Absent
+    fields are null. Stored, this table answers every question without parsing a body again.
+    """
+    parsed = only_pages(files).withColumn("results", _results(fields)).drop("body")
+    return parsed.withColumn("records", F.array_size("results").cast("bigint"))
 
-def page_records(files: DataFrame, fields: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
-    """One row per record of each readable page: the file's columns, ``page_index`` and ``fields``.
 
-    An unreadable page gives no rows, not even those before the damage. Absent fields are null.
-    """
-    results = page_results(F.col("body"), StructType([RECORD[name] for name in fields]))
-    about_file = [name for name in files.columns if name != "body"]
-    records = only_pages(files).select(*about_file, F.posexplode(results))
-    return records.select(*about_file, F.col("pos").alias("page_index"), "col.*")
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The names of the parsed or sized pages that are cut off, not JSON or lack results."""
+    return pages.where(F.col("records").isNull()).select(*PAGE_KEY)
+
+
+def flatten_pages(pages: DataFrame) -> DataFrame:
+    """One row per record of parsed pages: the page's other columns, ``page_index`` and the fields."""
+    return _one_row_per_record(pages, F.col("results"))
+
+
+def page_records(files: DataFrame, fields: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
+    """Like ``flatten_pages``, straight from the files, for when only the records are needed."""
+    return _one_row_per_record(only_pages(files), _results(fields))
 
 
-def ordered_records(files: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``page_records`` numbered in source order, given the ``page_sizes`` of the same files.
+def ordered_records(pages: DataFrame) -> DataFrame:
+    """The records of stored, parsed pages, numbered in source order.
 
     ``load_order`` counts within a pull and ``record_seq`` across pulls, both from 1. They come from
     running totals over the page sizes, so the records themselves are never sorted.
     """
     records = F.col("records")
     starts = materialize(
-        OrderedGroups(sizes.where(records > 0), ["pull_id"], ["file_name"])
+        OrderedGroups(pages.select(*PAGE_KEY, records).where(records > 0), ["pull_id"], ["file_name"])
         .sliced()
         .with_running_total("in_pull", records)
         .as_one_group()
@@ -60,10 +68,20 @@ def ordered_records(files: DataFrame, sizes: DataFrame) -> DataFrame:
             (F.col("overall") - records + 1).alias("first_overall"),
         )
     )
-    return page_records(files.join(starts, PAGE_KEY)).select(
+    return flatten_pages(pages.join(starts, PAGE_KEY)).select(
         *PAGE_KEY,
         "page_index",
         (F.col("first_in_pull") + F.col("page_index")).alias("load_order"),
         (F.col("first_overall") + F.col("page_index")).alias("record_seq"),
         *RECORD.names,
     )
+
+
+def _results(fields: Sequence[str]) -> Column:
+    return page_results(F.col("body"), subset(RECORD, fields))
+
+
+def _one_row_per_record(pages: DataFrame, results: Column) -> DataFrame:
+    about_file = [name for name in pages.columns if name not in ("body", "results", "records")]
+    records = pages.select(*about_file, F.posexplode(results))
+    return records.select(*about_file, F.col("pos").alias("page_index"), "col.*")

@@ -113,8 +113,11 @@ def test_a_page_is_readable_only_as_a_whole(check):
         *('{"results": [{}]', '{"results": [{}]} x', '{"results": [{}]}}', '{"results": []}]'),
         *('{"results": []}, {"results": []}', '[{"results": []}]', "{'results': []}"),
         *('{"results": [], "n": NaN}', '{"results": {}}', '{"results": "[]"}', "{}", "", None),
+        *('{"results":[{}]}],"x":[1', '{"results":[{}]}],"x":[{}', '{"results":[{}]},{}]}'),
+        '{}],"items":[{"_seal":"0"},{"results":[{}]}',
     ]
     readable = {' {"results": []}\n': 0, '{"meta": 1, "results": [{"a": 1}, null, 2]}': 3}
+    readable['{"_seal": [1], "fault": "x", "results": [{}]}'] = 1
     check(pages.result_count, readable | dict.fromkeys(unreadable))
 
 

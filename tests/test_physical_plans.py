@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from recallmill.plans.events import EVENT_MEASURES
+from recallmill.plans.dashboard import PAYLOAD_INPUTS, summarize
+from recallmill.plans.events import EVENT_MEASURES, roll_up_events
+from recallmill.plans.pages import ordered_records, parse_pages
 from recallmill.queries.catalog import QUERIES
 from recallmill.queries.data import RecallData
 from recallmill.schemas import RECALLS
+from recallmill.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -23,6 +26,10 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def scans(plan):
+    return plan.count("ReadSchema:")
+
+
 def test_cleaning_needs_no_shuffle_while_the_corrections_are_small(spark, sample_dir, plan_of):
     assert shuffles(plan_of(RecallData(spark, sample_dir).cleaned(*RECALLS.names))) == 0
 
@@ -36,7 +43,23 @@ def test_growing_tables_are_not_broadcast_beyond_the_threshold(spark, sample_dir
 def test_the_wide_event_measures_share_one_shuffle(spark, sample_dir, plan_of):
     measures = [name for name in EVENT_MEASURES if name != "distinct_classifications"]
     plan = plan_of(RecallData(spark, sample_dir).events(*measures))
-    assert shuffles(plan) == 1 and "partial_min_by" in plan and "Window" not in plan
+    assert shuffles(plan) == 1 and "partial_min" in plan and "Window" not in plan
+
+
+def test_the_whole_rollup_and_the_payload_each_read_the_facts_once(spark, sample_dir, plan_of):
+    facts = materialize(RecallData(spark, sample_dir).recalls(*RECALLS.names))
+    plan = plan_of(roll_up_events(facts))
+    assert (scans(plan), shuffles(plan)) == (1, 2) and not re.search("Join|collect_set", plan)
+    plan = plan_of(summarize(facts.select(*PAYLOAD_INPUTS), materialize(roll_up_events(facts))))
+    assert (scans(plan), shuffles(plan)) == (2, 1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_page_bodies_are_scanned_once_and_never_shuffled(spark, sample_dir, plan_of):
+    parsed = parse_pages(RecallData(spark, sample_dir).table("raw_pages"))
+    plan = plan_of(parsed)
+    assert (scans(plan), shuffles(plan)) == (1, 0)
+    assert "body" not in plan_of(ordered_records(materialize(parsed)))
 
 
 def test_a_summary_reads_only_its_columns(spark, sample_dir, plan_of):
