@@ -1,13 +1,16 @@
 """Keep stored recalls and events current from a feed of updates, without a new full pull."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recallmill.functions.parsing import whole_number
 from recallmill.jobs.together import run_together
-from recallmill.plans.events import events_from_raw
+from recallmill.operators.joins import estimated_bytes
+from recallmill.plans.cleaning import clean_records, null_missing_tokens
+from recallmill.plans.events import roll_up_events, rollup_inputs
 from recallmill.plans.updates import (
     CURRENT_RECALLS,
     changed_rows,
@@ -16,14 +19,15 @@ from recallmill.plans.updates import (
     numbered,
     unnumbered,
 )
-from recallmill.schemas import EVENTS, INPUT_TABLES, LONG, struct_of
+from recallmill.schemas import EVENTS, INPUT_TABLES, LONG, RECALLS, struct_of, subset
 from recallmill.sources.keyed_table import KeyedTable
 from recallmill.sources.lookups import Lookups
 from recallmill.sources.scratch import materialize
 from recallmill.sources.versions import publish_table
 
-# The long texts of a record, which no event measure reads.
-PRODUCT_COLUMNS = ("product_description", "product_quantity", "distribution_pattern")
+RECALL_KEY = ["recall_number"]
+FACT_KEY = ["event_key", "recall_number"]
+ROLLUP_COLUMNS = tuple(rollup_inputs(order="recall_number"))
 
 
 def delivery_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -36,8 +40,15 @@ def delivery_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
         yield updates.where(F.col("update_id").between(start, min(start + width - 1, last)))
 
 
-def _event() -> Column:
-    return whole_number(F.col("event_id")).alias("event")
+def _event_key(event_id: Column) -> Column:
+    """The event's id. A recall without one gets a negative number, so that those spread evenly."""
+    own = -1 - F.shiftrightunsigned(F.xxhash64("recall_number"), 1)
+    return F.coalesce(event_id, own).alias("event_key")
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of rows that come from files; Spark has no useful estimate for others."""
+    return estimated_bytes(rows) if rows.inputFiles() else 0
 
 
 class RecallStore:
@@ -46,7 +57,7 @@ class RecallStore:
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups) -> None:
         self._root = root
         self._tokens = lookups.missing_tokens
-        self.table = KeyedTable(spark, f"{root}/recalls", CURRENT_RECALLS, ["recall_number"])
+        self.table = KeyedTable(spark, f"{root}/recalls", CURRENT_RECALLS, RECALL_KEY, RECALL_KEY)
         self.rejected_updates = KeyedTable(
             spark, f"{root}/rejected_updates", INPUT_TABLES["recall_updates"], ["update_id"]
         )
@@ -55,7 +66,7 @@ class RecallStore:
         """Fill the store from a full load, unless it has been filled before."""
         if not self.table.exists():
             publish_table(unnumbered(raw, self._tokens), f"{self._root}/rejected_records", "rows")
-            self.table.replace_all(loaded_versions(raw, self._tokens))
+            self.table.replace_all(loaded_versions(raw, self._tokens), _stored_bytes(raw))
 
     def newer_versions(self, updates: DataFrame) -> DataFrame:
         """The rows that merging ``updates`` would write; none if they have been merged before."""
@@ -74,44 +85,72 @@ class RecallStore:
 class EventStore:
     """The event table of a recall store, in which only the events that updates touch are rebuilt.
 
-    Merged recalls have no source order, so an event's first recall is that with the lowest number.
+    ``facts`` holds the cleaned ``columns`` of the recalls, bucketed by event, so that rebuilding an
+    event reads only its bucket. Merged recalls have no source order, so an event's first recall is
+    that with the lowest number.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lookups: Lookups) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        lookups: Lookups,
+        columns: Sequence[str] = ROLLUP_COLUMNS,
+    ) -> None:
+        facts = StructType([*subset(RECALLS, columns), *struct_of(event_key=LONG)])
         self._lookups = lookups
+        self._columns = columns
         self.recalls = RecallStore(spark, root, lookups)
-        self.table = KeyedTable(spark, f"{root}/events", EVENTS, ["event_id"])
-        self._stale = KeyedTable(spark, f"{root}/stale_events", struct_of(event=LONG), ["event"])
+        self.facts = KeyedTable(spark, f"{root}/facts", facts, FACT_KEY, ["event_key"])
+        self.table = KeyedTable(spark, f"{root}/events", EVENTS, ["event_id"], ["event_id"])
+        self._stale = KeyedTable(spark, f"{root}/stale_facts", subset(facts, FACT_KEY), FACT_KEY)
 
     def start_from(self, raw: DataFrame) -> None:
-        """Fill both stores from a full load, unless they have been filled before."""
+        """Fill the stores from a full load, unless they have been filled before."""
         self.recalls.start_from(raw)
         if not self.table.exists():
-            self.table.replace_all(self.events_of(self.recalls.table.read()))
+            versions = self.recalls.table.read()
+            facts = self.facts.replace_all(self._facts_of(versions), _stored_bytes(versions))
+            self.table.replace_all(self._roll_up(facts), _stored_bytes(facts))
 
-    def merge(self, updates: DataFrame) -> DataFrame:
+    def merge(
+        self, updates: DataFrame, afterwards: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
         """Merge a batch of updates, and return the events that were added, changed or removed.
 
-        The events that a batch touches are noted as stale before any recall changes, and stay so
-        until they are rebuilt. Whichever batch follows a stop therefore finishes the work.
+        The facts that a batch touches are noted as stale before any recall changes, and stay so
+        until their events are rebuilt and ``afterwards`` has seen their keys. Whichever batch
+        follows a stop therefore finishes the work.
         """
-        newer = materialize(self.recalls.newer_versions(updates))
-        replaced = self.recalls.table.rows_for(newer.select("recall_number"))
-        touched = newer.union(replaced).select(_event()).dropna()
-        stale = self._stale.replace_all(touched.union(self._stale.read()).distinct())
+        newer, left_over = materialize(self.recalls.newer_versions(updates)), self._stale.read()
+        keys = [_event_key(whole_number(F.col(name))) for name in ("event_id", "former_event_id")]
+        touched = newer.select(F.explode(F.array(*keys)).alias("event_key"), "recall_number")
+        stale = self._stale.replace_all(touched.union(left_over).distinct())
         self.recalls.merge(updates, newer)
-        changes = self._rebuild(stale)
+        if not left_over.isEmpty():
+            newer = materialize(self.recalls.table.rows_for(stale.select("recall_number")))
+        self.facts.upsert(self._facts_of(newer), deleted=stale)
+        changes = self._rebuild(stale.select("event_key").where("event_key >= 0"))
+        if afterwards:
+            afterwards(stale)
         self._stale.replace_all(stale.limit(0))
         return changes
 
     def events_of(self, versions: DataFrame) -> DataFrame:
         """Clean and roll up current versions of recalls."""
-        return events_from_raw(versions, self._lookups, order="recall_number")
+        return self._roll_up(self._facts_of(versions))
+
+    def _facts_of(self, versions: DataFrame) -> DataFrame:
+        cleaned = clean_records(versions, self._lookups, self._columns)
+        return cleaned.select("*", _event_key(F.col("event_id")))
+
+    def _roll_up(self, facts: DataFrame) -> DataFrame:
+        recalls = null_missing_tokens(facts.select(*ROLLUP_COLUMNS), self._lookups.missing_tokens)
+        return roll_up_events(recalls, order="recall_number")
 
-    def _rebuild(self, stale: DataFrame) -> DataFrame:
-        members = self.recalls.table.rows_for(stale, event=_event()).drop(*PRODUCT_COLUMNS)
-        before = self.table.rows_for(stale.toDF("event_id"))
-        after = self.events_of(materialize(members))
+    def _rebuild(self, event_keys: DataFrame) -> DataFrame:
+        before = self.table.rows_for(event_keys.toDF("event_id"))
+        after = self._roll_up(self.facts.rows_for(event_keys))
         changes = materialize(changed_rows(before, after, "event_id"))
         removed = F.col("outcome") == "removed"
         self.table.upsert(changes.where(~removed), deleted=changes.where(removed))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallmill.functions.pages import page_year, result_count
+from recallmill.functions.pages import page_year
 from recallmill.operators.joins import lookup_join
-from recallmill.plans.pages import only_pages, page_records
+from recallmill.plans.pages import flatten_pages, parse_pages
 from recallmill.plans.pull_audits import PULL_ORDER
 from recallmill.schemas import INT, LONG, RECORD_FIELDS, TEXT, struct_of
 from recallmill.sources.keyed_table import KeyedTable
@@ -13,47 +13,42 @@ from recallmill.sources.scratch import materialize
 from recallmill.vocabulary import TERMINATED
 
 YEAR_KEY = ["source_url", "year"]
-STORED_RECORDS = struct_of(
-    source_url=TEXT,
-    year=INT,
-    pulled_at=TEXT,
-    pull_id=LONG,
-    file_name=TEXT,
-    page_index=INT,
-    **RECORD_FIELDS,
-)
+HOLDER_FIELDS = {"source_url": TEXT, "year": INT, "pulled_at": TEXT, "pull_id": LONG}
+STORED_RECORDS = struct_of(**HOLDER_FIELDS, file_name=TEXT, page_index=INT, **RECORD_FIELDS)
 
 
 class YearStore:
     """For each source and year, the records of the latest pull that delivered any."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = KeyedTable(spark, root, STORED_RECORDS, YEAR_KEY)
+        holders = struct_of(**HOLDER_FIELDS)
+        self.table = KeyedTable(spark, f"{root}/records", STORED_RECORDS, YEAR_KEY, YEAR_KEY)
+        self._holders = KeyedTable(spark, f"{root}/holders", holders, YEAR_KEY, YEAR_KEY)
 
     def load(self, files: DataFrame, manifests: DataFrame) -> None:
         """Apply the pulls in ``manifests`` with the same result as one by one, oldest first.
 
-        A year is replaced whole, and only by a later pull than the one it came from, so a repeated
-        or belated load changes nothing.
+        Only their pages are parsed, once, and no stored record is read. A year is replaced whole,
+        and only by a later pull than the one that holds it, so a repeated or belated load changes
+        nothing. The holder is noted last, so that a stopped load does its years again.
         """
-        pages = only_pages(files).withColumn("year", page_year(F.col("file_name")))
-        pages = pages.dropna(subset="year")
-        size = F.sum(result_count(F.col("body"))).alias("size")
-        sizes = pages.groupBy("pull_id", "year").agg(size)
-        latest_pull = F.max(F.struct(*PULL_ORDER))
-        offered = (
-            lookup_join(sizes, manifests.select("source_url", *PULL_ORDER), ["pull_id"], "inner")
-            .where(F.col("size") > 0)
-            .groupBy(*YEAR_KEY)
-            .agg(latest_pull.alias("offered"))
-        )
-        held = self.table.read().groupBy(*YEAR_KEY).agg(latest_pull.alias("held"))
+        pulls = materialize(manifests.select("source_url", *PULL_ORDER))
+        first, last = pulls.agg(F.min("pull_id"), F.max("pull_id")).first()
+        # The range reaches the scan, which then skips the files of other pulls.
+        in_range = files.where(F.col("pull_id").between(first, last))
+        dated = in_range.withColumn("year", page_year(F.col("file_name"))).dropna(subset="year")
+        pages = materialize(parse_pages(lookup_join(dated, pulls, ["pull_id"], "inner")))
+        pull = F.struct(*PULL_ORDER)
+        offered = pages.where("records > 0").groupBy(*YEAR_KEY).agg(F.max(pull).alias("offered"))
+        held = self._holders.rows_for(pages.select(*YEAR_KEY)).select(*YEAR_KEY, pull.alias("held"))
         replacing = materialize(
             offered.join(held, YEAR_KEY, "left")
             .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
             .select(*YEAR_KEY, "offered.*")
         )
-        self.table.upsert(page_records(lookup_join(pages, replacing, ["pull_id", "year"], "inner")))
+        delivered = lookup_join(pages, replacing, ["pull_id", "year"], "left_semi")
+        self.table.upsert(flatten_pages(delivered))
+        self._holders.upsert(replacing)
 
     def contents(self) -> DataFrame:
         """Per stored source and year: its pull, its records and how many are terminated."""

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
-STREAM_SALTS = 8
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which for a stored table is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -35,14 +38,12 @@ def lookup_join(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and the keys have the same types
     on both sides. A lookup within the broadcast threshold is left to Spark, which then does not
-    shuffle ``rows`` at all. Beyond it, the hot keys of ``rows``, null included, are salted.
+    shuffle ``rows`` at all. Beyond it, the hot keys of ``rows``, null included, are salted over
+    all partitions. They are found in a sample, so a stream makes this join batch by batch.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    if rows.isStreaming:
-        # A stream cannot be sampled in advance, so every key is spread a little.
-        return _salted_join(rows, lookup, keys, how, F.lit(STREAM_SALTS))
     hot = hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)

@@ -45,8 +45,16 @@ def loaded_versions(raw: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
 
 
 def newer_versions(updates: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows that numbered ``updates`` add to or replace in the ``current`` recalls."""
-    held = current.select("recall_number", F.struct(*VERSION_ORDER).alias("held"), "outcome")
+    """The rows that numbered ``updates`` add to or replace in the ``current`` recalls.
+
+    ``former_event_id`` is that of the version replaced.
+    """
+    held = current.select(
+        "recall_number",
+        F.struct(*VERSION_ORDER).alias("held"),
+        "outcome",
+        F.col("event_id").alias("former_event_id"),
+    )
     is_newer = F.col("held.update_id").isNull() | (F.struct(*VERSION_ORDER) > F.col("held"))
     was_loaded = F.col("outcome").isin("kept", "updated")
     return (
@@ -54,7 +62,7 @@ def newer_versions(updates: DataFrame, current: DataFrame) -> DataFrame:
         .join(held, "recall_number", "left")
         .where(is_newer)
         .withColumn("outcome", F.when(was_loaded, "updated").otherwise("inserted"))
-        .select(*CURRENT_RECALLS.names)
+        .select(*CURRENT_RECALLS.names, "former_event_id")
     )
 
 
@@ -109,8 +117,8 @@ def status_periods(raw: DataFrame, updates: DataFrame, missing_tokens: Sequence[
     )
 
 
-def status_counts_by_month(periods: DataFrame) -> DataFrame:
-    """Recalls per status and class at the end of each month from the first change to the last.
+def status_counts_by_month(periods: DataFrame, updates: DataFrame) -> DataFrame:
+    """Recalls per status and class at the end of each month from the first update to the last.
 
     A period adds one recall to its cell when it starts and takes it out when it ends, so running
     totals give every past dashboard without joining each period to each month.
@@ -125,8 +133,8 @@ def status_counts_by_month(periods: DataFrame) -> DataFrame:
         .groupBy(*cell, "month_end")
         .agg(total("change").alias("change"))
     )
-    span = [F.trunc(bound("month_end"), "month") for bound in (F.min, F.max)]
-    months = changes.agg(F.transform(F.sequence(*span, F.expr("INTERVAL 1 MONTH")), F.last_day))
+    span = [F.trunc(bound(F.to_date("seen_at")), "month") for bound in (F.min, F.max)]
+    months = updates.agg(F.transform(F.sequence(*span, F.expr("INTERVAL 1 MONTH")), F.last_day))
     grid = changes.select(*cell, months.scalar().alias("months")).distinct()
     # The loaded records have a null month, which sorts first and so makes the opening balance.
     held = F.sum("change").over(Window.partitionBy(*cell).orderBy(F.asc_nulls_first("month_end")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.jobs.merge_updates import EventStore, RecallStore, delivery_batches
 from recallmill.jobs.year_store import YearStore
+from recallmill.plans.cleaning import null_missing_tokens
 from recallmill.plans.pull_audits import latest_pulls
 from recallmill.plans.updates import status_counts_by_month, status_periods
 from recallmill.queries.data import RecallData
@@ -45,8 +46,9 @@ def recall_status_history(
 def month_end_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recalls by status and class as they stood at the end of each month of the feed."""
     data = RecallData(spark, data_dir)
-    periods = status_periods(data.raw, data.table("recall_updates"), data.lookups.missing_tokens)
-    return status_counts_by_month(periods)
+    updates, tokens = data.table("recall_updates"), data.lookups.missing_tokens
+    periods = null_missing_tokens(status_periods(data.raw, updates, tokens), tokens)
+    return status_counts_by_month(periods, updates)
 
 
 def reload_pulled_years(

@@ -27,3 +27,12 @@ class Folder:
         """Write a small file at the relative path ``name``; fails if it exists."""
         with closing(self._files.create(self._hadoop_path(self._location, name), False)) as file:
             file.write(contents)
+
+    def read(self, name: str) -> bytes:
+        """The contents of the small file at the relative path ``name``."""
+        with closing(self._files.open(self._hadoop_path(self._location, name))) as file:
+            return bytes(file.readAllBytes())
+
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._location).getLength()

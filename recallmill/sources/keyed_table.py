@@ -1,6 +1,9 @@
-"""A Parquet table whose rows can be replaced by key without rewriting the rest."""
+"""A Parquet table whose rows can be looked up and replaced by key without touching the rest."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,97 +11,142 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from recallmill.operators.joins import lookup_join
 from recallmill.operators.shaping import no_rows, union_all
-from recallmill.sources.tables import read_table, table_path
-from recallmill.sources.versions import Version, Versions
+from recallmill.sources.folders import Folder
+from recallmill.sources.versions import Versions
 
-FULL = "full"
-CHANGES = "changes"
-MAX_PENDING_CHANGES = 16
+BUCKET_BYTES = 64 << 20
+MAX_BUCKETS = 1 << 16
+MIN_MERGED_LAYERS = 4
+LAYER_LIST = "_layers.json"
+
+
+class Layer(NamedTuple):
+    """A Parquet folder under the table's root, with a subfolder per hash bucket."""
+
+    path: str
+    size: int
+    buckets: int
 
 
 class KeyedTable:
-    """A full copy of a table and the changes published since.
+    """Layers of rows, in which a key's newest layer counts. Each version lists its layers.
 
-    A write costs as much as the rows it changes and is all-or-nothing. A key may have several rows;
-    they are replaced together. Changes are folded into a new full copy once they pile up.
+    A write adds one layer and is all-or-nothing. An older layer is merged with the newer ones only
+    when they have grown to its size, so the layers stay few and a row is rewritten a logarithmic
+    number of times. A key may have several rows, which are replaced together; without ``keys`` rows
+    are only appended. Large layers are split by a hash of the keys in ``bucket_by``, and a lookup
+    reads just the buckets of the keys that it wants.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
     ) -> None:
+        self.versions = Versions(spark, root)
         self._spark = spark
-        self._versions = Versions(spark, root)
-        self._schema = schema
+        self._root = root.rstrip("/") + "/"
+        self._columns = schema.names
+        self._schema = StructType([*schema, StructField("_deleted", BooleanType())])
         self._keys = list(keys)
+        self._bucket_by = list(bucket_by)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self._versions.current() is not None
+        return self.versions.latest() > 0
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not change the returned DataFrame."""
-        return self._current(lambda rows: rows)
-
-    def rows_for(self, wanted: DataFrame, **derived: Column) -> DataFrame:
-        """The current rows that match a row of ``wanted``, on stored or ``derived`` columns."""
+        return self._visible(self._newest([self._scan(layer) for layer in self._layers()]))
 
-        def matching(rows: DataFrame) -> DataFrame:
-            comparable = rows.withColumns(derived)
-            return lookup_join(comparable, wanted.distinct(), wanted.columns, "left_semi")
+    def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that match a row of ``wanted`` on some keys, now or as of a ``version``."""
+        layers, touched = self._layers(version), None
+        if (buckets := max((layer.buckets for layer in layers), default=1)) > 1:
+            touched = [row[0] for row in wanted.select(self._bucket(buckets)).distinct().collect()]
+        return self._visible(self._newest([self._scan(layer, touched) for layer in layers], wanted))
 
-        return self._current(matching)
+    def replace_all(self, rows: DataFrame, expected_bytes: int = 0) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
 
-    def replace_all(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows.select(*self._schema.names), FULL)
+        With ``expected_bytes``, a large table is written in buckets at once instead of being split.
+        """
+        return self._publish(rows.select(*self._columns), [], expected_bytes, "")
 
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, deleted: DataFrame | None = None, label: str = ""
+    ) -> DataFrame:
         """Drop the keys in ``deleted`` and replace those in ``rows``; return ``rows`` as stored."""
-        pending = len(self._live_versions()) - 1
-        if pending < 0:
-            return self.replace_all(rows)
-        if pending >= MAX_PENDING_CHANGES:
-            self.replace_all(self.read())
-        changes = rows.select(*self._schema.names)
-        if deleted is not None:
-            deletions = deleted.select(*self._keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        return self._write(changes, CHANGES)
-
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that ``narrow`` keeps, less those that a later version replaced or deleted."""
-        live = self._live_versions()
-        if not live:
-            return no_rows(self._spark, self._schema)
-        *changes, full = map(self._numbered_rows, live)
-        rows = narrow(union_all([full, *changes]))
-        if changes:
-            newest = union_all(changes).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-            is_newest = F.coalesce("_newest", "_version") == F.col("_version")
-            rows = lookup_join(rows, newest, self._keys).where(is_newest)
-        return self._without_deletions(rows)
-
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        with self._versions.publish(label) as folder:
-            rows.write.parquet(table_path(folder, "rows"))
-        return self._without_deletions(self._stored_rows(folder))
-
-    def _live_versions(self) -> list[Version]:
-        """The versions that make up the table, from the newest back to the last full copy."""
-        live = []
-        for version in self._versions.published():
-            live.append(version)
-            if version.label == FULL:
-                break
-        return live
-
-    def _stored_rows(self, folder: str) -> DataFrame:
-        schema = StructType([*self._schema, StructField("_deleted", BooleanType())])
-        return read_table(self._spark, folder, "rows", schema)
-
-    def _numbered_rows(self, version: Version) -> DataFrame:
-        rows = self._stored_rows(self._versions.path(version))
-        return rows.withColumn("_version", F.lit(version.number))
-
-    def _without_deletions(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("_deleted").isNull()).select(*self._schema.names)
+        changes = rows.select(*self._columns)
+        if deleted is not None and self.exists():
+            changes = union_all([changes, deleted.select(*self._keys, F.lit(True).alias("_deleted"))])
+        return self._publish(changes, self._layers(), 0, label)
+
+    def _publish(self, rows: DataFrame, layers: list[Layer], size: int, label: str) -> DataFrame:
+        with self.versions.publish(label) as folder:
+            written = self._write(rows, f"{folder}/rows", size)
+            if written:
+                layers = self._compacted(written + layers, f"{folder}/merged")
+            Folder(self._spark, folder).create(LAYER_LIST, json.dumps(layers).encode())
+        return self._visible(self._newest([self._scan(layer) for layer in written]))
+
+    def _compacted(self, layers: list[Layer], path: str) -> list[Layer]:
+        """Merge the newest layers once they outweigh an older one, and split an oversized layer."""
+        totals = list(accumulate(layer.size for layer in layers))
+        outweighed = [at + 1 for at, layer in enumerate(layers) if totals[at] >= 2 * layer.size]
+        count = max((count for count in outweighed if count >= MIN_MERGED_LAYERS), default=1)
+        if count == 1 and self._buckets_for(totals[0]) <= 2 * layers[0].buckets:
+            return layers
+        merged, older = self._newest([self._scan(layer) for layer in layers[:count]]), layers[count:]
+        return self._write(merged if older else self._visible(merged), path, totals[count - 1]) + older
+
+    def _write(self, rows: DataFrame, path: str, size: int) -> list[Layer]:
+        """The layer of ``rows``, or none if there are no rows."""
+        buckets = self._buckets_for(size)
+        placed = rows.withColumn("_bucket", self._bucket(buckets))
+        balanced = placed.hint("rebalance", "_bucket") if buckets > 1 else placed
+        balanced.write.partitionBy("_bucket").parquet(path)
+        folder = Folder(self._spark, path)
+        if buckets == 1 and not folder.has("_bucket=0"):
+            return []
+        return [Layer(path.removeprefix(self._root), folder.size(), buckets)]
+
+    def _buckets_for(self, size: int) -> int:
+        """A power of two, so that a key's bucket in the largest layer gives those in the others."""
+        return min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS) if self._bucket_by else 1
+
+    def _bucket(self, buckets: int) -> Column:
+        keys = [F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by]
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets)) if buckets > 1 else F.lit(0)
+
+    def _layers(self, version: int | None = None) -> list[Layer]:
+        version = self.versions.latest() if version is None else version
+        if not version:
+            return []
+        listed = Folder(self._spark, self.versions.path(version)).read(LAYER_LIST)
+        return [Layer(*layer) for layer in json.loads(listed)]
+
+    def _scan(self, layer: Layer, touched: list[int] | None = None) -> DataFrame:
+        paths = [path := self._root + layer.path]
+        if touched is not None:
+            names = sorted({f"_bucket={bucket % layer.buckets}" for bucket in touched})
+            if len(names) < layer.buckets:
+                paths = [f"{path}/{name}" for name in filter(Folder(self._spark, path).has, names)]
+        return self._spark.read.schema(self._schema).parquet(*paths).drop("_bucket")
+
+    def _newest(self, scans: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the first of ``scans`` that has it, deletions included."""
+        aged = [scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(scans)]
+        rows = union_all(aged or [no_rows(self._spark, self._schema)])
+        if aged and wanted is not None:
+            rows = lookup_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+        if self._keys and len(aged) > 1:
+            ages = union_all(aged[:-1]).groupBy(*self._keys).agg(F.min("_age").alias("_youngest"))
+            rows = lookup_join(rows, ages, self._keys).where("coalesce(_youngest, _age) = _age")
+        return rows.select(*self._schema.names)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("_deleted").isNull()).select(*self._columns)

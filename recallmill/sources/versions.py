@@ -9,7 +9,6 @@ storage's retention policy. One writer per location is assumed.
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,39 +16,33 @@ from recallmill.sources.folders import Folder
 from recallmill.sources.tables import write_table
 
 PUBLISHED_MARK = "_PUBLISHED"
-VERSION_NAME = re.compile(r"v(\d{6,})(?:-(.+))?")
-
-
-class Version(NamedTuple):
-    """One numbered folder. Its label says what it was made from."""
-
-    number: int
-    label: str
-
-    @property
-    def name(self) -> str:
-        """The folder's name, such as ``v000012-batch-7``."""
-        return f"v{self.number:06d}-{self.label}" if self.label else f"v{self.number:06d}"
+LABEL_FILE = "_LABEL"
+VERSION_NAME = re.compile(r"v(\d{6,})")
 
 
 class Versions:
-    """The versions under one output location."""
+    """The versions under one output location, numbered from 1."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root.rstrip("/")
         self._folder = Folder(spark, root)
+        self._known = range(1, 1)
 
-    def path(self, version: Version) -> str:
+    def path(self, version: int) -> str:
         """The folder of ``version``."""
-        return f"{self._root}/{version.name}"
+        return f"{self._root}/{_name(version)}"
 
-    def published(self) -> Iterator[Version]:
-        """The whole versions, newest first."""
-        return filter(self._is_published, self._started())
+    def latest(self) -> int:
+        """The newest whole version, or 0 if there is none."""
+        return next(filter(self._is_published, reversed(self._started())), 0)
 
     def current(self) -> str | None:
         """The folder of the newest whole version, if there is one."""
-        return next(map(self.path, self.published()), None)
+        return self.path(version) if (version := self.latest()) else None
+
+    def label(self) -> str | None:
+        """What the newest whole version was made from, if there is one."""
+        return self._label(self.latest())
 
     @contextmanager
     def publish(self, label: str = "", resume: bool = False) -> Iterator[str]:
@@ -57,23 +50,36 @@ class Versions:
 
         With ``resume``, an unfinished last version with the same label is continued instead.
         """
-        last = next(iter(self._started()), None)
-        if resume and last and last.label == label and not self._is_published(last):
-            version = last
-        else:
-            version = Version(last.number + 1 if last else 1, label)
+        version = self._started().stop - 1
+        if not resume or self._label(version) != label or self._is_published(version):
+            version += 1
+            self._folder.create(f"{_name(version)}/{LABEL_FILE}", label.encode())
         yield self.path(version)
         self._mark(version)
 
-    def _mark(self, version: Version) -> None:
-        self._folder.create(f"{version.name}/{PUBLISHED_MARK}")
+    def _mark(self, version: int) -> None:
+        self._folder.create(f"{_name(version)}/{PUBLISHED_MARK}")
+
+    def _started(self) -> range:
+        """The numbers in use. Once some are known, only their successors are looked for."""
+        if not self._known:
+            names = filter(None, map(VERSION_NAME.fullmatch, self._folder.names()))
+            numbers = [int(name[1]) for name in names]
+            self._known = range(min(numbers, default=1), max(numbers, default=0) + 1)
+        while self._folder.has(_name(self._known.stop)):
+            self._known = range(self._known.start, self._known.stop + 1)
+        return self._known
+
+    def _label(self, version: int) -> str | None:
+        file = f"{_name(version)}/{LABEL_FILE}"
+        return self._folder.read(file).decode() if self._folder.has(file) else None
+
+    def _is_published(self, version: int) -> bool:
+        return self._folder.has(f"{_name(version)}/{PUBLISHED_MARK}")
 
-    def _started(self) -> list[Version]:
-        names = filter(None, map(VERSION_NAME.fullmatch, self._folder.names()))
-        return sorted((Version(int(name[1]), name[2] or "") for name in names), reverse=True)
 
-    def _is_published(self, version: Version) -> bool:
-        return self._folder.has(f"{version.name}/{PUBLISHED_MARK}")
+def _name(version: int) -> str:
+    return f"v{version:06d}"
 
 
 def current_folder(spark: SparkSession, location: str) -> str:

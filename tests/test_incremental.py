@@ -2,10 +2,13 @@
 
 import pytest
 
+from recallmill.jobs import year_store
 from recallmill.jobs.merge_updates import EventStore, RecallStore, delivery_batches
 from recallmill.jobs.year_store import YearStore
 from recallmill.queries.cross_checks import duckdb_sql
 from recallmill.queries.data import RecallData
+from recallmill.sources import keyed_table
+from recallmill.sources.keyed_table import KeyedTable
 from recallmill.sources.versions import Versions
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, rows
@@ -84,3 +87,44 @@ def test_a_pull_replaces_only_the_years_it_delivered(spark, make_data, output_di
         pull = data.table("pull_manifests").where(f"pull_id = {pull_id}")
         store.load(data.table("raw_pages"), pull)
     assert rows(store.table.read(), "year", "recall_number") == [(2020, "d"), (2021, "c")]
+
+
+def results_of(monkeypatch, owner, name):
+    """A list that gathers whatever the named function returns from now on."""
+    original, results = getattr(owner, name), []
+
+    def watched(*args):
+        results.append(original(*args))
+        return results[-1]
+
+    monkeypatch.setattr(owner, name, watched)
+    return results
+
+
+def test_a_load_parses_only_its_own_pulls(spark, make_data, output_dir, monkeypatch):
+    pages = [page(pull_id, 2020, "a") for pull_id in (1, 2, 3, 4)]
+    manifests = [manifest(1, day=1), manifest(3, day=2)]
+    data = RecallData(spark, make_data(raw_pages=pages, pull_manifests=manifests))
+    parsed = results_of(monkeypatch, year_store, "parse_pages")
+    YearStore(spark, output_dir).load(data.table("raw_pages"), data.table("pull_manifests"))
+    assert [rows(pages, "pull_id") for pages in parsed] == [[(1,), (3,)]]
+
+
+def test_merging_one_recall_reads_one_bucket_of_each_store(
+    spark, make_data, output_dir, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(keyed_table, "MAX_BUCKETS", 8)
+    raw = records(*varying("event_id", [str(number // 2) for number in range(400)]))
+    feed = [update(1, "R-21", 1, event_id="10", status="Ongoing")]
+    data = RecallData(spark, make_data(raw_recalls=raw, recall_updates=feed))
+    store = EventStore(spark, output_dir, data.lookups)
+    store.start_from(data.raw)
+    stored = [table.read().inputFiles() for table in (store.recalls.table, store.facts, store.table)]
+    assert all(len(files) >= 4 for files in stored)
+
+    lookups = results_of(monkeypatch, KeyedTable, "rows_for")
+    changes = store.merge(data.table("recall_updates"))
+    assert rows(changes, "event_id", "num_recalls", "status") == [(10, 2, "Ongoing")]
+    read = [file for found in lookups for file in found.inputFiles()]
+    assert [sum(file in files for file in read) for files in stored] == [1, 1, 1]

@@ -9,14 +9,15 @@ from types import SimpleNamespace
 import pytest
 
 from recallmill.schemas import DATE, LONG, TEXT, struct_of
-from recallmill.sources import keyed_table, lookups
+from recallmill.sources import keyed_table
 from recallmill.sources.csv_files import read_csv, write_csv
+from recallmill.sources.folders import Folder
 from recallmill.sources.keyed_table import KeyedTable
 from recallmill.sources.lookups import Lookups
 from recallmill.sources.pulls import PullFolders
 from recallmill.sources.scratch import scratch_folder
 from recallmill.sources.starter_lookups import write_starter_lookups
-from recallmill.sources.tables import SchemaMismatch, check_schema, write_table
+from recallmill.sources.tables import SchemaMismatch, read_checked, write_table
 from recallmill.sources.versions import Versions
 from tests.awkward import ODD_TEXTS
 from tests.compare import rows
@@ -51,8 +52,49 @@ def test_only_an_unfinished_version_of_the_same_input_is_resumed(spark, output_d
     assert stopped_version(versions, "b") != stopped
 
 
+def test_a_long_running_writer_does_not_list_its_versions_again(spark, output_dir, stop_once):
+    writer, reader = Versions(spark, output_dir), Versions(spark, output_dir)
+    with writer.publish("first"):
+        pass
+    assert writer.latest() == reader.latest() == 1
+    stop_once(Folder, "names")
+    for label in "abc":
+        with writer.publish(label):
+            pass
+    assert (reader.latest(), reader.label()) == (4, "c")
+
+
+def layers_of(table):
+    return {Path(path).parents[1] for path in table.inputFiles()}
+
+
+def numbered_values(spark, count):
+    return spark.range(count).selectExpr("id AS key", "sha2(string(id), 256) AS value")
+
+
+def test_small_batches_read_their_own_bucket_and_never_rewrite_the_base(
+    spark, output_dir, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 50_000)
+    table = KeyedTable(spark, output_dir, PAIRS, ["key"], bucket_by=["key"])
+    table.replace_all(numbered_values(spark, 5000))
+    [base], base_files = layers_of(table.read()), table.read().inputFiles()
+    one_key = table.rows_for(spark.range(7, 8).toDF("key"))
+    assert len(one_key.inputFiles()) == 1 == one_key.count() and len(base_files) >= 8
+
+    table.upsert(numbered_values(spark, 0))
+    assert layers_of(table.read()) == {base}
+    table.upsert(numbered_values(spark, 0), deleted=spark.range(30, 40).toDF("key"))
+    for key in range(20):
+        table.upsert(spark.range(key, key + 1, numPartitions=1).selectExpr("id key", "'new' value"))
+    assert set(base_files) <= set(table.read().inputFiles()) and len(layers_of(table.read())) <= 6
+    wanted = spark.range(15, 45).toDF("key")
+    now, at_first = (rows(table.rows_for(wanted, version)) for version in (None, 1))
+    assert now == [(key, "new") for key in range(15, 20)] + at_first[5:15] + at_first[25:]
+
+
 def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(keyed_table, "MIN_MERGED_LAYERS", 3)
     table = KeyedTable(spark, output_dir, PAIRS, ["key"])
     steps = [
         ([(1, "a"), (1, "b"), (2, "c"), (3, "d")], [], [(1, "a"), (1, "b"), (2, "c"), (3, "d")]),
@@ -65,7 +107,7 @@ def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, output_dir, monkey
         gone = spark.createDataFrame([[key] for key in deleted], "key long")
         table.upsert(spark.createDataFrame(written, PAIRS), gone)
         assert rows(table.read()) == expected
-    assert len({Path(path).parents[1] for path in table.read().inputFiles()}) == 2
+    assert len(layers_of(table.read())) == 2
 
 
 def test_csv_survives_a_round_trip_and_suits_ordinary_readers(spark, output_dir):
@@ -96,7 +138,7 @@ def test_page_files_are_read_whole_and_matched_to_their_manifests(spark, tmp_pat
 def test_a_table_without_its_declared_columns_is_refused(spark, output_dir):
     write_table(spark.range(1).toDF("recall_number"), output_dir, "raw_recalls")
     with pytest.raises(SchemaMismatch, match="record_seq .* missing; recall_number .* is bigint"):
-        check_schema(spark, output_dir, "raw_recalls")
+        read_checked(spark, output_dir, "raw_recalls")
 
 
 def test_the_starter_lookups_equal_those_of_the_sample(spark, sample_dir, output_dir):
@@ -107,10 +149,10 @@ def test_the_starter_lookups_equal_those_of_the_sample(spark, sample_dir, output
     assert rows(starter.table("state_codes")) == rows(sample.table("state_codes"))
 
 
-def test_an_oversized_list_of_settings_is_refused_not_cut(spark, make_data, monkeypatch):
-    monkeypatch.setattr(lookups, "MAX_SETTING_ROWS", 3)
+def test_an_oversized_list_of_settings_is_refused_not_cut(spark, make_data):
+    assert len(Lookups(spark, make_data(), max_setting_rows=4).state_codes) == 4
     with pytest.raises(ValueError, match="state_codes"):
-        len(Lookups(spark, make_data()).state_codes)
+        len(Lookups(spark, make_data(), max_setting_rows=3).state_codes)
 
 
 def test_a_lookup_with_a_misnamed_column_is_refused(spark, output_dir):
