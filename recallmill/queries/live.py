@@ -5,8 +5,10 @@ Given the same ``output_dir`` again, a job takes in only the files that were add
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recallmill.operators.shaping import flatten_document
 from recallmill.queries.data import RecallData
 from recallmill.sources.scratch import scratch_folder
+from recallmill.streaming.dashboard import LiveDashboard
 from recallmill.streaming.events import EventRollup, MegaEventAlerts
 from recallmill.streaming.pages import PageCleaner, PullTracker
 from recallmill.streaming.updates import StatusCounts, WeeklyUpdates
@@ -59,3 +61,12 @@ def stream_weekly_updates(
     """Updates per week and cause, without redeliveries and with late ones in their own week."""
     data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
     return WeeklyUpdates(data.stream("recall_updates"), data.lookups, output_dir).catch_up()
+
+
+def stream_live_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep facts, events and the dashboard current from the feed; return the payload's leaves."""
+    data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
+    dashboard = LiveDashboard(data.raw, data.stream("recall_updates"), data.lookups, output_dir)
+    return flatten_document(dashboard.catch_up())

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallmill.plans.events import events_from_raw
-from recallmill.schemas import LONG, struct_of
+from recallmill.operators.shaping import no_rows
+from recallmill.plans.cleaning import clean_records, null_missing_tokens
+from recallmill.plans.events import event_states, events_from_raw, merge_event_states, rollup_inputs
+from recallmill.schemas import LONG, RECALLS, struct_of
 from recallmill.sources.keyed_table import KeyedTable
 from recallmill.sources.lookups import Lookups
+from recallmill.sources.scratch import materialize
 from recallmill.streaming.job import StreamJob
 from recallmill.vocabulary import MEGA_EVENT_SIZE
 
@@ -19,11 +22,17 @@ LIVE_MEASURES = (
     "first_recall_initiation_date",
     "event_termination_date",
 )
+# The raw columns that cleaning reads for the sake of other columns.
+CLEANING_INPUTS = ("recall_number", "country")
 ALERTS = struct_of(event_id=LONG, size_at_alert=LONG, batch_id=LONG)
 
 
 class EventRollup(StreamJob):
-    """Keeps a table of events current, with the same measures as the batch rollup."""
+    """Keeps a table of events current, with the same measures as the batch rollup.
+
+    Each stored event carries the state of its measures. A batch is cleaned and rolled up like any
+    table, hot keys included, and merged with the states of the events that it touches.
+    """
 
     def __init__(
         self,
@@ -32,17 +41,26 @@ class EventRollup(StreamJob):
         output_dir: str,
         measures: Sequence[str] = LIVE_MEASURES,
     ) -> None:
-        changes = events_from_raw(raw, lookups, measures)
-        super().__init__(changes, output_dir)
-        self._events = KeyedTable(self.spark, f"{output_dir}/events", changes.schema, ["event_id"])
+        self._inputs = rollup_inputs(measures)
+        super().__init__(raw.select(*dict.fromkeys([*self._inputs, *CLEANING_INPUTS])), output_dir)
+        self._lookups = lookups
+        self._measures = measures
+        schema, key = event_states(no_rows(self.spark, RECALLS), measures).schema, ["event_id"]
+        self._events = KeyedTable(self.spark, f"{output_dir}/events", schema, key, key)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the events that the batch touched."""
-        self._events.upsert(batch)
+        """Add the batch's records to their events, unless that was done before."""
+        if self._events.versions.label() == str(batch_id):
+            return
+        cleaned = clean_records(batch, self._lookups, self._inputs)
+        recalls = null_missing_tokens(cleaned, self._lookups.missing_tokens)
+        arrived = materialize(event_states(recalls, self._measures))
+        states = arrived.union(self._events.rows_for(arrived.select("event_id")))
+        self._events.upsert(merge_event_states(states, self._measures), label=str(batch_id))
 
     def result(self) -> DataFrame:
         """Every event so far."""
-        return self._events.read()
+        return self._events.read().select("event_id", *self._measures)
 
 
 class MegaEventAlerts(StreamJob):
@@ -53,12 +71,14 @@ class MegaEventAlerts(StreamJob):
     ) -> None:
         sizes = events_from_raw(raw, lookups, ["num_recalls"])
         super().__init__(sizes.where(F.col("num_recalls") > threshold), output_dir)
-        self._sizes = KeyedTable(self.spark, f"{output_dir}/sizes", sizes.schema, ["event_id"])
-        self.alerts = KeyedTable(self.spark, f"{output_dir}/alerts", ALERTS, ["event_id"])
+        key = ["event_id"]
+        self._sizes = KeyedTable(self.spark, f"{output_dir}/sizes", sizes.schema, key)
+        self.alerts = KeyedTable(self.spark, f"{output_dir}/alerts", ALERTS, key, key)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Note the new sizes of the large events, and alert on those without an alert yet."""
-        fresh = self._sizes.upsert(batch).join(self.alerts.read(), "event_id", "left_anti")
+        sizes = self._sizes.upsert(batch)
+        fresh = sizes.join(self.alerts.rows_for(sizes.select("event_id")), "event_id", "left_anti")
         raised = {"size_at_alert": F.col("num_recalls"), "batch_id": F.lit(batch_id).cast(LONG)}
         self.alerts.upsert(fresh.withColumns(raised))
 

@@ -7,12 +7,17 @@ from pyspark.sql.types import StructType
 from recallmill.functions.labels import first_case
 from recallmill.functions.pages import listed_names
 from recallmill.plans.cleaning import clean_records
-from recallmill.plans.pages import PAGE_KEY, only_pages, page_records, page_sizes, unreadable_pages
+from recallmill.plans.pages import (
+    PAGE_KEY,
+    flatten_pages,
+    only_pages,
+    parse_pages,
+    unreadable_pages,
+)
 from recallmill.schemas import INT, LONG, RECALLS, TEXT, TEXT_COLUMNS, struct_of
 from recallmill.sources.keyed_table import KeyedTable
 from recallmill.sources.lookups import Lookups
-from recallmill.sources.tables import table_path, write_table
-from recallmill.sources.versions import Versions
+from recallmill.sources.scratch import materialize
 from recallmill.streaming.job import StreamJob
 
 PAGE_NAMES = struct_of(pull_id=LONG, file_name=TEXT)
@@ -31,30 +36,25 @@ class PageCleaner(StreamJob):
     def __init__(self, files: DataFrame, lookups: Lookups, output_dir: str) -> None:
         super().__init__(files, output_dir)
         self._lookups = lookups
-        self._batches = Versions(self.spark, f"{output_dir}/batches")
+        self._recalls = KeyedTable(self.spark, f"{output_dir}/recalls", PAGE_FACTS, keys=[])
+        self._unreadable = KeyedTable(self.spark, f"{output_dir}/unreadable", PAGE_NAMES, PAGE_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch's records and unreadable pages together, unless that was done before."""
-        label = f"batch-{batch_id}"
-        last = next(self._batches.published(), None)
-        if last and last.label == label:
+        """Parse the batch once and append its records, unless the table's mark says it has them."""
+        if self._recalls.versions.label() == str(batch_id):
             return
-        recalls = clean_records(page_records(batch, TEXT_COLUMNS), self._lookups, PAGE_FACTS.names)
-        with self._batches.publish(label) as folder:
-            write_table(recalls, folder, "recalls")
-            write_table(unreadable_pages(page_sizes(batch)), folder, "unreadable_pages")
+        pages = materialize(parse_pages(batch, TEXT_COLUMNS))
+        self._unreadable.upsert(unreadable_pages(pages))
+        recalls = clean_records(flatten_pages(pages), self._lookups, PAGE_FACTS.names)
+        self._recalls.upsert(recalls, label=str(batch_id))
 
     def result(self) -> DataFrame:
         """The cleaned records of all pages so far."""
-        return self._appended("recalls", PAGE_FACTS)
+        return self._recalls.read()
 
     def unreadable(self) -> DataFrame:
         """The pages that were set aside so far."""
-        return self._appended("unreadable_pages", PAGE_NAMES)
-
-    def _appended(self, name: str, schema: StructType) -> DataFrame:
-        folders = map(self._batches.path, self._batches.published())
-        return self.spark.read.schema(schema).parquet(*(table_path(path, name) for path in folders))
+        return self._unreadable.read()
 
 
 class PullTracker(StreamJob):
@@ -71,7 +71,9 @@ class PullTracker(StreamJob):
             F.bool_or("is_page").alias("arrived"), F.bool_or(~F.col("is_page")).alias("listed")
         )
         super().__init__(changes, output_dir)
-        self._files = KeyedTable(self.spark, f"{output_dir}/files", changes.schema, PAGE_KEY)
+        self._files = KeyedTable(
+            self.spark, f"{output_dir}/files", changes.schema, PAGE_KEY, bucket_by=["pull_id"]
+        )
         self._pulls = KeyedTable(self.spark, f"{output_dir}/pulls", PULL_STATES, ["pull_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from recallmill.functions.keywords import categorize
 from recallmill.functions.labels import is_class_i
+from recallmill.operators.joins import lookup_join
 from recallmill.operators.ordering import latest_per_key
+from recallmill.operators.shaping import no_rows, union_all
 from recallmill.plans.cleaning import null_missing_tokens
 from recallmill.plans.updates import VERSION_ORDER, numbered
 from recallmill.schemas import LONG, TEXT, TIME, struct_of
 from recallmill.sources.keyed_table import KeyedTable
 from recallmill.sources.lookups import Lookups
+from recallmill.sources.scratch import materialize
+from recallmill.sources.tables import read_table, write_table
+from recallmill.sources.versions import Versions
 from recallmill.streaming.job import StreamJob
 from recallmill.vocabulary import OTHER, TERMINATED
 
@@ -27,24 +32,52 @@ class StatusCounts(StreamJob):
         versions = numbered(updates, tokens).select(*key, *VERSION_ORDER, *CELL)
         changes = null_missing_tokens(latest_per_key(versions, key, VERSION_ORDER), tokens)
         super().__init__(changes, output_dir)
-        self._recalls = KeyedTable(self.spark, f"{output_dir}/recalls", changes.schema, key)
-        self._counts = KeyedTable(self.spark, f"{output_dir}/counts", CELL_COUNTS, CELL)
+        self._recalls = KeyedTable(self.spark, f"{output_dir}/recalls", changes.schema, key, key)
+        self._counts = Versions(self.spark, f"{output_dir}/counts")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Note the recalls' newest versions and count again.
+        """Move the batch's recalls out of the cells that they were counted in and into their new ones.
 
-        A cell's latest time cannot be adjusted when the recall that set it moves out, so the cells
-        are counted from the narrow table of current versions.
+        The counts are labelled with the version of the recalls that they show, so a repeated batch
+        moves nothing twice. Other recalls are read only for a cell whose latest recall has left.
         """
-        self._recalls.upsert(batch)
-        cells = self._recalls.read().groupBy(*CELL)
-        self._counts.replace_all(
-            cells.agg(F.count("*").alias("recalls"), F.max("seen_at").alias("latest_seen_at"))
-        )
+        arriving, counted = self._recalls.upsert(batch), int(self._counts.label() or 0)
+        leaving = self._recalls.rows_for(arriving.select("recall_number"), counted)
+        cells = materialize(_moved(self.result(), leaving, arriving))
+        unsure = cells.where(F.col("latest_seen_at").isNull())
+        if not unsure.isEmpty():
+            cells = cells.dropna(subset="latest_seen_at").union(self._recount(unsure))
+        with self._counts.publish(str(self._recalls.versions.latest())) as folder:
+            write_table(cells, folder, "cells")
 
     def result(self) -> DataFrame:
         """The recalls now in each status and class, and when the latest of them was seen."""
-        return self._counts.read()
+        if folder := self._counts.current():
+            return read_table(self.spark, folder, "cells", CELL_COUNTS)
+        return no_rows(self.spark, CELL_COUNTS)
+
+    def _recount(self, cells: DataFrame) -> DataFrame:
+        cell = F.struct(*CELL).alias("cell")
+        recalls = self._recalls.read().select(cell, "seen_at")
+        members = lookup_join(recalls, cells.select(cell), ["cell"], "left_semi")
+        return members.select("cell.*", "seen_at").groupBy(*CELL).agg(F.count("*"), F.max("seen_at"))
+
+
+def _moved(cells: DataFrame, leaving: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The cells after a move. The latest time is null where it may have left with its recall."""
+    seen_at = F.col("seen_at")
+    moves = [
+        leaving.select(*CELL, F.lit(-1).alias("recalls"), seen_at.alias("left")),
+        arriving.select(*CELL, F.lit(1).alias("recalls"), seen_at.alias("came")),
+    ]
+    held, left, came = F.max("latest_seen_at"), F.max("left"), F.max("came")
+    latest = F.when(left.isNull() | (left < held) | (came >= held), F.greatest(held, came))
+    return (
+        union_all([cells, *moves])
+        .groupBy(*CELL)
+        .agg(F.sum("recalls").alias("recalls"), latest.alias("latest_seen_at"))
+        .where(F.col("recalls") > 0)
+    )
 
 
 class WeeklyUpdates(StreamJob):

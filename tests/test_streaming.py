@@ -11,7 +11,9 @@ from recallmill.queries import live
 from recallmill.queries.cross_checks import duckdb_sql
 from recallmill.queries.data import RecallData
 from recallmill.sources.versions import Versions
+from recallmill.streaming import dashboard
 from recallmill.streaming.pages import PageCleaner
+from recallmill.streaming.updates import StatusCounts
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, rows
 from tests.tables import append_rows, manifest, page, records, update, varying
@@ -76,6 +78,39 @@ def test_a_newer_version_empties_a_cell_and_a_late_one_does_not(spark, make_data
         assert rows(counts, "status", "recalls") == [("Terminated", 1)]
 
 
+def test_a_cell_is_counted_again_only_if_its_latest_recall_leaves(
+    spark, make_data, output_dir, stop_once
+):
+    def counts_after(*versions):
+        append_rows(folder, "recall_updates", list(versions))
+        counts = live.stream_current_status_counts(spark, folder, output_dir)
+        return rows(counts.selectExpr("status", "recalls", "day(latest_seen_at)"))
+
+    folder = make_data()
+    stop_once(StatusCounts, "_recount")
+    counts_after(*(update(day, f"R-{day}", day, status="N/A") for day in (1, 2, 3)))
+    assert counts_after(update(4, "R-1", 4)) == [(None, 2, 3), ("Terminated", 1, 4)]
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        counts_after(update(5, "R-3", 5))
+    assert counts_after() == [(None, 1, 2), ("Terminated", 2, 5)]
+
+
+def test_the_live_dashboard_forgets_replaced_versions_across_a_stop(
+    spark, make_data, output_dir, stop_once
+):
+    tables = awkward_tables(seed=3)
+    feed = tables["recall_updates"]
+    folder = make_data(**{**tables, "recall_updates": feed[::2]})
+    stop_once(dashboard, "write_payload", call=2)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        live.stream_live_dashboard(spark, folder, output_dir)
+    assert Versions(spark, f"{output_dir}/dashboard").latest() == 1
+
+    append_rows(folder, "recall_updates", feed[1::2])
+    leaves = live.stream_live_dashboard(spark, folder, output_dir)
+    assert_matches_sql(leaves, folder, duckdb_sql("stream_live_dashboard"))
+
+
 def test_a_file_that_is_copied_in_with_an_old_date_still_counts(spark, make_data, output_dir):
     folder = make_data(recall_updates=[update(1, "R-1", 20)])
     live.stream_weekly_updates(spark, folder, output_dir)
