@@ -2,16 +2,16 @@
 
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from recallmill.plans import paging
-from recallmill.schemas import API_RESPONSES, INT, LONG, PULL_MANIFESTS, TEXT, struct_of
+from recallmill.schemas import INT, LONG, PULL_MANIFESTS, TEXT, struct_of
 from recallmill.sources.keyed_table import KeyedTable
 from recallmill.sources.pulls import Pulls
 from recallmill.sources.scratch import materialize
-from recallmill.sources.service import ID_STRIDE, RecallService
+from recallmill.sources.service import ID_STRIDE, LIVE_RESPONSES, RecallService
 from recallmill.vocabulary import MAX_PAGES_PER_RANGE, PULL_YEARS
 
 LANDED_PAGES = struct_of(pull_id=LONG, range_year=INT, page_skip=INT, file_name=TEXT, body=TEXT)
@@ -33,12 +33,12 @@ class Landing(Pulls):
         self._pages = KeyedTable(spark, f"{root}/pages", LANDED_PAGES, ["pull_id", "range_year"])
         self._manifests = KeyedTable(spark, f"{root}/manifests", PULL_MANIFESTS, ["pull_id"])
         self._walks = KeyedTable(spark, f"{root}/ranges", WALKS, paging.RANGE_KEY)
-        self._log = KeyedTable(spark, f"{root}/responses", API_RESPONSES, ["response_id"])
+        self._log = KeyedTable(spark, f"{root}/responses", LIVE_RESPONSES, ["response_id"])
 
     def land(
         self,
         responses: DataFrame,
-        source_url: str,
+        source_url: str | Column,
         years: range = PULL_YEARS,
         max_pages: int = MAX_PAGES_PER_RANGE,
     ) -> None:

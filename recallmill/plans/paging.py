@@ -29,7 +29,9 @@ def walk_ranges(
     """Follow each run's years page by page until the first reason to stop.
 
     Gives one row per run and year with ``stop_reason``, ``run_ok`` and ``landed``, the list of
-    ``(response_id, file_name, records)`` of the pages to keep.
+    ``(response_id, file_name, records)`` of the pages to keep. Live responses may have a column
+    ``continued``, which is set in a year that was split into date ranges and is true where the year
+    goes on after a short page or the cap.
     """
     asked = responses.select("run_id").distinct()
     asked = asked.withColumn("range_year", F.explode(F.lit(list(years))))
@@ -57,15 +59,9 @@ def walk_ranges(
     )
 
 
-def _steps(responses: DataFrame, max_pages: int) -> DataFrame:
-    """The latest attempt at each of the ``max_pages`` offsets that a year's walk can visit."""
-    status, skip, body = F.col("http_status"), F.col("page_skip"), F.col("body")
-    records, page_size = F.col("records"), F.col("page_size")
-    page_sizes = (
-        responses.where(skip == 0)
-        .groupBy(*RANGE_KEY)
-        .agg(F.max_by("page_limit", "response_id").cast("bigint").alias("page_size"))
-    )
+def _with_verdicts(responses: DataFrame) -> DataFrame:
+    """Add each answer's ``records`` and, unless it is a page worth keeping, its ``refusal``."""
+    status, body, records = F.col("http_status"), F.col("body"), F.col("records")
     refusal = first_case(
         [
             (status == 404, "not_found"),
@@ -75,22 +71,37 @@ def _steps(responses: DataFrame, max_pages: int) -> DataFrame:
         ],
         "empty",
     )
+    return responses.withColumn("records", result_count(body)).withColumn("refusal", refusal)
+
+
+def _steps(responses: DataFrame, max_pages: int) -> DataFrame:
+    """The latest attempt at each of the offsets that a year's walk can visit."""
+    skip, records, page_size = F.col("page_skip"), F.col("records"), F.col("page_size")
+    if "continued" not in responses.columns:
+        responses = responses.withColumn("continued", F.lit(None).cast("boolean"))
+    continued = F.col("continued")
+    page_sizes = (
+        responses.where(skip == 0)
+        .groupBy(*RANGE_KEY)
+        .agg(F.max_by("page_limit", "response_id").cast("bigint").alias("page_size"))
+    )
     # Bodies are reduced to a verdict and a count before anything is shuffled.
-    verdicts = responses.withColumn("records", result_count(body)).select(
-        *RANGE_KEY, skip, "response_id", records, refusal.alias("refusal")
+    verdicts = _with_verdicts(responses).select(
+        *RANGE_KEY, skip, "response_id", records, "refusal", continued
     )
     on_walk = (
         lookup_join(verdicts, page_sizes, RANGE_KEY, "inner")
         .where(F.try_mod(skip, page_size) == 0)
-        .where(skip.between(0, page_size * (max_pages - 1)))
+        .where(skip.between(0, page_size * (max_pages - 1)) | continued.isNotNull())
         .withColumn("step", F.try_divide(skip, page_size).cast("int"))
     )
     refused = F.col("refusal").isNotNull()
     stop = first_case(
         [
             (refused, F.col("refusal")),
+            (continued, None),
             (records < page_size, "short"),
-            (F.col("step") == max_pages - 1, "cap"),
+            (F.col("step") >= max_pages - 1, "cap"),
         ]
     )
     page = F.struct("response_id", page_name(F.col("range_year"), skip).alias("file_name"), records)
@@ -124,17 +135,22 @@ def landed_pages(responses: DataFrame, walks: DataFrame) -> DataFrame:
 def _reported_total() -> Column:
     """Over a run's responses, the total in the last good answer to its opening request."""
     opening = F.col("range_year").isNull() & F.col("http_status").between(200, 299)
-    reported = F.when(opening, F.get_json_object("body", "$.meta.results.total").try_cast("bigint"))
-    return F.max_by(reported, F.when(opening, F.col("response_id")))
+    body = F.col("body")
+    reported = F.when(
+        opening & whole_object(body, StructType()).isNotNull(),
+        F.get_json_object(body, "$.meta.results.total").try_cast("bigint"),
+    )
+    return F.max_by(reported, F.when(reported.isNotNull(), F.col("response_id")))
 
 
 def run_health(responses: DataFrame, walks: DataFrame) -> DataFrame:
-    """Per run: the requests that failed, the years left incomplete and the records it lacks."""
-    status = F.col("http_status")
-    answered = F.coalesce(status.between(200, 299) | (status == 404), F.lit(False))
-    requests = responses.groupBy("run_id").agg(
+    """Per run: the requests that failed, the years left incomplete and the records it lacks.
+
+    A request has failed if it was not answered, was refused, or brought no whole JSON object.
+    """
+    requests = _with_verdicts(responses).groupBy("run_id").agg(
         F.count("*").alias("requests"),
-        F.count_if(~answered).alias("failed_requests"),
+        F.count_if(F.col("refusal").eqNullSafe("error")).alias("failed_requests"),
         _reported_total().alias("reported_total"),
     )
     years = range_summary(walks).groupBy("run_id")
@@ -146,7 +162,12 @@ def run_health(responses: DataFrame, walks: DataFrame) -> DataFrame:
     return requests.join(landed, "run_id").withColumn("shortfall", shortfall)
 
 
-def run_manifests(responses: DataFrame, walks: DataFrame, source_url: str) -> DataFrame:
+def recorded_source(recording: str) -> Column:
+    """A source of its own for each run of a recording, which does not say what endpoint it asked."""
+    return F.concat(F.lit(f"{recording}#run-"), F.col("run_id").cast("string"))
+
+
+def run_manifests(responses: DataFrame, walks: DataFrame, source_url: str | Column) -> DataFrame:
     """A manifest for each run whose years are all complete."""
     runs = responses.groupBy("run_id").agg(
         F.lit(source_url).alias("source_url"),

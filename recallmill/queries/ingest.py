@@ -20,7 +20,7 @@ def extract_recall_pages(
     """Land the pages of recorded runs, and tell per run and year what landed and why it stopped."""
     landing = Landing(spark, output_dir or scratch_folder(spark))
     responses = read_table(spark, data_dir, "api_responses")
-    landing.land(responses, table_path(data_dir, "api_responses"), years)
+    landing.land(responses, paging.recorded_source(table_path(data_dir, "api_responses")), years)
     return landing.ranges()
 
 

@@ -1,10 +1,16 @@
-WITH requests AS (
+WITH answers AS (
+    SELECT *,
+        http_status BETWEEN 200 AND 299
+            AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT' AS is_whole,
+        try((body ->> '$.meta.results.total')::BIGINT) AS total
+    FROM api_responses
+),
+requests AS (
     SELECT run_id, count(*) AS requests,
-        count(*) FILTER ((http_status BETWEEN 200 AND 299 OR http_status = 404) IS NOT TRUE)
-            AS failed_requests,
-        last(try((body ->> '$.meta.results.total')::BIGINT) ORDER BY response_id)
-            FILTER (range_year IS NULL AND http_status BETWEEN 200 AND 299) AS reported_total
-    FROM api_responses GROUP BY ALL
+        count(*) FILTER ((is_whole OR http_status = 404) IS NOT TRUE) AS failed_requests,
+        last(total ORDER BY response_id)
+            FILTER (range_year IS NULL AND is_whole AND total IS NOT NULL) AS reported_total
+    FROM answers GROUP BY ALL
 ),
 landed AS (
     SELECT run_id, sum(records)::BIGINT AS landed_records,

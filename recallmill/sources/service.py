@@ -4,7 +4,7 @@ import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -13,17 +13,24 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, StructType
 
-from recallmill.schemas import API_RESPONSES
+from recallmill.schemas import API_RESPONSES, struct_of
 from recallmill.vocabulary import MAX_PAGES_PER_RANGE, PAGE_SIZE, PULL_YEARS
 
-# The service's syntax for an inclusive range of initiation years.
-YEAR_SEARCH = "recall_initiation_date:[{first:04d}0101 TO {last:04d}1231]"
+# The service's syntax for an inclusive range of initiation dates.
+DATE_SEARCH = "recall_initiation_date:[{first} TO {last}]"
+EARLIEST_DAY = "00000101"
 
 # Room in a response id for the year and for the requests of that year.
-ID_STRIDE = 10_000
+ID_STRIDE = 1_000_000
+
+# In a year that was split, ``page_skip`` counts on through its ranges, and ``continued`` says
+# whether the year goes on after this page.
+LIVE_RESPONSES = StructType([*API_RESPONSES, *struct_of(continued=BooleanType())])
 
 Answer = tuple[int | None, str | None]
+Days = tuple[date, date]
 
 
 def http_get(url: str, timeout_seconds: float = 30) -> Answer:
@@ -42,7 +49,8 @@ class RecallService:
     """How to ask one endpoint for its records.
 
     With ``open_ended``, the first and last year also take in all earlier and later dates, which
-    brings in the records whose year was mistyped.
+    brings in the records whose year was mistyped. A year with more records than the offset cap
+    allows is halved into date ranges until each fits; only a single day over the cap cannot land.
     """
 
     url: str
@@ -61,7 +69,7 @@ class RecallService:
 
         A later ``fetch`` gives higher response ids. A retried task simply asks for its year again.
         """
-        schema = to_arrow_schema(API_RESPONSES)
+        schema = to_arrow_schema(LIVE_RESPONSES)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for year in (years[place] for batch in batches for place in batch["id"].to_pylist()):
@@ -70,35 +78,64 @@ class RecallService:
                     ids = {"response_id": response_id, "run_id": run_id, "range_year": year}
                     yield pa.RecordBatch.from_pylist([ids | answer], schema)
 
-        return spark.range(len(years), numPartitions=len(years)).mapInArrow(ask, API_RESPONSES)
+        return spark.range(len(years), numPartitions=len(years)).mapInArrow(ask, LIVE_RESPONSES)
 
     def _page_through(self, year: int | None) -> Iterator[dict]:
-        pages = failures = 0
-        while pages < (self.max_pages if year else 1) and failures < self.attempts:
-            skip = pages * self.page_size
-            status, body = self.transport(self._request_url(year, skip))
+        """The answers for one year. One that lands nothing is replaced by the next at its offset."""
+        ranges, was_split = [self._days_of(year) if year else None], False
+        landed = pages = failures = 0
+        while ranges and failures < self.attempts:
+            status, body = self.transport(self._request_url(ranges[0], pages * self.page_size))
+            records, skip = _records_in(status, body), landed * self.page_size
+            failures = failures + 1 if records is None else 0
+            if records and year and not pages and self._must_split(ranges[0], body):
+                ranges[:1], was_split = _halves(ranges[0]), True
+            elif records is not None:
+                landed, pages = landed + bool(records), pages + 1
+                is_full, was_refused = records >= self.page_size, status >= 300 and status != 404
+                if not year or was_refused or (is_full and pages == self.max_pages):
+                    ranges = []
+                elif not is_full:
+                    ranges, pages = ranges[1:], 0
             yield {
                 "page_skip": skip,
                 "page_limit": self.page_size,
                 "http_status": status,
                 "received_at": datetime.now(UTC).replace(tzinfo=None),
                 "body": body,
+                "continued": bool(ranges) if was_split else None,
             }
-            records = _records_in(status, body)
-            if records is not None and records < self.page_size:
-                return
-            pages, failures = (pages, failures + 1) if records is None else (pages + 1, 0)
-            time.sleep(self.pause_seconds * 4**failures)
-
-    def _request_url(self, year: int | None, skip: int) -> str:
+            if ranges:
+                time.sleep(self.pause_seconds * 4**failures)
+
+    def _days_of(self, year: int) -> Days:
+        first = date.min if self.open_ended and year == self.years[0] else date(year, 1, 1)
+        last = date.max if self.open_ended and year == self.years[-1] else date(year, 12, 31)
+        return first, last
+
+    def _must_split(self, days: Days, first_page: str) -> bool:
+        """Whether the range has several days and reports enough records to fill its last page."""
+        try:
+            total = int(json.loads(first_page)["meta"]["results"]["total"])
+        except (KeyError, TypeError, ValueError):
+            return False
+        return days[0] < days[1] and total >= self.max_pages * self.page_size
+
+    def _request_url(self, days: Days | None, skip: int) -> str:
         query = {"limit": self.page_size, "skip": skip}
-        if year:
-            first = 0 if self.open_ended and year == self.years[0] else year
-            last = 9999 if self.open_ended and year == self.years[-1] else year
-            query["search"] = YEAR_SEARCH.format(first=first, last=last)
+        if days:
+            first, last = (day.isoformat().replace("-", "") for day in days)
+            first = EARLIEST_DAY if days[0] == date.min else first
+            query["search"] = DATE_SEARCH.format(first=first, last=last)
         return f"{self.url}{'&' if '?' in self.url else '?'}{urlencode(query)}"
 
 
+def _halves(days: Days) -> list[Days]:
+    first, last = days
+    middle = first + timedelta(days=(last - first).days // 2)
+    return [(first, middle), (middle + timedelta(days=1), last)]
+
+
 def _records_in(status: int | None, body: str | None) -> int | None:
     """How many records an answer holds, or null if it is worth asking again."""
     if status is None or status == 429 or status >= 500:

@@ -1,6 +1,7 @@
 """Pulling the service and landing its pages."""
 
 import io
+import json
 from datetime import datetime
 from urllib.error import HTTPError
 
@@ -53,7 +54,20 @@ def test_open_ended_ranges_bring_in_a_mistyped_year(spark, tmp_path, output_dir)
     assert rows(landing.ranges(), "range_year", "records") == [(2019, 1), (2020, 3), (2021, 4)]
 
 
-def test_a_year_over_the_offset_cap_costs_the_run_its_manifest(spark, tmp_path, output_dir):
+@pytest.mark.parametrize("open_ended", [False, True])
+def test_a_year_over_the_offset_cap_lands_whole_in_date_ranges(
+    spark, tmp_path, output_dir, open_ended
+):
+    days = [f"2021{month:02d}{day:02d}" for month in range(1, 8) for day in (1, 2, 2)]
+    landing = Landing(spark, output_dir)
+    landing.pull(small_service(FakeService(days, tmp_path, 1), open_ended=open_ended), run_id=1)
+    pages = rows(landing.files(), "file_name", "body")
+    landed = [record for _, body in pages for record in json.loads(body)["results"]]
+    assert [record["recall_initiation_date"] for record in landed] == days
+    assert rows(landing.manifests(), "pages") == [([name for name, _ in pages],)]
+
+
+def test_a_single_day_over_the_offset_cap_costs_the_run_its_manifest(spark, tmp_path, output_dir):
     landing = Landing(spark, output_dir)
     landing.pull(small_service(FakeService(["20200101"] * 7, tmp_path)), run_id=1)
     failed = landing.failed_ranges()
