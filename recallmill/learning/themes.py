@@ -1,40 +1,39 @@
 """Cluster the reasons that no keyword rule catches, to suggest new cause categories."""
 
-import numpy as np
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallmill.functions.labels import is_present
 from recallmill.functions.picks import leader
 from recallmill.functions.text import words
+from recallmill.learning.features import term_hasher
+from recallmill.operators.joins import lookup_join
 from recallmill.operators.ordering import ranked
-from recallmill.operators.shaping import union_all
-from recallmill.plans.rule_tuning import REASON, keyword_candidates
+from recallmill.plans.rule_tuning import REASON
 from recallmill.sources.scratch import materialize
 
-VOCABULARY_SIZE = 2000
 TYPICAL_WORDS = 6
 
 
-def find_themes(reasons: DataFrame, themes: int = 40, seed: int = 0) -> DataFrame:
+def find_themes(
+    reasons: DataFrame, missing_tokens: Sequence[str], themes: int = 40, seed: int = 0
+) -> DataFrame:
     """Up to ``themes`` themes among the unclassified ``distinct_reasons``, largest first.
 
-    Texts are compared only on the words that are typical of unclassified reasons, which leaves
-    out product names and stock sentences. Texts without any such word make up one more row,
-    without typical words, so that every unclassified recall is counted.
+    Texts are compared on all the words that are typical of unclassified reasons, however rare,
+    which leaves out product names and stock sentences. Placeholders and texts without any such word
+    make up one more row, without typical words, so that every unclassified recall is counted.
     """
-    reasons = materialize(reasons)
-    # Each text has one vote on the vocabulary, or the largest event would choose it.
-    votes = reasons.withColumn("rows", F.lit(1))
-    candidates = keyword_candidates(votes, VOCABULARY_SIZE, with_pairs=False)
-    vocabulary = sorted(row.phrase for row in candidates.collect())
-
+    reasons = materialize(reasons.withColumn("text_id", F.monotonically_increasing_id()))
+    described = materialize(_telling_words(reasons.where(is_present(REASON, missing_tokens))))
     texts = reasons.where("unclassified")
-    if vocabulary:
-        named = _with_typical_words(texts, vocabulary, themes, seed)
-    else:
+    if described.isEmpty():
         named = texts.withColumn("typical_words", F.lit(None).cast("string"))
+    else:
+        named = texts.join(_typical_words(described, themes, seed), "text_id", "left")
     summary = (
         named.groupBy("typical_words")
         .agg(
@@ -50,27 +49,37 @@ def find_themes(reasons: DataFrame, themes: int = 40, seed: int = 0) -> DataFram
     )
 
 
-def _with_typical_words(
-    texts: DataFrame, vocabulary: list[str], themes: int, seed: int
-) -> DataFrame:
-    """Cluster ``texts`` by the angle between them, and give each its cluster's heaviest words."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    texts = vectorizer.transform(texts.withColumn("words", words(F.col(REASON))))
-    vectors = materialize(texts.select(REASON, "rows", "features"))
-    has_direction = F.size(F.unwrap_udt("features")["values"]) > 0
+def _telling_words(reasons: DataFrame) -> DataFrame:
+    """The ``terms`` of each unclassified text that has words used mostly by such texts.
 
-    learner = KMeans(k=themes, distanceMeasure="cosine", initSteps=5, maxIter=15, seed=seed)
-    model = learner.fit(vectors.where(has_direction))
-    names = F.lit([_heaviest_words(centre, vocabulary) for centre in model.clusterCenters()])
-    clustered = model.transform(vectors.where(has_direction))
-    named = clustered.withColumn("typical_words", F.get(names, F.col("prediction")))
-    return union_all([named, vectors.where(~has_direction)])
+    Each text has one vote on a word, or the largest event would choose them.
+    """
+    word = F.explode(F.array_distinct(words(F.col(REASON)))).alias("word")
+    uses = reasons.select("text_id", "unclassified", word)
+    votes = uses.groupBy("word").agg(F.avg(F.col("unclassified").cast("int")).alias("share"))
+    telling = materialize(votes.where(F.col("share") >= 0.5).select("word"))
+    used = lookup_join(uses.where("unclassified"), telling, ["word"], "left_semi")
+    return used.groupBy("text_id").agg(F.collect_list("word").alias("terms"))
 
 
-def _heaviest_words(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """The words that most texts of a cluster share.
+def _typical_words(described: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Cluster the texts by the angle between them, and give each its cluster's commonest words.
 
-    They are listed by name, so that clusters which split one theme get the same list and merge.
+    The words are listed by name, so that clusters which split one theme get the same list and merge.
     """
-    heavy = np.argsort(-centre, kind="stable")[: np.sum(centre >= centre.max() / 2)]
-    return ", ".join(sorted(vocabulary[place] for place in heavy[:TYPICAL_WORDS]))
+    vectors = term_hasher().transform(described)
+    learner = KMeans(k=themes, distanceMeasure="cosine", initSteps=5, maxIter=15, seed=seed)
+    clustered = materialize(learner.fit(vectors).transform(vectors).drop("features"))
+    commonest_first = Window.partitionBy("prediction").orderBy(F.desc("count"), "word")
+    names = materialize(
+        clustered.select("prediction", F.explode("terms").alias("word"))
+        .groupBy("prediction", "word")
+        .count()
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= TYPICAL_WORDS)
+        .withColumn("most", F.first("count").over(commonest_first))
+        .where(2 * F.col("count") >= F.col("most"))
+        .groupBy("prediction")
+        .agg(F.array_join(F.sort_array(F.collect_list("word")), ", ").alias("typical_words"))
+    )
+    return lookup_join(clustered, names, ["prediction"]).select("text_id", "typical_words")

@@ -58,7 +58,7 @@ def reclassification(
 
 
 def reviewed_labels(reviews: DataFrame) -> DataFrame:
-    """``(record_seq, label)``: each record's cause according to its latest decided review."""
+    """``(record_seq, label)``: each record's category according to its latest decided review."""
     latest = latest_per_key(reviews.dropna(subset="category"), ["record_seq"], ["review_id"])
     return latest.select("record_seq", F.col("category").alias("label"))
 
@@ -88,7 +88,7 @@ def distinct_reasons(raw: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
     return _texts(raw).select(REASON, "rows", unclassified.alias("unclassified"))
 
 
-def keyword_candidates(reasons: DataFrame, top: int = 100, with_pairs: bool = True) -> DataFrame:
+def keyword_candidates(reasons: DataFrame, top: int = 100) -> DataFrame:
     """The commonest words and word pairs with at least half of their uses in unclassified rows.
 
     ``reasons`` are ``distinct_reasons``; a phrase counts once per row.
@@ -96,7 +96,7 @@ def keyword_candidates(reasons: DataFrame, top: int = 100, with_pairs: bool = Tr
     other_rows = F.when(F.col("unclassified"), F.col("rows")).otherwise(0)
     typical = (
         reasons.select(words(F.col(REASON)).alias("words"), "rows", other_rows.alias("other_rows"))
-        .withColumn("phrase", F.explode(phrases(F.col("words")) if with_pairs else "words"))
+        .withColumn("phrase", F.explode(phrases(F.col("words"))))
         .groupBy("phrase")
         .agg(F.sum("other_rows").alias("other_rows"), F.sum("rows").alias("all_rows"))
         .where(F.col("other_rows") * 2 >= F.col("all_rows"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recallmill.learning import causes, duration, severity, themes
+from recallmill.learning import causes, duration, foods, severity, themes
 from recallmill.plans.rule_tuning import distinct_reasons
 from recallmill.queries.data import RecallData
 from recallmill.sources.scratch import scratch_folder
@@ -17,6 +17,14 @@ def learn_reason_category(
     return causes.learn_and_label(data.raw, reviews, data.lookups.reason_rules, output_dir)
 
 
+def learn_food_category(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn the kind of food from reviewed product descriptions, and label all recalls."""
+    data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
+    return foods.learn_and_label(data.raw, data.table("product_reviews"), output_dir)
+
+
 def predict_recall_class(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,4 +45,5 @@ def predict_days_to_termination(
 def cluster_other_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes among the reasons that no rule catches, with typical words and examples."""
     data = RecallData(spark, data_dir)
-    return themes.find_themes(distinct_reasons(data.raw, data.lookups.reason_rules))
+    reasons = distinct_reasons(data.raw, data.lookups.reason_rules)
+    return themes.find_themes(reasons, data.lookups.missing_tokens)

@@ -1,13 +1,15 @@
 """The models: quality on held-out events, no leak from test rows, and reuse without training."""
 
 import json
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes
 
 from recallmill.learning import causes, duration, severity
-from recallmill.learning.training import load_model
+from recallmill.learning.training import fit_classifier, load_model
 from recallmill.queries import models
 from recallmill.queries.data import RecallData
 from tests.awkward import awkward_tables
@@ -140,3 +142,22 @@ def test_themes_account_for_every_unclassified_recall(spark, make_data, reasons)
     folder = make_data(raw_recalls=records(*varying("reason_for_recall", reasons)))
     counted = sum(row.recalls for row in models.cluster_other_reasons(spark, folder).collect())
     assert counted == len(reasons) - reasons.count("Listeria")
+
+
+def test_every_telling_word_is_clustered_and_placeholders_form_no_theme(spark, make_data):
+    one_word_reasons = ["q" + "".join(letters) for letters in product("abcdefghijklmn", repeat=3)]
+    reasons = [*one_word_reasons, "None", "N/A", "", None]
+    folder = make_data(raw_recalls=records(*varying("reason_for_recall", reasons)))
+    recalls = dict(rows(models.cluster_other_reasons(spark, folder), "typical_words", "recalls"))
+    assert recalls.pop(None) == 4 and sum(recalls.values()) == len(one_word_reasons) > 2600
+
+
+def test_too_many_different_labels_are_refused(spark):
+    labelled = spark.range(4).selectExpr("'text' AS reason_for_recall", "string(id) AS label")
+    with pytest.raises(ValueError, match="more than 3 different labels"):
+        fit_classifier(labelled, causes.INPUTS, NaiveBayes(), max_labels=3)
+
+
+def test_learned_foods_agree_with_the_reviews_of_held_out_events(spark, sample_dir):
+    tests = models.learn_food_category(spark, sample_dir).where("split = 'test'").collect()
+    assert np.mean([row.predicted_food == row.label for row in tests]) > 0.75
