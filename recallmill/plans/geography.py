@@ -1,8 +1,9 @@
 """Where recalls come from and go to, and how much of the raw state field can be trusted."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.labels import first_case, is_present
@@ -17,6 +18,10 @@ from recallmill.vocabulary import BLANK_VALUES, UNITED_STATES, UNITED_STATES_SPE
 NATIONWIDE = r"(?i)\bnation[ -]?wide\b|\bnationally\b|\ball (50 )?states\b"
 EVERYWHERE = "*"
 
+# Postal codes that are everyday words too, and the way of writing the capital that names a state.
+WORD_LIKE_CODES = "IN|OR|ME|OK|HI"
+CAPITAL = r"(?i)\bwashington,? d\.?c\b"
+
 
 def state_kinds(raw: DataFrame, state_codes: Sequence[str]) -> DataFrame:
     """Rows, distinct values and rows abroad for valid codes, blanks and other text."""
@@ -63,14 +68,31 @@ def state_mapping(raw: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def named_states(text: Column, state_names: Mapping[str, str]) -> Column:
+    """The distinct codes of the states that ``text`` names in any case, or gives in two capitals.
+
+    The longest name wins, so West Virginia is not Virginia. A code that is a word too counts only
+    if it leads on to another code in a list, or touches no capitals but AND and ONLY.
+    """
+    code_of = {name.lower(): code for code, name in state_names.items()}
+    names = "|".join(map(re.escape, sorted(code_of, key=len, reverse=True))) or "(?!)"
+    plain_code = rf"(?!{WORD_LIKE_CODES})[A-Z]{{2}}"
+    listed = r"[A-Z]{2}(?=(?: ?[,;/&] ?| AND )[A-Z]{2}\b)"
+    apart = r"(?:(?<![A-Z] )|(?<=\bAND )|(?<=\bONLY ))[A-Z]{2}(?! (?!AND\b|ONLY\b)[A-Z0-9])"
+    tidy = F.regexp_replace(F.regexp_replace(text, r"\s+", " "), CAPITAL, "DC")
+    found = F.regexp_extract_all(tidy, F.lit(rf"\b((?i:{names})|{plain_code}|{listed}|{apart})\b"))
+    codes = F.map_from_arrays(F.lit(["", *code_of]), F.lit(["", *code_of.values()]))
+    return F.array_distinct(F.transform(found, lambda one: F.coalesce(codes[F.lower(one)], one)))
+
+
 def reach_by_state(recalls: DataFrame, lookups: Lookups) -> DataFrame:
     """Per state, the recalls of firms seated there beside the recalls whose products went there.
 
     The map shows where firms sit, not who was exposed. A distribution pattern names a state by its
-    postal code in capitals, unless it says that the product went out nationwide.
+    name or postal code, unless it says that the product went out nationwide.
     """
     pattern = F.coalesce("distribution_pattern", F.lit(""))
-    codes = F.array_distinct(F.regexp_extract_all(pattern, F.lit(r"\b[A-Z]{2}\b"), 0))
+    codes = named_states(pattern, lookups.state_names)
     destinations = F.when(pattern.rlike(NATIONWIDE), F.lit([EVERYWHERE])).otherwise(codes)
     place, seat = F.col("place"), F.col("state")
     was_sent = F.array_contains("destinations", place)
