@@ -33,10 +33,10 @@ def _named_quartiles(rows: DataFrame) -> DataFrame:
     return rows.withColumns(named).drop("quartiles")
 
 
-def quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, ``n`` and the linearly interpolated ``q1``, ``median`` and ``q3``."""
-    groups = counts.groupBy(*keys)
-    return _named_quartiles(groups.agg(F.sum("n").alias("n"), _quartile_list().alias("quartiles")))
+def quartiles(counts: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Per group, ``n``, ``others`` and the linearly interpolated ``q1``, ``median`` and ``q3``."""
+    figures = [F.sum("n").alias("n"), *others, _quartile_list().alias("quartiles")]
+    return _named_quartiles(counts.groupBy(*keys).agg(*figures))
 
 
 def with_fences(rows: DataFrame) -> DataFrame:

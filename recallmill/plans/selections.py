@@ -7,15 +7,18 @@ from ``date_from`` to ``date_to``. A null or empty list and a null bound let eve
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.labels import first_case, is_class_i
 from recallmill.operators.joins import lookup_join
 from recallmill.operators.ordering import number_rows
-from recallmill.operators.shaping import as_rows, complete, domain
-from recallmill.plans.event_sizes import size_histogram
+from recallmill.operators.shaping import as_rows, complete, domain, named_struct, one_row
+from recallmill.plans.breakdowns import RECALL_COUNT, map_measures, severity_cells
+from recallmill.plans.event_sizes import label_sizes, size_histogram
 from recallmill.plans.trends import initiation_year
+from recallmill.schemas import INITIATED, INPUT_TABLES
+from recallmill.sources.scratch import materialize
 
 DateRange = tuple[date | None, date | None]
 
@@ -34,6 +37,10 @@ DETAIL_COLUMNS = (
 TESTED_COLUMNS = {"states": "state", "categories": "reason_category"}
 ANY_VALUE = "*"
 
+# Selections only tell recalls apart by these columns, so views match them against counts.
+FILTERED_COLUMNS = (*TESTED_COLUMNS.values(), INITIATED)
+VIEW_KEY = ("selection_id", "view_name", "label")
+
 
 def initiated_between(first: Column, last: Column) -> Column:
     """Whether a recall was initiated within the bounds; an undated one fails any bound."""
@@ -72,6 +79,26 @@ def select_recalls(recalls: DataFrame, selections: DataFrame) -> DataFrame:
 
 def filtered_views(recalls: DataFrame, selections: DataFrame) -> DataFrame:
     """The map, cause and trend views under each selection. No view is filtered by its own list."""
+    cells = recalls.groupBy(*FILTERED_COLUMNS).agg(F.count("recall_number").alias("recalls"))
+    return _in_views(cells, selections).groupBy(*VIEW_KEY).agg(F.sum("recalls").alias("recalls"))
+
+
+def filtered_severity(recalls: DataFrame, selections: DataFrame) -> DataFrame:
+    """The same views by ``series``: the map in each of its measures, the others split by class."""
+    cells = severity_cells(recalls, *FILTERED_COLUMNS, "classification")
+    is_map, measures = F.col("view_name") == "map", F.col("measures")
+    one_class = F.array(named_struct(key=F.col("class"), value=measures[RECALL_COUNT]))
+    series = F.inline(F.when(is_map, F.map_entries(measures)).otherwise(one_class))
+    return (
+        _in_views(cells, selections)
+        .groupBy(*VIEW_KEY, F.when(~is_map, F.col("classification")).alias("class"))
+        .agg(map_measures())
+        .select(*VIEW_KEY, series.alias("series", "value"))
+    )
+
+
+def _in_views(cells: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each cell under every selection and view that shows it, with its ``label`` there."""
     states, categories = F.col("states"), F.col("categories")
     views = as_rows(
         [
@@ -85,16 +112,8 @@ def filtered_views(recalls: DataFrame, selections: DataFrame) -> DataFrame:
         [(view == "map", F.col("state")), (view == "reason", F.col("reason_category"))],
         initiation_year().cast("string"),
     )
-    # Selections only tell recalls apart by these three columns, so they are matched against counts.
-    cells = recalls.groupBy(*TESTED_COLUMNS.values(), "recall_initiation_date").agg(
-        F.count("recall_number").alias("recalls")
-    )
-    return (
-        select_recalls(cells, selections.select("selection_id", "date_from", "date_to", views))
-        .groupBy("selection_id", "view_name", label.alias("label"))
-        .agg(F.sum("recalls").alias("recalls"))
-        .where(F.col("label").isNotNull())
-    )
+    shown = select_recalls(cells, selections.select("selection_id", "date_from", "date_to", views))
+    return shown.withColumn("label", label).dropna(subset="label")
 
 
 def filtered_size_histograms(
@@ -111,15 +130,47 @@ def selection_details(recalls: DataFrame, selections: DataFrame) -> DataFrame:
     """All recalls behind each selection, numbered newest first; none if nothing was chosen."""
     chosen = selections.where(_restricts("states") | _restricts("categories"))
     rows = select_recalls(recalls, chosen).select("selection_id", "record_seq", *DETAIL_COLUMNS)
-    newest_first = [
-        F.desc_nulls_last("recall_initiation_date"),
-        F.asc_nulls_last("recall_number"),
-        "record_seq",
-    ]
-    numbered = number_rows(rows, ["selection_id"], newest_first, "ordinal")
+    numbered = _newest_first(rows, "selection_id")
     return numbered.select("selection_id", "record_seq", "ordinal", *DETAIL_COLUMNS)
 
 
+def sized_details(recalls: DataFrame, events: DataFrame, selections: DataFrame) -> DataFrame:
+    """``selection_details`` for selections that also have a list of event size ``buckets``.
+
+    Each recall comes with its event's size and callout, which no filter changes. ``bucket_choice``
+    names the list, and ``none`` stands for an empty one.
+    """
+    by_size = _restricts("buckets")
+    choice = F.when(by_size, F.array_join("buckets", ", ")).otherwise("none").alias("bucket_choice")
+    chosen = selections.where(_restricts("states") | _restricts("categories") | by_size)
+    sized = lookup_join(recalls, label_sizes(materialize(events)), ["event_id"])
+    shown = [*DETAIL_COLUMNS, "event_id", "num_recalls", "callout"]
+    # Stored, the rows are not joined again when their order is sampled.
+    rows = materialize(
+        select_recalls(sized, chosen)
+        .where(~by_size | F.array_contains("buckets", F.col("bucket")))
+        .select("selection_id", choice, "record_seq", *shown)
+    )
+    numbered = _newest_first(rows, "selection_id", "bucket_choice")
+    return numbered.select("selection_id", "bucket_choice", "record_seq", "ordinal", *shown)
+
+
+def one_selection(
+    spark: SparkSession, states: Sequence[str], categories: Sequence[str], dates: DateRange
+) -> DataFrame:
+    """A selection that has not been saved, as a table of one row."""
+    fields = INPUT_TABLES["saved_selections"]
+    values = zip(fields, [0, list(states), list(categories), *dates], strict=True)
+    return one_row(spark).select(
+        *(F.lit(value).cast(field.dataType).alias(field.name) for field, value in values)
+    )
+
+
+def _newest_first(rows: DataFrame, *keys: str) -> DataFrame:
+    order = [F.desc_nulls_last(INITIATED), F.asc_nulls_last("recall_number"), "record_seq"]
+    return number_rows(rows, keys, order, "ordinal")
+
+
 def highlighted_trend(
     recalls: DataFrame, states: Sequence[str], categories: Sequence[str]
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.functions.numbers import percent
-from recallmill.operators.distributions import histogram, quartiles
+from recallmill.operators.distributions import QUARTILES, histogram, quartiles
 from recallmill.operators.shaping import as_rows, complete, domain, union_all
 from recallmill.plans.resolution import with_known_course, with_severity_class
 from recallmill.vocabulary import AS_OF, PULL_YEARS, SEVERITY_CLASSES, class_column
@@ -95,7 +95,8 @@ def monthly_backlog(
 def reporting_lags(recalls: DataFrame) -> DataFrame:
     """Per year and class, exact quartiles of the days until a recall was classified and reported.
 
-    Buyers may not hear of a recall before then. Dates before the initiation are left out.
+    Buyers may not hear of a recall before then. Dates before the initiation are only counted, as
+    ``negative_lags``, and a year that no pull asks for is flagged as likely mistyped.
     """
     lags = as_rows(
         {"milestone": name, "days": F.datediff(day, "recall_initiation_date")}
@@ -103,4 +104,48 @@ def reporting_lags(recalls: DataFrame) -> DataFrame:
     )
     keys = ["year", "classification", "milestone"]
     waits = with_severity_class(recalls).select(initiation_year(), "classification", lags)
-    return quartiles(histogram(waits.where(F.col("days") >= 0), keys, F.col("days")), keys)
+    negative = F.when(F.col("value") < 0, F.col("n")).otherwise(0)
+    counts = histogram(waits, keys, F.col("days")).withColumns(
+        {"negative": negative, "n": F.col("n") - negative}
+    )
+    plausible = F.col("year").between(PULL_YEARS[0], PULL_YEARS[-1]).eqNullSafe(True)
+    return quartiles(counts, keys, F.sum("negative").alias("negative_lags")).select(
+        *keys, "n", *QUARTILES, "negative_lags", plausible.alias("plausible_year")
+    )
+
+
+def cause_surges(
+    events: DataFrame, as_of: date = AS_OF, first_year: int = PULL_YEARS[0], deviations: int = 3
+) -> DataFrame:
+    """Per cause and month, its events against those of the twelve months before.
+
+    A surge exceeds their mean by more than ``deviations`` sample standard deviations. The first year
+    only serves as a baseline.
+    """
+    first_month, day = F.lit(date(first_year, 1, 1)), F.col("first_recall_initiation_date")
+    counts = (
+        events.where(day.between(first_month, as_of))
+        .groupBy("reason_category_primary", F.trunc(day, "month").alias("month"))
+        .count()
+        .groupBy(F.col("reason_category_primary").alias("category"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("by_month"))
+    )
+    months = F.explode(F.sequence(first_month, F.lit(as_of), F.expr("INTERVAL 1 MONTH")))
+    filled = counts.withColumn("month_start", months).withColumn(
+        "events", F.coalesce(F.col("by_month")[F.col("month_start")], F.lit(0))
+    )
+    # With n months, excess is n times the rise and spread is n (n - 1) times the variance. Both are
+    # whole numbers, so the comparison of their squares is exact.
+    n, count = 12, F.col("events").cast("decimal(13, 0)")
+    baseline = Window.partitionBy("category").orderBy("month_start").rowsBetween(-n, -1)
+    held = F.sum(count).over(baseline)
+    excess, spread = n * count - held, n * F.sum(count * count).over(baseline) - held * held
+    is_surge = (excess > 0) & ((n - 1) * excess * excess > deviations**2 * n * spread)
+    return filled.select(
+        "category",
+        "month_start",
+        "events",
+        (held.cast("double") / n).alias("baseline_mean"),
+        F.sqrt(spread.cast("double") / (n * (n - 1))).alias("baseline_sd"),
+        is_surge.alias("is_surge"),
+    ).where(F.year("month_start") > first_year)

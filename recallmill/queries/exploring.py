@@ -4,15 +4,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recallmill.plans import breakdowns, selections
+from recallmill.plans.selections import FILTERED_COLUMNS
 from recallmill.queries.data import RecallData
 from recallmill.schemas import INITIATED
 from recallmill.sources.scratch import scratch_folder
 from recallmill.sources.versions import publish_table
-from recallmill.vocabulary import AS_OF
+from recallmill.vocabulary import AS_OF, SIZE_BUCKETS
 
-FILTERED_COLUMNS = ("state", "reason_category", INITIATED)
+# No size filter, the small events with several recalls, and the very large events.
+BUCKET_CHOICES = ((), SIZE_BUCKETS[1:2], SIZE_BUCKETS[-1:])
 
 
 def date_range_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -34,6 +37,13 @@ def cross_filter_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.filtered_views(recalls, data.table("saved_selections"))
 
 
+def cross_filter_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Under every saved selection, the map in all three measures and causes and years by class."""
+    data = RecallData(spark, data_dir)
+    recalls = data.recalls("recall_number", "classification", *FILTERED_COLUMNS)
+    return selections.filtered_severity(recalls, data.table("saved_selections"))
+
+
 def cross_filter_event_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event-size view under every saved selection, each event once and at its full size."""
     data = RecallData(spark, data_dir)
@@ -48,6 +58,21 @@ def detail_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.selection_details(recalls, data.table("saved_selections"))
 
 
+def combined_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    chosen: DataFrame | None = None,
+    bucket_choices: Sequence[Sequence[str]] = BUCKET_CHOICES,
+) -> DataFrame:
+    """The recalls behind states, causes, dates and event sizes chosen together, newest first."""
+    data = RecallData(spark, data_dir)
+    recalls = data.recalls("record_seq", "event_id", *selections.DETAIL_COLUMNS)
+    choices = F.array(*(F.lit(list(buckets)).cast("array<string>") for buckets in bucket_choices))
+    chosen = data.table("saved_selections") if chosen is None else chosen
+    with_buckets = chosen.withColumn("buckets", F.explode(choices))
+    return selections.sized_details(recalls, data.events("num_recalls"), with_buckets)
+
+
 def highlight_trend(
     spark: SparkSession,
     data_dir: str,

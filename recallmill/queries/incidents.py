@@ -38,6 +38,12 @@ def yearly_event_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.events_by_year(rolled_up)
 
 
+def cause_surge_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per cause and month against the year before, flagging what may be an outbreak."""
+    measures = ("reason_category_primary", "first_recall_initiation_date")
+    return trends.cause_surges(RecallData(spark, data_dir).events(*measures))
+
+
 def event_attribute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each attribute varies inside an event, which shows if its first value is safe."""
     recalls = RecallData(spark, data_dir).recalls("event_id", *ROLLED_UP_ATTRIBUTES)

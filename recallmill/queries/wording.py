@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recallmill.plans import products, rule_tuning
+from recallmill.plans import products, quantities, rule_tuning
+from recallmill.plans.cleaning import null_missing_tokens
+from recallmill.plans.trends import initiation_year
 from recallmill.queries.data import RecallData
+from recallmill.schemas import INITIATED
+from recallmill.sources.scratch import scratch_folder
+from recallmill.sources.versions import publish_table
 
 
 def rule_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +54,15 @@ def food_category_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recalls and events per kind of food and cause, showing which hazards are typical of each."""
     columns = ("event_id", "reason_category", "product_description")
     return products.causes_per_food(RecallData(spark, data_dir).cleaned(*columns))
+
+
+def recalled_quantities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each record's parsed amount and unit, and total them per year, class and unit."""
+    data, kept = RecallData(spark, data_dir), ("record_seq", "product_quantity", "classification")
+    records = data.cleaned(*kept, INITIATED).select(*kept, initiation_year())
+    records = null_missing_tokens(records, data.lookups.missing_tokens, ["classification"])
+    parsed = quantities.with_quantity(records)
+    stored = publish_table(parsed, output_dir or scratch_folder(spark), "quantities")
+    return quantities.totals_by_unit(stored)

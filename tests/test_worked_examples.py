@@ -3,11 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from recallmill.plans.geography import named_states
 from recallmill.queries.catalog import QUERIES
 from recallmill.queries.data import RecallData
 from tests.compare import column, rows
-from tests.tables import manifest, page, records, update, varying
+from tests.tables import manifest, page, page_body, records, update, varying
 
 
 @pytest.fixture
@@ -194,3 +196,197 @@ def test_lift_compares_shares_of_events_not_of_recalls(run):
         ("Seafood", "Listeria", 1, 1, 0.75),
         ("Seafood", "Other", 1, 1, 1.5),
     ]
+
+
+def test_a_broken_body_is_a_failed_request_and_wipes_out_no_total(run):
+    # The cut-off and non-JSON bodies are made up for the test.
+    answers = [
+        (None, 200, page_body([{}], total=5)),
+        (None, 200, page_body([{}], total=9)[:-9]),
+        (2020, 200, "<html>Oops</html>"),
+        (2021, 503, None),
+        (2021, 200, page_body([{}])),
+        (2022, 404, "Not found"),
+    ]
+    request = {"run_id": 1, "page_skip": 0, "page_limit": 2, "received_at": datetime(2026, 7, 1)}
+    responses = [
+        {"response_id": at, "range_year": year, "http_status": status, "body": body, **request}
+        for at, (year, status, body) in enumerate(answers)
+    ]
+    assert rows(run("extraction_run_health", api_responses=responses)) == [(1, 6, 3, 5, 1, 21, 4)]
+
+
+def test_every_month_of_the_feed_is_counted_even_if_nothing_changes(run):
+    feed = [update(1, "R-1", 5), {**update(2, "R-1", 1), "seen_at": datetime(2026, 9, 3)}]
+    counts = run("month_end_status_counts", {}, *varying("status", ["", "N/A"]), recall_updates=feed)
+    assert rows(counts, "month_end", "status", "recalls") == [
+        (date(2026, *month_end), *cell)
+        for month_end in ((7, 31), (8, 31), (9, 30))
+        for cell in ((None, 2), ("Terminated", 1))
+    ]
+
+
+def test_products_reach_the_states_that_are_spelled_out(run):
+    patterns = ["Sent to New York.", "SOLD IN TEXAS OR CALIFORNIA", "Nationwide, TX first", None]
+    reach = run("recall_reach_by_state", *varying("distribution_pattern", patterns))
+    assert rows(reach, "state", "seated", "named", "reached") == [
+        ("CA", 4, 1, 2), ("NY", 0, 1, 2), ("PR", 0, 0, 1), ("TX", 0, 1, 2),
+    ]
+
+
+def test_codes_that_are_words_count_only_alone_or_in_a_list(spark, sample_dir):
+    wanted = {
+        "SOLD IN TEXAS OR CALIFORNIA": "TX CA",
+        "SOLD IN TX OR CA, IF THAT IS OK": "TX CA",
+        "SHIPPED TO IN, OR AND ME ONLY": "IN OR ME",
+        "Distributed in OR through shops": "OR",
+        "HI": "HI",
+        "west\nvirginia, Arkansas and Washington, D.C.": "WV AR DC",
+    }
+    names = RecallData(spark, sample_dir).lookups.state_names
+    texts = spark.createDataFrame(zip(wanted), "text string")
+    found = texts.select("text", F.array_join(named_states(F.col("text"), names), " "))
+    assert dict(rows(found)) == wanted
+
+
+def test_negative_lags_are_counted_and_mistyped_years_flagged(run):
+    starts = varying("recall_initiation_date", ["20200110", "20200116", "20200125", "21060101"])
+    lags = run("reporting_lag_by_year", *starts).where("milestone = 'reported'")
+    assert rows(lags, "year", "n", "median", "negative_lags", "plausible_year") == [
+        (2020, 2, 7.0, 1, True), (2106, 0, None, 1, False),
+    ]
+
+
+def test_every_date_fix_is_listed_with_its_outcome_and_support(run):
+    fixes = {"R-1": "20200110", "R-2": "20200111", "R-3": "20200101", "R-4": "2020", "R-9": "20200101"}
+    corrections = [{"recall_number": n, "recall_initiation_date": day} for n, day in fixes.items()]
+    undated = {"center_classification_date": "", "report_date": None}
+    listed = run("applied_date_fixes", {}, {}, undated, {}, date_corrections=corrections)
+    assert rows(listed, "recall_number", "old_date", "outcome", "supported") == [
+        ("R-1", "20200101", "changed", True),
+        ("R-2", "20200101", "changed", False),
+        ("R-3", "20200101", "unchanged", None),
+        ("R-4", "20200101", "changed", False),
+        ("R-9", None, "unmatched", None),
+    ]
+
+
+def test_a_surge_is_measured_in_events_against_the_twelve_months_before(run):
+    starts = {"1": "20190115", "2": "20190601", "3": "20200131", "4": "20200701"}
+    recalls = [{"event_id": event, "recall_initiation_date": day} for event, day in starts.items()]
+    months = run("cause_surge_months", *recalls, *recalls)
+    assert months.count() == 21 * 12 + 6
+    assert rows(months.where("events > 0").drop("category")) == [
+        (date(2019, 1, 1), 1, 0, 0, True),
+        (date(2019, 6, 1), 1, 1 / 12, pytest.approx((1 / 12) ** 0.5), True),
+        (date(2020, 1, 1), 1, 2 / 12, pytest.approx((5 / 33) ** 0.5), False),
+        (date(2020, 7, 1), 1, 1 / 12, pytest.approx((1 / 12) ** 0.5), True),
+    ]
+
+
+def test_quantities_need_a_leading_amount_and_a_unit(run):
+    texts = ["1,206 Cartons (approx.)", " 3.5cartons", "2 Caisses à 6", "12,34 jars", "7", "ca. 5 kg", None]
+    totals = run("recalled_quantities", *varying("product_quantity", texts))
+    assert rows(totals, "unit", "recalls", "total_amount") == [
+        (None, 4, None), ("caisses", 1, 2.0), ("cartons", 2, 1209.5),
+    ]
+
+
+def test_severity_under_a_selection_of_states(run):
+    recalls = [{}, {"classification": "N/A", "recall_number": ""}, {"state": "TX"}]
+    views = run("cross_filter_severity", *recalls, saved_selections=[{"selection_id": 1, "states": ["CA"]}])
+    assert rows(views.where("label != 'TX'").drop("selection_id")) == [
+        ("map", "CA", "% Class I (Most Severe)", 0.5),
+        ("map", "CA", "Avg Severity Score", 1.5),
+        ("map", "CA", "Recall Count", 1.0),
+        ("reason", "Listeria", None, 0.0),
+        ("reason", "Listeria", "Class I", 1.0),
+        ("trend", "2020", None, 0.0),
+        ("trend", "2020", "Class I", 1.0),
+    ]
+    assert views.where("label = 'TX'").count() == 3
+
+
+def test_filters_change_neither_the_sizes_nor_the_largest_event(run):
+    recalls = [{}, {"state": "TX"}, *varying("event_id", ["2", None], state="TX")]
+    chosen = [{"selection_id": 1}, {"selection_id": 2, "states": ["TX"]}]
+    found = run("combined_drilldown", *recalls, saved_selections=chosen)
+    called_out = F.col("callout").endswith("2 recalls")
+    assert rows(found, "selection_id", "bucket_choice", "ordinal", "num_recalls", called_out) == [
+        (1, "2–5", 1, 2, True),
+        (1, "2–5", 2, 2, True),
+        (2, "2–5", 1, 2, True),
+        (2, "none", 1, 2, True),
+        (2, "none", 2, 1, None),
+        (2, "none", 3, None, None),
+    ]
+
+
+def test_the_backlog_carries_old_recalls_and_skips_impossible_ones(run):
+    still_open = {"recall_initiation_date": "19990101", "status": "Ongoing", "termination_date": ""}
+    backlog = run("open_recall_backlog", {}, still_open, *varying("termination_date", ["", "20191231"]))
+    months = backlog.where("classification = 'Class I' AND year(month_start) = 2020")
+    assert [row[2:] for row in rows(months)[:3]] == [(1, 0, 2), (0, 0, 2), (0, 1, 1)]
+
+
+def test_years_are_compared_up_to_the_same_day(run):
+    days = ["20250101", "20250630", "20250701", "20260630", "20260701"]
+    trend = run("year_to_date_trend", *varying("recall_initiation_date", days))
+    assert rows(trend)[-2:] == [(2025, 3, 2, 0, None, False), (2026, 1, 1, 2, -50.0, True)]
+
+
+def test_a_firm_repeats_within_a_year_under_another_spelling(run):
+    events = [("1", "20210101", "Acme"), ("2", "20220101", "ACME, Inc."), ("3", "20230102", "acme llc")]
+    names = ("event_id", "recall_initiation_date", "recalling_firm")
+    firms = run("repeat_recall_firms", *(dict(zip(names, event)) for event in events), {"event_id": "4"})
+    assert rows(firms) == [("acme", 3, 3, 3, date(2021, 1, 1), date(2023, 1, 2), 365, 1)]
+
+
+def test_refiled_recalls_chain_their_events_into_one_incident(run):
+    recalls = [*varying("event_id", ["5", "9"]), *varying("event_id", ["2", "9"], recall_number="N/A")]
+    feed = [update(1, "R-1", 1, event_id="7"), update(2, "R-2", 1, event_id="007")]
+    incidents = run("merge_refiled_events", *recalls, recall_updates=feed)
+    assert rows(incidents) == [(2, 2, 1, 0), (5, 5, 3, 2), (7, 5, 3, 2), (9, 5, 3, 2)]
+
+
+def test_a_pull_with_lost_stale_and_broken_pages(run):
+    # The cut-off body is made up for the test.
+    pages = [page(1, 2020, "a"), page(1, 2021, "b"), {**page(1, 2022), "body": "{"}, page(2, 2020)]
+    listed = [f"data/{year}_page_000000.json" for year in (2019, 2020, 2020)]
+    tables = {"raw_pages": pages, "pull_manifests": [manifest(1, 1, pages=[*listed, None], total=5)]}
+    assert rows(run("ingest_reconciliation", **tables)) == [(1, 5, 2, 2, 3, 2020, 1, 24_999)]
+    audit = rows(run("stale_page_audit", **tables))
+    assert [(pull, name[:4], *finding) for pull, name, *finding in audit] == [
+        (1, "2019", "missing", None),
+        (1, "2021", "unlisted", 1),
+        (1, "2022", "unlisted", None),
+        (1, "2022", "unreadable", None),
+        (2, "2020", "no_manifest", 0),
+    ]
+
+
+def test_a_null_field_is_present_and_a_new_one_undeclared(run):
+    body = page_body([{"city": "Reno"}, {"city": None, "City": 1}, {}])
+    drift = run("page_field_drift", raw_pages=[{**page(1, 2020), "body": body}])
+    assert rows(drift.where("field IN ('city', 'City', 'state')").drop("pull_id")) == [
+        ("City", False, 1, 0, 2), ("city", True, 2, 1, 1), ("state", True, 0, 0, 3),
+    ]
+
+
+def test_the_cube_counts_an_event_once_and_tells_null_from_rolled_up(run):
+    cube = run("cross_filter_cube", {}, {"state": "TX"}, {"state": "?", "event_id": None})
+    assert rows(cube.where("grain IN (3, 7)"), "grain", "state", "recalls", "events") == [
+        (3, None, 1, 0), (3, "CA", 1, 1), (3, "TX", 1, 1), (7, None, 3, 1),
+    ]
+
+
+def test_states_are_read_loosely_only_within_the_country(run):
+    places = [*varying("state", ["CA", " tx", "NEW YORK", "Calif."]), *varying("country", ["usa", None])]
+    assert rows(run("standardize_state_names", *places), "method", "state_raw", "state") == [
+        ("code", " tx", "TX"),
+        ("code", "CA", "CA"),
+        ("exact", "CA", "CA"),
+        ("name", "NEW YORK", "NY"),
+        ("not_us", "CA", None),
+        ("unknown", "Calif.", None),
+    ]
