@@ -1,9 +1,12 @@
 """Run the recall jobs and queries from the command line."""
 
+import csv
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +19,19 @@ from recallmill.jobs.extract import Landing
 from recallmill.jobs.load import load_pages
 from recallmill.jobs.refresh import refresh_outputs
 from recallmill.plans import raw_profile
+from recallmill.plans.paging import recorded_source
+from recallmill.plans.selections import one_selection
 from recallmill.plans.validation import publishing_checks
 from recallmill.queries.catalog import QUERIES
+from recallmill.queries.exploring import combined_drilldown
 from recallmill.session import get_session
 from recallmill.sources.lookups import Lookups
 from recallmill.sources.pulls import PullFolders, PullTables, Pulls
 from recallmill.sources.service import RecallService
 from recallmill.sources.starter_lookups import write_starter_lookups
-from recallmill.sources.tables import read_table, table_path
+from recallmill.sources.tables import read_checked, table_path
 from recallmill.sources.versions import current_folder, publish_table
-from recallmill.vocabulary import PULL_YEARS
+from recallmill.vocabulary import PULL_YEARS, SIZE_BUCKETS
 
 FOLDER_OPTIONS = {
     "data": "folder of input tables",
@@ -35,7 +41,6 @@ FOLDER_OPTIONS = {
     "events": "the output of events",
     "output": "where to publish the result",
 }
-SHOWN_ROWS = 1000
 
 
 def init_lookups(spark: SparkSession, args: Namespace) -> None:
@@ -50,12 +55,12 @@ def extract(spark: SparkSession, args: Namespace) -> None:
         landing.pull(RecallService(args.url, years, args.open_ended), args.run_id)
         failed = landing.failed_ranges().where(F.col("run_id") == args.run_id)
     else:
-        responses = read_table(spark, args.recorded, "api_responses")
-        landing.land(responses, table_path(args.recorded, "api_responses"), years)
+        source = args.source or recorded_source(table_path(args.recorded, "api_responses"))
+        landing.land(read_checked(spark, args.recorded, "api_responses"), source, years)
         failed = landing.failed_ranges()
     if not failed.isEmpty():
-        failed.orderBy("run_id", "range_year").show(SHOWN_ROWS, truncate=False)
-        raise SystemExit("These years are incomplete, so their runs got no manifest")
+        report = _publish(failed, f"{args.output}/failed", "failed_ranges")
+        raise SystemExit(f"Runs with incomplete years got no manifest. Those years: {report}")
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -64,9 +69,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def profile(spark: SparkSession, args: Namespace) -> None:
-    """Profile a raw table without changing it."""
+    """Profile a raw table without changing it, as CSV on the screen or with --output as a table."""
     report = raw_profile.profile(_raw(spark, args))
-    report.orderBy("section", "column_name", F.desc("n")).show(SHOWN_ROWS, truncate=False)
+    if args.output:
+        print(_publish(report, args.output, "profile"))
+        return
+    lines = csv.writer(sys.stdout, quoting=csv.QUOTE_NOTNULL)
+    lines.writerow(report.columns)
+    lines.writerows(report.orderBy("section", "column_name", F.desc("n")).toLocalIterator())
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +113,13 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     print(refresh_outputs(spark, pulls, lookups, args.output, resume=not args.start_over))
 
 
+def drilldown(spark: SparkSession, args: Namespace) -> None:
+    """Publish the recalls behind any states, causes, dates and event sizes, numbered newest first."""
+    chosen = one_selection(spark, args.states, args.causes, (args.date_from, args.date_to))
+    recalls = combined_drilldown(spark, args.data, chosen, [args.buckets]).drop("selection_id")
+    print(_publish(recalls, args.output, "drilldown"))
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query and show its first rows; with --output, publish all of them."""
     function = QUERIES[args.name]
@@ -115,8 +132,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
     result.show(args.rows, truncate=60)
 
 
+def _publish(rows: DataFrame, location: str, name: str) -> str:
+    """Publish all of ``rows``, and say how many they are and where."""
+    count = publish_table(rows, location, name).count()
+    return f"{count} rows in {table_path(current_folder(rows.sparkSession, location), name)}"
+
+
 def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_table(spark, current_folder(spark, args.raw), "raw_recalls")
+    return read_checked(spark, current_folder(spark, args.raw), "raw_recalls")
 
 
 def _pulls(spark: SparkSession, args: Namespace) -> Pulls:
@@ -154,13 +177,14 @@ def build_parser() -> ArgumentParser:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="address of the live service")
     source.add_argument("--recorded", help="folder with api_responses")
+    options.add_argument("--source", help="the endpoint of all recorded runs, if they share one")
     options.add_argument("--run-id", type=int, help="names a live pull; repeat it to resume one")
     options.add_argument("--first-year", type=int, default=PULL_YEARS[0])
     options.add_argument("--last-year", type=int, default=PULL_YEARS[-1])
     options.add_argument("--open-ended", action="store_true", help="also fetch years beyond these")
 
     command(load, "output", from_pulls=True)
-    command(profile, "raw")
+    command(profile, "raw").add_argument("--output", help=FOLDER_OPTIONS["output"])
     command(clean, "raw", "lookups", "output")
     command(events, "facts", "lookups", "output")
     command(check, "raw", "facts", "events", "lookups", "output")
@@ -170,6 +194,13 @@ def build_parser() -> ArgumentParser:
     options = command(refresh, "lookups", "output", from_pulls=True)
     options.add_argument("--start-over", action="store_true", help="do not resume a stopped run")
 
+    options = command(drilldown, "data", "output")
+    options.add_argument("--states", nargs="+", default=[], help="postal codes")
+    options.add_argument("--causes", nargs="+", default=[])
+    options.add_argument("--buckets", nargs="+", default=[], choices=SIZE_BUCKETS)
+    options.add_argument("--date-from", type=date.fromisoformat)
+    options.add_argument("--date-to", type=date.fromisoformat)
+
     options = command(query, "data")
     options.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     options.add_argument("--output", help=FOLDER_OPTIONS["output"])

@@ -16,7 +16,7 @@ from recallmill.queries import identity, publishing, quality
 from recallmill.queries.cross_checks import duckdb_sql
 from recallmill.queries.data import RecallData
 from recallmill.schemas import EVENTS, RECALLS
-from recallmill.sources.tables import table_path, write_table
+from recallmill.sources.tables import SchemaMismatch, table_path, write_table
 from recallmill.sources.versions import Versions, current_folder
 from tests.compare import assert_matches_sql, rows
 from tests.tables import append_rows, manifest, page, records, varying
@@ -41,8 +41,10 @@ def published_document(spark, location, name):
 
 
 def published_csv(spark, location, name):
-    [part] = Path(current_folder(spark, location), f"{name}.csv").glob("part-*")
-    return csv.reader(part.read_text(encoding="utf-8").splitlines())
+    """The header, and then the lines of all parts in the order of their names."""
+    parts = sorted(Path(current_folder(spark, location), f"{name}.csv").glob("part-*"))
+    lines = [part.read_text(encoding="utf-8").splitlines() for part in parts]
+    return csv.reader([lines[0][0], *(line for part in lines for line in part[1:])])
 
 
 def published_table(spark, location, name):
@@ -101,6 +103,57 @@ def test_a_new_installation_goes_from_responses_to_the_payload(spark, make_data,
         cli.main([*extract, "--last-year", "2021"])
 
 
+@pytest.mark.parametrize(("source", "recalls"), [([], 3), (["--source", "https://one.example"], 2)])
+def test_recorded_runs_all_count_unless_they_share_a_source(
+    spark, make_data, tmp_path, source, recalls
+):
+    request = {"range_year": 2020, "page_skip": 0, "page_limit": 9, "http_status": 200}
+    runs = [
+        {"response_id": run, "run_id": run, "received_at": datetime(2026, 7, run), **request, **body}
+        for run, body in ((1, page(1, 2020, "R-1")), (2, page(2, 2020, "R-2", "R-3")))
+    ]
+    data, landing, published = make_data(api_responses=runs), tmp_path / "a", str(tmp_path / "b")
+    years = "--first-year 2020 --last-year 2020"
+    cli.main([*f"extract --recorded {data} {years} --output {landing}".split(), *source])
+    cli.main(f"refresh --landing {landing} --lookups {data} --output {published}".split())
+    payload = published_document(spark, f"{current_folder(spark, published)}/dashboard", "payload")
+    assert payload["kpis"]["total_recalls"] == recalls
+
+
+def test_a_long_profile_keeps_all_of_its_sections(spark, make_data, output_dir, capsys):
+    folder = make_data(raw_recalls=records(*varying("state", [f"odd {n}" for n in range(1200)])))
+    cli.main(["profile", "--raw", folder])
+    _, *printed = csv.reader(capsys.readouterr().out.splitlines())
+    cli.main(["profile", "--raw", folder, "--output", output_dir])
+    sections = [section for [section] in rows(published_table(spark, output_dir, "profile"), "section")]
+    assert sections == [line[0] for line in printed]
+    assert sections.count("odd_states") == 1200 and {"rows", "top_states", "values"} < set(sections)
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "events --facts {0} --lookups {0}",
+        "dashboard --facts {0} --events {0} --page-tables {0}",
+        "bi-extract --facts {0} --events {0} --lookups {0}",
+    ],
+)
+def test_a_stage_refuses_facts_that_lack_a_column_it_needs(spark, make_data, output_dir, command):
+    folder = make_data()
+    write_table(spark.createDataFrame([], RECALLS).drop("classification"), folder, "recalls")
+    with pytest.raises(SchemaMismatch, match="classification should be string but is missing"):
+        cli.main([*command.format(folder).split(), "--output", output_dir])
+
+
+def test_a_drilldown_takes_any_mix_of_filters(spark, make_data, output_dir):
+    others = [{"state": "TX"}, {"recall_initiation_date": "20191231"}, {"event_id": "2"}]
+    folder = make_data(raw_recalls=records({}, *others, {"reason_for_recall": "Undeclared"}))
+    filters = "--states CA NY --causes Listeria --date-from 2020-01-01 --buckets 2–5 100+"
+    cli.main(f"drilldown --data {folder} --output {output_dir} {filters}".split())
+    found = published_table(spark, output_dir, "drilldown")
+    assert rows(found, "record_seq", "bucket_choice", "num_recalls") == [(1, "2–5, 100+", 4)]
+
+
 def test_queries_can_be_listed_run_and_saved(spark, make_data, output_dir, capsys):
     cli.main(["list"])
     assert "The 15 states with the most recalls." in capsys.readouterr().out
@@ -152,7 +205,7 @@ def test_an_extract_needs_exactly_one_event_per_id(spark, make_data, output_dir,
     folder = make_data(raw_recalls=records(*varying("event_id", ["1", "2", None])))
     data = RecallData(spark, folder)
     write_table(data.cleaned(*RECALLS.names), folder, "recalls")
-    write_table(spark.createDataFrame(zip(event_ids), "event_id long"), folder, "events")
+    write_table(spark.createDataFrame([{"event_id": n} for n in event_ids], EVENTS), folder, "events")
     with pytest.raises(FailedCheck, match="event_id=2"):
         build_bi_extract(spark, folder, folder, data.lookups, output_dir)
     assert Versions(spark, output_dir).current() is None
