@@ -36,3 +36,7 @@ class Folder:
     def size(self) -> int:
         """The bytes of all files under the folder."""
         return self._files.getContentSummary(self._location).getLength()
+
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
