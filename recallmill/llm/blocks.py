@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from recallmill.llm.arrays import GOLDEN, flat_lists, list_column, offsets_of, run_starts, tally
 from recallmill.llm.rows import keyed_texts
+from recallmill.operators.joins import lookup_join
 
 BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 64
@@ -24,22 +25,31 @@ Frequencies = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """``doc_id, row_key, text`` dealt into ``count`` blocks.
+    """The distinct ``doc_id, row_key, text`` dealt into ``count`` blocks.
 
     Rows are dealt by id and text together, so that neither the copies of a text nor the rows of an
-    id pile up. Only rows that are equal in both always share a block.
+    id pile up. Rows that are equal in both are made one beforehand, if there are any.
     """
 
     texts: DataFrame
     count: int
+    has_repeats: bool
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Blocks of about ``block_bytes``, and at least one per shuffle partition."""
-        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-        total = docs.agg(F.sum(size)).first()[0] or 0
+        texts = keyed_texts(docs)
+        sizes = texts.groupBy("row_key", F.octet_length("text").cast("long").alias("size")).count()
+        total, most = sizes.agg(F.sum(F.col("size") + _ROW_BYTES), F.max("count")).fillna(0).first()
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(keyed_texts(docs), max(total // block_bytes + 1, partitions))
+        return cls(texts, max(total // block_bytes + 1, partitions), most > 1)
+
+    def for_every_row(self, results: DataFrame) -> DataFrame:
+        """``results`` with one row per ``row_key``, repeated as the rows of the input were."""
+        if not self.has_repeats:
+            return results
+        keys = self.texts.select("row_key")
+        return lookup_join(keys, results, ["row_key"], "inner").select(*results.columns)
 
     def number(self) -> Column:
         """The ``block`` of a ``row_key``."""
@@ -74,8 +84,9 @@ class Blocks:
             repeated, lambda rows, replies: function(rows, _frequencies(replies, buckets)), schema
         )
 
-    def _grouped(self):
-        return self.texts.select(self.number(), "*").groupBy("block")
+    def _grouped(self) -> GroupedData:
+        distinct = self.texts.dropDuplicates(["row_key"]) if self.has_repeats else self.texts
+        return distinct.select(self.number(), "*").groupBy("block")
 
 
 def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:

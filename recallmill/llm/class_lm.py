@@ -43,7 +43,8 @@ _CHUNK_BYTES = 8 << 20
 _ONCE = 0x80
 _CELLS = "cell int, count long"
 _CLASSIFIED = (
-    "doc_id long, n_known long, log_counts double, log_smoothed_counts double, classes binary"
+    "doc_id long, row_key long, n_known long, "
+    "log_counts double, log_smoothed_counts double, classes binary"
 )
 
 
@@ -123,9 +124,10 @@ def classify_words(docs: DataFrame, vocabulary: DataFrame, classes: int = CLASSE
     A block of documents asks for each of its words once, so common words make no hot keys.
     """
     blocks = Blocks.of(docs, _CHUNK_BYTES)
-    entries = blocks.apply(_distinct_words, "block int, at int, word string").join(vocabulary, "word")
-    answers = entries.drop("word")
-    return finish_step(blocks.apply_with(answers, partial(_classify, classes + 1), _CLASSIFIED))
+    asked = blocks.apply(_distinct_words, "block int, at int, word string")
+    answers = asked.join(vocabulary, "word").drop("word")
+    classified = blocks.apply_with(answers, partial(_classify, classes + 1), _CLASSIFIED)
+    return finish_step(blocks.for_every_row(classified))
 
 
 def fit_model(classified: DataFrame, vocabulary: DataFrame, classes: int = CLASSES) -> ClassModel:
@@ -294,6 +296,7 @@ def _classify(unknown: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": rows["doc_id"],
+            "row_key": rows["row_key"],
             "n_known": per_text(counts > 0).astype(np.int64),
             "log_counts": per_text(np.log10(np.maximum(counts, 1))),
             "log_smoothed_counts": per_text(np.log10(counts + 0.5)),

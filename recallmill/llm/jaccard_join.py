@@ -55,8 +55,9 @@ def similarity_components(
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("Similarity must lie in (0, 1] and a shingle must have a word")
     least = Fraction(similarity).limit_denominator(10_000)
+    blocks = Blocks.of(docs)
     shingled = finish_step(
-        Blocks.of(docs).apply_with_frequencies(
+        blocks.apply_with_frequencies(
             lambda rows: np.concatenate(shingle_sets(rows["text"], shingle_words)),
             partial(_shared_shingles, shingle_words, least),
             _SHINGLED,
@@ -73,7 +74,7 @@ def similarity_components(
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     classes = materialize(lookup_join(rooted.select("digest", "root"), firsts, ["root"]))
     # Rows without a digest would all meet under the null key, so they bypass the join.
-    rows = shingled.drop("shared")
+    rows = blocks.for_every_row(shingled.drop("shared"))
     grouped = lookup_join(rows.where(F.col("digest").isNotNull()), classes, ["digest"])
     alone = rows.where(F.col("digest").isNull()).withColumn("first", precedence)
     return alone.unionByName(grouped.drop("root")).select(

@@ -34,7 +34,10 @@ _CHUNK_BYTES = 64 << 10
 _LAST_ID = np.iinfo(np.int64).max
 _PIECES = "anchor long, text binary, doc_id long, row_key long, start int, windows int"
 _RUNS = "row_key long, start int, windows int"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT = (
+    "doc_id long, row_key long, n_bytes long, "
+    "spans array<struct<start: long, end: long>>, kept binary"
+)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -84,8 +87,10 @@ def remove_repeats(
         .applyInArrow(lambda rows: _first_occurrences(rows, window, folder), _RUNS)
     )
     columns = [blocks.number(), "row_key", "start", "windows"]
-    marks = pieces.select(*columns, F.lit(1).alias("sign")).union(firsts.select(*columns, F.lit(-1)))
-    return blocks.apply_with(marks, partial(_cut_out, window), _RESULT)
+    suspects = pieces.select(*columns, F.lit(1).alias("sign"))
+    marks = suspects.union(firsts.select(*columns, F.lit(-1)))
+    cut = blocks.apply_with(marks, partial(_cut_out, window), _RESULT)
+    return blocks.for_every_row(cut).drop("row_key")
 
 
 def _as_bytes(rows: pa.Table | pa.RecordBatch) -> list[bytes]:
@@ -162,8 +167,6 @@ def _cut_pieces(
 def _suspect_pieces(
     window: int, anchor_bytes: int, rows: pa.Table, frequencies: Frequencies
 ) -> pa.Table:
-    # Repeated rows are one document, which must not be taken for a repeat of itself.
-    rows = rows.take(np.unique(rows["row_key"].to_numpy(), return_index=True)[1])
     whole = rows.append_column("start", pa.repeat(0, rows.num_rows)).to_batches()
     return pa.Table.from_batches(_cut_pieces(window, anchor_bytes, whole, frequencies))
 
@@ -248,6 +251,7 @@ def _cut_out(window: int, rows: pa.Table, marks: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": rows["doc_id"],
+            "row_key": rows["row_key"],
             "n_bytes": pa.array(map(len, texts), pa.int64()),
             "spans": pa.array(spans, _SPANS),
             "kept": pa.array(kept, pa.binary()),
