@@ -67,7 +67,7 @@ def bounded_ranges(weights: np.ndarray, limit: int) -> Iterable[tuple[int, int]]
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices with about ``limit`` bytes of ``text``, which stays whole."""
+    """The rows of ``batches``, whole, in slices with about ``limit`` bytes of ``text``."""
     for batch in batches:
         for start, end in bounded_ranges(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, end - start)

@@ -73,7 +73,7 @@ def score_texts(
 
     A null or blank text is the end alone, and long texts count whole. Rows with null or repeated
     ids count and are scored once each. Of equally good classes a word takes the first. Without
-    training rows every word is unknown. Other columns play no part, and an empty table gives no rows.
+    training rows every word is unknown. Other columns play no part; an empty table gives no rows.
     """
     vocabulary = cluster_words(docs.where(~held_out), classes, seed_words)
     classified = classify_words(docs, vocabulary, classes)
@@ -86,8 +86,8 @@ def cluster_words(
     """``word, count, word_class`` for every word of ``docs``, stored.
 
     Moving all words at once finds no structure from a cold start. So the ``seed_words`` commonest
-    are first exchanged one by one, on their table of bigram counts, while the rest wait in one class.
-    Then every word of the corpus, however rare, is exchanged against those classes in parallel.
+    are first exchanged one by one, on their table of bigram counts, while the rest wait in one
+    class. Then every word, however rare, is exchanged against those classes in parallel.
     """
     if not 2 <= classes <= _ONCE - 2:
         raise ValueError(f"There must be between 2 and {_ONCE - 2} classes")
@@ -218,12 +218,13 @@ def _seed_bigrams(seeds: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterato
 def _contexts(
     seeds: pa.Array, seed_classes: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per word of a chunk, the counts of classes before it, of classes after it, and of its loops."""
+    """Per word of a chunk, the counts of the classes before and after it, and of its loops."""
     sides = int(seed_classes[-1]) + 1
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         words = split_words(chunk["text"])
         end = len(words.distinct)
-        class_of = seed_classes[np.append(_seed_numbers(words.distinct, seeds), -1)].astype(np.uint8)
+        numbers = np.append(_seed_numbers(words.distinct, seeds), -1)
+        class_of = seed_classes[numbers].astype(np.uint8)
         stream = np.insert(words.codes, words.offsets, end).astype(np.int64)
         first, second = stream[:-1], stream[1:]
         loop = first == second
@@ -306,7 +307,7 @@ def _classify(unknown: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _class_stream(classes: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences of classes joined, with the end before, between and after, and their old offsets."""
+    """Sequences of classes with the end before, between and after them, and their old offsets."""
     offsets = offsets_of(pc.binary_length(classes).to_numpy())
     return np.insert(np.frombuffer(b"".join(classes.to_pylist()), np.uint8), offsets, end), offsets
 

@@ -44,9 +44,10 @@ def find_leaks(
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
-    """``doc_id, contaminated, n_items`` for every row, with its closest ``item_id`` and ``edits``."""
+    """``doc_id, contaminated, n_items`` per row, with its closest ``item_id`` and ``edits``."""
     leaks = find_leaks(docs, benchmark, tolerance).groupBy("row_key")
-    summary = leaks.agg(F.count("*").alias("items"), F.min(F.struct("edits", "item_id")).alias("best"))
+    closest = F.min(F.struct("edits", "item_id"))
+    summary = leaks.agg(F.count("*").alias("items"), closest.alias("best"))
     return (
         docs.select("doc_id", row_key().alias("row_key"))
         .join(summary, "row_key", "left")

@@ -49,8 +49,9 @@ class InvertedLists:
             rest = wanted[start:]
             return start + int(rest.argmax()) if rest.any() else None
 
-        for candidate, count in self._merge_skip(lists[aside:], threshold - aside, next_wanted):
-            if wanted[candidate] and count + self._probe(lists[:aside], candidate) >= needed[candidate]:
+        long, short = lists[:aside], lists[aside:]
+        for candidate, count in self._merge_skip(short, threshold - aside, next_wanted):
+            if wanted[candidate] and count + self._probe(long, candidate) >= needed[candidate]:
                 yield candidate
 
     def _probe(self, lists: np.ndarray, member: int) -> int:
@@ -100,7 +101,8 @@ def connect_similar(
     for query in queries:
         unsearched[query] = False
         needed = -(-(sizes + sizes[query]) * overlap.numerator // overlap.denominator)
-        wanted = unsearched & (label != label[query]) & (np.minimum(shared, shared[query]) >= needed)
+        within_reach = np.minimum(shared, shared[query]) >= needed
+        wanted = unsearched & within_reach & (label != label[query])
         if wanted.any():
             for match in lists.search(query, needed, wanted):
                 joined = (label == label[match]) | (label == label[query])

@@ -17,8 +17,8 @@ def best_classes(
 ) -> np.ndarray:
     """The best class of each word if all the others stay where they are.
 
-    ``pairs`` counts class bigrams with the words in their ``own`` classes. For each word,
-    ``before`` and ``after`` count its neighbours by class and ``loops`` how often it follows itself.
+    ``pairs`` counts class bigrams with the words in their ``own`` classes. For each word, ``before``
+    and ``after`` count its neighbours by class, and ``loops`` how often it follows itself.
     """
     words = np.arange(len(own))
     gain = _side_gain(pairs, own, before, after, loops)

@@ -54,7 +54,7 @@ class MultiIndex:
         self._segments = [_Segment(bits) for bits in self._split(codes)]
 
     def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and distances of the ``k`` nearest codes; of equally near ones the first rows."""
+        """The rows and distances of the ``k`` nearest codes; ties go to the earlier rows."""
         values = [_Segment.values(bits)[0] for bits in self._split(query[None])]
         k = min(k, len(self._codes))
         best = np.empty(0, np.int64)
@@ -72,7 +72,7 @@ class MultiIndex:
 
 
 def sign_code(vector: Column) -> Column:
-    """One bit per element, set if it is above 0 and so neither null nor NaN. Null if it has none."""
+    """One bit per element, set if it is a number above 0. Null for a null or empty vector."""
 
     def byte(start: Column) -> Column:
         bits = [F.nanvl(F.get(vector, start + bit), F.lit(0)) > 0 for bit in range(8)]

@@ -4,7 +4,7 @@
    cannot reach the required overlap and is done. Equal sets become one.
 2. Two similar sets share one of their rarest shingles. The inverted lists of those shingles are
    gathered into neighbourhoods, so that both ends of every link lie in one of them.
-3. Neighbourhoods are cut into tiles of bounded size. In a tile, T-occurrence search finds the links.
+3. Neighbourhoods are cut into tiles of bounded size, where T-occurrence search finds the links.
 4. In a neighbourhood of many tiles a few pivots are searched first, which connects most of a large
    group of near copies. Then every set outside the largest component is searched as well.
 """
@@ -70,7 +70,8 @@ def similarity_components(
         .agg(F.min(precedence).alias("first"), F.first("shared").alias("shared"))
         .withColumn("node", F.col("first.row_key"))
     )
-    rooted = _with_roots(sets.select("digest", "node", "first"), _connect(sets, least, tile_shingles))
+    roots = _connect(sets, least, tile_shingles)
+    rooted = _with_roots(sets.select("digest", "node", "first"), roots)
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     classes = materialize(lookup_join(rooted.select("digest", "root"), firsts, ["root"]))
     # Rows without a digest would all meet under the null key, so they bypass the join.
@@ -179,7 +180,8 @@ def _connect(sets: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:
     members = materialize(lookup_join(members, homes.where("members > 1"), ["home"], "inner"))
     search = partial(_search_tiles, sets, least, tile_shingles)
     is_pivot = (F.col("node") == F.col("home")) | (_lot() * F.col("members") < PIVOTS)
-    roots = component_roots(search(members.withColumn("is_query", (F.col("parts") == 1) | is_pivot)))
+    goes_first = is_pivot | (F.col("parts") == 1)
+    roots = component_roots(search(members.withColumn("is_query", goes_first)))
     crowded = members.where("parts > 1")
     if crowded.isEmpty():
         return roots

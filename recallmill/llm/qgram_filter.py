@@ -109,7 +109,7 @@ def find_passages(
 
 
 def _folding_table() -> np.ndarray:
-    """For each code point of the basic plane its lower case, or a space if it is no letter or digit."""
+    """Per code point of the basic plane: a letter or digit in lower case, else a space."""
     plane = map(chr, range(1 << 16))
     return np.array([ord(c.lower()[0]) if c.isalnum() else _SPACE for c in plane], np.uint32)
 

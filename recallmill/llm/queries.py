@@ -65,13 +65,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(
     spark: SparkSession, data_dir: str, redirects: DataFrame | None = None
 ) -> DataFrame:
-    """Every page's verdict under ``URL_RULES``, given the crawler's ``redirects`` if there are any."""
+    """Every page's verdict under ``URL_RULES``, given the crawler's ``redirects``, if any."""
     pages = read_corpus_table(spark, data_dir, "pages")
     return judge_pages(pages, rule_table(spark, URL_RULES), redirects).drop("url")
 
 
 def nearest_sign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hundredth embedding, the ten whose signs differ from its own in the fewest places."""
+    """For every hundredth embedding, the ten whose signs differ least from its own."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     codes = embeddings.select("vec_id", sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.where(F.col("vec_id") % QUERY_ID_STEP == 0), k=10)

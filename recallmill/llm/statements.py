@@ -1,4 +1,4 @@
-"""Brute-force DuckDB statements of what two of the queries return, which tests hold them against."""
+"""Brute-force DuckDB statements of what two of the queries return, for testing them."""
 
 NEAREST_SIGN_CODES_SQL = """
 WITH signs AS (
@@ -26,8 +26,9 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-            AS shingle
+        unnest([
+            array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))
+        ]) AS shingle
     FROM split
     WHERE len(words) > 0
 ), sizes AS (

@@ -15,7 +15,6 @@ from pathlib import Path
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recallmill.llm.arrays import text_chunks
 from recallmill.llm.rows import keyed_texts
@@ -36,7 +35,7 @@ Leaves = Callable[[str, int], list[tuple[int, int]]]
 
 
 class TokenTree:
-    """A text and its sums. Node 1 is the root, and node ``i`` has children ``2i`` and ``2i + 1``."""
+    """A text and its sums. Node 1 is the root; node ``i`` has children ``2i`` and ``2i + 1``."""
 
     def __init__(self, text: str, chars: list[int], tokens: list[int]) -> None:
         self.text, self.chars, self.tokens = text, chars, tokens
@@ -98,7 +97,9 @@ def load_encoding(ranks_file: str | None = None) -> tiktoken.Encoding:
     path = Path(ranks_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(path.stem, pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        path.stem, pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def leaf_cutter(encoding: tiktoken.Encoding, leaf_chars: int = LEAF_CHARS) -> Leaves:

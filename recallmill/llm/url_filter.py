@@ -54,8 +54,8 @@ def judge_pages(
     A rule (``host, path, verdict``) fits its host and all subdomains if the path starts with its
     own. The longest rule that fits decides, and allow wins a tie. A page that no rule fits is
     blocked if a rule blocks any of its aliases, crawled or not, and ``blocked_alias`` names the
-    first of those; otherwise it is allowed. A page that a rule allows is never blocked. Aliases come
-    from the pages' ``html`` and from the crawler's ``redirects`` (``url, target``).
+    first of those; otherwise it is allowed. A page that a rule allows is never blocked. Aliases
+    come from the pages' ``html`` and from the crawler's ``redirects`` (``url, target``).
 
     A url that is null or lacks ``://`` has an empty host and path and no aliases. Null html, and
     rules or redirects with a null, say nothing. Long pages are read whole. Repeated pages and null
@@ -131,7 +131,7 @@ def _without_dot_segments(path: Column) -> Column:
 
 
 def _with_rule(rows: DataFrame, url: Column, rules: DataFrame) -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url`` and the deciding ``rule`` and ``verdict``, if any."""
+    """Add the ``host`` and ``path`` of ``url``, and any deciding ``rule`` and ``verdict``."""
     host, path, _ = _parts(url)
     placed = rows.withColumns({"host": host, "path": path})
     labels = F.size(F.split("host", r"\."))

@@ -10,7 +10,8 @@ CLASHING_COLUMNS = ("row_key", "block", "doc", "size", "score", "position", "dra
 
 
 def prose(rng: random.Random, words: int) -> str:
-    return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(words)) + "."
+    spelled = ("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(spelled) + "."
 
 
 def with_replaced_words(rng: random.Random, text: str, count: int) -> str:
@@ -40,8 +41,8 @@ def odd_rows(first_id: int = 1000) -> list[tuple]:
 
 def table(spark, rows, **types):
     """A DataFrame of ``rows`` with the named Arrow types."""
-    columns = {name: pa.array([row[i] for row in rows], types[name]) for i, name in enumerate(types)}
-    return spark.createDataFrame(pa.table(columns))
+    named = [dict(zip(types, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, pa.schema(types)))
 
 
 def documents(spark, rows):

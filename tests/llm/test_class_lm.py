@@ -65,15 +65,16 @@ def test_rare_words_join_their_kind_and_scores_follow_the_model(spark, configure
     at_home = [kind == entries[word[:1] + b"1"][1] for word, (_, kind) in entries.items()]
     assert sum(at_home) > 0.9 * len(entries) > 100
 
-    model = class_lm.fit_model(class_lm.classify_words(docs, vocabulary, classes), vocabulary, classes)
+    training = class_lm.classify_words(docs, vocabulary, classes)
+    model = class_lm.fit_model(training, vocabulary, classes)
     entries[END], unknown = (1, classes), (1, classes + 1)
     everything = [*entries.values(), *[unknown] * (list(counts.values()).count(1) + 1)]
     for log_steps in model.log_steps:
         assert sum(count * 10 ** log_steps[kind] for count, kind in everything) == pytest.approx(1)
 
     new = ["D1 n2 unseen d1", "v1 n1 d1", "d1 n1 v1"]
-    scored = class_lm.score(class_lm.classify_words(documents(spark, new), vocabulary, classes), model)
-    found = [row.score for row in sorted(scored.collect())]
+    classified = class_lm.classify_words(documents(spark, new), vocabulary, classes)
+    found = [row.score for row in sorted(class_lm.score(classified, model).collect())]
     for text, score in zip(new, found):
         steps = pairwise(entries.get(token, unknown) for token in [END, *tokens(text)])
         assert score == pytest.approx(

@@ -18,7 +18,8 @@ def side_tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     labels = [(i, int(i < 60)) for i in range(0, 80, 2)]
     write_table(table(spark, labels, doc_id=pa.int64(), quality=pa.int32()), folder, "labels")
-    write_table(table(spark, [(1, ITEM)], item_id=pa.int64(), text=pa.string()), folder, "benchmark")
+    items = table(spark, [(1, ITEM)], item_id=pa.int64(), text=pa.string())
+    write_table(items, folder, "benchmark")
     return folder
 
 

@@ -76,7 +76,7 @@ def test_reworded_partial_and_odd_leaks(spark):
         (None, f"{item} {other}", "web"),
     ]
     docs = documents(spark, clean + leaking)
-    items = benchmark(spark, [(1, item), (1, item), (None, other), (2, None), (3, ""), (4, "ba ke")])
+    items = benchmark(spark, [(1, item), (1, item), (None, other), (2, None), (3, ""), (4, "ba")])
     report = contamination_report(docs, items)
     assert report.count() == docs.count()
     assert rows(report.where("contaminated and doc_id is not null"), "doc_id", "item_id") == [

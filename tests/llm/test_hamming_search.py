@@ -17,7 +17,7 @@ def codes(spark, given):
 
 
 def distance(one, other):
-    one, other = (int.from_bytes(code, "little") for code in (one, other))
+    one, other = (int.from_bytes(bytes(code), "little") for code in (one, other))
     return (one ^ other).bit_count()
 
 
@@ -27,7 +27,7 @@ def test_the_index_agrees_with_a_full_scan(count, width):
     table_of_codes = rng.integers(0, 256, (count, width), dtype=np.uint8)
     index = MultiIndex(table_of_codes)
     for query in [*table_of_codes[:5], *~table_of_codes[:5]]:
-        scan = [(distance(bytes(code), bytes(query)), row) for row, code in enumerate(table_of_codes)]
+        scan = [(distance(code, query), row) for row, code in enumerate(table_of_codes)]
         found, distances = index.nearest(query, 10)
         assert list(zip(distances, found)) == sorted(scan)[:10]
 

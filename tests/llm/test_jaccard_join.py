@@ -45,7 +45,8 @@ def test_any_split_of_the_lists_finds_all_links(sets, similarity, probe_cost):
 
 
 @pytest.mark.parametrize(
-    ("width", "similarity", "tile_shingles"), [(4, "0.85", 3000), (1, "0.6", 1500), (5, "0.8", 10**6)]
+    ("width", "similarity", "tile_shingles"),
+    [(4, "0.85", 3000), (1, "0.6", 1500), (5, "0.8", 10**6)],
 )
 def test_crowds_chains_and_short_texts(spark, monkeypatch, width, similarity, tile_shingles):
     monkeypatch.setattr(jaccard_join, "PIVOTS", 1)

@@ -18,7 +18,7 @@ def mixed_texts():
     """Every fourth text is junk that is made up for the test."""
     rng = random.Random(2)
     texts = [prose(rng, rng.randint(30, 90)) for _ in range(80)]
-    return [text.upper().replace(" ", "!! ") if i % 4 == 0 else text for i, text in enumerate(texts)]
+    return [text if i % 4 else text.upper().replace(" ", "!! ") for i, text in enumerate(texts)]
 
 
 def test_accuracy_on_held_out_labels(spark, sample_dir):
@@ -59,4 +59,5 @@ def test_pairs_grow_with_the_labels_and_always_prefer_the_good(spark):
 
 @pytest.mark.parametrize("texts", [[], ["one text", None]])
 def test_without_labels_every_row_is_kept(spark, texts):
-    assert quality.drop_low_quality(documents(spark, texts), labels(spark, [])).count() == len(texts)
+    kept = quality.drop_low_quality(documents(spark, texts), labels(spark, []))
+    assert kept.count() == len(texts)

@@ -24,13 +24,14 @@ def test_every_shard_and_every_stretch_has_the_mixture(spark, as_if_large):
     docs = documents(spark, [(max(i, 200), "text", source) for i, source in enumerate(sources)])
     sharded = assign_shards(docs, 7)
     assert_even_and_gapless(sharded, 7)
-    placed = rows(sharded, "shard", "slot", "source", "doc_id")
+    layout = ("shard", "slot", "source", "doc_id")
+    placed = rows(sharded, *layout)
     shards = [[row for row in placed if row[0] == shard] for shard in range(7)]
     for stretch in [*shards, placed[:20], placed[250:290]]:
         held = Counter(source for _, _, source, _ in stretch)
         assert all(abs(held[name] - n * len(stretch) / 600) < 2 for name, n in counts.items())
-    assert placed == rows(assign_shards(docs.repartition(3), 7), "shard", "slot", "source", "doc_id")
-    assert placed != rows(assign_shards(docs, 7, seed=5), "shard", "slot", "source", "doc_id")
+    assert placed == rows(assign_shards(docs.repartition(3), 7), *layout)
+    assert placed != rows(assign_shards(docs, 7, seed=5), *layout)
 
 
 def test_odd_rows_come_back_whole_from_files_in_slot_order(spark, output_dir):
@@ -41,7 +42,8 @@ def test_odd_rows_come_back_whole_from_files_in_slot_order(spark, output_dir):
     assert Counter(triples(stored.drop("shard", "slot", "notes"))) == Counter(odd_rows())
     assert_even_and_gapless(stored, 3)
     files = sorted(Path(output_dir, "shard=0").glob("*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [0, 1, 2, 3]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == [0, 1, 2, 3]
 
 
 @pytest.mark.parametrize("texts", [[], ["fewer", "than shards"]])

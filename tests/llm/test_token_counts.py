@@ -49,7 +49,8 @@ def test_odd_rows_are_counted_whole(spark, encoding):
 
 def test_edits_to_stored_trees_encode_only_their_surroundings(spark, encoding, output_dir):
     long = prose(random.Random(1), 20_000)
-    count_tokens(documents(spark, [long, "abc def", None, "same"]), encoding).write.parquet(output_dir)
+    docs = documents(spark, [long, "abc def", None, "same"])
+    count_tokens(docs, encoding).write.parquet(output_dir)
     revisions = [
         (0, [(5000, 3, " new words"), (90_000, 40, None)]),
         (1, [None, (None, 2, "x"), (-5, 1, "A"), (99, 99, "!"), (2, None, "-")]),
