@@ -114,7 +114,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def drilldown(spark: SparkSession, args: Namespace) -> None:
-    """Publish the recalls behind any states, causes, dates and event sizes, numbered newest first."""
+    """Publish the recalls behind any states, causes, dates and event sizes, newest first."""
     chosen = one_selection(spark, args.states, args.causes, (args.date_from, args.date_to))
     recalls = combined_drilldown(spark, args.data, chosen, [args.buckets]).drop("selection_id")
     print(_publish(recalls, args.output, "drilldown"))

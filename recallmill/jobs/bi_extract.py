@@ -28,7 +28,7 @@ def build_bi_extract(
 
 
 def publish_extract(recalls: DataFrame, events: DataFrame, output_dir: str) -> str:
-    """Write typed ``recalls`` and ``events`` once, as one version, if they relate by ``event_id``."""
+    """Write ``recalls`` and ``events`` once, as one version, if they relate by ``event_id``."""
     spark, facts = recalls.sparkSession, recalls.select(*EXTRACT_TABLES["recalls"].names)
     with Versions(spark, output_dir).publish() as folder:
         stored_recalls, stored_events = run_together(

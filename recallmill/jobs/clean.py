@@ -21,7 +21,7 @@ from recallmill.sources.versions import Versions, current_folder
 
 
 def build_fact_table(spark: SparkSession, raw_dir: str, lookups: Lookups, output_dir: str) -> str:
-    """Publish ``recalls`` as Parquet and CSV, with ``cleaning_report`` and ``applied_date_fixes``."""
+    """Publish ``recalls`` as Parquet and CSV, with its report and the ``applied_date_fixes``."""
     raw = read_checked(spark, current_folder(spark, raw_dir), "raw_recalls")
     with Versions(spark, output_dir).publish() as folder:
         recalls, fixes = run_together(
@@ -41,7 +41,8 @@ def read_fact_table(
     spark: SparkSession, facts_dir: str, columns: Sequence[str] = tuple(RECALLS.names)
 ) -> DataFrame:
     """The published fact table's ``columns``, which it must have."""
-    return read_checked(spark, current_folder(spark, facts_dir), "recalls", subset(RECALLS, columns))
+    folder = current_folder(spark, facts_dir)
+    return read_checked(spark, folder, "recalls", subset(RECALLS, columns))
 
 
 def hand_over_as_csv(

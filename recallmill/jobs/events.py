@@ -27,7 +27,7 @@ def build_event_table(
 def publish_events(recalls: DataFrame, output_dir: str) -> str:
     """Publish ``events`` in id order as Parquet and as CSV, with the ``events_report``."""
     spark = recalls.sparkSession
-    # Reading the files back would lose their order, so the sorted rows are kept for the second sink.
+    # Reading the files back would lose their order, so the sorted rows are kept for the CSV.
     ordered = roll_up_events(recalls).orderBy("event_id").persist()
     try:
         with Versions(spark, output_dir).publish() as folder:

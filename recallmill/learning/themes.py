@@ -65,7 +65,7 @@ def _telling_words(reasons: DataFrame) -> DataFrame:
 def _typical_words(described: DataFrame, themes: int, seed: int) -> DataFrame:
     """Cluster the texts by the angle between them, and give each its cluster's commonest words.
 
-    The words are listed by name, so that clusters which split one theme get the same list and merge.
+    The words are listed by name, so clusters that split one theme get the same list and merge.
     """
     vectors = term_hasher().transform(described)
     learner = KMeans(k=themes, distanceMeasure="cosine", initSteps=5, maxIter=15, seed=seed)

@@ -76,7 +76,7 @@ def matched_date_fixes(raw: DataFrame, lookups: Lookups) -> DataFrame:
     A fix is ``supported`` if the new date is real and after none of the record's real dates of
     classification and report. That is unknown if the record has neither.
     """
-    later_dates = [compact_date(F.col(name)) for name in ("center_classification_date", "report_date")]
+    later_dates = map(compact_date, [F.col("center_classification_date"), F.col("report_date")])
     records = raw.select(
         "recall_number",
         "record_seq",

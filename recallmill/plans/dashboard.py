@@ -50,7 +50,7 @@ PAYLOAD_INPUTS = (
 )
 
 # Counts of recalls by state, cause, initiator, class and day, and class and duration, and of events
-# by size. Every figure of the dashboard follows from them, and they add up over parts of the tables.
+# by size. Every figure of the dashboard follows from them, and they add up over batches.
 SUMMARY = struct_of(section=TEXT, label=TEXT, number=LONG, count=LONG)
 RECALL_SECTIONS = ("states", "causes", "initiators", "days", "durations")
 
@@ -216,7 +216,7 @@ def _faq_facts() -> dict[str, Column]:
 
 
 def _nested(figures: dict[str, Column], *groups: str) -> Column:
-    """A struct in which the figures named after a group, such as ``top_state_pct``, lie within it."""
+    """A struct in which figures named after a group, like ``top_state_pct``, lie within it."""
     fields: dict[str, Column] = {}
     for group in groups:
         members = [name for name in figures if name.startswith(group)]
@@ -230,7 +230,9 @@ def _ranking(section: str, name: str) -> Column:
     """The section's labels and counts as a list, largest first; ties go by label."""
     entry = named_struct(fewer=-F.col("count"), label=F.col("label"))
     entries = F.sort_array(F.collect_list(F.when(_is(section) & F.isnotnull("label"), entry)))
-    return F.transform(entries, lambda one: named_struct(**{name: one["label"]}, count=-one["fewer"]))
+    return F.transform(
+        entries, lambda one: F.struct(one["label"].alias(name), (-one["fewer"]).alias("count"))
+    )
 
 
 def _yearly_trend(summary: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def roll_up_events(
 
 
 def event_states(recalls: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Events with ``measures``, none of ``LABEL_COUNTS``, and the ``partial`` states behind them."""
+    """Events with ``measures``, none of ``LABEL_COUNTS``, and their ``partial`` states."""
     state = F.struct(*(_fold(name).state.alias(name) for name in measures)).alias("partial")
     members = recalls.where(F.col("event_id").isNotNull())
     return merge_event_states(members.select("event_id", state), measures)
@@ -145,13 +145,15 @@ def _fold(name: str, order: str = "record_seq") -> _Fold:
 
 
 def _label_cells(recalls: DataFrame, folds: dict[str, _Fold], by_cause: bool) -> DataFrame:
-    """Per event, a cell with the folds' states for each ``cause`` and an empty one for each ``class``.
+    """Per event, a cell with the folds' states per ``cause`` and an empty one per ``class``.
 
     Counting an event's labels is then counting its cells, which needs no set of them.
     """
     by_class = F.col("by_class")
     cause = F.col("reason_category") if by_cause else F.lit("")
-    states = (fold.combine(F.when(~by_class, fold.state)).alias(name) for name, fold in folds.items())
+    states = [
+        fold.combine(F.when(~by_class, fold.state)).alias(name) for name, fold in folds.items()
+    ]
     return (
         recalls.withColumn("by_class", F.explode(F.lit([False, True])))
         .groupBy(

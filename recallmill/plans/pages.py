@@ -39,7 +39,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One row per record of parsed pages: the page's other columns, ``page_index`` and the fields."""
+    """One row per record of parsed pages: the page's columns, ``page_index`` and the fields."""
     return _one_row_per_record(pages, F.col("results"))
 
 
@@ -55,8 +55,9 @@ def ordered_records(pages: DataFrame) -> DataFrame:
     running totals over the page sizes, so the records themselves are never sorted.
     """
     records = F.col("records")
+    sizes = pages.select(*PAGE_KEY, records).where(records > 0)
     starts = materialize(
-        OrderedGroups(pages.select(*PAGE_KEY, records).where(records > 0), ["pull_id"], ["file_name"])
+        OrderedGroups(sizes, ["pull_id"], ["file_name"])
         .sliced()
         .with_running_total("in_pull", records)
         .as_one_group()

@@ -163,7 +163,7 @@ def run_health(responses: DataFrame, walks: DataFrame) -> DataFrame:
 
 
 def recorded_source(recording: str) -> Column:
-    """A source of its own for each run of a recording, which does not say what endpoint it asked."""
+    """A source of its own for each run of a recording, which does not name their endpoints."""
     return F.concat(F.lit(f"{recording}#run-"), F.col("run_id").cast("string"))
 
 

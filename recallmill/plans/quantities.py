@@ -8,7 +8,7 @@ AMOUNT_AND_UNIT = r"\A *((?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]+)(?:\.[0-9]+)?) *(\p
 
 
 def with_quantity(records: DataFrame) -> DataFrame:
-    """Add the ``amount`` and lower-case ``unit`` that ``product_quantity`` starts with, or nulls."""
+    """Add the ``amount`` and lower-case ``unit`` that start ``product_quantity``, or nulls."""
     amount, unit = (
         F.nullif(F.regexp_extract("product_quantity", AMOUNT_AND_UNIT, group), F.lit(""))
         for group in (1, 2)

@@ -119,8 +119,8 @@ def cause_surges(
 ) -> DataFrame:
     """Per cause and month, its events against those of the twelve months before.
 
-    A surge exceeds their mean by more than ``deviations`` sample standard deviations. The first year
-    only serves as a baseline.
+    A surge exceeds their mean by more than ``deviations`` sample standard deviations. The first
+    year only serves as a baseline.
     """
     first_month, day = F.lit(date(first_year, 1, 1)), F.col("first_recall_initiation_date")
     counts = (

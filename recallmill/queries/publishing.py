@@ -1,7 +1,5 @@
 """The main line of jobs: the fact and event tables, and what is published from them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recallmill.jobs import star_schema

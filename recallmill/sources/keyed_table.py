@@ -82,7 +82,8 @@ class KeyedTable:
         """Drop the keys in ``deleted`` and replace those in ``rows``; return ``rows`` as stored."""
         changes = rows.select(*self._columns)
         if deleted is not None and self.exists():
-            changes = union_all([changes, deleted.select(*self._keys, F.lit(True).alias("_deleted"))])
+            deletions = deleted.select(*self._keys, F.lit(True).alias("_deleted"))
+            changes = union_all([changes, deletions])
         return self._publish(changes, self._layers(), 0, label)
 
     def _publish(self, rows: DataFrame, layers: list[Layer], size: int, label: str) -> DataFrame:
@@ -100,8 +101,10 @@ class KeyedTable:
         count = max((count for count in outweighed if count >= MIN_MERGED_LAYERS), default=1)
         if count == 1 and self._buckets_for(totals[0]) <= 2 * layers[0].buckets:
             return layers
-        merged, older = self._newest([self._scan(layer) for layer in layers[:count]]), layers[count:]
-        return self._write(merged if older else self._visible(merged), path, totals[count - 1]) + older
+        merged = self._newest([self._scan(layer) for layer in layers[:count]])
+        if count == len(layers):
+            merged = self._visible(merged)
+        return self._write(merged, path, totals[count - 1]) + layers[count:]
 
     def _write(self, rows: DataFrame, path: str, size: int) -> list[Layer]:
         """The layer of ``rows``, or none if there are no rows."""

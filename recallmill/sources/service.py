@@ -81,7 +81,7 @@ class RecallService:
         return spark.range(len(years), numPartitions=len(years)).mapInArrow(ask, LIVE_RESPONSES)
 
     def _page_through(self, year: int | None) -> Iterator[dict]:
-        """The answers for one year. One that lands nothing is replaced by the next at its offset."""
+        """A year's answers. One that lands nothing is replaced by the next at its offset."""
         ranges, was_split = [self._days_of(year) if year else None], False
         landed = pages = failures = 0
         while ranges and failures < self.attempts:

@@ -55,7 +55,7 @@ def write_starter_lookups(spark: SparkSession, folder: str) -> None:
         ],
         "state_codes": [entry.strip().split(" ", 1) for entry in STATES.split(",")],
         "missing_tokens": [[token] for token in MISSING_TOKENS],
-        "date_corrections": [(*fix, "Swapped digits in the year") for fix in DATE_CORRECTIONS.items()],
+        "date_corrections": [(*fix, "Mistyped year") for fix in DATE_CORRECTIONS.items()],
     }
     for name, rows in tables.items():
         write_table(spark.createDataFrame(rows, INPUT_TABLES[name]).coalesce(1), folder, name)

@@ -46,9 +46,9 @@ class LiveDashboard(StreamJob):
     def _adjust(self, touched: DataFrame, updates: DataFrame) -> None:
         event_ids = touched.select(F.col("event_key").alias("event_id"))
 
-        def counts(facts_version: int | None = None, events_version: int | None = None) -> DataFrame:
-            recalls = self.events.facts.rows_for(touched, facts_version)
-            return summarize(recalls, self.events.table.rows_for(event_ids, events_version))
+        def counts(facts_at: int | None = None, events_at: int | None = None) -> DataFrame:
+            recalls = self.events.facts.rows_for(touched, facts_at)
+            return summarize(recalls, self.events.table.rows_for(event_ids, events_at))
 
         shown = map(int, self._payloads.label().split())
         summary = read_summary(self.spark, self._payloads.current())

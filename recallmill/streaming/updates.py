@@ -36,7 +36,7 @@ class StatusCounts(StreamJob):
         self._counts = Versions(self.spark, f"{output_dir}/counts")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Move the batch's recalls out of the cells that they were counted in and into their new ones.
+        """Move the batch's recalls from the cells that they were counted in to their new ones.
 
         The counts are labelled with the version of the recalls that they show, so a repeated batch
         moves nothing twice. Other recalls are read only for a cell whose latest recall has left.
@@ -60,7 +60,8 @@ class StatusCounts(StreamJob):
         cell = F.struct(*CELL).alias("cell")
         recalls = self._recalls.read().select(cell, "seen_at")
         members = lookup_join(recalls, cells.select(cell), ["cell"], "left_semi")
-        return members.select("cell.*", "seen_at").groupBy(*CELL).agg(F.count("*"), F.max("seen_at"))
+        by_cell = members.select("cell.*", "seen_at").groupBy(*CELL)
+        return by_cell.agg(F.count("*"), F.max("seen_at"))
 
 
 def _moved(cells: DataFrame, leaving: DataFrame, arriving: DataFrame) -> DataFrame:

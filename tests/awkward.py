@@ -40,7 +40,7 @@ CHOICES = {
     "state": ["CA", "TX", "NY", "PR"] * 3 + ["ca", " TX ", "new york", "Ontario", "é🌶", *MISSING],
     "country": ["United States"] * 6 + ["usa ", "US", "united states", "Canada", None],
     "product_description": ODD_TEXTS,
-    "product_quantity": ["1,200 cases", "3 lbs", " 2.5LBS.", "12,34 jars", "7", "unknown", *MISSING],
+    "product_quantity": ["1,200 cases", "3 lbs", " 2.5LBS.", "12,34 oz", "7", "unknown", *MISSING],
     "distribution_pattern": ["Nationwide", "CA, TX and Canada", "Sent to New York.", *MISSING],
 }
 BROKEN_BODIES = [

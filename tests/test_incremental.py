@@ -120,7 +120,8 @@ def test_merging_one_recall_reads_one_bucket_of_each_store(
     data = RecallData(spark, make_data(raw_recalls=raw, recall_updates=feed))
     store = EventStore(spark, output_dir, data.lookups)
     store.start_from(data.raw)
-    stored = [table.read().inputFiles() for table in (store.recalls.table, store.facts, store.table)]
+    tables = store.recalls.table, store.facts, store.table
+    stored = [table.read().inputFiles() for table in tables]
     assert all(len(files) >= 4 for files in stored)
 
     lookups = results_of(monkeypatch, KeyedTable, "rows_for")

@@ -109,7 +109,7 @@ def test_recorded_runs_all_count_unless_they_share_a_source(
 ):
     request = {"range_year": 2020, "page_skip": 0, "page_limit": 9, "http_status": 200}
     runs = [
-        {"response_id": run, "run_id": run, "received_at": datetime(2026, 7, run), **request, **body}
+        {"response_id": run, "run_id": run, "received_at": datetime(2026, 7, run)} | request | body
         for run, body in ((1, page(1, 2020, "R-1")), (2, page(2, 2020, "R-2", "R-3")))
     ]
     data, landing, published = make_data(api_responses=runs), tmp_path / "a", str(tmp_path / "b")
@@ -125,7 +125,7 @@ def test_a_long_profile_keeps_all_of_its_sections(spark, make_data, output_dir,
     cli.main(["profile", "--raw", folder])
     _, *printed = csv.reader(capsys.readouterr().out.splitlines())
     cli.main(["profile", "--raw", folder, "--output", output_dir])
-    sections = [section for [section] in rows(published_table(spark, output_dir, "profile"), "section")]
+    sections = [section for section, *_ in rows(published_table(spark, output_dir, "profile"))]
     assert sections == [line[0] for line in printed]
     assert sections.count("odd_states") == 1200 and {"rows", "top_states", "values"} < set(sections)
 
@@ -205,7 +205,8 @@ def test_an_extract_needs_exactly_one_event_per_id(spark, make_data, output_dir,
     folder = make_data(raw_recalls=records(*varying("event_id", ["1", "2", None])))
     data = RecallData(spark, folder)
     write_table(data.cleaned(*RECALLS.names), folder, "recalls")
-    write_table(spark.createDataFrame([{"event_id": n} for n in event_ids], EVENTS), folder, "events")
+    events = spark.createDataFrame([{"event_id": number} for number in event_ids], EVENTS)
+    write_table(events, folder, "events")
     with pytest.raises(FailedCheck, match="event_id=2"):
         build_bi_extract(spark, folder, folder, data.lookups, output_dir)
     assert Versions(spark, output_dir).current() is None

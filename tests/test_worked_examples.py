@@ -218,7 +218,8 @@ def test_a_broken_body_is_a_failed_request_and_wipes_out_no_total(run):
 
 def test_every_month_of_the_feed_is_counted_even_if_nothing_changes(run):
     feed = [update(1, "R-1", 5), {**update(2, "R-1", 1), "seen_at": datetime(2026, 9, 3)}]
-    counts = run("month_end_status_counts", {}, *varying("status", ["", "N/A"]), recall_updates=feed)
+    blank = varying("status", ["", "N/A"])
+    counts = run("month_end_status_counts", {}, *blank, recall_updates=feed)
     assert rows(counts, "month_end", "status", "recalls") == [
         (date(2026, *month_end), *cell)
         for month_end in ((7, 31), (8, 31), (9, 30))
@@ -258,7 +259,7 @@ def test_negative_lags_are_counted_and_mistyped_years_flagged(run):
 
 
 def test_every_date_fix_is_listed_with_its_outcome_and_support(run):
-    fixes = {"R-1": "20200110", "R-2": "20200111", "R-3": "20200101", "R-4": "2020", "R-9": "20200101"}
+    fixes = {"R-1": "20200110", "R-2": "20200111", "R-3": "20200101", "R-4": "2020", "R-9": ""}
     corrections = [{"recall_number": n, "recall_initiation_date": day} for n, day in fixes.items()]
     undated = {"center_classification_date": "", "report_date": None}
     listed = run("applied_date_fixes", {}, {}, undated, {}, date_corrections=corrections)
@@ -285,7 +286,8 @@ def test_a_surge_is_measured_in_events_against_the_twelve_months_before(run):
 
 
 def test_quantities_need_a_leading_amount_and_a_unit(run):
-    texts = ["1,206 Cartons (approx.)", " 3.5cartons", "2 Caisses à 6", "12,34 jars", "7", "ca. 5 kg", None]
+    texts = ["1,206 Cartons (approx.)", " 3.5cartons", "2 Caisses à 6"]
+    texts += ["12,34 jars", "7", "ca. 5 kg", None]
     totals = run("recalled_quantities", *varying("product_quantity", texts))
     assert rows(totals, "unit", "recalls", "total_amount") == [
         (None, 4, None), ("caisses", 1, 2.0), ("cartons", 2, 1209.5),
@@ -294,7 +296,8 @@ def test_quantities_need_a_leading_amount_and_a_unit(run):
 
 def test_severity_under_a_selection_of_states(run):
     recalls = [{}, {"classification": "N/A", "recall_number": ""}, {"state": "TX"}]
-    views = run("cross_filter_severity", *recalls, saved_selections=[{"selection_id": 1, "states": ["CA"]}])
+    chosen = [{"selection_id": 1, "states": ["CA"]}]
+    views = run("cross_filter_severity", *recalls, saved_selections=chosen)
     assert rows(views.where("label != 'TX'").drop("selection_id")) == [
         ("map", "CA", "% Class I (Most Severe)", 0.5),
         ("map", "CA", "Avg Severity Score", 1.5),
@@ -324,7 +327,8 @@ def test_filters_change_neither_the_sizes_nor_the_largest_event(run):
 
 def test_the_backlog_carries_old_recalls_and_skips_impossible_ones(run):
     still_open = {"recall_initiation_date": "19990101", "status": "Ongoing", "termination_date": ""}
-    backlog = run("open_recall_backlog", {}, still_open, *varying("termination_date", ["", "20191231"]))
+    impossible = varying("termination_date", ["", "20191231"])
+    backlog = run("open_recall_backlog", {}, still_open, *impossible)
     months = backlog.where("classification = 'Class I' AND year(month_start) = 2020")
     assert [row[2:] for row in rows(months)[:3]] == [(1, 0, 2), (0, 0, 2), (0, 1, 1)]
 
@@ -336,14 +340,15 @@ def test_years_are_compared_up_to_the_same_day(run):
 
 
 def test_a_firm_repeats_within_a_year_under_another_spelling(run):
-    events = [("1", "20210101", "Acme"), ("2", "20220101", "ACME, Inc."), ("3", "20230102", "acme llc")]
+    events = [("1", "20210101", "Acme"), ("2", "20220101", "ACME, Inc.")]
+    events += [("3", "20230102", "acme llc"), ("4", "20230102", "Acme Foods")]
     names = ("event_id", "recall_initiation_date", "recalling_firm")
-    firms = run("repeat_recall_firms", *(dict(zip(names, event)) for event in events), {"event_id": "4"})
+    firms = run("repeat_recall_firms", *(dict(zip(names, event)) for event in events))
     assert rows(firms) == [("acme", 3, 3, 3, date(2021, 1, 1), date(2023, 1, 2), 365, 1)]
 
 
 def test_refiled_recalls_chain_their_events_into_one_incident(run):
-    recalls = [*varying("event_id", ["5", "9"]), *varying("event_id", ["2", "9"], recall_number="N/A")]
+    recalls = varying("event_id", ["5", "9"]) + varying("event_id", ["2", "9"], recall_number="")
     feed = [update(1, "R-1", 1, event_id="7"), update(2, "R-2", 1, event_id="007")]
     incidents = run("merge_refiled_events", *recalls, recall_updates=feed)
     assert rows(incidents) == [(2, 2, 1, 0), (5, 5, 3, 2), (7, 5, 3, 2), (9, 5, 3, 2)]
@@ -352,8 +357,8 @@ def test_refiled_recalls_chain_their_events_into_one_incident(run):
 def test_a_pull_with_lost_stale_and_broken_pages(run):
     # The cut-off body is made up for the test.
     pages = [page(1, 2020, "a"), page(1, 2021, "b"), {**page(1, 2022), "body": "{"}, page(2, 2020)]
-    listed = [f"data/{year}_page_000000.json" for year in (2019, 2020, 2020)]
-    tables = {"raw_pages": pages, "pull_manifests": [manifest(1, 1, pages=[*listed, None], total=5)]}
+    listed = [*(f"data/{year}_page_000000.json" for year in (2019, 2020, 2020)), None]
+    tables = {"raw_pages": pages, "pull_manifests": [manifest(1, 1, pages=listed, total=5)]}
     assert rows(run("ingest_reconciliation", **tables)) == [(1, 5, 2, 2, 3, 2020, 1, 24_999)]
     audit = rows(run("stale_page_audit", **tables))
     assert [(pull, name[:4], *finding) for pull, name, *finding in audit] == [
@@ -381,7 +386,8 @@ def test_the_cube_counts_an_event_once_and_tells_null_from_rolled_up(run):
 
 
 def test_states_are_read_loosely_only_within_the_country(run):
-    places = [*varying("state", ["CA", " tx", "NEW YORK", "Calif."]), *varying("country", ["usa", None])]
+    places = varying("state", ["CA", " tx", "NEW YORK", "Calif."])
+    places += varying("country", ["usa", None])
     assert rows(run("standardize_state_names", *places), "method", "state_raw", "state") == [
         ("code", " tx", "TX"),
         ("code", "CA", "CA"),
