@@ -82,7 +82,8 @@ def named_states(text: Column, state_names: Mapping[str, str]) -> Column:
     tidy = F.regexp_replace(F.regexp_replace(text, r"\s+", " "), CAPITAL, "DC")
     found = F.regexp_extract_all(tidy, F.lit(rf"\b((?i:{names})|{plain_code}|{listed}|{apart})\b"))
     codes = F.map_from_arrays(F.lit(["", *code_of]), F.lit(["", *code_of.values()]))
-    return F.array_distinct(F.transform(found, lambda one: F.coalesce(codes[F.lower(one)], one)))
+    as_codes = F.transform(found, lambda one: F.coalesce(codes[F.lower(one)], one))
+    return F.array_intersect(as_codes, F.map_values(codes))
 
 
 def reach_by_state(recalls: DataFrame, lookups: Lookups) -> DataFrame:
