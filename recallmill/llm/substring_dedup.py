@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallmill.llm.arrays import GOLDEN, offsets_of, run_starts, text_chunks
@@ -27,6 +27,7 @@ from recallmill.llm.blocks import Blocks, Frequencies
 from recallmill.llm.collection_bwt import build_transform, longer_suffix_rows
 from recallmill.llm.rows import finish_step
 from recallmill.operators.joins import lookup_join
+from recallmill.sources.folders import Folder
 from recallmill.sources.scratch import materialize, scratch_folder
 
 COLLECTION_BYTES = 2 << 20
@@ -78,7 +79,7 @@ def remove_repeats(
     distinct = _without_common_anchors(_earliest(pieces), window, anchor_bytes, collection_bytes)
     total = distinct.agg(F.sum(F.col("windows") + (window - 1))).first()[0] or 0
     collection = F.pmod(F.xxhash64("anchor"), F.lit(total // collection_bytes + 1))
-    folder = scratch_folder(docs.sparkSession)
+    folder = _shared_folder(docs.sparkSession)
     firsts = finish_step(
         distinct.withColumn("collection", collection)
         # Sorting costs far more per byte than Spark assumes, so it must not merge partitions.
@@ -93,6 +94,11 @@ def remove_repeats(
     return blocks.for_every_row(cut).drop("row_key")
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """A new working folder, addressed so that PyArrow finds it from any executor."""
+    return Folder(spark, scratch_folder(spark)).uri().replace("s3a://", "s3://")
+
+
 def _as_bytes(rows: pa.Table | pa.RecordBatch) -> list[bytes]:
     return rows["text"].cast(pa.binary()).to_pylist()
 
