@@ -35,14 +35,14 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 def declared_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for the canonical links and refresh redirects in the pages' ``html``."""
     tag = F.col("tag")
-    reference = F.when(tag.rlike(_IS_CANONICAL), F.regexp_extract(tag, _HREF, 1)).when(
+    href = F.when(tag.rlike(_IS_CANONICAL), F.regexp_extract(tag, _HREF, 1)).when(
         tag.rlike(_IS_REFRESH), F.regexp_extract(tag, _REFRESH_URL, 1)
     )
     return (
         pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_TAGS))).alias("tag"))
-        .select("url", F.replace(reference, F.lit("&amp;"), F.lit("&")).alias("reference"))
-        .where(F.col("reference") != "")
-        .select("url", _resolved(F.col("url"), F.col("reference")).alias("target"))
+        .select("url", F.replace(href, F.lit("&amp;"), F.lit("&")).alias("href"))
+        .where(F.col("href") != "")
+        .select("url", _resolved(F.col("url"), F.col("href")).alias("target"))
     )
 
 
@@ -99,21 +99,21 @@ def _address(url: Column) -> Column:
     return F.when(host != "", F.concat(F.lit("://"), host, rooted, query))
 
 
-def _resolved(base: Column, reference: Column) -> Column:
-    """A reference as an absolute url, whose scheme may be left out."""
+def _resolved(base: Column, href: Column) -> Column:
+    """A link as an absolute url, whose scheme may be left out."""
     host, path, _ = _parts(base)
-    own_path = F.regexp_extract(reference, r"^[^?#]*", 0)
+    own_path = F.regexp_extract(href, r"^[^?#]*", 0)
     folder = F.concat(F.regexp_extract(path, r"(?s)^(.*)/", 1), F.lit("/"))
     joined = (
         F.when(own_path == "", path)
         .when(own_path.startswith("/"), own_path)
         .otherwise(F.concat(folder, own_path))
     )
-    rest = F.substr(reference, F.length(own_path) + 1)
+    rest = F.substr(href, F.length(own_path) + 1)
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
-        .when(reference.startswith("#"), base)
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(F.lit(":"), href))
+        .when(href.startswith("#"), base)
         .otherwise(F.concat(F.lit("://"), host, _without_dot_segments(joined), rest))
     )
 

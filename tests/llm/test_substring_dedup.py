@@ -36,7 +36,7 @@ def brute_force(texts, window):
 )
 def test_the_transform_equals_that_of_sorted_suffixes(tmp_path_factory, texts, buffer_entries):
     strings = sorted(map(str.encode, texts), key=len, reverse=True)
-    folder = tmp_path_factory.mktemp("rounds")
+    folder = tmp_path_factory.mktemp("passes")
     with patch.object(collection_bwt, "BUFFER_ENTRIES", buffer_entries):
         symbols, prefixes = collection_bwt.build_transform(strings, str(folder))
     suffixes = sorted(

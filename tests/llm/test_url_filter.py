@@ -52,13 +52,13 @@ def test_the_longest_rule_decides_on_odd_urls(spark):
 
 def test_links_are_resolved_like_a_browser_does(spark):
     base = "http://a.org/x/y/z.html?q=1"
-    references = ["/r", "r", "../r", "./", "..", "../../../r/./s", "?p=2"]
-    references += ["//b.org/r", "http://c.org/"]
-    tags = [f"<LINK href='{reference}' REL=canonical>" for reference in references]
+    hrefs = ["/r", "r", "../r", "./", "..", "../../../r/./s", "?p=2"]
+    hrefs += ["//b.org/r", "http://c.org/"]
+    tags = [f"<LINK href='{href}' REL=canonical>" for href in hrefs]
     tags.append('<meta content="0; URL=/moved?a=1&amp;b=2" http-equiv="refresh">')
     ignored = '<link rel="icon" href="/no"><!-- {0} --><script>"{0}"</script>'.format(tags[0])
     found = declared_links(pages(spark, [(1, base, "x" * 500_000 + ignored + "".join(tags))]))
-    wanted = [urljoin(base, reference) for reference in [*references, "/moved?a=1&b=2"]]
+    wanted = [urljoin(base, href) for href in [*hrefs, "/moved?a=1&b=2"]]
     assert ["http" + row.target.removeprefix("http") for row in found.collect()] == wanted
 
 
