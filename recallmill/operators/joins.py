@@ -32,19 +32,24 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a hot key to one task.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and the keys have the same types
     on both sides. A lookup within the broadcast threshold is left to Spark, which then does not
     shuffle ``rows`` at all. Beyond it, the hot keys of ``rows``, null included, are salted over
-    all partitions. They are found in a sample, so a stream makes this join batch by batch.
+    all partitions. They are found in a sample, so a stream makes this join batch by batch. If
+    ``rows`` are costly to compute, ``key_source`` is a cheaper table with the same keys to sample.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    hot = hot_key_hashes(rows, keys)
+    hot = hot_key_hashes(rows if key_source is None else key_source, keys)
     if not hot:
         return rows.join(lookup, keys, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,4 +1,8 @@
-"""Views by event size, and views that relate recalls to their events without mixing the grains."""
+"""Views by event size, and views that relate recalls to their events without mixing the grains.
+
+Where recalls are cleaned on the way, ``event_ids`` is that one column straight from the source, so
+that looking for very large events does not repeat the cleaning.
+"""
 
 from collections.abc import Sequence
 
@@ -57,14 +61,21 @@ def label_sizes(events: DataFrame) -> DataFrame:
     )
 
 
-def recalls_in_buckets(recalls: DataFrame, events: DataFrame, buckets: Sequence[str]) -> DataFrame:
+def recalls_in_buckets(
+    recalls: DataFrame,
+    events: DataFrame,
+    buckets: Sequence[str],
+    event_ids: DataFrame | None = None,
+) -> DataFrame:
     """The recalls of the events in the chosen size buckets, each with its event's size."""
     bucket = size_bucket_label(size_bucket_order(F.col("num_recalls")))
     chosen = events.where(bucket.isin(list(buckets))).select("event_id", "num_recalls")
-    return lookup_join(recalls, chosen, ["event_id"], "inner")
+    return lookup_join(recalls, chosen, ["event_id"], "inner", event_ids)
 
 
-def with_event_context(recalls: DataFrame, events: DataFrame) -> DataFrame:
+def with_event_context(
+    recalls: DataFrame, events: DataFrame, event_ids: DataFrame | None = None
+) -> DataFrame:
     """Each recall, once, with the calculated fields of the BI views and its event's measures."""
     context = events.select("event_id", *EVENT_CONTEXT).withColumnsRenamed(EVENT_CONTEXT)
     calculated = recalls.select(
@@ -77,7 +88,7 @@ def with_event_context(recalls: DataFrame, events: DataFrame) -> DataFrame:
         days_to_termination().alias("days_to_termination"),
         "event_id",
     )
-    related = lookup_join(calculated, context, ["event_id"])
+    related = lookup_join(calculated, context, ["event_id"], key_source=event_ids)
     return related.select(*calculated.columns, *EVENT_CONTEXT.values())
 
 

@@ -134,16 +134,18 @@ def selection_details(recalls: DataFrame, selections: DataFrame) -> DataFrame:
     return numbered.select("selection_id", "record_seq", "ordinal", *DETAIL_COLUMNS)
 
 
-def sized_details(recalls: DataFrame, events: DataFrame, selections: DataFrame) -> DataFrame:
+def sized_details(
+    recalls: DataFrame, events: DataFrame, selections: DataFrame, event_ids: DataFrame | None = None
+) -> DataFrame:
     """``selection_details`` for selections that also have a list of event size ``buckets``.
 
     Each recall comes with its event's size and callout, which no filter changes. ``bucket_choice``
-    names the list, and ``none`` stands for an empty one.
+    names the list, and ``none`` stands for an empty one. ``event_ids`` is as in ``event_sizes``.
     """
     by_size = _restricts("buckets")
     choice = F.when(by_size, F.array_join("buckets", ", ")).otherwise("none").alias("bucket_choice")
     chosen = selections.where(_restricts("states") | _restricts("categories") | by_size)
-    sized = lookup_join(recalls, label_sizes(materialize(events)), ["event_id"])
+    sized = lookup_join(recalls, label_sizes(materialize(events)), ["event_id"], "left", event_ids)
     shown = [*DETAIL_COLUMNS, "event_id", "num_recalls", "callout"]
     # Stored, the rows are not joined again when their order is sampled.
     rows = materialize(

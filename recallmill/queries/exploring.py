@@ -70,7 +70,8 @@ def combined_drilldown(
     choices = F.array(*(F.lit(list(buckets)).cast("array<string>") for buckets in bucket_choices))
     chosen = data.table("saved_selections") if chosen is None else chosen
     with_buckets = chosen.withColumn("buckets", F.explode(choices))
-    return selections.sized_details(recalls, data.events("num_recalls"), with_buckets)
+    sizes = data.events("num_recalls")
+    return selections.sized_details(recalls, sizes, with_buckets, data.cleaned("event_id"))
 
 
 def highlight_trend(

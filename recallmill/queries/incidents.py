@@ -63,7 +63,8 @@ def recalls_with_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RecallData(spark, data_dir)
     keys = ("record_seq", "recall_number", "event_id")
     recalls = data.recalls(*keys, "status", "classification", INITIATED, "termination_date")
-    return event_sizes.with_event_context(recalls, data.events(*event_sizes.EVENT_CONTEXT))
+    context = data.events(*event_sizes.EVENT_CONTEXT)
+    return event_sizes.with_event_context(recalls, context, data.cleaned("event_id"))
 
 
 def two_grain_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +79,6 @@ def drilldown_by_event_size(
     """The recalls of the events in the chosen size buckets, by default the two largest."""
     data = RecallData(spark, data_dir)
     recalls = data.recalls("record_seq", "event_id", *DETAIL_COLUMNS)
-    chosen = event_sizes.recalls_in_buckets(recalls, data.events("num_recalls"), buckets)
+    sizes = data.events("num_recalls")
+    chosen = event_sizes.recalls_in_buckets(recalls, sizes, buckets, data.cleaned("event_id"))
     return chosen.select("record_seq", "event_id", "num_recalls", *DETAIL_COLUMNS)

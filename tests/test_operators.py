@@ -41,6 +41,13 @@ def test_a_lookup_spreads_hot_keys_over_tasks(spark, skewed, configure):
     assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 1200
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_can_be_found_without_computing_the_rows(spark, skewed):
+    costly = skewed.where(F.raise_error(F.lit("computed")).isNull())
+    joined = lookup_join(costly, spark.range(500).toDF("key"), ["key"], key_source=skewed)
+    assert joined.columns[0] == "key"
+
+
 def test_sliced_groups_equal_plain_windows(skewed, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
