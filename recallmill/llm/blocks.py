@@ -5,7 +5,7 @@ So a block adds up its own keys first and sends each bucket one row with an arra
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,12 @@ from recallmill.llm.rows import keyed_texts
 from recallmill.operators.joins import lookup_join
 
 BLOCK_BYTES = 4 << 20
+# Beyond so many blocks, a key that all of them hold would outweigh the rest of its bucket.
+MANY_BLOCKS = 100_000
+SAMPLED_BLOCKS = 256
+MAX_COMMON_KEYS = 100_000
 _ROW_BYTES = 64
+_MAX_COUNT = np.iinfo(np.int32).max
 _PARCELS = "block int, bucket int, residues array<int>, counts array<int>"
 
 Frequencies = Callable[[np.ndarray], np.ndarray]
@@ -78,12 +83,28 @@ class Blocks:
         same in every block; for about one key in 3,000 it includes another key's.
         """
         buckets = self.count // 2 + 1
-        parcels = self.apply(lambda rows: _parcels(rows, keys_of(rows), buckets), _PARCELS)
+        common = self._common_slots(keys_of, buckets)
+        parcels = self.apply(lambda rows: _parcels(rows, keys_of(rows), buckets, common), _PARCELS)
         repeated = parcels.groupBy("bucket").applyInArrow(_repeated_keys, _PARCELS)
         return self.apply_with(
-            repeated, lambda rows, replies: function(rows, _frequencies(replies, buckets)), schema
+            repeated,
+            lambda rows, replies: function(rows, _frequencies(replies, buckets, common)),
+            schema,
         )
 
+    def _common_slots(self, keys_of: Callable[[pa.Table], np.ndarray], buckets: int) -> np.ndarray:
+        """The keys that recur most in a few blocks. They get the highest count and are not sent."""
+        if self.count <= MANY_BLOCKS:
+            return np.empty(0, np.uint64)
+
+        def distinct_slots(rows: pa.Table) -> pa.Table:
+            return pa.table({"slot": tally(_slots(keys_of(rows), buckets))[0].view(np.int64)})
+
+        sample = replace(self, texts=self.texts.where(self.number() < SAMPLED_BLOCKS))
+        counts = sample.apply(distinct_slots, "slot long").groupBy("slot").count()
+        commonest = counts.where("count > 1").orderBy(F.desc("count"), "slot")
+        return commonest.limit(MAX_COMMON_KEYS).toArrow()["slot"].to_numpy().view(np.uint64)
+
     def _grouped(self) -> GroupedData:
         distinct = self.texts.dropDuplicates(["row_key"]) if self.has_repeats else self.texts
         return distinct.select(self.number(), "*").groupBy("block")
@@ -96,8 +117,9 @@ def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (upper % buckets) << 32 | (mixed ^ upper) & 0xFFFFFFFF
 
 
-def _parcels(rows: pa.Table, keys: np.ndarray, buckets: int) -> pa.Table:
-    slots, counts = tally(_slots(keys, buckets))
+def _parcels(rows: pa.Table, keys: np.ndarray, buckets: int, common: np.ndarray) -> pa.Table:
+    slots = _slots(keys, buckets)
+    slots, counts = tally(slots[~np.isin(slots, common)])
     bucket = (slots >> 32).astype(np.int32)
     starts = run_starts(bucket)
     offsets = np.append(starts, len(slots))
@@ -118,7 +140,7 @@ def _repeated_keys(parcels: pa.Table) -> pa.Table:
     # Sorting numbers that carry their own index is much faster than sorting indices.
     ordered = np.sort(residues.astype(np.int64) << 32 | np.arange(len(residues)))
     order, starts = ordered & 0xFFFFFFFF, run_starts(ordered >> 32)
-    sums = np.add.reduceat(counts[order], starts, dtype=np.int64).clip(max=np.iinfo(np.int32).max)
+    sums = np.add.reduceat(counts[order], starts, dtype=np.int64).clip(max=_MAX_COUNT)
     totals = np.empty_like(counts)
     totals[order] = np.repeat(sums, np.diff(starts, append=len(order)))
     kept = totals > 1
@@ -129,7 +151,7 @@ def _repeated_keys(parcels: pa.Table) -> pa.Table:
     return replies.filter(np.diff(offsets) > 0)
 
 
-def _frequencies(replies: pa.Table, buckets: int) -> Frequencies:
+def _frequencies(replies: pa.Table, buckets: int, common: np.ndarray) -> Frequencies:
     replies = replies.sort_by("bucket")
     residues, offsets = flat_lists(replies["residues"])
     bucket = np.repeat(replies["bucket"].to_numpy(), np.diff(offsets)).astype(np.uint64)
@@ -139,6 +161,6 @@ def _frequencies(replies: pa.Table, buckets: int) -> Frequencies:
     def look_up(keys: np.ndarray) -> np.ndarray:
         slots = _slots(keys, buckets)
         at = np.searchsorted(known, slots)
-        return np.where(known[at] == slots, counts[at], 1)
+        return np.select([known[at] == slots, np.isin(slots, common)], [counts[at], _MAX_COUNT], 1)
 
     return look_up
