@@ -17,7 +17,10 @@ from pyarrow.fs import FileSystem
 
 # Stands before a whole string. UTF-8 has no such byte.
 START = 0xFF
-BUFFER_ENTRIES = 1 << 18
+BUFFER_ENTRIES = 1 << 17
+# A sort key has a symbol in its top byte and the symbol's place in a buffer below it.
+_PLACE_BITS = 24
+_PLACE = (1 << _PLACE_BITS) - 1
 
 
 class _Insertions(NamedTuple):
@@ -38,8 +41,9 @@ def build_transform(strings: Sequence[bytes], folder: str) -> tuple[np.ndarray,
     """
     lengths = np.array([len(string) for string in strings])
     longest = int(lengths[0])
-    padded = b"".join(bytes([START]) + string.ljust(longest) for string in strings)
-    columns = np.frombuffer(padded, np.uint8).reshape(len(strings), -1).T.copy()
+    padded = np.frombuffer(b"".join(string.ljust(longest) for string in strings), np.uint8)
+    columns = np.full((longest + 1, len(strings)), START, np.uint8)
+    columns[1:] = padded.reshape(len(strings), longest).T
     kind = np.min_scalar_type((longest + 1) << 8)
     files, root = FileSystem.from_uri(folder)
     own = f"{root}/{uuid.uuid4().hex}"
@@ -88,18 +92,18 @@ def _merge(
     kind: np.dtype,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Copy ``old`` to ``new`` with the insertions; yield each buffer and its new entries' places."""
+    inserted, below = (step.above << 8 | symbols).astype(kind), (step.below << 8).astype(kind)
     for start in range(0, size, BUFFER_ENTRIES):
         end = min(start + BUFFER_ENTRIES, size)
-        inside = slice(*np.searchsorted(step.row, [start, end]))
-        places = step.row[inside] - start
+        bounds = step.row.searchsorted([start, end, start - 1, end - 1])
+        inside, before = slice(*bounds[:2]), slice(*bounds[2:])
+        places, followers = step.row[inside] - start, step.row[before] - (start - 1)
         entries, is_old = np.empty(end - start, kind), np.ones(end - start, bool)
         is_old[places] = False
         kept = old.read_buffer((end - start - len(places)) * kind.itemsize)
         entries[is_old] = np.frombuffer(kept, kind)
-        entries[places] = step.above[inside] << 8 | symbols[inside]
-        before = slice(*np.searchsorted(step.row, [start - 1, end - 1]))
-        followers = step.row[before] + 1 - start
-        entries[followers] = step.below[before] << 8 | entries[followers] & 0xFF
+        entries[places] = inserted[inside]
+        entries[followers] = below[before] | entries[followers] & 0xFF
         new.write(entries)
         yield entries, places
 
@@ -116,49 +120,49 @@ def _extend(
     """
     nobody = len(symbols)
     rank, above, below = np.zeros((3, nobody + 1), np.int64)
-    alphabet, passed = np.arange(256, dtype=np.uint8), np.zeros(256, np.int64)
-    carried, carried_owners, done = np.empty(0, np.uint16), np.empty(0, np.int64), 0
+    least_keys, passed = np.arange(256, dtype=np.uint32) << _PLACE_BITS, np.zeros(256, np.int64)
+    all_places = np.arange(BUFFER_ENTRIES + 256, dtype=np.uint32)
+    carried, carried_owners, done = np.empty(0, np.uint8), np.empty(0, np.int64), 0
     for buffer, places in buffers:
-        entries = np.concatenate([carried, buffer, buffer[:1]])
-        symbol = entries[:-1].astype(np.uint8)
-        order = np.argsort(symbol, kind="stable")
-        starts = np.searchsorted(symbol, alphabet, "left", order)
-        ends = np.append(starts[1:], len(symbol))
-
-        watched = np.append(np.arange(len(carried)), places + len(carried))
-        owners = np.append(carried_owners, np.arange(done, done + len(places)))
-        own, ranks = symbol[watched], _ranks_in(order, watched, symbol)
-        rank[done : done + len(places)] = (ranks + (passed - starts)[own])[len(carried) :]
-        done += len(places)
-
-        has = ranks > starts[own]
-        above[owners[has]] = 1 + _shortest_prefixes(entries, order[ranks[has] - 1], watched[has])
-        has = ranks + 1 < ends[own]
-        below[owners[has]] = 1 + _shortest_prefixes(entries, watched[has], order[ranks[has] + 1])
-
-        lasts = np.sort(order[ends[ends > starts] - 1])
-        carried = _shortest_prefixes(entries, np.append(-1, lasts[:-1]), lasts) << 8 | symbol[lasts]
-        waiting = np.full(256, nobody)
-        waiting[own[~has]] = owners[~has]
-        carried_owners = waiting[symbol[lasts]]
-        passed += np.maximum(ends - starts - 1, 0)
+        entries, ahead = np.concatenate([carried, buffer, buffer[:1]]), len(carried)
+        keys = entries[:-1].astype(np.uint32)
+        keys <<= _PLACE_BITS
+        keys |= all_places[: len(keys)]
+        watched = np.concatenate([keys[:ahead], keys[ahead:][places]])
+        keys.sort()
+        starts, ranks = keys.searchsorted(least_keys), keys.searchsorted(watched)
+        counts = np.diff(starts, append=len(keys))
+
+        new = slice(done, done + len(places))
+        owners = np.concatenate([carried_owners, np.arange(new.start, new.stop)])
+        rank[new] = ranks[ahead:] + (passed - starts).take(symbols[new])
+        above[new] = _longer_prefixes(entries, keys.take(ranks - 1), watched)[ahead:]
+        below[owners] = _longer_prefixes(entries, watched, keys.take(ranks + 1, mode="clip"))
+
+        waiting, own = np.full(256, nobody), watched >> _PLACE_BITS
+        is_last = ranks + 1 == (starts + counts).take(own)
+        waiting[own[is_last]] = owners[is_last]
+        lasts = np.sort(keys[(starts + counts - 1)[counts > 0]] & _PLACE)
+        shortest = np.minimum.reduceat(entries[:-1], np.append(0, lasts[:-1] + 1))
+        carried = shortest >> 8 << 8 | entries[lasts] & 0xFF
+        carried_owners, done = waiting[carried & 0xFF], new.stop
+        passed += np.maximum(counts - 1, 0)
     passed[carried & 0xFF] += 1
-    rows = rank[:-1] + (np.cumsum(passed) - passed)[symbols]
+    rows = rank[:-1] + (np.cumsum(passed) - passed).take(symbols)
     by_row = np.argsort(symbols, kind="stable")
     return _Insertions(step.string[by_row], rows[by_row], above[by_row], below[by_row])
 
 
-def _ranks_in(order: np.ndarray, places: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    """Where the ascending ``places`` stand in ``order``, the stable order of ``symbol``."""
-    marked = np.zeros(len(order), bool)
-    marked[places] = True
-    ranks = np.empty_like(places)
-    ranks[np.argsort(symbol[places], kind="stable")] = np.flatnonzero(marked.take(order))
-    return ranks
+def _longer_prefixes(entries: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """What the suffixes at pairs of keys will share once their symbols stand before them.
 
-
-def _shortest_prefixes(entries: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """The prefix that each pair of rows shares. ``entries`` ends in one spare entry."""
-    # Taken from the last pair to the first, the stretches between pairs are empty and cost nothing.
-    bounds = np.stack([upper[::-1], lower[::-1]], axis=1).ravel() + 1
-    return np.minimum.reduceat(entries, bounds)[-2::-2] >> 8
+    ``entries`` ends in one spare entry.
+    """
+    alike = (upper < lower) & ((upper ^ lower) <= _PLACE)
+    # Taken from the last pair to the first, the stretches between pairs are mostly empty.
+    bounds = np.empty((len(upper), 2), np.intp)
+    bounds[::-1, 0], bounds[::-1, 1] = (upper & _PLACE) + 1, (lower & _PLACE) + 1
+    shared = np.zeros(len(upper), entries.dtype)
+    shortest = np.minimum.reduceat(entries, bounds.compress(alike[::-1], axis=0).ravel())
+    shared[alike] = (shortest[-2::-2] >> 8) + 1
+    return shared

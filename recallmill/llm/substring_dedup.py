@@ -7,7 +7,8 @@ each other:
 1. Texts are cut into overlapping pieces, each a run of windows with one anchor. A piece whose anchor
    occurs once in the corpus holds no repeat. Of equal pieces, the earliest stands for all.
 2. Pieces are dealt into collections by anchor. The pieces of a very common anchor are cut again
-   with longer anchors, until no collection is too large.
+   with longer anchors, until no collection is too large. A piece that has its anchor to itself may
+   go anywhere, so it stays with its neighbours and their overlaps are sorted only once.
 3. Each collection's suffixes are sorted column by column. Equal windows are then neighbours with a
    long common prefix, and the earliest of each such run is its first occurrence.
 4. Every other window of the pieces is a repeat, and its bytes are removed.
@@ -15,11 +16,12 @@ each other:
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallmill.llm.arrays import GOLDEN, offsets_of, run_starts, text_chunks
@@ -32,6 +34,7 @@ from recallmill.sources.scratch import materialize, scratch_folder
 
 COLLECTION_BYTES = 2 << 20
 _CHUNK_BYTES = 64 << 10
+_STRETCH_BITS = 12
 _LAST_ID = np.iinfo(np.int64).max
 _PIECES = "anchor long, text binary, doc_id long, row_key long, start int, windows int"
 _RUNS = "row_key long, start int, windows int"
@@ -78,7 +81,10 @@ def remove_repeats(
     )
     distinct = _without_common_anchors(_earliest(pieces), window, anchor_bytes, collection_bytes)
     total = distinct.agg(F.sum(F.col("windows") + (window - 1))).first()[0] or 0
-    collection = F.pmod(F.xxhash64("anchor"), F.lit(total // collection_bytes + 1))
+    is_alone = F.count("*").over(Window.partitionBy("anchor")) == 1
+    stretch = F.xxhash64("row_key", F.shiftright("start", _STRETCH_BITS))
+    home = F.when(is_alone, stretch).otherwise(F.xxhash64("anchor"))
+    collection = F.pmod(home, F.lit(total // collection_bytes + 1))
     folder = _shared_folder(docs.sparkSession)
     firsts = finish_step(
         distinct.withColumn("collection", collection)
@@ -202,18 +208,34 @@ def _without_common_anchors(
     return lookup_join(pieces, common, ["anchor"], "left_anti").unionByName(finer)
 
 
+def _strings_to_sort(
+    texts: list[bytes], places: np.ndarray, windows: np.ndarray, window: int
+) -> Iterator[tuple[bytes, int]]:
+    """The windows of pieces, which come in the order of their places, in strings and their places.
+
+    Sorting costs a string's length for each of its bytes, which per window is least at twice the
+    window's length. So adjacent pieces are joined, and cut again at that length.
+    """
+    runs = run_starts(places - offsets_of(windows)[:-1]).tolist()
+    for first, end in pairwise([*runs, len(texts)]):
+        joined = texts[first] + b"".join(text[window - 1 :] for text in texts[first + 1 : end])
+        for start in range(0, len(joined) - window + 1, window):
+            yield joined[start : start + 2 * window - 1], places[first] + start
+
+
 def _first_occurrences(pieces: pa.Table, window: int, folder: str) -> pa.Table:
     """The runs of windows of one collection that no earlier window equals."""
-    pieces = pieces.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
+    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "row_key", "start")])
     row_keys = pieces["row_key"].to_numpy()
     documents = run_starts(row_keys)
     document = np.searchsorted(documents, np.arange(len(row_keys)), "right") - 1
-    longest_first = np.argsort(-pieces["windows"].to_numpy())
-    place = (document << 32 | pieces["start"].to_numpy())[longest_first]
-    pieces = pieces.take(longest_first)
-    windows = pieces["windows"].to_numpy()
+    place = document << 32 | pieces["start"].to_numpy()
+    joined = _strings_to_sort(_as_bytes(pieces), place, pieces["windows"].to_numpy(), window)
+    texts, place = zip(*sorted(joined, key=lambda string: -len(string[0])))
+    windows = np.array([len(text) - window + 1 for text in texts])
+    ends = np.array(place) + windows
 
-    symbols, prefixes = build_transform(_as_bytes(pieces), folder)
+    symbols, prefixes = build_transform(texts, folder)
     string_of_row = np.cumsum(prefixes < window, dtype=np.int32)
     longer = longer_suffix_rows(symbols, len(windows))
     rows = np.arange(len(windows))
@@ -223,7 +245,7 @@ def _first_occurrences(pieces: pa.Table, window: int, folder: str) -> pa.Table:
     for from_end in range(1, windows[0] + 1):
         rows = longer[rows[: np.count_nonzero(windows >= from_end)]]
         strings.append(string_of_row[rows])
-        places.append((place + windows - from_end)[: len(rows)])
+        places.append(ends[: len(rows)] - from_end)
     strings, places = np.concatenate(strings), np.concatenate(places)
 
     earliest = np.full(string_of_row[-1] + 1, _LAST_ID)
