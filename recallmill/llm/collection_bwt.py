@@ -2,8 +2,8 @@
 
 This is the construction of Bauer, Cox and Rosone (2013). Row ``i`` stands for the ``i``-th smallest
 suffix of any string. Its entry holds, in the low byte, the symbol before that suffix and, above it,
-the length of the prefix that it shares with the row before. Each round lengthens every string's
-suffix by one symbol. It reads the previous round's file once from start to end, merges the new
+the length of the prefix that it shares with the row before. Each pass lengthens every string's
+suffix by one symbol. It reads the previous pass's file once from start to end, merges the new
 entries in, and writes the next file, working out on the way where the next suffixes will go.
 """
 
@@ -35,9 +35,9 @@ class _Insertions(NamedTuple):
 def build_transform(strings: Sequence[bytes], folder: str) -> tuple[np.ndarray, np.ndarray]:
     """The symbols and common prefix lengths of ``strings``, which come longest first.
 
-    Row ``i < len(strings)`` is the empty suffix of string ``i``, and equal suffixes are in the order
-    of their strings. The files lie in a new folder under ``folder``, which is removed at the end,
-    so a task that runs twice never meets its other attempt.
+    Row ``i < len(strings)`` is the empty suffix of string ``i``, and equal suffixes are in the
+    order of their strings. The files lie in a new folder under ``folder``, which is removed at the
+    end, so a task that runs twice never meets its other attempt.
     """
     lengths = np.array([len(string) for string in strings])
     longest = int(lengths[0])
@@ -91,7 +91,7 @@ def _merge(
     symbols: np.ndarray,
     kind: np.dtype,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Copy ``old`` to ``new`` with the insertions; yield each buffer and its new entries' places."""
+    """Copy ``old`` to ``new`` with the insertions; yield each buffer and its new places."""
     inserted, below = (step.above << 8 | symbols).astype(kind), (step.below << 8).astype(kind)
     for start in range(0, size, BUFFER_ENTRIES):
         end = min(start + BUFFER_ENTRIES, size)
@@ -111,7 +111,7 @@ def _merge(
 def _extend(
     step: _Insertions, symbols: np.ndarray, buffers: Iterable[tuple[np.ndarray, np.ndarray]]
 ) -> _Insertions:
-    """The next round's insertions, with rows counted among the suffixes that are not empty.
+    """The next pass's insertions, with rows counted among the suffixes that are not empty.
 
     Putting symbol ``c`` before a suffix gives it the rank of that ``c`` among all of them. With its
     new neighbours it shares ``c`` and the shortest prefix on the way to the nearest ``c`` above or

@@ -4,8 +4,8 @@ A window is a string of a fixed number of bytes, and its anchor is the substring
 hash. Equal windows have the same anchor, so the corpus falls into collections that need not see
 each other:
 
-1. Texts are cut into overlapping pieces, each a run of windows with one anchor. A piece whose anchor
-   occurs once in the corpus holds no repeat. Of equal pieces, the earliest stands for all.
+1. Texts are cut into overlapping pieces, each a run of windows with one anchor. A piece whose
+   anchor occurs once in the corpus holds no repeat. Of equal pieces, the earliest stands for all.
 2. Pieces are dealt into collections by anchor. The pieces of a very common anchor are cut again
    with longer anchors, until no collection is too large. A piece that has its anchor to itself may
    go anywhere, so it stays with its neighbours and their overlaps are sorted only once.
@@ -131,7 +131,7 @@ def _anchor_runs(texts: list[bytes], window: int, anchor_bytes: int) -> _Runs:
 
 
 def _doubling_steps(length: int) -> Iterator[int]:
-    """Shifts by which to combine an array with itself so that each value covers ``length`` places."""
+    """Shifts at which to combine an array with itself until a value covers ``length`` places."""
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
@@ -157,7 +157,7 @@ def _cut_pieces(
         if frequencies:
             repeated = frequencies(runs.anchor) > 1
             runs = _Runs(*(column[repeated] for column in runs))
-        # Text with a short period has a run per period. Neighbours with equal anchors share a piece.
+        # Text with a short period has a run per period, so runs of one anchor share a piece.
         skipped = runs.start - offsets_of(runs.windows)[:-1]
         stretch = runs.start // ((window - anchor_bytes) // 2 + 1)
         firsts = run_starts(runs.row, runs.anchor, skipped, stretch)
