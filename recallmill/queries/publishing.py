@@ -95,8 +95,8 @@ def publish_bi_extract(
 ) -> DataFrame:
     """Publish recalls and events together for BI tools, and describe each of their columns."""
     data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
-    folder = publish_extract(data.recalls(*RECALLS.names), data.events(*EVENT_MEASURES), output_dir)
-    return describe_bi_extract(spark, folder)
+    recalls = data.recalls(*RECALLS.names)
+    return describe_bi_extract(spark, publish_extract(recalls, roll_up_events(recalls), output_dir))
 
 
 def build_star_schema(
