@@ -11,7 +11,8 @@ def is_eight_digits(text: Column) -> Column:
 
 def compact_date(text: Column) -> Column:
     """The date that eight ASCII digits name as yyyyMMdd, in the years 1 to 9999; else null."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    dash = F.lit("-")
+    dashed = F.overlay(F.overlay(text, dash, pos=7, len=0), dash, pos=5, len=0)
     return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 

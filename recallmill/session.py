@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # One refresh generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a longer method, so Spark should generate several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams keep state per recall and per event, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -34,6 +34,15 @@ def test_cleaning_needs_no_shuffle_while_the_corrections_are_small(spark, sample
     assert shuffles(plan_of(RecallData(spark, sample_dir).cleaned(*RECALLS.names))) == 0
 
 
+def test_all_of_cleaning_is_short_enough_for_the_jvm_to_compile(
+    spark, sample_dir, configure, capsys
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    RecallData(spark, sample_dir).recalls(*RECALLS.names).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["trend_by_class", "recalls_with_event_context"])
 def test_growing_tables_are_not_broadcast_beyond_the_threshold(spark, sample_dir, plan_of, name):
