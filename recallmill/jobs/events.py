@@ -24,18 +24,20 @@ def build_event_table(
     return publish_events(null_missing_tokens(facts, lookups.missing_tokens), output_dir)
 
 
-def publish_events(recalls: DataFrame, output_dir: str) -> str:
-    """Publish ``events`` in id order as Parquet and as CSV, with the ``events_report``."""
-    spark = recalls.sparkSession
+def publish_events(recalls: DataFrame, output_dir: str, source: DataFrame | None = None) -> str:
+    """Publish ``events`` in id order as Parquet and as CSV, with the ``events_report``.
+
+    If ``recalls`` are computed row for row from a stored ``source``, the report counts that.
+    """
+    spark, counted = recalls.sparkSession, recalls if source is None else source
     # Reading the files back would lose their order, so the sorted rows are kept for the CSV.
     ordered = roll_up_events(recalls).orderBy("event_id").persist()
     try:
         with Versions(spark, output_dir).publish() as folder:
-            events = write_table(ordered, folder, "events")
             run_together(
                 spark,
+                lambda: _write_with_report(counted, ordered, folder),
                 lambda: write_csv(ordered, f"{folder}/events.csv"),
-                lambda: write_events_report(recalls, events, folder),
             )
     finally:
         ordered.unpersist()
@@ -47,8 +49,13 @@ def write_events_report(recalls: DataFrame, events: DataFrame, folder: str) -> D
 
     The ids of terminated events without a date can be many, so they go in a table beside it.
     """
-    write_table(termination_gaps(events).select("event_id"), folder, "terminated_without_date")
-    return write_document(events_report(recalls, events), folder, "events_report")
+    gaps = termination_gaps(events).select("event_id")
+    report, _ = run_together(
+        events.sparkSession,
+        lambda: write_document(events_report(recalls, events), folder, "events_report"),
+        lambda: write_table(gaps, folder, "terminated_without_date"),
+    )
+    return report
 
 
 def read_event_table(
@@ -56,3 +63,7 @@ def read_event_table(
 ) -> DataFrame:
     """The published event table's ``columns``, which it must have."""
     return read_checked(spark, current_folder(spark, events_dir), "events", subset(EVENTS, columns))
+
+
+def _write_with_report(recalls: DataFrame, events: DataFrame, folder: str) -> None:
+    write_events_report(recalls, write_table(events, folder, "events"), folder)

@@ -62,7 +62,8 @@ def build_recall_events(
 ) -> DataFrame:
     """Publish the table of incidents, as Parquet and CSV with its report, and return it."""
     data, output_dir = RecallData(spark, data_dir), output_dir or scratch_folder(spark)
-    return read_event_table(spark, publish_events(data.recalls(*rollup_inputs()), output_dir))
+    recalls = data.recalls(*rollup_inputs())
+    return read_event_table(spark, publish_events(recalls, output_dir, source=data.raw))
 
 
 def events_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
