@@ -4,9 +4,12 @@ Codes are cut into ``m`` segments with a hash table each. Step ``t`` looks up, i
 the values that differ from the query's segment in exactly ``t div m`` bits. A code that steps 0 to
 ``t`` have all missed differs in more than ``t`` bits, so the search stops as soon as ``k`` verified
 codes lie within distance ``t``.
+
+The index is held in shards, which are searched in growing waves. The ``k``-th distance that the
+earlier waves verified is all that a later one has to cover, so most shards stop at a small radius
+and answer with nothing.
 """
 
-import itertools
 from functools import partial
 
 import numpy as np
@@ -15,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallmill.llm.arrays import expand_ranges, offsets_of, run_starts
+from recallmill.llm.rows import finish_step
 from recallmill.sources.scratch import materialize
 
 SHARD_BYTES = 2 << 20
 QUERIES_PER_TASK = 4096
+WAVE_GROWTH = 8
 _FOUND = "query_id long, query_code binary, neighbor_id long, distance int"
 
 
@@ -53,19 +58,25 @@ class MultiIndex:
         self._count = -(-codes.shape[1] * 8 // len(codes).bit_length())
         self._segments = [_Segment(bits) for bits in self._split(codes)]
 
-    def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and distances of the ``k`` nearest codes; ties go to the earlier rows."""
+    def nearest(
+        self, query: np.ndarray, k: int, within: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and distances of the ``k`` nearest codes; ties go to the earlier rows.
+
+        If a distance is given, only codes ``within`` it are looked for.
+        """
         values = [_Segment.values(bits)[0] for bits in self._split(query[None])]
-        k = min(k, len(self._codes))
+        k, within = min(k, len(self._codes)), 8 * len(query) if within is None else within
         best = np.empty(0, np.int64)
-        for step in itertools.count():
+        for step in range(within + 1):
             radius, table = divmod(step, self._count)
             rows = self._segments[table].at_radius(values[table], radius)
             distances = np.bitwise_count(self._codes[rows] ^ query).sum(axis=1, dtype=np.int64)
-            best = np.sort(np.append(best, distances << 32 | rows))
+            best = np.sort(np.append(best, (distances << 32 | rows)[distances <= within]))
             best = best[run_starts(best)[:k]]
             if len(best) == k and best[-1] >> 32 <= step:
-                return best & 0xFFFFFFFF, best >> 32
+                break
+        return best & 0xFFFFFFFF, best >> 32
 
     def _split(self, codes: np.ndarray) -> list[np.ndarray]:
         return np.array_split(np.unpackbits(codes, axis=1), self._count, axis=1)
@@ -104,26 +115,47 @@ def nearest_codes(
     n_queries, query_bytes = queries.agg(*extent).first()
     width = max(code_bytes, query_bytes, 1)
     shards = n_codes * max(width, 8) // shard_bytes + 1
-    cores = codes.sparkSession.sparkContext.defaultParallelism
-    blocks = max(n_queries // QUERIES_PER_TASK, 4 * cores // shards) + 1
+    search = partial(_search_shards, codes.withColumn("shard", _dealt_into(shards)), k, width)
+    best = _nearest_first(search(queries.withColumn("within", F.lit(8 * width)), range(1)), k)
+    searched = 1
+    while searched < shards:
+        kth = best.where(F.col("rank") == k).select("query_id", "query_code", "distance")
+        bounded = queries.join(kth.toDF("vec_id", "code", "within"), ["vec_id", "code"], "left")
+        wave = range(searched, min(WAVE_GROWTH * searched, shards))
+        best = _nearest_first(best.drop("rank").union(search(bounded, wave)), k)
+        searched = wave.stop
+    return best.select("query_id", "rank", "neighbor_id", "distance")
+
+
+def _dealt_into(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "code"), F.lit(count)).cast("int")
 
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "code"), F.lit(count)).cast("int")
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _search_shards(
+    codes: DataFrame, k: int, width: int, queries: DataFrame, shards: range
+) -> DataFrame:
+    """From each of ``shards``, every query's ``k`` nearest codes ``within`` its distance."""
+    cores = codes.sparkSession.sparkContext.defaultParallelism
+    blocks = max(queries.count() // QUERIES_PER_TASK, 4 * cores // len(shards)) + 1
+
+    def every(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
-    indexed = codes.withColumn("shard", own(shards)).withColumn("block", every(blocks))
-    asking = queries.withColumn("shard", every(shards)).withColumn("block", own(blocks))
-    search = partial(_search_shard, k, width)
-    found = (
+    indexed = codes.where(F.col("shard").between(shards[0], shards[-1]))
+    indexed = indexed.withColumn("block", every(range(blocks)))
+    asking = queries.withColumn("shard", every(shards)).withColumn("block", _dealt_into(blocks))
+    return (
         indexed.groupBy("shard", "block")
         .cogroup(asking.groupBy("shard", "block"))
-        .applyInArrow(lambda shard, block: search(shard, block), _FOUND)
+        .applyInArrow(lambda shard, block: _search_shard(k, width, shard, block), _FOUND)
     )
-    nearest_first = Window.partitionBy("query_id", "query_code").orderBy("distance", "neighbor_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "neighbor_id", "distance")
+
+
+def _nearest_first(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest of what was found, with their ``rank``, stored."""
+    order = Window.partitionBy("query_id", "query_code").orderBy("distance", "neighbor_id")
+    ranked = found.withColumn("rank", F.row_number().over(order))
+    return finish_step(ranked.where(F.col("rank") <= k))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -143,16 +175,18 @@ def _search_shard(k: int, width: int, shard: pa.Table, queries: pa.Table) -> pa.
     order = np.lexsort(codes.T)
     starts = run_starts(*codes[order].T)
     kept = np.sort(order[expand_ranges(starts, np.diff(starts, append=len(order)).clip(max=k))])
-    answers = np.empty((queries.num_rows, 2, min(k, len(kept))), np.int64)
-    if answers.size:
-        index = MultiIndex(codes[kept])
-        answers[:] = [index.nearest(query, k) for query in _code_table(queries, width)]
-    asked = queries.take(np.repeat(np.arange(queries.num_rows), answers.shape[2]))
+    answers = [np.empty((3, 0), np.int64)]
+    if len(kept) and queries.num_rows:
+        index, bounds = MultiIndex(codes[kept]), queries["within"].to_pylist()
+        for number, query in enumerate(_code_table(queries, width)):
+            rows, distances = index.nearest(query, k, bounds[number])
+            answers.append(np.stack([np.full_like(rows, number), rows, distances]))
+    asked, rows, distances = np.concatenate(answers, axis=1)
     return pa.table(
         {
-            "query_id": asked["vec_id"],
-            "query_code": asked["code"],
-            "neighbor_id": shard["vec_id"].take(kept[answers[:, 0].ravel()]),
-            "distance": answers[:, 1].ravel().astype(np.int32),
+            "query_id": queries["vec_id"].take(asked),
+            "query_code": queries["code"].take(asked),
+            "neighbor_id": shard["vec_id"].take(kept[rows]),
+            "distance": distances.astype(np.int32),
         }
     )

@@ -30,9 +30,13 @@ def test_the_index_agrees_with_a_full_scan(count, width):
         scan = [(distance(code, query), row) for row, code in enumerate(table_of_codes)]
         found, distances = index.nearest(query, 10)
         assert list(zip(distances, found)) == sorted(scan)[:10]
+        for within in (0, int(distances[len(distances) // 2])):
+            near, bits = index.nearest(query, 10, within)
+            assert list(zip(bits, near)) == [hit for hit in sorted(scan)[:10] if hit[0] <= within]
 
 
-def test_shards_copies_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("shard_bytes", [400, 30], ids=["full shards", "shards smaller than k"])
+def test_shards_copies_ties_and_odd_rows(spark, shard_bytes):
     rng = random.Random(10)
     usable = [(i, b"same" if i % 3 == 0 else rng.randbytes(4)) for i in range(300)]
     usable += [(300, b""), (301, b"s"), (1, b"samf")]
@@ -43,7 +47,7 @@ def test_shards_copies_ties_and_odd_rows(spark):
     for query_id, query in asking:
         nearest = sorted((distance(query, code), vec_id) for vec_id, code in usable)[:5]
         wanted += [(query_id, rank, vec_id, bits) for rank, (bits, vec_id) in enumerate(nearest, 1)]
-    assert rows(nearest_codes(codes(spark, given), queries, k=5, shard_bytes=400)) == wanted
+    assert rows(nearest_codes(codes(spark, given), queries, 5, shard_bytes)) == wanted
 
 
 def test_empty_and_tiny_tables(spark):
