@@ -33,11 +33,15 @@ class InvertedLists:
         """Per set, how many of its tokens another set holds too."""
         return np.diff(offsets_of(self._lengths[self._list_of] > 1)[self._offsets])
 
-    def search(self, query: int, needed: np.ndarray, wanted: np.ndarray) -> Iterator[int]:
-        """The ``wanted`` sets that share their ``needed`` number of tokens with set ``query``.
+    def search(
+        self, query: int, needed: np.ndarray, wanted: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """The ``wanted`` sets that have their ``needed`` overlap with set ``query``, and how much.
 
         The caller may strike sets off ``wanted`` between results, and the merge then skips them.
         """
+        if not wanted.any():
+            return
         lists = self._list_of[self._offsets[query] : self._offsets[query + 1]]
         lists = lists[self._lengths[lists] > 1]
         lists = lists[np.argsort(-self._lengths[lists])]
@@ -51,8 +55,10 @@ class InvertedLists:
 
         long, short = lists[:aside], lists[aside:]
         for candidate, count in self._merge_skip(short, threshold - aside, next_wanted):
-            if wanted[candidate] and count + self._probe(long, candidate) >= needed[candidate]:
-                yield candidate
+            if wanted[candidate]:
+                overlap = count + self._probe(long, candidate)
+                if overlap >= needed[candidate]:
+                    yield candidate, overlap
 
     def _probe(self, lists: np.ndarray, member: int) -> int:
         sought = lists * self._sets + member
@@ -94,18 +100,36 @@ def connect_similar(
     skips the sets that it is connected with already, so a group of near copies costs about one
     search per member instead of one comparison per pair.
     """
-    shared = lists.shared_tokens()
     label = np.arange(len(sizes))
     unsearched = np.ones(len(sizes), bool)
-    overlap = similarity / (1 + similarity)
-    for query in queries:
+    for query, needed, within_reach in _demands(lists, sizes, queries, similarity):
         unsearched[query] = False
-        needed = -(-(sizes + sizes[query]) * overlap.numerator // overlap.denominator)
-        within_reach = np.minimum(shared, shared[query]) >= needed
         wanted = unsearched & within_reach & (label != label[query])
-        if wanted.any():
-            for match in lists.search(query, needed, wanted):
-                joined = (label == label[match]) | (label == label[query])
-                label[joined] = min(label[match], label[query])
-                wanted &= ~joined
+        for match, _ in lists.search(query, needed, wanted):
+            joined = (label == label[match]) | (label == label[query])
+            label[joined] = min(label[match], label[query])
+            wanted &= ~joined
     return label
+
+
+def list_similar(
+    lists: InvertedLists, sizes: np.ndarray, queries: np.ndarray, similarity: Fraction
+) -> np.ndarray:
+    """A row ``query, match, overlap`` for every link from one of the ``queries`` to a later set."""
+    numbers = np.arange(len(sizes))
+    links = (
+        (query, *match)
+        for query, needed, within_reach in _demands(lists, sizes, queries, similarity)
+        for match in lists.search(query, needed, within_reach & (numbers > query))
+    )
+    return np.fromiter(links, (np.int64, 3))
+
+
+def _demands(
+    lists: InvertedLists, sizes: np.ndarray, queries: np.ndarray, similarity: Fraction
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query, the overlap that every set needs with it, and which have the tokens for that."""
+    shared, overlap = lists.shared_tokens(), similarity / (1 + similarity)
+    for query in queries:
+        needed = -(-(sizes + sizes[query]) * overlap.numerator // overlap.denominator)
+        yield query, needed, np.minimum(shared, shared[query]) >= needed

@@ -7,33 +7,50 @@
 3. Neighbourhoods are cut into tiles of bounded size, where T-occurrence search finds the links.
 4. In a neighbourhood of many tiles a few pivots are searched first, which connects most of a large
    group of near copies. Then every set outside the largest component is searched as well.
+
+``similarity_components`` needs only enough links to connect the groups. ``similar_pairs`` gives the
+links themselves, and so searches with every set in place of the last step.
 """
 
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from recallmill.llm.arrays import GOLDEN, flat_lists, offsets_of, run_starts, split_words
 from recallmill.llm.blocks import Blocks, Frequencies
-from recallmill.llm.divide_skip import InvertedLists, connect_similar
+from recallmill.llm.divide_skip import InvertedLists, connect_similar, list_similar
 from recallmill.llm.rows import finish_step, row_key
 from recallmill.operators.components import component_roots
 from recallmill.operators.joins import lookup_join
 from recallmill.sources.scratch import materialize
 
 TILE_SHINGLES = 500_000
+# Smaller, because a tile may then have to hold a link for every two of its sets.
+PAIR_TILE_SHINGLES = 125_000
 PIVOTS = 16
 # What a set weighs besides its shingles, which bounds the number of sets in a tile.
 _SET_WEIGHT = 200
 _SHINGLED = "doc_id long, row_key long, n_shingles long, digest binary, shared array<long>"
 
 
+class SimilarPairs(NamedTuple):
+    """All links, with the rows that have one set of shingles standing behind the first of them.
+
+    ``members`` has ``doc_id, row_key, first_id, first_key`` for every row. ``pairs`` has
+    ``one_id, one_key, other_id, other_key, similarity`` for linked firsts, the earlier in front.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def similarity_components(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -52,33 +69,13 @@ def similarity_components(
     last, so a component's id is null only if all of its ids are. Other columns play no part, and
     an empty table gives no rows.
     """
-    if not 0 < similarity <= 1 or shingle_words < 1:
-        raise ValueError("Similarity must lie in (0, 1] and a shingle must have a word")
-    least = Fraction(similarity).limit_denominator(10_000)
-    blocks = Blocks.of(docs)
-    shingled = finish_step(
-        blocks.apply_with_frequencies(
-            lambda rows: np.concatenate(shingle_sets(rows["text"], shingle_words)),
-            partial(_shared_shingles, shingle_words, least),
-            _SHINGLED,
-        )
-    )
-    precedence = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    sets = finish_step(
-        shingled.where(F.col("digest").isNotNull())
-        .groupBy("digest", "n_shingles")
-        .agg(F.min(precedence).alias("first"), F.first("shared").alias("shared"))
-        .withColumn("node", F.col("first.row_key"))
-    )
+    least = _as_fraction(similarity)
+    rows, sets = _distinct_sets(docs, shingle_words, least)
     roots = _connect(sets, least, tile_shingles)
     rooted = _with_roots(sets.select("digest", "node", "first"), roots)
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     classes = materialize(lookup_join(rooted.select("digest", "root"), firsts, ["root"]))
-    # Rows without a digest would all meet under the null key, so they bypass the join.
-    rows = blocks.for_every_row(shingled.drop("shared"))
-    grouped = lookup_join(rows.where(F.col("digest").isNotNull()), classes, ["digest"])
-    alone = rows.where(F.col("digest").isNull()).withColumn("first", precedence)
-    return alone.unionByName(grouped.drop("root")).select(
+    return _with_first(rows, classes).select(
         "doc_id",
         "row_key",
         "n_shingles",
@@ -87,6 +84,34 @@ def similarity_components(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    tile_shingles: int = PAIR_TILE_SHINGLES,
+) -> SimilarPairs:
+    """Every link between different sets of shingles, once, with its exact similarity.
+
+    Links, odd rows and empty tables are as in ``similarity_components``. A row without shingles is
+    its own first. Copies add no pairs, but near copies do, so to group or drop them use the
+    components, whose cost does not follow the number of links.
+    """
+    least = _as_fraction(similarity)
+    rows, sets = _distinct_sets(docs, shingle_words, least)
+    members = _members(sets, least, tile_shingles).withColumn("is_query", F.lit(True))
+    found = _tiles(sets, tile_shingles, members).applyInArrow(
+        lambda tile: _all_links(least, tile), "node long, match long, similarity double"
+    )
+    links, firsts = finish_step(found.distinct()), sets.select("node", "first")
+    named = lookup_join(links, firsts, ["node"])
+    named = lookup_join(named, firsts.toDF("match", "second"), ["match"], key_source=links)
+    one, other = F.least("first", "second"), F.greatest("first", "second")
+    return SimilarPairs(
+        _with_first(rows, sets).select("doc_id", "row_key", *_identity(F.col("first"), "first")),
+        named.select(*_identity(one, "one"), *_identity(other, "other"), "similarity"),
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -113,6 +138,51 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> list[
     return sets
 
 
+def _as_fraction(similarity: float) -> Fraction:
+    if not 0 < similarity <= 1:
+        raise ValueError("Similarity must lie in (0, 1]")
+    return Fraction(similarity).limit_denominator(10_000)
+
+
+def _precedence() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+
+
+def _identity(precedence: Column, name: str) -> tuple[Column, Column]:
+    return precedence["doc_id"].alias(f"{name}_id"), precedence["row_key"].alias(f"{name}_key")
+
+
+def _distinct_sets(
+    docs: DataFrame, shingle_words: int, least: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Every row with the ``digest`` of its set if that might link, and each such set once."""
+    if shingle_words < 1:
+        raise ValueError("A shingle must have a word")
+    blocks = Blocks.of(docs)
+    shingled = finish_step(
+        blocks.apply_with_frequencies(
+            lambda rows: np.concatenate(shingle_sets(rows["text"], shingle_words)),
+            partial(_shared_shingles, shingle_words, least),
+            _SHINGLED,
+        )
+    )
+    sets = finish_step(
+        shingled.where(F.col("digest").isNotNull())
+        .groupBy("digest", "n_shingles")
+        .agg(F.min(_precedence()).alias("first"), F.first("shared").alias("shared"))
+        .withColumn("node", F.col("first.row_key"))
+    )
+    return blocks.for_every_row(shingled.drop("shared")), sets
+
+
+def _with_first(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each row with the ``first`` that ``classes`` has for its digest, or else with itself."""
+    # Rows without a digest would all meet under the null key, so they bypass the join.
+    may_link = F.col("digest").isNotNull()
+    grouped = lookup_join(rows.where(may_link), classes.select("digest", "first"), ["digest"])
+    return rows.where(~may_link).withColumn("first", _precedence()).unionByName(grouped)
+
+
 def _shared_shingles(
     shingle_words: int, least: Fraction, rows: pa.Table, frequencies: Frequencies
 ) -> pa.Table:
@@ -171,14 +241,25 @@ def _neighbourhoods(sets: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
-def _connect(sets: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:
-    """``node, root`` for the linked sets."""
+def _members(sets: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:
+    """The neighbourhoods of two sets or more, with their numbers of ``members`` and ``parts``."""
     members = _neighbourhoods(sets, least)
     homes = members.groupBy("home").agg(
         F.count("*").alias("members"), F.ceil(F.sum("weight") / tile_shingles).alias("parts")
     )
-    members = materialize(lookup_join(members, homes.where("members > 1"), ["home"], "inner"))
-    search = partial(_search_tiles, sets, least, tile_shingles)
+    return materialize(lookup_join(members, homes.where("members > 1"), ["home"], "inner"))
+
+
+def _connect(sets: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:
+    """``node, root`` for the linked sets."""
+
+    def search(members: DataFrame) -> DataFrame:
+        links = _tiles(sets, tile_shingles, members).applyInArrow(
+            lambda tile: _connecting_links(least, tile), "node long, root long"
+        )
+        return finish_step(links)
+
+    members = _members(sets, least, tile_shingles)
     is_pivot = (F.col("node") == F.col("home")) | (_lot() * F.col("members") < PIVOTS)
     goes_first = is_pivot | (F.col("parts") == 1)
     roots = component_roots(search(members.withColumn("is_query", goes_first)))
@@ -204,10 +285,8 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(known.withColumn("root", F.coalesce("root", "node")))
 
 
-def _search_tiles(
-    sets: DataFrame, least: Fraction, tile_shingles: int, members: DataFrame
-) -> DataFrame:
-    """Links that connect each query with all the similar sets of its home.
+def _tiles(sets: DataFrame, tile_shingles: int, members: DataFrame) -> GroupedData:
+    """Tiles in which each query meets all the sets of its home.
 
     A tile holds one part of a home's queries and one part of its members.
     """
@@ -219,20 +298,31 @@ def _search_tiles(
     parts, row = F.col("parts"), F.pmod("node", "query_parts")
     as_member = F.sequence(F.pmod("node", parts), F.col("query_parts") * parts - 1, parts)
     as_query = F.when(F.col("is_query"), F.sequence(row * parts, (row + 1) * parts - 1))
-    tiles = (
+    return (
         lookup_join(members, query_parts, ["home"], "inner")
         .withColumn("tile", F.explode(F.coalesce(F.array_union(as_member, as_query), as_member)))
         .withColumn("is_query", F.col("is_query") & (F.expr("tile div parts") == row))
         .select("home", "tile", "node", "is_query")
         .join(sets.select("node", "n_shingles", "shared"), "node")
+        .groupBy("home", "tile")
     )
 
-    def links(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        nodes, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
-        queries = np.flatnonzero(tile["is_query"].to_numpy())
-        lists = InvertedLists(*flat_lists(tile["shared"]))
-        roots = nodes[connect_similar(lists, sizes, queries, least)]
-        return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
-    return finish_step(tiles.groupBy("home", "tile").applyInArrow(links, "node long, root long"))
+def _indexed(tile: pa.Table) -> tuple[np.ndarray, InvertedLists, np.ndarray, np.ndarray]:
+    """A tile's nodes in order, their inverted lists and sizes, and the places of its queries."""
+    tile = tile.sort_by("node")
+    nodes, sizes, is_query = (tile[name].to_numpy() for name in ("node", "n_shingles", "is_query"))
+    return nodes, InvertedLists(*flat_lists(tile["shared"])), sizes, np.flatnonzero(is_query)
+
+
+def _connecting_links(least: Fraction, tile: pa.Table) -> pa.Table:
+    nodes, lists, sizes, queries = _indexed(tile)
+    roots = nodes[connect_similar(lists, sizes, queries, least)]
+    return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
+
+
+def _all_links(least: Fraction, tile: pa.Table) -> pa.Table:
+    nodes, lists, sizes, queries = _indexed(tile)
+    one, other, overlap = list_similar(lists, sizes, queries, least).T
+    similarity = overlap / (sizes[one] + sizes[other] - overlap)
+    return pa.table({"node": nodes[one], "match": nodes[other], "similarity": similarity})

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from recallmill.llm import divide_skip, jaccard_join
 from recallmill.llm.arrays import offsets_of
-from recallmill.llm.jaccard_join import drop_near_duplicates, similarity_components
+from recallmill.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.compare import rows
 from tests.llm.corpus import documents, odd_rows, prose, triples, with_replaced_words
 
@@ -21,15 +21,32 @@ def shingles(text, width):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
 
 
-def brute_force(sets, similarity):
-    label = list(range(len(sets)))
+def all_links(sets, similarity):
     for (i, one), (j, other) in combinations(enumerate(sets), 2):
         if one and len(one & other) >= similarity * len(one | other):
-            low, high = sorted([label[i], label[j]])
-            label = [low if own == high else own for own in label]
+            yield i, j
+
+
+def brute_force(sets, similarity):
+    label = list(range(len(sets)))
+    for i, j in all_links(sets, similarity):
+        low, high = sorted([label[i], label[j]])
+        label = [low if own == high else own for own in label]
     return label
 
 
+def crowds_chains_and_short_texts():
+    rng = random.Random(11)
+    base, chain = prose(rng, 120), [prose(rng, 80)]
+    for _ in range(40):
+        chain.append(with_replaced_words(rng, chain[-1], rng.choice([1, 1, 1, 3])))
+    texts = [with_replaced_words(rng, base, rng.randint(0, 5)) for _ in range(120)]
+    texts += [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 7))) for _ in range(60)]
+    texts += [*chain, base[:600], base[:700], "A b", "a\tB ", "É", "é", "", "", None]
+    rng.shuffle(texts)
+    return texts
+
+
 @settings(max_examples=400, deadline=None)
 @given(
     sets=st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=1, max_size=25),
@@ -41,7 +58,10 @@ def test_any_split_of_the_lists_finds_all_links(sets, similarity, probe_cost):
     lists = divide_skip.InvertedLists(np.concatenate([*map(list, sets)]), offsets_of(sizes))
     with patch.object(divide_skip, "PROBE_COST", probe_cost):
         found = divide_skip.connect_similar(lists, sizes, np.arange(len(sets)), similarity)
+        links = divide_skip.list_similar(lists, sizes, np.arange(len(sets)), similarity)
     assert found.tolist() == brute_force(sets, similarity)
+    wanted = [[i, j, len(sets[i] & sets[j])] for i, j in all_links(sets, similarity)]
+    assert links.tolist() == wanted
 
 
 @pytest.mark.parametrize(
@@ -50,20 +70,35 @@ def test_any_split_of_the_lists_finds_all_links(sets, similarity, probe_cost):
 )
 def test_crowds_chains_and_short_texts(spark, monkeypatch, width, similarity, tile_shingles):
     monkeypatch.setattr(jaccard_join, "PIVOTS", 1)
-    rng = random.Random(11)
-    base, chain = prose(rng, 120), [prose(rng, 80)]
-    for _ in range(40):
-        chain.append(with_replaced_words(rng, chain[-1], rng.choice([1, 1, 1, 3])))
-    texts = [with_replaced_words(rng, base, rng.randint(0, 5)) for _ in range(120)]
-    texts += [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 7))) for _ in range(60)]
-    texts += [*chain, base[:600], base[:700], "A b", "a\tB ", "É", "é", "", "", None]
-    rng.shuffle(texts)
+    texts = crowds_chains_and_short_texts()
     sets = [shingles(text, width) for text in texts]
     found = similarity_components(documents(spark, texts), width, float(similarity), tile_shingles)
     wanted = zip(range(len(sets)), map(len, sets), brute_force(sets, Fraction(similarity)))
     assert rows(found, "doc_id", "n_shingles", "component_id") == list(wanted)
 
 
+def test_pairs_hold_every_link_between_different_sets_once(spark):
+    texts = crowds_chains_and_short_texts()
+    sets = [shingles(text, 4) for text in texts]
+    members, pairs = similar_pairs(documents(spark, texts), 4, 0.85, tile_shingles=3000)
+    firsts = [sets.index(own) if own else i for i, own in enumerate(sets)]
+    assert rows(members, "doc_id", "first_id") == list(enumerate(firsts))
+    wanted = [
+        (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in all_links(sets, Fraction("0.85"))
+        if firsts[i] == i and firsts[j] == j
+    ]
+    assert sorted(map(tuple, pairs.select("one_id", "other_id", "similarity").collect())) == wanted
+
+
+def test_pairs_of_odd_rows(spark, as_if_large):
+    odd = odd_rows()
+    docs = documents(spark, [*odd, (None, odd[3][1] + " more", "web"), (3000, odd[8][1], None)])
+    members, pairs = similar_pairs(docs)
+    assert rows(pairs, "one_id", "other_id") == [(1003, None)] and members.count() == docs.count()
+    assert rows(members.where("row_key != first_key"), "doc_id", "first_id") == [(None, 3000)]
+
+
 def test_one_row_of_each_group_of_odd_rows_stays(spark, as_if_large):
     odd = odd_rows()
     long, unnamed = odd[3][1], odd[8][1]
@@ -74,3 +109,4 @@ def test_one_row_of_each_group_of_odd_rows_stays(spark, as_if_large):
 
 def test_an_empty_table(spark):
     assert similarity_components(documents(spark, [])).isEmpty()
+    assert all(part.isEmpty() for part in similar_pairs(documents(spark, [])))
