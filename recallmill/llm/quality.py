@@ -133,9 +133,10 @@ def score_quality(
     labels every row is kept. Other columns play no part, and an empty table gives no rows.
     """
     described = describe(docs)
-    votes = labels.groupBy("doc_id").agg(F.avg("quality").alias("vote")).where("vote != 0.5")
+    by_id = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    votes = by_id.agg(F.avg("quality").alias("vote")).where("vote != 0.5")
     labelled = materialize(
-        described.join(votes, "doc_id")
+        lookup_join(described, votes, ["doc_id"], "inner")
         .groupBy("doc_id", (F.col("vote") > 0.5).alias("good"))
         .agg(F.min_by("features", "row_key").alias("features"))
     )

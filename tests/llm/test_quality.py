@@ -41,6 +41,15 @@ def test_odd_rows_and_labels(spark):
     assert by_id[1000].score == by_id[1001].score
 
 
+def test_an_id_on_a_third_of_the_rows_counts_as_one_label(spark, as_if_large):
+    texts, given = mixed_texts(), labels(spark, [(i, int(i % 4 != 0)) for i in range(40)])
+    plain, crowded = (
+        quality.score_quality(documents(spark, rows), given).drop("cut_quantile").collect()
+        for rows in (texts, texts + [(1, texts[1], "web")] * 40)
+    )
+    assert Counter(crowded) == {row: 41 if row.doc_id == 1 else 1 for row in plain}
+
+
 def test_a_given_quantile_rejects_that_share_and_keeps_ties_together(spark):
     given = labels(spark, [(i, int(i % 4 != 0)) for i in range(40)])
     scores = quality.score_quality(documents(spark, mixed_texts() * 2), given, reject_share=0.25)
