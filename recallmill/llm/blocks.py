@@ -2,10 +2,17 @@
 
 A text has hundreds of shingles or anchors, and a row for each would shuffle many times the corpus.
 So a block adds up its own keys first and sends each bucket one row with an array of them.
+
+In a very large corpus there are more buckets than a block has keys, and the arrays would hold one
+key each. The keys then travel in two hops. A relay stands between some blocks and some buckets,
+about the square root of all of either. It adds up the keys of its blocks, which also thins out a
+key that every block holds, and hands the buckets' totals back to them.
 """
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +24,30 @@ from recallmill.llm.rows import keyed_texts
 from recallmill.operators.joins import lookup_join
 
 BLOCK_BYTES = 4 << 20
-# Beyond so many blocks, a key that all of them hold would outweigh the rest of its bucket.
+# Beyond so many blocks, keys travel through relays.
 MANY_BLOCKS = 100_000
-SAMPLED_BLOCKS = 256
-MAX_COMMON_KEYS = 100_000
 _ROW_BYTES = 64
 _MAX_COUNT = np.iinfo(np.int32).max
-_PARCELS = "block int, bucket int, residues array<int>, counts array<int>"
+_PARCELS = "sender int, bucket int, residues array<int>, counts array<int>"
+_BUNDLES = "block int, relay int, slots array<long>, counts array<int>"
 
 Frequencies = Callable[[np.ndarray], np.ndarray]
 
 
+class _Tally(NamedTuple):
+    """Distinct slots in ascending order, and their counts."""
+
+    slots: np.ndarray
+    counts: np.ndarray
+
+    def counts_of(self, slots: np.ndarray) -> np.ndarray:
+        """The count of each of ``slots``, or 1 if it is not listed."""
+        if not len(self.slots):
+            return np.ones(len(slots), np.int32)
+        at = np.searchsorted(self.slots[:-1], slots)
+        return np.where(self.slots[at] == slots, self.counts[at], 1)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """The distinct ``doc_id, row_key, text`` dealt into ``count`` blocks.
@@ -83,27 +103,32 @@ class Blocks:
         same in every block; for about one key in 3,000 it includes another key's.
         """
         buckets = self.count // 2 + 1
-        common = self._common_slots(keys_of, buckets)
-        parcels = self.apply(lambda rows: _parcels(rows, keys_of(rows), buckets, common), _PARCELS)
-        repeated = parcels.groupBy("bucket").applyInArrow(_repeated_keys, _PARCELS)
-        return self.apply_with(
-            repeated,
-            lambda rows, replies: function(rows, _frequencies(replies, buckets, common)),
-            schema,
-        )
-
-    def _common_slots(self, keys_of: Callable[[pa.Table], np.ndarray], buckets: int) -> np.ndarray:
-        """The keys that recur most in a few blocks. They get the highest count and are not sent."""
+
+        def tally_of(rows: pa.Table) -> _Tally:
+            return _Tally(*tally(_slots(keys_of(rows), buckets)))
+
         if self.count <= MANY_BLOCKS:
-            return np.empty(0, np.uint64)
+            replies, unpack = self._direct_totals(tally_of), _unpack_parcels
+        else:
+            replies, unpack = self._relayed_totals(tally_of, buckets), _unpack_bundles
 
-        def distinct_slots(rows: pa.Table) -> pa.Table:
-            return pa.table({"slot": tally(_slots(keys_of(rows), buckets))[0].view(np.int64)})
+        def with_totals(rows: pa.Table, own_replies: pa.Table) -> pa.Table:
+            totals = unpack(own_replies)
+            return function(rows, lambda keys: totals.counts_of(_slots(keys, buckets)))
 
-        sample = replace(self, texts=self.texts.where(self.number() < SAMPLED_BLOCKS))
-        counts = sample.apply(distinct_slots, "slot long").groupBy("slot").count()
-        commonest = counts.where("count > 1").orderBy(F.desc("count"), "slot")
-        return commonest.limit(MAX_COMMON_KEYS).toArrow()["slot"].to_numpy().view(np.uint64)
+        return self.apply_with(replies, with_totals, schema)
+
+    def _direct_totals(self, tally_of: Callable[[pa.Table], _Tally]) -> DataFrame:
+        parcels = self.apply(lambda rows: _parcels(rows["block"][0], tally_of(rows)), _PARCELS)
+        return _totals(parcels).withColumnRenamed("sender", "block")
+
+    def _relayed_totals(self, tally_of: Callable[[pa.Table], _Tally], buckets: int) -> DataFrame:
+        side = math.isqrt(self.count - 1) + 1
+        relays = self.apply(
+            lambda rows: _bundles(rows["block"][0], tally_of(rows), side, buckets), _BUNDLES
+        ).groupBy("relay")
+        totals = _totals(relays.applyInArrow(_pass_on, _PARCELS))
+        return relays.cogroup(totals.groupBy("sender")).applyInArrow(_hand_back, _BUNDLES)
 
     def _grouped(self) -> GroupedData:
         distinct = self.texts.dropDuplicates(["row_key"]) if self.has_repeats else self.texts
@@ -117,50 +142,89 @@ def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (upper % buckets) << 32 | (mixed ^ upper) & 0xFFFFFFFF
 
 
-def _parcels(rows: pa.Table, keys: np.ndarray, buckets: int, common: np.ndarray) -> pa.Table:
-    slots = _slots(keys, buckets)
-    slots, counts = tally(slots[~np.isin(slots, common)])
-    bucket = (slots >> 32).astype(np.int32)
+def _parcels(sender: pa.Scalar, own: _Tally) -> pa.Table:
+    """What a block or a relay sends to each bucket."""
+    bucket = (own.slots >> 32).astype(np.int32)
     starts = run_starts(bucket)
-    offsets = np.append(starts, len(slots))
+    offsets = np.append(starts, len(bucket))
     return pa.table(
         {
-            "block": pa.repeat(rows["block"][0], len(starts)),
+            "sender": pa.repeat(sender, len(starts)),
             "bucket": bucket[starts],
-            "residues": list_column(slots.astype(np.int32), offsets),
-            "counts": list_column(counts.astype(np.int32), offsets),
+            "residues": list_column(own.slots.astype(np.int32), offsets),
+            "counts": list_column(own.counts.astype(np.int32), offsets),
         }
     )
 
 
-def _repeated_keys(parcels: pa.Table) -> pa.Table:
-    """A bucket's parcels with the totals of their keys, and without the keys that occur once."""
+def _unpack_parcels(parcels: pa.Table) -> _Tally:
+    parcels = parcels.sort_by("bucket")
     residues, offsets = flat_lists(parcels["residues"])
-    counts, _ = flat_lists(parcels["counts"])
+    bucket = np.repeat(parcels["bucket"].to_numpy(), np.diff(offsets)).astype(np.uint64)
+    return _Tally(bucket << 32 | residues.view(np.uint32), flat_lists(parcels["counts"])[0])
+
+
+def _totals(parcels: DataFrame) -> DataFrame:
+    return parcels.groupBy("bucket").applyInArrow(_bucket_totals, _PARCELS)
+
+
+def _bucket_totals(parcels: pa.Table) -> pa.Table:
+    residues, counts = (flat_lists(parcels[name])[0] for name in ("residues", "counts"))
     # Sorting numbers that carry their own index is much faster than sorting indices.
     ordered = np.sort(residues.astype(np.int64) << 32 | np.arange(len(residues)))
     order, starts = ordered & 0xFFFFFFFF, run_starts(ordered >> 32)
-    sums = np.add.reduceat(counts[order], starts, dtype=np.int64).clip(max=_MAX_COUNT)
     totals = np.empty_like(counts)
-    totals[order] = np.repeat(sums, np.diff(starts, append=len(order)))
+    totals[order] = np.repeat(_sums(counts[order], starts), np.diff(starts, append=len(order)))
+    return _replies(parcels, "residues", totals)
+
+
+def _sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(counts, starts, dtype=np.int64).clip(max=_MAX_COUNT)
+
+
+def _replies(sent: pa.Table, key_column: str, totals: np.ndarray) -> pa.Table:
+    """Parcels or bundles with the ``totals`` of their keys, and without keys that occur once."""
+    keys, offsets = flat_lists(sent[key_column])
     kept = totals > 1
     offsets = offsets_of(kept)[offsets]
-    replies = parcels.select(["block", "bucket"])
-    replies = replies.append_column("residues", list_column(residues[kept], offsets))
-    replies = replies.append_column("counts", list_column(totals[kept], offsets))
-    return replies.filter(np.diff(offsets) > 0)
+    return (
+        sent.drop_columns([key_column, "counts"])
+        .append_column(key_column, list_column(keys[kept], offsets))
+        .append_column("counts", list_column(totals[kept], offsets))
+        .filter(np.diff(offsets) > 0)
+    )
+
+
+def _bundles(block: pa.Scalar, own: _Tally, side: int, buckets: int) -> pa.Table:
+    """What a block sends to each relay. Every ``side`` blocks share ``side`` relays."""
+    share = ((own.slots >> 32) * side // buckets).astype(np.int32)
+    starts = run_starts(share)
+    offsets = np.append(starts, len(share))
+    return pa.table(
+        {
+            "block": pa.repeat(block, len(starts)),
+            "relay": block.as_py() // side * side + share[starts],
+            "slots": list_column(own.slots.view(np.int64), offsets),
+            "counts": list_column(own.counts.astype(np.int32), offsets),
+        }
+    )
+
+
+def _bundled(bundles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return flat_lists(bundles["slots"])[0].view(np.uint64), flat_lists(bundles["counts"])[0]
+
+
+def _unpack_bundles(bundles: pa.Table) -> _Tally:
+    return _Tally(*_bundled(bundles.sort_by("relay")))
 
 
-def _frequencies(replies: pa.Table, buckets: int, common: np.ndarray) -> Frequencies:
-    replies = replies.sort_by("bucket")
-    residues, offsets = flat_lists(replies["residues"])
-    bucket = np.repeat(replies["bucket"].to_numpy(), np.diff(offsets)).astype(np.uint64)
-    known = np.append(bucket << 32 | residues.view(np.uint32), ~np.uint64(0))
-    counts = np.append(flat_lists(replies["counts"])[0], 1)
+def _pass_on(bundles: pa.Table) -> pa.Table:
+    slots, counts = _bundled(bundles)
+    order = np.argsort(slots)
+    starts = run_starts(slots[order])
+    return _parcels(bundles["relay"][0], _Tally(slots[order[starts]], _sums(counts[order], starts)))
 
-    def look_up(keys: np.ndarray) -> np.ndarray:
-        slots = _slots(keys, buckets)
-        at = np.searchsorted(known, slots)
-        return np.select([known[at] == slots, np.isin(slots, common)], [counts[at], _MAX_COUNT], 1)
 
-    return look_up
+def _hand_back(bundles: pa.Table, parcels: pa.Table) -> pa.Table:
+    slots, _ = _bundled(bundles)
+    return _replies(bundles, "slots", _unpack_parcels(parcels).counts_of(slots))

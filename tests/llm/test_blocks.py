@@ -12,11 +12,11 @@ from tests.llm.corpus import documents
 
 
 @pytest.mark.parametrize("many_blocks", [1, blocks.MANY_BLOCKS])
-def test_every_block_learns_the_same_counts_and_none_is_too_low(spark, monkeypatch, many_blocks):
+@pytest.mark.parametrize("block_bytes", [300, blocks.BLOCK_BYTES])
+def test_every_block_learns_the_corpus_counts(spark, monkeypatch, many_blocks, block_bytes):
     monkeypatch.setattr(blocks, "MANY_BLOCKS", many_blocks)
-    monkeypatch.setattr(blocks, "MAX_COMMON_KEYS", 1)
     rng = random.Random(15)
-    keys = [[0, *rng.choices(range(1, 3000), k=9)] for _ in range(200)]
+    keys = [[0, *rng.choices(range(1, 3000), k=9)] for _ in range(200)] + [[]] * 40
 
     def keys_of(block):
         return np.array(" ".join(block["text"].to_pylist()).split(), np.uint64)
@@ -25,12 +25,9 @@ def test_every_block_learns_the_same_counts_and_none_is_too_low(spark, monkeypat
         own = keys_of(block)
         return pa.table({"key": own.view(np.int64), "count": frequencies(own)})
 
-    dealt = Blocks.of(documents(spark, [" ".join(map(str, own)) for own in keys]))
-    found = dealt.apply_with_frequencies(keys_of, counted, "key long, count long")
-    wanted = Counter(key for own in keys for key in own)
-    if many_blocks == 1:
-        wanted[0] = 2**31 - 1
-    assert rows(found.distinct()) == sorted(wanted.items())
+    dealt = Blocks.of(documents(spark, [" ".join(map(str, own)) for own in keys]), block_bytes)
+    found = dealt.apply_with_frequencies(keys_of, counted, "key long, count int")
+    assert rows(found.distinct()) == sorted(Counter(key for own in keys for key in own).items())
 
 
 def test_neither_copies_nor_one_id_nor_repeated_rows_fill_a_block(spark):
