@@ -10,14 +10,15 @@ import operator
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallmill.llm.arrays import flat_lists, list_column, offsets_of, text_chunks
-from recallmill.llm.rows import keyed_texts, without_rows
+from recallmill.llm.arrays import flat_lists, list_column, offsets_of
+from recallmill.llm.rows import keyed_texts, valid_text
 from recallmill.operators.joins import lookup_join
 from recallmill.operators.ordering import number_rows
 from recallmill.sources.scratch import materialize
@@ -41,7 +42,30 @@ _CHARACTER_KINDS = (
     "#$%&*+<=>@[\\]^_`{|}~",
 )
 _KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte in range(256)])
-_CHUNK_BYTES = 4 << 20
+
+
+class QualityModel(NamedTuple):
+    """The weights of the features, the strength on the line, and the share of rows below it."""
+
+    weights: tuple[float, ...]
+    cut: float
+    quantile: float
+
+    def score(self, described: DataFrame) -> DataFrame:
+        """``doc_id, row_key, strength, score, predicted, cut_quantile`` for described rows."""
+        strength = _strength(self.weights, F.col("features")).alias("strength")
+        return described.select("doc_id", "row_key", strength).withColumns(
+            {
+                "score": 1 / (1 + F.exp(self.cut - F.col("strength"))),
+                "predicted": (F.col("strength") >= self.cut).cast("int"),
+                "cut_quantile": F.lit(self.quantile),
+            }
+        )
+
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The rows of any table or stream that reach the line, unchanged and without a shuffle."""
+        features = F.arrow_udf(_feature_lists, "array<float>")(valid_text())
+        return docs.where(_strength(self.weights, features) >= self.cut)
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -93,7 +117,7 @@ def preferences_from_labels(labels: DataFrame) -> DataFrame:
     return lookup_join(drawn, partners, ["number"], "inner").select("winner", "loser")
 
 
-def fit_weights(described: DataFrame, preferences: DataFrame, max_pairs: int) -> np.ndarray:
+def fit_weights(described: DataFrame, preferences: DataFrame, max_pairs: int) -> tuple[float, ...]:
     """The weights with the least logistic loss on the feature differences of ``winner, loser``.
 
     ``described`` has one row per id. A fixed random sample of at most ``max_pairs`` pairs is
@@ -112,7 +136,42 @@ def fit_weights(described: DataFrame, preferences: DataFrame, max_pairs: int) ->
         .sort_by([("winner", "ascending"), ("loser", "ascending")])
     )
     gaps = flat_lists(pairs["gap"])[0].reshape(-1, len(text_features(b"")))
-    return _least_logistic_loss(gaps.astype(np.float64))
+    return tuple(_least_logistic_loss(gaps.astype(np.float64)).tolist())
+
+
+def learn_from_labels(
+    described: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    max_pairs: int = MAX_PAIRS,
+) -> QualityModel:
+    """The model of a ``described`` corpus and its ``labels``, as ``score_quality`` states it."""
+    by_id = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    votes = by_id.agg(F.avg("quality").alias("vote")).where("vote != 0.5")
+    labelled = _features_of(described, votes.select("doc_id", (F.col("vote") > 0.5).alias("good")))
+    weights = fit_weights(labelled, preferences_from_labels(labelled), max_pairs)
+    rows = described.unionByName(labelled, allowMissingColumns=True)
+    return _with_cut(weights, rows, reject_share)
+
+
+def learn_from_preferences(
+    described: DataFrame, preferences: DataFrame, reject_share: float, max_pairs: int = MAX_PAIRS
+) -> QualityModel:
+    """The model of a ``described`` corpus and of comparisons, the ids ``winner, loser``.
+
+    The line is at the quantile ``reject_share`` of all strengths. Every comparison counts, repeated
+    and contradictory ones too. Those with a null or unknown id, or of an id with itself, are
+    ignored. Without comparisons all rows are equally strong, and any share below 1 keeps them.
+    """
+    sides = [F.col(side).cast("long") for side in ("winner", "loser")]
+    pairs = preferences.select(*sides).where("winner != loser")
+    named = pairs.select(F.explode(F.array(*sides)).alias("doc_id")).distinct()
+    compared = _features_of(described, named)
+    for side in pairs.columns:
+        pairs = lookup_join(pairs, compared.select("doc_id").toDF(side), [side], "left_semi")
+    weights = fit_weights(compared, materialize(pairs), max_pairs)
+    unlabelled = described.withColumn("good", F.lit(None).cast("boolean"))
+    return _with_cut(weights, unlabelled, reject_share)
 
 
 def score_quality(
@@ -133,33 +192,32 @@ def score_quality(
     labels every row is kept. Other columns play no part, and an empty table gives no rows.
     """
     described = describe(docs)
-    by_id = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-    votes = by_id.agg(F.avg("quality").alias("vote")).where("vote != 0.5")
-    labelled = materialize(
-        lookup_join(described, votes, ["doc_id"], "inner")
-        .groupBy("doc_id", (F.col("vote") > 0.5).alias("good"))
-        .agg(F.min_by("features", "row_key").alias("features"))
-    )
-    strength = _strength(fit_weights(labelled, preferences_from_labels(labelled), max_pairs))
-    cut, quantile = _cut(described, labelled, strength, reject_share)
-    score = 1 / (1 + F.exp(cut - F.col("strength")))
-    return described.select("doc_id", "row_key", strength).withColumns(
-        {"score": score, "predicted": (score >= 0.5).cast("int"), "cut_quantile": F.lit(quantile)}
-    )
+    return learn_from_labels(described, labels, reject_share, max_pairs).score(described)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``score_quality`` does not reject."""
-    return without_rows(docs, score_quality(docs, labels).where("predicted = 0"))
+    """The rows of ``docs``, unchanged, that ``score_quality`` does not reject.
+
+    The texts are scored again where they lie; joining them to their scores would shuffle them all.
+    """
+    return learn_from_labels(describe(docs), labels).keep(docs)
+
+
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    contents = (text.as_buffer().to_pybytes() for text in texts)
+    features = np.array([*map(text_features, contents)], np.float32)
+    return list_column(features.ravel(), np.arange(len(texts) + 1) * features.shape[-1])
 
 
 def _with_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        texts = chunk["text"].cast(pa.binary()).to_pylist()
-        features = np.array([text_features(text) for text in texts], np.float32)
-        offsets = np.arange(len(texts) + 1) * features.shape[1]
-        lists = list_column(features.ravel(), offsets)
-        yield chunk.drop_columns("text").append_column("features", lists)
+    for batch in batches:
+        yield batch.drop_columns("text").append_column("features", _feature_lists(batch["text"]))
+
+
+def _features_of(described: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each known ``doc_id`` of ``chosen`` with the features of one of its rows, stored."""
+    known = lookup_join(described, chosen, ["doc_id"], "inner").groupBy(*chosen.columns)
+    return materialize(known.agg(F.min_by("features", "row_key").alias("features")))
 
 
 def _least_logistic_loss(gaps: np.ndarray) -> np.ndarray:
@@ -181,27 +239,28 @@ def _least_logistic_loss(gaps: np.ndarray) -> np.ndarray:
     return weights / scale
 
 
-def _strength(weights: np.ndarray) -> Column:
-    linear = sum(F.col("features")[i] * weight for i, weight in enumerate(weights.tolist()))
+def _strength(weights: tuple[float, ...], features: Column) -> Column:
+    linear = sum(features[i] * weight for i, weight in enumerate(weights))
     bounded = F.greatest(F.least(linear, F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
-    return (F.floor(bounded / STRENGTH_STEP) * STRENGTH_STEP).alias("strength")
+    return F.floor(bounded / STRENGTH_STEP) * STRENGTH_STEP
 
 
-def _cut(
-    described: DataFrame, labelled: DataFrame, strength: Column, reject_share: float | None
-) -> tuple[float, float]:
-    """The strength at the chosen quantile of all rows, and the share of rows below it."""
+def _with_cut(
+    weights: tuple[float, ...], rows: DataFrame, reject_share: float | None
+) -> QualityModel:
+    """Draw the line. ``rows`` are the corpus, where ``good`` is null, and any labelled rows."""
+    if reject_share is not None and not 0 <= reject_share <= 1:
+        raise ValueError("The share to reject must lie between 0 and 1")
     good = F.col("good")
     histogram = (
-        described.select(strength)
-        .unionByName(labelled.select(strength, good), allowMissingColumns=True)
+        rows.withColumn("strength", _strength(weights, F.col("features")))
         .groupBy("strength")
         .agg(F.count_if(good.isNull()), F.count_if(good), F.count_if(~good))
         .toArrow()
         .sort_by("strength")
     )
     if not histogram.num_rows:
-        return 0.0, 0.0
+        return QualityModel(weights, 0.0, 0.0)
     levels, *counts = (column.to_numpy() for column in histogram.columns)
     below, good_below, bad_below = map(offsets_of, counts)
     quantiles = below / below[-1]
@@ -214,4 +273,4 @@ def _cut(
         errors = good_below - bad_below
         best = np.flatnonzero(errors == errors.min())
         chosen = best[np.abs(cuts[best] - cuts[best[[0, -1]]].mean()).argmin()]
-    return float(cuts[chosen]), float(quantiles[chosen])
+    return QualityModel(weights, float(cuts[chosen]), float(quantiles[chosen]))

@@ -34,12 +34,15 @@ def is_held_out(folds: int) -> Column:
     return remainder.eqNullSafe(1)
 
 
+def valid_text() -> Column:
+    """``text``, in which null has become empty and broken UTF-8 has become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id, row_key, text``. A null text becomes empty, and broken UTF-8 becomes U+FFFD."""
+    """``doc_id, row_key`` and the ``valid_text`` of every row."""
     return docs.select(
-        F.col("doc_id").cast("long"),
-        row_key().alias("row_key"),
-        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
+        F.col("doc_id").cast("long"), row_key().alias("row_key"), valid_text().alias("text")
     )
 
 

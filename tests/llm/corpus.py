@@ -1,6 +1,8 @@
 """Small corpora. All texts here, and the damage done to them, are made up for the tests."""
 
+import io
 import random
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 
@@ -59,3 +61,9 @@ def triples(docs):
     assert all(tuple(row)[3:] == CLASHING_COLUMNS for row in found)
     assert tuple(docs.columns[3:]) == CLASHING_COLUMNS
     return [tuple(row)[:3] for row in found]
+
+
+def physical_plan(rows) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

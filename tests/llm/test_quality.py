@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recallmill.llm import quality, queries
 from recallmill.llm.tables import read_corpus_table
-from tests.llm.corpus import documents, odd_rows, prose, table
+from tests.llm.corpus import documents, odd_rows, physical_plan, prose, table, triples
 
 
 def labels(spark, rows):
@@ -70,3 +71,42 @@ def test_pairs_grow_with_the_labels_and_always_prefer_the_good(spark):
 def test_without_labels_every_row_is_kept(spark, texts):
     kept = quality.drop_low_quality(documents(spark, texts), labels(spark, []))
     assert kept.count() == len(texts)
+
+
+def test_the_filter_agrees_with_the_scores_and_shuffles_nothing(spark, as_if_large):
+    docs = documents(spark, [*mixed_texts(), *odd_rows()])
+    given = labels(spark, [(i, int(i % 4 != 0)) for i in range(40)])
+    kept = quality.drop_low_quality(docs, given)
+    plan = physical_plan(kept)
+    assert "Exchange" not in plan and plan.count("_feature_lists(") == 1
+    accepted = quality.score_quality(docs, given).where("predicted = 1").collect()
+    assert Counter(row[0] for row in triples(kept)) == Counter(row.doc_id for row in accepted)
+
+
+def test_a_model_learned_from_comparisons_judges_other_texts(spark):
+    texts = mixed_texts()
+    compared = [(i, i - i % 4) for i in range(40)] + [(None, 4), (777, 4)]
+    model = quality.learn_from_preferences(
+        quality.describe(documents(spark, texts[:60])),
+        table(spark, compared, winner=pa.int64(), loser=pa.int64()),
+        reject_share=0.25,
+    )
+    assert model.quantile == 0.25
+    kept = triples(model.keep(documents(spark, texts[60:])))
+    assert sorted(row[0] for row in kept) == [i for i in range(20) if i % 4]
+
+
+def test_three_wins_against_one_give_odds_of_three(spark):
+    described = quality.describe(documents(spark, mixed_texts()[:2]))
+    compared = table(spark, [(1, 0)] * 3 + [(0, 1)], winner=pa.int64(), loser=pa.int64())
+    scores = quality.learn_from_preferences(described, compared, 0.5).score(described)
+    strength = dict(scores.select("doc_id", "strength").collect())
+    assert strength[1] - strength[0] == pytest.approx(math.log(3), abs=quality.STRENGTH_STEP)
+
+
+def test_without_comparisons_every_row_is_kept_and_the_share_is_checked(spark):
+    docs = documents(spark, odd_rows())
+    described, none = quality.describe(docs), table(spark, [], winner=pa.int64(), loser=pa.int64())
+    assert quality.learn_from_preferences(described, none, 0.5).keep(docs).count() == docs.count()
+    with pytest.raises(ValueError, match="share"):
+        quality.learn_from_preferences(described, none, -0.1)
