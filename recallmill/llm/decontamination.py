@@ -3,13 +3,15 @@
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallmill.llm.arrays import text_chunks
+from recallmill.llm.arrays import bounded_ranges, text_chunks
 from recallmill.llm.qgram_filter import PassageIndex, Tolerance, find_passages, index_passages
-from recallmill.llm.rows import keyed_texts, row_key, without_rows
+from recallmill.llm.rows import keyed_texts, row_key, valid_text, without_rows
 from recallmill.operators.ordering import OrderedGroups
 from recallmill.sources.scratch import materialize
 
@@ -62,10 +64,20 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that hold no passage of the benchmark."""
-    return without_rows(docs, find_leaks(docs, benchmark, tolerance))
+    """The rows of ``docs``, unchanged, in which ``find_leaks`` finds no passage of the benchmark.
+
+    The first part of the benchmark filters the rows where they lie, so a benchmark of one part
+    costs one scan and no shuffle. What any further parts find is taken out by a join.
+    """
+    parts = _parts(benchmark, part_chars)
+    clean = _without_passages(docs, next(parts), tolerance)
+    found = [_search(keyed_texts(docs), items, tolerance) for items in parts]
+    return without_rows(clean, reduce(DataFrame.union, found)) if found else clean
 
 
 def _parts(benchmark: DataFrame, part_chars: int) -> Iterator[pa.Table]:
@@ -84,6 +96,21 @@ def _parts(benchmark: DataFrame, part_chars: int) -> Iterator[pa.Table]:
         yield placed.where((F.col("end") - size).between(start, start + part_chars - 1)).toArrow()
 
 
+def _without_passages(docs: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
+    arrays = tuple(index_passages(items["text"].to_pylist(), tolerance))
+    shared = docs.sparkSession.sparkContext.broadcast(arrays)
+
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        index, clean = PassageIndex(*shared.value), np.ones(len(texts), bool)
+        for start, end in bounded_ranges(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES):
+            for row, _, _ in find_passages(texts[start:end].to_pylist(), index, tolerance):
+                clean[start + row] = False
+        return pa.array(clean)
+
+    return docs.where(is_clean(valid_text()))
+
+
 def _search(texts: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
     arrays = tuple(index_passages(items["text"].to_pylist(), tolerance))
     shared = texts.sparkSession.sparkContext.broadcast((arrays, items["item_id"].combine_chunks()))

@@ -9,7 +9,7 @@ from recallmill.llm.decontamination import contamination_report, drop_contaminat
 from recallmill.llm.qgram_filter import Tolerance, find_passages, index_passages
 from recallmill.llm.tables import read_corpus_table
 from tests.compare import rows
-from tests.llm.corpus import documents, odd_rows, prose, table, triples
+from tests.llm.corpus import documents, odd_rows, physical_plan, prose, table, triples
 
 
 def benchmark(spark, items):
@@ -83,9 +83,17 @@ def test_reworded_partial_and_odd_leaks(spark):
         (2, 1), (3, 1), (4, 1), (5, None), (5, None),
     ]
     assert Counter(triples(drop_contaminated(docs, items))) == Counter(clean)
+    assert Counter(triples(drop_contaminated(docs, items, part_chars=300))) == Counter(clean)
     assert rows(find_leaks(docs, items, part_chars=500)) == rows(find_leaks(docs, items))
 
 
+def test_dropping_leaks_shuffles_nothing(spark, as_if_large):
+    rng = random.Random(6)
+    texts = [prose(rng, 40) for _ in range(3)]
+    kept = drop_contaminated(documents(spark, texts), benchmark(spark, [(1, texts[1])]))
+    assert "Exchange" not in physical_plan(kept) and rows(kept, "doc_id") == [(0,), (2,)]
+
+
 def test_empty_tables(spark):
     text = prose(random.Random(5), 40)
     assert contamination_report(documents(spark, []), benchmark(spark, [(1, text)])).isEmpty()
