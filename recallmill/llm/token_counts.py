@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from recallmill.llm.arrays import text_chunks
 from recallmill.llm.rows import keyed_texts
+from recallmill.operators.joins import lookup_join
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 LEAF_CHARS = 128
@@ -144,7 +145,8 @@ def count_tokens(
 
 def with_edits(counted: DataFrame, revisions: DataFrame) -> DataFrame:
     """Give each counted row the ``edits`` of its id. ``revisions`` has at most one row per id."""
-    return counted.drop("edits").join(revisions.select("doc_id", "edits"), "doc_id", "left")
+    edits = revisions.select(revisions["doc_id"].cast("long"), "edits")
+    return lookup_join(counted.drop("edits"), edits, ["doc_id"])
 
 
 def apply_edits(
