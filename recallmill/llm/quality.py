@@ -264,7 +264,8 @@ def _with_cut(
     levels, *counts = (column.to_numpy() for column in histogram.columns)
     below, good_below, bad_below = map(offsets_of, counts)
     quantiles = below / below[-1]
-    cuts = np.concatenate([[levels[0] - 1], (levels[:-1] + levels[1:]) / 2, [levels[-1] + 1]])
+    edges = np.concatenate([[levels[0] - 2], levels, [levels[-1] + 2]])
+    cuts = (edges[:-1] + edges[1:]) / 2
     if reject_share is not None:
         chosen = np.searchsorted(quantiles, reject_share, side="right") - 1
     elif not bad_below[-1]:
@@ -272,5 +273,7 @@ def _with_cut(
     else:
         errors = good_below - bad_below
         best = np.flatnonzero(errors == errors.min())
-        chosen = best[np.abs(cuts[best] - cuts[best[[0, -1]]].mean()).argmin()]
+        # Of equally good lines, take the one farthest from the labelled rows on either side.
+        middle = (edges[best[0]] + edges[best[-1] + 1]) / 2
+        chosen = best[np.abs(cuts[best] - middle).argmin()]
     return QualityModel(weights, float(cuts[chosen]), float(quantiles[chosen]))

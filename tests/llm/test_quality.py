@@ -96,6 +96,18 @@ def test_a_model_learned_from_comparisons_judges_other_texts(spark):
     assert sorted(row[0] for row in kept) == [i for i in range(20) if i % 4]
 
 
+def test_a_model_filters_a_stream(spark, tmp_path):
+    docs = documents(spark, mixed_texts()).select("doc_id", "text")
+    given = labels(spark, [(i, int(i % 4 != 0)) for i in range(40)])
+    model = quality.learn_from_labels(quality.describe(docs), given)
+    arriving, kept, state = (str(tmp_path / name) for name in ("arriving", "kept", "state"))
+    docs.write.parquet(arriving)
+    stream = model.keep(spark.readStream.schema(docs.schema).parquet(arriving)).writeStream
+    stream.trigger(availableNow=True).start(kept, checkpointLocation=state).awaitTermination()
+    found = sorted(row.doc_id for row in spark.read.parquet(kept).collect())
+    assert found == [i for i in range(80) if i % 4]
+
+
 def test_three_wins_against_one_give_odds_of_three(spark):
     described = quality.describe(documents(spark, mixed_texts()[:2]))
     compared = table(spark, [(1, 0)] * 3 + [(0, 1)], winner=pa.int64(), loser=pa.int64())
