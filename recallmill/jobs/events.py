@@ -30,14 +30,15 @@ def publish_events(recalls: DataFrame, output_dir: str, source: DataFrame | None
     If ``recalls`` are computed row for row from a stored ``source``, the report counts that.
     """
     spark, counted = recalls.sparkSession, recalls if source is None else source
-    # Reading the files back would lose their order, so the sorted rows are kept for the CSV.
+    # Reading the files back would lose their order, so all outputs share the sorted rows.
     ordered = roll_up_events(recalls).orderBy("event_id").persist()
     try:
         with Versions(spark, output_dir).publish() as folder:
             run_together(
                 spark,
-                lambda: _write_with_report(counted, ordered, folder),
+                lambda: write_table(ordered, folder, "events"),
                 lambda: write_csv(ordered, f"{folder}/events.csv"),
+                lambda: write_events_report(counted, ordered, folder),
             )
     finally:
         ordered.unpersist()
@@ -63,7 +64,3 @@ def read_event_table(
 ) -> DataFrame:
     """The published event table's ``columns``, which it must have."""
     return read_checked(spark, current_folder(spark, events_dir), "events", subset(EVENTS, columns))
-
-
-def _write_with_report(recalls: DataFrame, events: DataFrame, folder: str) -> None:
-    write_events_report(recalls, write_table(events, folder, "events"), folder)
