@@ -46,6 +46,10 @@ def _event_key(event_id: Column) -> Column:
     return F.coalesce(event_id, own).alias("event_key")
 
 
+def _fact_schema(columns: Sequence[str]) -> StructType:
+    return StructType([*subset(RECALLS, columns), *struct_of(event_key=LONG)])
+
+
 def _stored_bytes(rows: DataFrame) -> int:
     """The size of rows that come from files; Spark has no useful estimate for others."""
     return estimated_bytes(rows) if rows.inputFiles() else 0
@@ -66,7 +70,9 @@ class RecallStore:
         """Fill the store from a full load, unless it has been filled before."""
         if not self.table.exists():
             publish_table(unnumbered(raw, self._tokens), f"{self._root}/rejected_records", "rows")
-            self.table.replace_all(loaded_versions(raw, self._tokens), _stored_bytes(raw))
+            size = _stored_bytes(raw)
+            versions = loaded_versions(raw, self._tokens, self.table.shares_for(size))
+            self.table.replace_all(versions, size, dealt=True)
 
     def newer_versions(self, updates: DataFrame) -> DataFrame:
         """The rows that merging ``updates`` would write; none if they have been merged before."""
@@ -85,9 +91,10 @@ class RecallStore:
 class EventStore:
     """The event table of a recall store, in which only the events that updates touch are rebuilt.
 
-    ``facts`` holds the cleaned ``columns`` of the recalls, bucketed by event, so that rebuilding an
-    event reads only its bucket. Merged recalls have no source order, so an event's first recall is
-    that with the lowest number.
+    ``facts`` holds the cleaned ``columns`` of the recalls. Those that the rollup needs are bucketed
+    by event, so that rebuilding an event reads only its bucket. Facts with more columns are a table
+    of their own, bucketed like the recalls, so that their long texts need no shuffle. Merged
+    recalls have no source order, so an event's first recall is that with the lowest number.
     """
 
     def __init__(
@@ -97,21 +104,31 @@ class EventStore:
         lookups: Lookups,
         columns: Sequence[str] = ROLLUP_COLUMNS,
     ) -> None:
-        facts = StructType([*subset(RECALLS, columns), *struct_of(event_key=LONG)])
+        facts, members = _fact_schema(columns), _fact_schema(ROLLUP_COLUMNS)
         self._lookups = lookups
         self._columns = columns
         self.recalls = RecallStore(spark, root, lookups)
-        self.facts = KeyedTable(spark, f"{root}/facts", facts, FACT_KEY, ["event_key"])
+        if set(columns) <= set(ROLLUP_COLUMNS):
+            self.facts = KeyedTable(spark, f"{root}/facts", facts, FACT_KEY, ["event_key"])
+            self._members = self.facts
+        else:
+            self.facts = KeyedTable(spark, f"{root}/facts", facts, FACT_KEY, RECALL_KEY)
+            self._members = KeyedTable(spark, f"{root}/members", members, FACT_KEY, ["event_key"])
         self.table = KeyedTable(spark, f"{root}/events", EVENTS, ["event_id"], ["event_id"])
         self._stale = KeyedTable(spark, f"{root}/stale_facts", subset(facts, FACT_KEY), FACT_KEY)
+        if self.table.exists() and not self._members.exists():
+            raise ValueError(f"{root} has its facts in another layout; build the store anew")
 
     def start_from(self, raw: DataFrame) -> None:
         """Fill the stores from a full load, unless they have been filled before."""
         self.recalls.start_from(raw)
         if not self.table.exists():
             versions = self.recalls.table.read()
-            facts = self.facts.replace_all(self._facts_of(versions), _stored_bytes(versions))
-            self.table.replace_all(self._roll_up(facts), _stored_bytes(facts))
+            facts, size = self._facts_of(versions), _stored_bytes(versions)
+            if self.facts is not self._members:
+                facts = self.facts.replace_all(facts, size, dealt=True)
+            members = self._members.replace_all(facts, size)
+            self.table.replace_all(self._roll_up(members), _stored_bytes(members))
 
     def merge(
         self, updates: DataFrame, afterwards: Callable[[DataFrame], None] | None = None
@@ -129,7 +146,9 @@ class EventStore:
         self.recalls.merge(updates, newer)
         if not left_over.isEmpty():
             newer = materialize(self.recalls.table.rows_for(stale.select("recall_number")))
-        self.facts.upsert(self._facts_of(newer), deleted=stale)
+        facts = self.facts.upsert(self._facts_of(newer), deleted=stale)
+        if self.facts is not self._members:
+            self._members.upsert(facts, deleted=stale)
         changes = self._rebuild(stale.select("event_key").where("event_key >= 0"))
         if afterwards:
             afterwards(stale)
@@ -150,7 +169,7 @@ class EventStore:
 
     def _rebuild(self, event_keys: DataFrame) -> DataFrame:
         before = self.table.rows_for(event_keys.toDF("event_id"))
-        after = self._roll_up(self.facts.rows_for(event_keys))
+        after = self._roll_up(self._members.rows_for(event_keys))
         changes = materialize(changed_rows(before, after, "event_id"))
         removed = F.col("outcome") == "removed"
         self.table.upsert(changes.where(~removed), deleted=changes.where(removed))

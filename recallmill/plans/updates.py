@@ -33,10 +33,13 @@ def unnumbered(records: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
     return records.where(~is_present("recall_number", missing_tokens))
 
 
-def loaded_versions(raw: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
-    """Each recall's last loaded record, as ``CURRENT_RECALLS`` before any update."""
+def loaded_versions(raw: DataFrame, missing_tokens: Sequence[str], shares: int = 0) -> DataFrame:
+    """Each recall's last loaded record, as ``CURRENT_RECALLS`` before any update.
+
+    ``shares`` partitions the result as in ``latest_per_key``.
+    """
     records = numbered(raw, missing_tokens).select("record_seq", *TEXT_COLUMNS)
-    return latest_per_key(records, ["recall_number"], ["record_seq"]).select(
+    return latest_per_key(records, ["recall_number"], ["record_seq"], shares).select(
         *TEXT_COLUMNS,
         F.lit("kept").alias("outcome"),
         F.lit(None).cast(LONG).alias("update_id"),

@@ -15,6 +15,7 @@ from recallmill.sources.folders import Folder
 from recallmill.sources.versions import Versions
 
 BUCKET_BYTES = 64 << 20
+SHARE_BYTES = 8 << 20
 MAX_BUCKETS = 1 << 16
 MIN_MERGED_LAYERS = 4
 LAYER_LIST = "_layers.json"
@@ -69,12 +70,23 @@ class KeyedTable:
             touched = [row[0] for row in wanted.select(self._bucket(buckets)).distinct().collect()]
         return self._visible(self._newest([self._scan(layer, touched) for layer in layers], wanted))
 
-    def replace_all(self, rows: DataFrame, expected_bytes: int = 0) -> DataFrame:
+    def shares_for(self, size: int) -> int:
+        """Into how many tasks to deal rows by their hash so that each has part of one bucket.
+
+        That is 0 for a table of one bucket, whose rows may lie anywhere.
+        """
+        buckets = self._buckets_for(size)
+        return max(buckets, 1 << (size // SHARE_BYTES).bit_length()) if buckets > 1 else 0
+
+    def replace_all(
+        self, rows: DataFrame, expected_bytes: int = 0, dealt: bool = False
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
         With ``expected_bytes``, a large table is written in buckets at once instead of being split.
+        Rows that are ``dealt`` already, with few buckets to a task, are not shuffled again.
         """
-        return self._publish(rows.select(*self._columns), [], expected_bytes, "")
+        return self._publish(rows.select(*self._columns), [], expected_bytes, "", dealt)
 
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, label: str = ""
@@ -86,9 +98,11 @@ class KeyedTable:
             changes = union_all([changes, deletions])
         return self._publish(changes, self._layers(), 0, label)
 
-    def _publish(self, rows: DataFrame, layers: list[Layer], size: int, label: str) -> DataFrame:
+    def _publish(
+        self, rows: DataFrame, layers: list[Layer], size: int, label: str, dealt: bool = False
+    ) -> DataFrame:
         with self.versions.publish(label) as folder:
-            written = self._write(rows, f"{folder}/rows", size)
+            written = self._write(rows, f"{folder}/rows", size, dealt)
             if written:
                 layers = self._compacted(written + layers, f"{folder}/merged")
             Folder(self._spark, folder).create(LAYER_LIST, json.dumps(layers).encode())
@@ -106,12 +120,12 @@ class KeyedTable:
             merged = self._visible(merged)
         return self._write(merged, path, totals[count - 1]) + layers[count:]
 
-    def _write(self, rows: DataFrame, path: str, size: int) -> list[Layer]:
+    def _write(self, rows: DataFrame, path: str, size: int, dealt: bool = False) -> list[Layer]:
         """The layer of ``rows``, or none if there are no rows."""
         buckets = self._buckets_for(size)
         placed = rows.withColumn("_bucket", self._bucket(buckets))
-        balanced = placed.hint("rebalance", "_bucket") if buckets > 1 else placed
-        balanced.write.partitionBy("_bucket").parquet(path)
+        balanced = placed.hint("rebalance", "_bucket") if buckets > 1 and not dealt else placed
+        balanced.write.partitionBy("_bucket").parquet(path, compression="zstd")
         folder = Folder(self._spark, path)
         if buckets == 1 and not folder.has("_bucket=0"):
             return []
