@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from recallmill.operators.joins import lookup_join
+from recallmill.operators.joins import lookup_join, sparse_join
 from recallmill.operators.shaping import no_rows, union_all
 from recallmill.sources.folders import Folder
 from recallmill.sources.versions import Versions
@@ -159,7 +159,7 @@ class KeyedTable:
         aged = [scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(scans)]
         rows = union_all(aged or [no_rows(self._spark, self._schema)])
         if aged and wanted is not None:
-            rows = lookup_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+            rows = sparse_join(rows, wanted.distinct(), wanted.columns, "left_semi", wanted)
         if self._keys and len(aged) > 1:
             ages = union_all(aged[:-1]).groupBy(*self._keys).agg(F.min("_age").alias("_youngest"))
             rows = lookup_join(rows, ages, self._keys).where("coalesce(_youngest, _age) = _age")

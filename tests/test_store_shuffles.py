@@ -1,15 +1,18 @@
 """Large stores move as few of their rows between tasks as they can."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from recallmill.jobs.merge_updates import EventStore
+from recallmill.operators import joins
 from recallmill.operators.ordering import latest_per_key
 from recallmill.queries.data import RecallData
-from recallmill.schemas import RECALLS
+from recallmill.schemas import INITIATED, LONG, RECALLS, TEXT, struct_of
 from recallmill.sources import keyed_table
+from recallmill.sources.keyed_table import KeyedTable
 from tests.compare import rows
 from tests.tables import records, update, varying
 
@@ -56,3 +59,52 @@ def test_latest_rows_end_in_their_shares_also_under_a_hot_key(spark, as_if_large
     assert set(latest.collect()) == {(None, 99), *((key, 150 + key) for key in range(50))}
     placed = latest.selectExpr("spark_partition_id() = pmod(xxhash64(key), 4)", "id")
     assert all(in_place for in_place, _ in placed.collect())
+
+
+@pytest.fixture
+def joined_rows(configure, monkeypatch):
+    """Puts every lookup beyond the broadcast threshold, and counts the rows of each exact join."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    join, counts = joins.lookup_join, []
+
+    def counted(table, *args):
+        counts.append(table.count())
+        return join(table, *args)
+
+    monkeypatch.setattr(joins, "lookup_join", counted)
+    return counts
+
+
+@pytest.fixture
+def stored_pairs(spark, output_dir):
+    table = KeyedTable(spark, output_dir, struct_of(key=LONG, value=TEXT), ["key"], ["key"])
+    table.replace_all(spark.range(5000).selectExpr("id key", "'old' value"))
+    return table
+
+
+def test_a_large_lookup_shuffles_little_more_than_it_finds(spark, stored_pairs, joined_rows):
+    found = stored_pairs.rows_for(spark.range(4800, 5100).toDF("key"))
+    assert rows(found) == [(key, "old") for key in range(4800, 5000)]
+    assert len(joined_rows) == 1 and joined_rows[0] < 600
+
+
+def test_many_corrections_shuffle_little_more_than_their_records(spark, make_data, joined_rows):
+    raw = records(*varying(INITIATED, ["20200101"] * 1000))
+    fixes = [{"recall_number": f"R-{number}", INITIATED: "20210202"} for number in range(1, 41)]
+    data = RecallData(spark, make_data(raw_recalls=raw, date_corrections=fixes))
+    per_day = data.cleaned(INITIATED).groupBy(INITIATED).count()
+    assert rows(per_day) == [(date(2020, 1, 1), 960), (date(2021, 2, 2), 40)]
+    assert len(joined_rows) == 1 and joined_rows[0] < 150
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sparse_join_is_exact_with_nulls_repeats_and_a_full_filter(
+    spark, configure, monkeypatch, how, words
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    table = spark.range(900).selectExpr("nullif(id % 300, 0) key", "id")
+    lookup = spark.range(200).selectExpr("nullif(id % 100 * 5, 0) key", "id value")
+    found, wanted = joins.sparse_join(table, lookup, ["key"], how), table.join(lookup, "key", how)
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
