@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -161,8 +162,11 @@ class KeyedTable:
         if aged and wanted is not None:
             rows = sparse_join(rows, wanted.distinct(), wanted.columns, "left_semi", wanted)
         if self._keys and len(aged) > 1:
-            ages = union_all(aged[:-1]).groupBy(*self._keys).agg(F.min("_age").alias("_youngest"))
-            rows = lookup_join(rows, ages, self._keys).where("coalesce(_youngest, _age) = _age")
+            newer = union_all(aged[:-1])
+            ages = newer.groupBy(*self._keys).agg(F.min("_age").alias("_youngest"))
+            # Most rows of a whole table were never replaced, and those need no shuffle.
+            join = partial(sparse_join, lookup_keys=newer) if wanted is None else lookup_join
+            rows = join(rows, ages, self._keys).where("coalesce(_youngest, _age) = _age")
         return rows.select(*self._schema.names)
 
     def _visible(self, rows: DataFrame) -> DataFrame:

@@ -108,3 +108,11 @@ def test_a_sparse_join_is_exact_with_nulls_repeats_and_a_full_filter(
     lookup = spark.range(200).selectExpr("nullif(id % 100 * 5, 0) key", "id value")
     found, wanted = joins.sparse_join(table, lookup, ["key"], how), table.join(lookup, "key", how)
     assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_reading_a_table_shuffles_little_more_than_its_changes(spark, stored_pairs, joined_rows):
+    changes = spark.range(100).selectExpr("id key", "'new' value")
+    stored_pairs.upsert(changes, deleted=spark.range(100, 150).toDF("key"))
+    kept = [(key, "old") for key in range(150, 5000)]
+    assert rows(stored_pairs.read()) == rows(changes) + kept
+    assert len(joined_rows) == 1 and joined_rows[0] < 700
