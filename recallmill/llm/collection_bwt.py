@@ -1,15 +1,17 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
 This is the construction of Bauer, Cox and Rosone (2013). Row ``i`` stands for the ``i``-th smallest
-suffix of any string. Its entry holds, in the low byte, the symbol before that suffix and, above it,
-the length of the prefix that it shares with the row before. Each pass lengthens every string's
-suffix by one symbol. It reads the previous pass's file once from start to end, merges the new
-entries in, and writes the next file, working out on the way where the next suffixes will go.
+suffix of any string and holds the symbol before that suffix. Each column lengthens every string's
+suffix by one symbol, and the rank of that symbol among all rows is the longer suffix's row.
+
+New rows wait in a short list. Every few columns, a pass reads the previous pass's file once from
+start to end, merges them in and writes the next file. A rank is the sum of that in the list and
+that in an index of the file, so a byte costs about the root of its string's length.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +20,68 @@ from pyarrow.fs import FileSystem
 # Stands before a whole string. UTF-8 has no such byte.
 START = 0xFF
 BUFFER_ENTRIES = 1 << 17
-# A sort key has a symbol in its top byte and the symbol's place in a buffer below it.
-_PLACE_BITS = 24
-_PLACE = (1 << _PLACE_BITS) - 1
+_SHORT_KEY_ROWS = 1 << 24
 
 
-class _Insertions(NamedTuple):
-    """New suffixes by ascending row, with the prefixes they share with the rows on either side."""
+class _PartialTransform:
+    """The rows so far, as keys with a symbol in their top byte and a place below it.
 
-    string: np.ndarray
-    row: np.ndarray
-    above: np.ndarray
-    below: np.ndarray
+    ``_filed`` has the sorted keys of the file's rows. ``_waiting`` has the other rows in their
+    order, and the place of each is the number of filed rows before it.
+    """
+
+    def __init__(self, size: int) -> None:
+        self._kind, self._shift = (np.uint32, 24) if size < _SHORT_KEY_ROWS else (np.uint64, 56)
+        self._counting = np.arange(size, dtype=self._kind)
+        self._filed = self._waiting = np.empty(0, self._kind)
+
+    def insert(self, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add ``symbols`` at ascending ``rows``; return their sorted order and their ranks in it.
+
+        A rank counts all rows with a smaller symbol and the earlier rows with the same one.
+        """
+        counting = self._counting[: len(rows)]
+        older = rows.astype(self._kind) - counting
+        waiting_before = self._waiting_rows().searchsorted(older).astype(self._kind)
+        among_filed = self._keys(symbols, older - waiting_before)
+        places = waiting_before + counting
+        self._waiting = _interleaved(self._waiting, among_filed, places)
+
+        order = np.argsort(symbols, kind="stable")
+        waiting = self._index(self._waiting >> self._shift)
+        ranks = waiting.searchsorted(self._keys(symbols, places)[order])
+        return order, ranks + self._filed.searchsorted(among_filed[order])
+
+    def file(self, old: pa.NativeFile, new: pa.NativeFile) -> None:
+        """Copy ``old`` to ``new`` with the waiting rows merged in."""
+        self._filed = self._index(np.concatenate(list(self._merge(old, new))))
+        self._waiting = np.empty(0, self._kind)
+
+    def _merge(self, old: pa.NativeFile, new: pa.NativeFile) -> Iterator[np.ndarray]:
+        rows = self._waiting_rows().astype(np.intp)
+        symbols, size = self._waiting >> self._shift, len(self._filed) + len(rows)
+        for start in range(0, size, BUFFER_ENTRIES):
+            end = min(start + BUFFER_ENTRIES, size)
+            low, high = rows.searchsorted([start, end])
+            kept = np.frombuffer(old.read_buffer(end - start - (high - low)), np.uint8)
+            merged = _interleaved(kept, symbols[low:high], rows[low:high] - start)
+            new.write(merged)
+            yield merged
+
+    def _waiting_rows(self) -> np.ndarray:
+        filed_before = self._waiting & ((1 << self._shift) - 1)
+        return filed_before + self._counting[: len(filed_before)]
+
+    def _keys(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        keys = symbols.astype(self._kind)
+        keys <<= self._shift
+        keys |= places
+        return keys
+
+    def _index(self, symbols: np.ndarray) -> np.ndarray:
+        keys = self._keys(symbols, self._counting[: len(symbols)])
+        keys.sort()
+        return keys
 
 
 def build_transform(strings: Sequence[bytes], folder: str) -> tuple[np.ndarray, np.ndarray]:
@@ -44,28 +96,35 @@ def build_transform(strings: Sequence[bytes], folder: str) -> tuple[np.ndarray,
     padded = np.frombuffer(b"".join(string.ljust(longest) for string in strings), np.uint8)
     columns = np.full((longest + 1, len(strings)), START, np.uint8)
     columns[1:] = padded.reshape(len(strings), longest).T
-    kind = np.min_scalar_type((longest + 1) << 8)
+    transform = _PartialTransform(int(lengths.sum()) + len(strings))
+    columns_per_pass = isqrt(longest) + 1
     files, root = FileSystem.from_uri(folder)
     own = f"{root}/{uuid.uuid4().hex}"
     files.create_dir(own)
     try:
-        files.open_output_stream(f"{own}/{longest + 1}").close()
-        step, size = _Insertions(*[np.empty(0, np.int64)] * 4), 0
+        latest = f"{own}/{longest + 1}"
+        files.open_output_stream(latest).close()
+        owners = ranks = np.empty(0, np.int64)
         for column in range(longest, -1, -1):
-            step = _with_empty_suffixes(step, np.count_nonzero(lengths >= column))
-            size += len(step.row)
-            symbols = columns[column, step.string]
-            with (
-                files.open_input_stream(f"{own}/{column + 1}") as old,
-                files.open_output_stream(f"{own}/{column}") as new,
-            ):
-                step = _extend(step, symbols, _merge(old, new, size, step, symbols, kind))
-            files.delete_file(f"{own}/{column + 1}")
-        with files.open_input_stream(f"{own}/0") as finished:
-            entries = np.frombuffer(finished.read(), kind)
+            # Strings that end at this column join; all empty suffixes sort before the others.
+            joining = np.arange(len(owners), np.count_nonzero(lengths >= column))
+            owners = np.append(joining, owners)
+            rows = np.append(joining, ranks + len(owners))
+            order, ranks = transform.insert(rows, columns[column].take(owners))
+            owners = owners[order]
+            if column % columns_per_pass == 0:
+                former, latest = latest, f"{own}/{column}"
+                with (
+                    files.open_input_stream(former) as old,
+                    files.open_output_stream(latest) as new,
+                ):
+                    transform.file(old, new)
+                files.delete_file(former)
+        with files.open_input_stream(latest) as finished:
+            symbols = np.frombuffer(finished.read(), np.uint8)
     finally:
         files.delete_dir(own)
-    return entries.astype(np.uint8), entries >> 8
+    return symbols, _common_prefixes(strings, lengths, symbols)
 
 
 def longer_suffix_rows(symbols: np.ndarray, strings: int) -> np.ndarray:
@@ -75,94 +134,58 @@ def longer_suffix_rows(symbols: np.ndarray, strings: int) -> np.ndarray:
     return rows
 
 
-def _with_empty_suffixes(step: _Insertions, strings: int) -> _Insertions:
-    """Let the strings that end at this column join; all empty suffixes sort before the others."""
-    joining = np.arange(len(step.string), strings)
-    nothing = np.zeros_like(joining)
-    first = _Insertions(joining, joining, nothing, nothing)
-    return _Insertions(*map(np.append, first, step._replace(row=step.row + strings)))
-
-
-def _merge(
-    old: pa.NativeFile,
-    new: pa.NativeFile,
-    size: int,
-    step: _Insertions,
-    symbols: np.ndarray,
-    kind: np.dtype,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Copy ``old`` to ``new`` with the insertions; yield each buffer and its new places."""
-    inserted, below = (step.above << 8 | symbols).astype(kind), (step.below << 8).astype(kind)
-    for start in range(0, size, BUFFER_ENTRIES):
-        end = min(start + BUFFER_ENTRIES, size)
-        bounds = step.row.searchsorted([start, end, start - 1, end - 1])
-        inside, before = slice(*bounds[:2]), slice(*bounds[2:])
-        places, followers = step.row[inside] - start, step.row[before] - (start - 1)
-        entries, is_old = np.empty(end - start, kind), np.ones(end - start, bool)
-        is_old[places] = False
-        kept = old.read_buffer((end - start - len(places)) * kind.itemsize)
-        entries[is_old] = np.frombuffer(kept, kind)
-        entries[places] = inserted[inside]
-        entries[followers] = below[before] | entries[followers] & 0xFF
-        new.write(entries)
-        yield entries, places
-
-
-def _extend(
-    step: _Insertions, symbols: np.ndarray, buffers: Iterable[tuple[np.ndarray, np.ndarray]]
-) -> _Insertions:
-    """The next pass's insertions, with rows counted among the suffixes that are not empty.
-
-    Putting symbol ``c`` before a suffix gives it the rank of that ``c`` among all of them. With its
-    new neighbours it shares ``c`` and the shortest prefix on the way to the nearest ``c`` above or
-    below. The buffers before the current one matter only through each symbol's last entry, so those
-    entries, with the shortest prefixes between them, are carried in front of the next buffer.
+def _interleaved(old: np.ndarray, new: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``new`` at ``places``, and ``old`` in its order around them."""
+    size = len(old) + len(new)
+    merged, is_old = np.empty(size, old.dtype), np.ones(size, bool)
+    is_old[places] = False
+    merged[is_old] = old
+    merged[places] = new
+    return merged
+
+
+def _common_prefixes(
+    strings: Sequence[bytes], lengths: np.ndarray, symbols: np.ndarray
+) -> np.ndarray:
+    """The length of the prefix that each row's suffix shares with that of the row before.
+
+    Two neighbours with the same symbol stay neighbours when it is put before them, so they share
+    one byte less than those longer suffixes. Only the other neighbours need to be compared
+    (Kärkkäinen, Manzini and Puglisi, 2009).
     """
-    nobody = len(symbols)
-    rank, above, below = np.zeros((3, nobody + 1), np.int64)
-    least_keys, passed = np.arange(256, dtype=np.uint32) << _PLACE_BITS, np.zeros(256, np.int64)
-    all_places = np.arange(BUFFER_ENTRIES + 256, dtype=np.uint32)
-    carried, carried_owners, done = np.empty(0, np.uint8), np.empty(0, np.int64), 0
-    for buffer, places in buffers:
-        entries, ahead = np.concatenate([carried, buffer, buffer[:1]]), len(carried)
-        keys = entries[:-1].astype(np.uint32)
-        keys <<= _PLACE_BITS
-        keys |= all_places[: len(keys)]
-        watched = np.concatenate([keys[:ahead], keys[ahead:][places]])
-        keys.sort()
-        starts, ranks = keys.searchsorted(least_keys), keys.searchsorted(watched)
-        counts = np.diff(starts, append=len(keys))
-
-        new = slice(done, done + len(places))
-        owners = np.concatenate([carried_owners, np.arange(new.start, new.stop)])
-        rank[new] = ranks[ahead:] + (passed - starts).take(symbols[new])
-        above[new] = _longer_prefixes(entries, keys.take(ranks - 1), watched)[ahead:]
-        below[owners] = _longer_prefixes(entries, watched, keys.take(ranks + 1, mode="clip"))
-
-        waiting, own = np.full(256, nobody), watched >> _PLACE_BITS
-        is_last = ranks + 1 == (starts + counts).take(own)
-        waiting[own[is_last]] = owners[is_last]
-        lasts = np.sort(keys[(starts + counts - 1)[counts > 0]] & _PLACE)
-        shortest = np.minimum.reduceat(entries[:-1], np.append(0, lasts[:-1] + 1))
-        carried = shortest >> 8 << 8 | entries[lasts] & 0xFF
-        carried_owners, done = waiting[carried & 0xFF], new.stop
-        passed += np.maximum(counts - 1, 0)
-    passed[carried & 0xFF] += 1
-    rows = rank[:-1] + (np.cumsum(passed) - passed).take(symbols)
-    by_row = np.argsort(symbols, kind="stable")
-    return _Insertions(step.string[by_row], rows[by_row], above[by_row], below[by_row])
-
-
-def _longer_prefixes(entries: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """What the suffixes at pairs of keys will share once their symbols stand before them.
-
-    ``entries`` ends in one spare entry.
+    ends = np.cumsum(lengths + 1) - 1
+    starts = np.empty(len(symbols), np.min_scalar_type(len(symbols)))
+    longer, rows = longer_suffix_rows(symbols, len(strings)), np.arange(len(strings))
+    for length in range(lengths[0] + 1):
+        starts[rows] = ends[: len(rows)] - length
+        rows = longer.take(rows[: np.count_nonzero(lengths > length)])
+
+    upper = np.flatnonzero((symbols[1:] != symbols[:-1]) | (symbols[1:] == START))
+    compared = starts[upper + 1]
+    shared_until = np.zeros_like(starts)
+    shared_until[ends] = ends
+    shared_until[compared] = _first_differences(strings, compared, starts[upper])
+    prefixes = np.maximum.accumulate(shared_until).take(starts) - starts
+    return prefixes.astype(np.min_scalar_type(lengths[0]))
+
+
+def _first_differences(strings: Sequence[bytes], own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Where each suffix at ``own`` ends or first differs from that at ``other``.
+
+    Places count through all strings, with one more at the end of each.
     """
-    alike = (upper < lower) & ((upper ^ lower) <= _PLACE)
-    # Taken from the last pair to the first, the stretches between pairs are mostly empty.
-    bounds = np.empty((len(upper), 2), np.intp)
-    bounds[::-1, 0], bounds[::-1, 1] = (upper & _PLACE) + 1, (lower & _PLACE) + 1
-    shared = np.zeros(len(upper), entries.dtype)
-    shortest = np.minimum.reduceat(entries, bounds.compress(alike[::-1], axis=0).ravel())
-    shared[alike] = (shortest[-2::-2] >> 8) + 1
-    return shared
+
+    def words(end: bytes) -> np.ndarray:
+        text = end.join(strings) + end * 8
+        return np.ndarray(len(text) - 7, "<u8", text, strides=1)
+
+    # The two sides end in different bytes, neither of which occurs in UTF-8.
+    own_words, other_words = words(b"\xff"), words(b"\xfe")
+    own, other = own.astype(np.intp), other.astype(np.intp)
+    found, pending = np.empty_like(own), np.arange(len(own))
+    while len(pending):
+        differing = own_words[own] ^ other_words[other]
+        found[pending] = own + (np.bitwise_count(~differing & (differing - 1)) >> 3)
+        alike = np.flatnonzero(differing == 0)
+        pending, own, other = pending[alike], own[alike] + 8, other[alike] + 8
+    return found

@@ -213,8 +213,8 @@ def _strings_to_sort(
 ) -> Iterator[tuple[bytes, int]]:
     """The windows of pieces, which come in the order of their places, in strings and their places.
 
-    Sorting costs a string's length for each of its bytes, which per window is least at twice the
-    window's length. So adjacent pieces are joined, and cut again at that length.
+    Adjacent pieces are joined, so that their overlap is sorted once. A byte costs more in a longer
+    string, so they are cut again at twice the window's length.
     """
     runs = run_starts(places - offsets_of(windows)[:-1]).tolist()
     for first, end in pairwise([*runs, len(texts)]):

@@ -2,11 +2,12 @@ import hashlib
 import os
 import random
 import re
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 
 from recallmill.llm import collection_bwt, queries
 from recallmill.llm.substring_dedup import remove_repeats
@@ -50,6 +51,23 @@ def test_the_transform_equals_that_of_sorted_suffixes(tmp_path_factory, texts, b
     assert not list(folder.iterdir())
 
 
+@pytest.mark.parametrize("short_key_rows", [0, 1 << 24])
+def test_long_strings_are_sorted_in_few_passes_over_the_file(tmp_path, short_key_rows):
+    rng = random.Random(3)
+    base = bytes(rng.choices(b"ab", k=399))
+    strings = [base, base, b"a" * 300, base[50:320], base[:90] + b"c" + base[91:200], b""]
+    files = Mock(wraps=LocalFileSystem())
+    with (
+        patch.object(collection_bwt, "FileSystem", Mock(from_uri=lambda uri: (files, uri))),
+        patch.dict(vars(collection_bwt), _SHORT_KEY_ROWS=short_key_rows),
+    ):
+        _, prefixes = collection_bwt.build_transform(strings, str(tmp_path))
+    suffixes = sorted(string[at:] for string in strings for at in range(len(string) + 1))
+    shared = [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
+    assert prefixes.tolist() == [0, *shared]
+    assert files.open_output_stream.call_count <= 21
+
+
 @pytest.mark.parametrize(("window", "collection_bytes"), [(1, 500), (30, 1500), (300, 100_000)])
 def test_copies_periods_and_a_very_common_line(spark, window, collection_bytes):
     rng = random.Random(6)
