@@ -1,6 +1,7 @@
 """Keep stored recalls and events current from a feed of updates, without a new full pull."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from recallmill.functions.parsing import whole_number
 from recallmill.jobs.together import run_together
-from recallmill.operators.joins import estimated_bytes
+from recallmill.operators.joins import estimated_bytes, hot_key_hashes
 from recallmill.plans.cleaning import clean_records, null_missing_tokens
 from recallmill.plans.events import roll_up_events, rollup_inputs
 from recallmill.plans.updates import (
@@ -165,11 +166,18 @@ class EventStore:
 
     def _roll_up(self, facts: DataFrame) -> DataFrame:
         recalls = null_missing_tokens(facts.select(*ROLLUP_COLUMNS), self._lookups.missing_tokens)
-        return roll_up_events(recalls, order="recall_number")
+        hot = hot_key_hashes(facts.dropna(subset="event_id"), ["event_id"])
+        is_hot = F.xxhash64("event_id").isin(hot) if hot else F.lit(False)
+        roll_up = partial(roll_up_events, order="recall_number")
+        small = roll_up(recalls.where(~is_hot), all_small=True)
+        return small.union(roll_up(recalls.where(is_hot))) if hot else small
 
     def _rebuild(self, event_keys: DataFrame) -> DataFrame:
-        before = self.table.rows_for(event_keys.toDF("event_id"))
-        after = self._roll_up(self._members.rows_for(event_keys))
+        event_ids = event_keys.toDF("event_id")
+        before = self.table.rows_for(event_ids)
+        # The lookup need not be exact: other events are cheaper to drop once they are rolled up.
+        found = self._roll_up(self._members.rows_for(event_keys, None, False))
+        after = found.join(event_ids.distinct(), "event_id", "left_semi")
         changes = materialize(changed_rows(before, after, "event_id"))
         removed = F.col("outcome") == "removed"
         self.table.upsert(changes.where(~removed), deleted=changes.where(removed))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from recallmill.operators.joins import lookup_join, sparse_join
+from recallmill.operators.joins import likely_matches, lookup_join, sparse_join
 from recallmill.operators.shaping import no_rows, union_all
 from recallmill.sources.folders import Folder
 from recallmill.sources.versions import Versions
@@ -64,12 +64,18 @@ class KeyedTable:
         """The table as of now. Later writes do not change the returned DataFrame."""
         return self._visible(self._newest([self._scan(layer) for layer in self._layers()]))
 
-    def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that match a row of ``wanted`` on some keys, now or as of a ``version``."""
+    def rows_for(
+        self, wanted: DataFrame, version: int | None = None, exact: bool = True
+    ) -> DataFrame:
+        """The rows that match a row of ``wanted`` on some keys, now or as of a ``version``.
+
+        Unless ``exact``, some other keys may come too, each with all of its rows.
+        """
         layers, touched = self._layers(version), None
         if (buckets := max((layer.buckets for layer in layers), default=1)) > 1:
             touched = [row[0] for row in wanted.select(self._bucket(buckets)).distinct().collect()]
-        return self._visible(self._newest([self._scan(layer, touched) for layer in layers], wanted))
+        scans = [self._scan(layer, touched) for layer in layers]
+        return self._visible(self._newest(scans, wanted, exact))
 
     def shares_for(self, size: int) -> int:
         """Into how many tasks to deal rows by their hash so that each has part of one bucket.
@@ -155,17 +161,21 @@ class KeyedTable:
                 paths = [f"{path}/{name}" for name in filter(Folder(self._spark, path).has, names)]
         return self._spark.read.schema(self._schema).parquet(*paths).drop("_bucket")
 
-    def _newest(self, scans: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+    def _newest(
+        self, scans: list[DataFrame], wanted: DataFrame | None = None, exact: bool = False
+    ) -> DataFrame:
         """Each key's rows from the first of ``scans`` that has it, deletions included."""
         aged = [scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(scans)]
         rows = union_all(aged or [no_rows(self._spark, self._schema)])
-        if aged and wanted is not None:
+        if aged and exact:
             rows = sparse_join(rows, wanted.distinct(), wanted.columns, "left_semi", wanted)
+        elif aged and wanted is not None:
+            rows = likely_matches(rows, wanted)
         if self._keys and len(aged) > 1:
             newer = union_all(aged[:-1])
             ages = newer.groupBy(*self._keys).agg(F.min("_age").alias("_youngest"))
-            # Most rows of a whole table were never replaced, and those need no shuffle.
-            join = partial(sparse_join, lookup_keys=newer) if wanted is None else lookup_join
+            # Most rows were never replaced, but setting them apart would repeat an exact lookup.
+            join = lookup_join if exact else partial(sparse_join, lookup_keys=newer)
             rows = join(rows, ages, self._keys).where("coalesce(_youngest, _age) = _age")
         return rows.select(*self._schema.names)
 

@@ -116,3 +116,23 @@ def test_reading_a_table_shuffles_little_more_than_its_changes(spark, stored_pai
     kept = [(key, "old") for key in range(150, 5000)]
     assert rows(stored_pairs.read()) == rows(changes) + kept
     assert len(joined_rows) == 1 and joined_rows[0] < 700
+
+
+def test_rebuilding_hot_and_small_events_joins_few_of_their_recalls(
+    spark, make_data, output_dir, monkeypatch, joined_rows
+):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    raw = records(*varying("event_id", [str(max(number, 1000)) for number in range(2000)]))
+    feed = [
+        update(at, f"N-{at}", 1, event_id=str(1000 + at), classification="?") for at in range(23)
+    ]
+    data = RecallData(spark, make_data(raw_recalls=raw, recall_updates=feed))
+    store = EventStore(spark, output_dir, data.lookups)
+    store.start_from(data.raw)
+    changes = store.merge(data.table("recall_updates"))
+    assert rows(changes, "event_id", "outcome", "num_recalls", "distinct_classifications") == [
+        (1000, "changed", 1002, 2),
+        *((event_id, "changed", 2, 2) for event_id in range(1001, 1023)),
+    ]
+    assert max(joined_rows) < 300
