@@ -132,7 +132,8 @@ class KeyedTable:
         buckets = self._buckets_for(size)
         placed = rows.withColumn("_bucket", self._bucket(buckets))
         balanced = placed.hint("rebalance", "_bucket") if buckets > 1 and not dealt else placed
-        balanced.write.partitionBy("_bucket").parquet(path, compression="zstd")
+        compression = "zstd" if buckets > 1 else None
+        balanced.write.partitionBy("_bucket").parquet(path, compression=compression)
         folder = Folder(self._spark, path)
         if buckets == 1 and not folder.has("_bucket=0"):
             return []
